@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsift.functions.columns import ColumnOrName, as_text, column, digest
 from starsift.functions.statistics import estimate_distinct
 from starsift.operators.ordering import top_rows, with_position
+from starsift.operators.totals import aggregate_to_rows
 from starsift.workspace import materialize
 
 # The rows in a preview, and the most values that a column may have to be filtered by choice.
@@ -110,7 +111,7 @@ def column_facets(table: DataFrame) -> DataFrame:
             choices.alias("choices"),
         )
 
-    return table.agg(F.array(*map(facet, table.columns)).alias("rows")).select(F.inline("rows"))
+    return aggregate_to_rows(table, map(facet, table.columns))
 
 
 def approx_column_facets(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -126,8 +127,7 @@ def approx_column_facets(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     ]
-    rows = table.agg(F.array(*facets).alias("rows")).select(F.inline("rows"))
-    return rows.select("*", _filter_kind("approx_distinct"))
+    return aggregate_to_rows(table, facets).select("*", _filter_kind("approx_distinct"))
 
 
 def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:

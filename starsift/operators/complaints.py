@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import is_complaint
@@ -116,36 +116,52 @@ def _complaints(reviews: DataFrame) -> DataFrame:
 def _mention_counts(reviews: DataFrame) -> DataFrame:
     """Complaints per product, topic and fault. Null stands for any fault, or for any topic."""
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    opinions = {
-        row.feature: row.weight
-        for row in fit_weights(reviews, OPINION_CANDIDATES).collect()
-        if abs(row.weight) >= WEIGHT_SCALE * math.log(OPINION_ODDS)
-        and row.feature.removeprefix(NEGATED_PREFIX) not in stop_words
-    }
+    opinions = _opinion_weights(reviews, stop_words)
     negative = [feature for feature, weight in opinions.items() if weight < 0]
-    skipped = [word for word in [*stop_words, *opinions] if word not in ARTICLES]
 
-    clauses = _complaints(reviews).select(
-        "review_id", "asin", F.explode(F.split("complaint", CLAUSE_END)).alias("clause")
+    clauses = (
+        _complaints(reviews)
+        .select("review_id", "asin", F.explode(F.split("complaint", CLAUSE_END)).alias("clause"))
+        .withColumn("parsed", tokens_and_features("clause"))
+        .withColumn("phrase", _noun_phrase(F.col("parsed.tokens"), stop_words))
+        .withColumn("topic", _head_word(F.col("phrase"), list(opinions)))
     )
-    parsed = clauses.withColumn("parsed", tokens_and_features("clause")).select(
-        "review_id",
-        "asin",
-        F.filter("parsed.tokens", lambda word: ~word.isin(skipped)).alias("plain"),
-        F.filter("parsed.features", lambda feature: feature.isin(negative)).alias("faults"),
-    )
-    after_article = rf"(?:\A| )(?:(?:{'|'.join(ARTICLES)})(?: |\z))++(\S+)"
-    subject = F.regexp_extract(F.array_join("plain", " "), after_article, 1)
-    topic = F.when((F.size("faults") > 0) & (subject != ""), subject)
+    topic = F.col("topic")
+    faults = F.filter("parsed.features", lambda f: f.isin(negative) & ~f.endswith(topic))
     mentions = F.expr(
-        "array_append("
-        "IF(topic IS NULL, array(), transform(array_append(faults, NULL), f -> (topic, f AS fault))),"
-        " (string(NULL) AS topic, string(NULL) AS fault))"
+        """concat(
+            array((string(NULL) AS topic, string(NULL) AS fault)),
+            IF(size(faults) > 0, transform(array_append(faults, NULL), f -> (topic, f AS fault)), array())
+        )"""
     )
     return (
-        parsed.withColumn("topic", topic)
+        clauses.withColumn("faults", faults)
         .select("review_id", "asin", F.inline(mentions))
         .distinct()
         .groupBy("asin", "topic", "fault")
         .agg(F.count("*").alias("complaints"), F.min("review_id").alias("example"))
     )
+
+
+def _opinion_weights(reviews: DataFrame, stop_words: list[str]) -> dict[str, int]:
+    return {
+        row.feature: row.weight
+        for row in fit_weights(reviews, OPINION_CANDIDATES).collect()
+        if abs(row.weight) >= WEIGHT_SCALE * math.log(OPINION_ODDS)
+        and row.feature.removeprefix(NEGATED_PREFIX) not in stop_words
+    }
+
+
+def _noun_phrase(tokens: Column, stop_words: list[str]) -> Column:
+    """The first run of words that follows an article, up to the next stop word."""
+    marked = F.transform(
+        tokens, lambda t: F.when(t.isin(*ARTICLES), "<").when(t.isin(stop_words), ">").otherwise(t)
+    )
+    phrase = F.regexp_extract(F.array_join(marked, " "), "<((?: [^<> ]++)++)", 1)
+    return F.regexp_extract_all(phrase, F.lit("[^ ]+"), 0)
+
+
+def _head_word(phrase: Column, opinions: list[str]) -> Column:
+    """The phrase's first word that voices no opinion, or else its first word."""
+    neutral = F.filter(phrase, lambda word: ~word.isin(opinions))
+    return F.coalesce(F.get(neutral, 0), F.get(phrase, 0))

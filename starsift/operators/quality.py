@@ -8,9 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.catalogue import category_entries, is_known_brand, strict_price
-from starsift.functions.columns import digest
+from starsift.functions.columns import column, digest
 from starsift.operators.cleaning import is_complete
-from starsift.operators.totals import listing_counts, rating_totals
+from starsift.operators.totals import aggregate_to_rows, listing_counts, rating_totals
+
+
+def profile_table(source: str, table: DataFrame) -> DataFrame:
+    """One row per column with its position, type, rows and nulls, from a single scan."""
+    columns = [
+        F.struct(
+            F.lit(source).alias("source"),
+            F.lit(position).alias("position"),
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(column(name).isNull()).alias("null_count"),
+        )
+        for position, (name, data_type) in enumerate(table.dtypes, 1)
+    ]
+    return aggregate_to_rows(table, columns)
 
 
 def validate_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:

@@ -25,12 +25,11 @@ from starsift.workspace import materialize, run_together
 
 @dataclass(frozen=True)
 class ResultTable:
-    """A table's purpose, its row key, the column that checks it, and the measures of its chart."""
+    """A table's purpose, its row key, and the column whose sum serves to check it."""
 
     description: str
     key: tuple[str, ...]
     control_total: str
-    measures: tuple[str, ...] = ()
 
 
 RESULT_TABLES = {
@@ -43,43 +42,36 @@ RESULT_TABLES = {
         "Mean stars per price tier, to show whether dearer products rate better.",
         key=("price_tier",),
         control_total="avg_rating",
-        measures=("avg_rating",),
     ),
     "review_length_summary": ResultTable(
         "Mean votes and number of the long and of the short reviews.",
         key=("length_category",),
         control_total="review_count",
-        measures=("review_count",),
     ),
     "df_recommend_sentiment": ResultTable(
         "Mean review sentiment and votes of the products behind each recommendation answer.",
         key=("recommendation",),
         control_total="count",
-        measures=("avg_sentiment",),
     ),
     "brand_stats": ResultTable(
         "Reviews, mean stars and mean price of each known brand.",
         key=("brand",),
         control_total="review_count",
-        measures=("review_count", "avg_stars"),
     ),
     "category_stats": ResultTable(
         "Reviews, mean stars and mean price of each rated category.",
         key=("category",),
         control_total="review_count",
-        measures=("review_count", "avg_stars"),
     ),
     "monthly_reviews": ResultTable(
         "Reviews and mean stars of each product, month by month.",
-        key=("review_month", "asin"),
+        key=("asin", "review_month"),
         control_total="num_reviews",
-        measures=("num_reviews", "avg_stars"),
     ),
     "yearly_reviews": ResultTable(
         "Reviews and mean stars of each product, year by year.",
-        key=("review_year", "asin"),
+        key=("asin", "review_year"),
         control_total="num_reviews",
-        measures=("num_reviews", "avg_stars"),
     ),
 }
 

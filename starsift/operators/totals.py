@@ -6,7 +6,9 @@ that follow see no skew from reviews and never form review-by-listing pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName
@@ -32,3 +34,8 @@ def roll_up(totals: DataFrame, *by: ColumnOrName) -> DataFrame:
 def listing_counts(products: DataFrame) -> DataFrame:
     """How many ``listings``, or catalogue rows, each product has."""
     return products.groupBy("asin").agg(F.count("*").alias("listings"))
+
+
+def aggregate_to_rows(table: DataFrame, rows: Iterable[Column]) -> DataFrame:
+    """One row for each of a fixed list of structs of aggregates, all from one pass."""
+    return table.groupBy().agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

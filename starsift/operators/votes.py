@@ -20,6 +20,7 @@ from starsift.functions.reviews import (
 from starsift.functions.statistics import pearson, varies
 from starsift.operators.cleaning import clean_reviews, with_measures
 from starsift.operators.ordering import with_running_total
+from starsift.operators.totals import aggregate_to_rows
 from starsift.workspace import materialize
 
 # The columns that votes are set against, and the names of their correlations.
@@ -113,7 +114,7 @@ def rank_correlations(reviews: DataFrame) -> DataFrame:
             F.expr(f"sum({weight} * x_rank * y_rank) / sum({weight}) AS spearman"),
         )
 
-    return pairs.agg(F.array(*map(figures, measures)).alias("rows")).select(F.inline("rows"))
+    return aggregate_to_rows(pairs, map(figures, measures))
 
 
 def vote_regression(reviews: DataFrame) -> DataFrame:

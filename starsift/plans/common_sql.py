@@ -69,7 +69,7 @@ FIRST_LISTINGS = """
     SELECT * FROM products WHERE asin IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY asin ORDER BY product_row_id) = 1"""
 
-REVIEW_FEATURES = f"""
+TEXT_FEATURES = f"""
     WITH tokens AS (
         SELECT review_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place
         FROM (SELECT review_id, {TOKENS} AS tokens FROM reviews)),
@@ -90,7 +90,7 @@ REVIEW_LABELS = f"""
             AS predicted_sentiment,
         CASE WHEN score < 0 THEN 0 ELSE 2 END AS sentiment_index
     FROM reviews
-    LEFT JOIN ({REVIEW_FEATURES}) USING (review_id)
+    LEFT JOIN ({TEXT_FEATURES}) USING (review_id)
     LEFT JOIN sentiment_lexicon USING (feature)
     GROUP BY review_id"""
 

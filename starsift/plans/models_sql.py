@@ -1,6 +1,6 @@
 """Training and cross-validation of the sentiment model in DuckDB SQL."""
 
-from starsift.plans.common_sql import REVIEW_FEATURES
+from starsift.plans.common_sql import TEXT_FEATURES
 
 _EXAMPLES = """
     SELECT review_id, overall >= 4 AS positive, (length(review_text) % 5)::INTEGER AS fold
@@ -34,11 +34,11 @@ _WEIGHTS = f"""
     WHERE p + n >= 2"""
 
 FIT_SENTIMENT_MODEL = f"""
-    WITH features AS ({REVIEW_FEATURES}), training AS (SELECT *, 0 AS model FROM ({_EXAMPLES}))
+    WITH features AS ({TEXT_FEATURES}), training AS (SELECT *, 0 AS model FROM ({_EXAMPLES}))
     SELECT feature, positive_count, negative_count, weight FROM ({_WEIGHTS}) WHERE position <= 200"""
 
 CROSS_VALIDATE_SENTIMENT = f"""
-    WITH features AS ({REVIEW_FEATURES}),
+    WITH features AS ({TEXT_FEATURES}),
     examples AS ({_EXAMPLES}),
     training AS (FROM (SELECT *, unnest(range(5)) AS model FROM examples) WHERE model <> fold),
     weights AS ({_WEIGHTS}),

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.functions.periods import review_month, review_year
+from starsift.functions.reviews import length_category, sentiment_index, star_class
 from starsift.operators import cleaning, quality
 from starsift.sources.tables import SourceTables
 
@@ -22,6 +26,29 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw review's star class, votes, length and period: a small table to explore freely."""
+    return cleaning.with_measures(SourceTables(spark, data_dir).reviews).select(
+        "review_id",
+        "asin",
+        "overall",
+        star_class().alias("sentiment"),
+        sentiment_index(star_class()).alias("sentiment_index"),
+        "vote_count",
+        "review_length",
+        length_category().alias("length_category"),
+        review_month().alias("review_month"),
+        review_year().alias("review_year"),
+    )
+
+
+def profile_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns, types, rows and nulls of the three loaded sources, as a first look at them."""
+    tables = SourceTables(spark, data_dir)
+    names = ["reviews", "products", "recommendations"]
+    return reduce(DataFrame.unionByName, [quality.profile_table(n, tables.read(n)) for n in names])
+
+
 def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, rule by rule, the source rows that reports would silently drop or misread."""
     tables = SourceTables(spark, data_dir)

@@ -5,9 +5,15 @@ from starsift.plans.common_sql import (
     CATEGORY_ENTRIES,
     CLEAN_LISTINGS,
     IS_COMPLETE,
+    LENGTH,
     LENIENT_PRICE,
+    MONTH,
     PRICE_TIER,
+    STAR_CLASS,
+    STAR_INDEX,
     STRICT_PRICE,
+    VOTES,
+    YEAR,
 )
 
 CLEAN_REVIEWS = f"""
@@ -19,6 +25,13 @@ CLEAN_PRODUCTS = f"""
         {LENIENT_PRICE} AS lenient_price, {PRICE_TIER} AS price_tier
     FROM ({CLEAN_LISTINGS})"""
 
+REVIEW_FEATURES = f"""
+    SELECT review_id, asin, overall, {STAR_CLASS} AS sentiment, {STAR_INDEX} AS sentiment_index,
+        {VOTES} AS vote_count, {LENGTH} AS review_length,
+        if(review_length > 500, 'Long', 'Short') AS length_category,
+        {MONTH} AS review_month, {YEAR} AS review_year
+    FROM reviews"""
+
 _BREACHES = {
     "reviews": {
         "null_asin": "asin IS NULL",

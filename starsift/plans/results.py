@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.operators.charts import CHARTS, chart_points
 from starsift.operators.cleaning import product_answers
 from starsift.operators.results import (
     control_totals,
@@ -15,6 +16,7 @@ from starsift.operators.results import (
     publish_results,
 )
 from starsift.operators.scoring import SentimentModel
+from starsift.operators.training import fit_weights
 from starsift.operators.trends import month_totals
 from starsift.sources.deliveries import Delivery, LandingFolder, LandingTable
 from starsift.sources.loaders import load_answers, load_products, load_reviews
@@ -63,10 +65,13 @@ def results_from_folders(
     reviews: str,
     products: str,
     recommendations: str,
-    weights: DataFrame,
     output_dir: str,
+    weights: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish the eight result tables from three raw files, or folders of them, and a model."""
+    """Publish the eight result tables from three raw files, or folders of them.
+
+    Without ``weights``, a sentiment model is learned from the stars of the reviews themselves.
+    """
     return _publish_from_deliveries(
         TableStore(spark, output_dir),
         LandingFolder(spark, reviews),
@@ -83,6 +88,13 @@ def describe_results(
     return describe_tables(_publish_from_tables(spark, data_dir, output_dir))
 
 
+def result_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the result tables and return the points of each one's chart, ready to be drawn."""
+    store = _publish_from_tables(spark, data_dir, output_dir)
+    charts = run_together(spark, *[partial(chart_points, store, name) for name in CHARTS])
+    return reduce(DataFrame.unionByName, charts)
+
+
 def query_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, query: str = BUSIEST_MONTHS
 ) -> DataFrame:
@@ -104,7 +116,7 @@ def _publish_from_deliveries(
     reviews: Delivery,
     products: Delivery,
     recommendations: Delivery,
-    weights: DataFrame,
+    weights: DataFrame | None,
 ) -> DataFrame:
     def parse_reviews() -> DataFrame:
         used = ["asin", "review_text", "overall", "helpful", "unix_review_time"]
@@ -113,9 +125,8 @@ def _publish_from_deliveries(
     def parse_products() -> DataFrame:
         return materialize(load_products(products).select("asin", "brand", "price", "categories"))
 
-    parsed_reviews, listings, model = run_together(
-        store.spark, parse_reviews, parse_products, partial(SentimentModel, weights)
-    )
+    parsed_reviews, listings = run_together(store.spark, parse_reviews, parse_products)
+    model = SentimentModel(fit_weights(parsed_reviews) if weights is None else weights)
     # Files carry no ids, so copies are told apart by their values, whatever order they come in.
     publish_results(
         store,

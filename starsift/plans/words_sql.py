@@ -1,12 +1,12 @@
 """The word jobs in DuckDB SQL."""
 
-from starsift.plans.common_sql import CLEAN_REVIEWS, FIRST_LISTINGS, REVIEW_FEATURES, TOKENS, WORDS
+from starsift.plans.common_sql import CLEAN_REVIEWS, FIRST_LISTINGS, TEXT_FEATURES, TOKENS, WORDS
 
 TOKENIZE_REVIEWS = f"""
     SELECT review_id, coalesce({TOKENS}, []) AS tokens, coalesce(features, []) AS features
     FROM reviews LEFT JOIN (
         SELECT review_id, list(feature ORDER BY feature) AS features
-        FROM ({REVIEW_FEATURES}) GROUP BY review_id) USING (review_id)"""
+        FROM ({TEXT_FEATURES}) GROUP BY review_id) USING (review_id)"""
 
 SPLIT_WORD_COUNTS = """
     SELECT word, count(*) AS occurrences

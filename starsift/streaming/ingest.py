@@ -82,7 +82,11 @@ def clean_arriving_reviews(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.append(CLEAN_REVIEWS, batch, batch_id=batch_id)
+        if store.has_batch(CLEAN_REVIEWS, batch_id):
+            # The rows are stored already, but the state only learns them if the batch is run.
+            batch.write.format("noop").mode("append").save()
+        else:
+            store.append(CLEAN_REVIEWS, batch, batch_id=batch_id)
 
     store.create(CLEAN_REVIEWS, clean.schema)
     return start_stream(clean, store, CLEAN_REVIEWS, write, interval)

@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.sources.tables import SCHEMAS
+from starsift.sources.versions import Commit, VersionedFolder
 
 ROW_IDS = {"reviews": "review_id", "products": "product_row_id"}
 
@@ -36,7 +38,17 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
         if name in tables or not target.exists():
             target.mkdir(parents=True, exist_ok=True)
             rows = _arrow_table(schema, _numbered(name, tables.get(name, [])))
-            pq.write_table(rows, target / f"part-{len(list(target.iterdir()))}.parquet")
+            pq.write_table(rows, target / "_landing")
+            (target / "_landing").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, files: list[dict], dataset: str | None = None) -> str:
+    """Turn rows of the landing table into real files."""
+    folder.mkdir(parents=True)
+    for file in files:
+        if dataset in (None, file["dataset"]):
+            (folder / file["file_name"]).write_bytes((file["content"] or "").encode())
     return str(folder)
 
 
@@ -94,6 +106,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_writes(table: str, after_commit: bool = False) -> Iterator[None]:
+    """Stop every write to a table once its files are there, just before or after they count."""
+    commit = VersionedFolder.commit
+
+    def interrupted(folder: VersionedFolder, version: str, record: Commit) -> None:
+        stops = version in record.rows + record.changes and f"/{table}/" in folder.path(version)
+        if after_commit or not stops:
+            commit(folder, version, record)
+        if stops:
+            raise InterruptedError(table)
+
+    with patch.object(VersionedFolder, "commit", interrupted):
+        yield
+
+
 def _numbered(name: str, rows: Iterable[dict]) -> list[dict]:
     if name not in ROW_IDS:
         return list(rows)
