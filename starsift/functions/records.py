@@ -10,7 +10,9 @@ from starsift.functions.columns import ColumnOrName, column
 # All repetition is possessive, so matching takes linear time and no stack on texts of any length.
 _CSV_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
 _CSV_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)("?)'
+
+# The opening quote of a JSON string value that starts the way a value of another type does.
+_AMBIGUOUS_STRING = r':\s*+"(?=[-0-9tf\[{\\])'
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -52,24 +54,26 @@ def ends_with_first_object(line: ColumnOrName) -> Column:
     return (F.instr(line, "}") == F.length(line)) | is_one_element
 
 
-def json_field_types(line: ColumnOrName) -> Column:
-    """Each top-level ``field`` and its ``json_type``, in order; null unless it is one object."""
-    line = column(line)
-    # Parsed as text, "5" and 5 look alike. Starting every string with an "s" keeps them apart.
-    tagged = F.regexp_replace(F.when(ends_with_first_object(line), line), _JSON_STRING, '"s$1$2')
-
-    def describe(entry: Column) -> Column:
-        initial = entry["value"].substr(1, 1)
-        json_type = (
-            F.when(initial == "s", "string")
-            .when(initial == "[", "array")
-            .when(initial == "{", "object")
-            .when(initial.isin("t", "f"), "boolean")
-            .when(initial.isNull(), "null")
-            .otherwise("number")
-        )
-        field = F.substr(entry["key"], F.lit(2))
-        return F.struct(field.alias("field"), json_type.alias("json_type"))
-
-    entries = F.map_entries(F.from_json(tagged, "map<string, string>", STRICT_JSON))
-    return F.transform(entries, describe)
+def json_object(line: ColumnOrName) -> Column:
+    """The top-level entries of a line as a map of texts; null unless it is one JSON object."""
+    whole = F.when(ends_with_first_object(line), column(line))
+    return F.from_json(whole, "map<string, string>", STRICT_JSON)
+
+
+def tag_strings(line: ColumnOrName) -> Column:
+    """Prepare a line for ``json_type``. As texts, "5" and 5 look alike, so "5" becomes "s5"."""
+    return F.regexp_replace(column(line), _AMBIGUOUS_STRING, "$0s")
+
+
+def json_type(value: ColumnOrName) -> Column:
+    """The type of a value in the ``json_object`` of a line with tagged strings."""
+    initial = column(value).substr(1, 1)
+    return (
+        F.when(initial.isNull(), "null")
+        .when(initial == "[", "array")
+        .when(initial == "{", "object")
+        .when(initial.isin("t", "f"), "boolean")
+        # A number beyond the range of doubles comes back as a quoted "Infinity".
+        .when(initial.isin(*'-0123456789"'), "number")
+        .otherwise("string")
+    )

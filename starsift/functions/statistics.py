@@ -22,11 +22,10 @@ def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), spread))
 
 
-def estimate_distinct(value: ColumnOrName) -> Column:
-    """The number of distinct non-null values, in fixed memory.
+def distinct_sketch(value: ColumnOrName, bits: int = SKETCH_BITS) -> Column:
+    """A theta sketch of the distinct non-null values.
 
-    The sketch holds every value's hash until it is full, so counts up to 2**14 are not estimates.
+    It holds every value's hash until it is full, so counts up to ``2**bits`` are not estimates.
     """
     value = column(value)
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, SKETCH_BITS))
+    return F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), bits)

@@ -1,10 +1,11 @@
 """Words, tokens and negation-aware features of review texts.
 
 Splitting text is the dominant cost of the sentiment jobs. It runs on whole Arrow batches, which is
-about four times as fast as the same rules in Spark's regular expression functions.
+several times as fast as the same rules in Spark's regular expression functions.
 """
 
 import sys
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ _STRINGS = ArrayType(StringType())
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class _Terms(NamedTuple):
+class Terms(NamedTuple):
     """The terms of ``size`` texts: the i-th is ``names[codes[i]]`` and lies in text ``rows[i]``."""
 
     rows: np.ndarray
@@ -34,73 +35,85 @@ class _Terms(NamedTuple):
     size: int
 
     def among(self, wanted) -> np.ndarray:
-        found = pc.is_in(self.names, pa.array(list(wanted)))
-        return found.to_numpy(zero_copy_only=False)[self.codes]
+        return pc.is_in(self.names, pa.array(wanted)).to_numpy(zero_copy_only=False)[self.codes]
 
-    def where(self, keep: np.ndarray) -> "_Terms":
+    def where(self, keep: np.ndarray) -> "Terms":
         return self._replace(rows=self.rows[keep], codes=self.codes[keep])
 
-    def distinct(self) -> "_Terms":
-        pairs = np.sort(self.rows << 32 | self.codes)
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        return self._replace(rows=pairs >> 32, codes=pairs & 0xFFFFFFFF)
-
-    def lists(self) -> pa.Array:
-        offsets = np.searchsorted(self.rows, np.arange(self.size + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, self.names.take(self.codes))
+    def tally(self) -> tuple["Terms", np.ndarray]:
+        """Each text's distinct terms, and how often they occur in it."""
+        pairs, counts = np.unique(self.rows << 32 | self.codes, return_counts=True)
+        return self._replace(rows=pairs >> 32, codes=pairs & 0xFFFFFFFF), counts
 
+    def offsets(self) -> np.ndarray:
+        return np.searchsorted(self.rows, np.arange(self.size + 1)).astype(np.int32)
 
-def _lower(texts: pa.Array) -> pa.Array:
-    # Arrow maps letters one to one, which is wrong for just these two.
-    special = pc.match_substring_regex(texts, "[İΣ]")
-    lowered = pa.array([text.lower() for text in texts.filter(special).to_pylist()], texts.type)
-    return pc.utf8_lower(pc.replace_with_mask(texts, special, lowered) if len(lowered) else texts)
+    def lists(self) -> pa.Array:
+        return pa.ListArray.from_arrays(self.offsets(), self.names.take(self.codes))
+
+
+def _split(pieces: pa.Array) -> Terms:
+    """The lower-cased runs of letters and numbers, and the single marks, in pieces of text."""
+    # Arrow lower-cases letters one to one, which is wrong for just these two.
+    special = pc.match_substring_regex(pieces, "[İΣ]")
+    if special.true_count:
+        lowered = [piece.lower() for piece in pieces.filter(special).to_pylist()]
+        pieces = pc.replace_with_mask(pieces, special, pa.array(lowered))
+    spaced = pc.replace_substring_regex(pc.utf8_lower(pieces), rf"[^\p{{L}}\p{{N}}{MARKS}]+", " ")
+    parts = pc.ascii_split_whitespace(pc.replace_substring_regex(spaced, f"[{MARKS}]", r" \0 "))
+    encoded = parts.flatten().dictionary_encode()
+    rows = pc.list_parent_indices(parts).to_numpy()
+    tokens = Terms(rows, encoded.indices.to_numpy(), encoded.dictionary, len(pieces))
+    return tokens.where(~tokens.among([""]))
 
 
-def _tokens(texts: pa.Array) -> _Terms:
-    spaced = _lower(texts.fill_null(""))
-    spaced = pc.replace_substring_regex(spaced, rf"[^\p{{L}}\p{{N}}{MARKS} ]+", " ")
-    for mark in MARKS:
-        spaced = pc.replace_substring(spaced, mark, f" {mark} ")
-    pieces = pc.ascii_split_whitespace(spaced)
+def _tokens(texts: pa.Array, keep: Callable[[Terms], np.ndarray] | None = None) -> Terms:
+    """The tokens that ``keep`` selects. Pieces between spaces repeat, so each is split only once."""
+    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
     encoded = pieces.flatten().dictionary_encode()
-    rows = pc.list_parent_indices(pieces).to_numpy()
-    names = encoded.dictionary.cast(pa.string())
-    tokens = _Terms(rows, encoded.indices.to_numpy(), names, len(texts))
-    return tokens.where(~tokens.among([""]))
+    inner = _split(encoded.dictionary.cast(pa.string()))
+    inner = inner.where(keep(inner)) if keep else inner
+    codes = pa.ListArray.from_arrays(inner.offsets(), inner.codes).take(encoded.indices)
+    per_text = np.diff(codes.offsets.to_numpy()[pieces.offsets.to_numpy()])
+    rows = np.repeat(np.arange(len(texts)), per_text)
+    return Terms(rows, codes.values.to_numpy(), inner.names, len(texts))
 
 
-def _features(tokens: _Terms) -> _Terms:
-    negator, mark = tokens.among(NEGATORS), tokens.among(MARKS)
+def _features(tokens: Terms) -> Terms:
+    negator, mark = tokens.among(NEGATORS), tokens.among(list(MARKS))
     negators_so_far = np.cumsum(negator, dtype=np.int32)
     starts_clause = mark | (np.diff(tokens.rows, prepend=-1) != 0)
     before_clause = np.maximum.accumulate((negators_so_far - negator) * starts_clause)
     negated = (negators_so_far - before_clause) & 1
     negated_names = pc.binary_join_element_wise(NEGATED_PREFIX, tokens.names, "")
-    return tokens._replace(
+    marked = tokens._replace(
         codes=tokens.codes + negated * len(tokens.names),
         names=pa.concat_arrays([tokens.names, negated_names]),
-    ).where(~(negator | mark))
+    )
+    return marked.where(~(negator | mark)).tally()[0]
 
 
-@F.arrow_udf(_STRINGS)
-def words(texts: pa.Array) -> pa.Array:
-    """The runs of letters and numbers in the lower-cased text, in order and with repeats."""
-    tokens = _tokens(texts)
-    return tokens.where(~tokens.among(MARKS)).lists()
+def split_words(texts: pa.Array) -> Terms:
+    """The runs of letters and numbers in the lower-cased texts, in order and with repeats."""
+    return _tokens(texts, keep=lambda tokens: ~tokens.among(list(MARKS)))
+
+
+def split_features(texts: pa.Array) -> Terms:
+    """The distinct words other than negators, prefixed ``not_`` where they are negated."""
+    return _features(_tokens(texts))
 
 
 @F.arrow_udf(_STRINGS)
 def features(texts: pa.Array) -> pa.Array:
-    """The distinct words other than negators, prefixed ``not_`` where negated, in no set order."""
-    return _features(_tokens(texts)).distinct().lists()
+    """A column of each text's distinct features, in no set order."""
+    return split_features(texts).lists()
 
 
 @F.arrow_udf(StructType().add("tokens", _STRINGS).add("features", _STRINGS))
 def tokens_and_features(texts: pa.Array) -> pa.Array:
-    """The words and marks in text order, together with the ``features``."""
+    """A column of each text's words and marks in text order, together with its ``features``."""
     tokens = _tokens(texts)
-    lists = [tokens.lists(), _features(tokens).distinct().lists()]
+    lists = [tokens.lists(), _features(tokens).lists()]
     return pa.StructArray.from_arrays(lists, ["tokens", "features"])
 
 
@@ -109,15 +122,40 @@ def feature_scorer(model: Broadcast, weight_type: DataType):
 
     @F.arrow_udf(StructType().add("matched_features", IntegerType()).add("score", weight_type))
     def score_features(texts: pa.Array) -> pa.Array:
-        found = _features(_tokens(texts))
-        positions = pc.index_in(found.names, model.value["feature"]).fill_null(-1).to_numpy()
-        found = found.where((positions >= 0)[found.codes]).distinct()
-        weights = model.value["weight"].to_numpy()[positions[found.codes]]
-        matched = np.bincount(found.rows, minlength=found.size).astype(np.int32)
-        scores = np.zeros(found.size, weights.dtype)
-        np.add.at(scores, found.rows, weights)
+        known, weights = (column.combine_chunks() for column in model.value.columns)
+        stems = pc.replace_substring(known, NEGATED_PREFIX, "")
+        relevant = pa.concat_arrays([stems, pa.array([*NEGATORS, *MARKS], stems.type)])
+        found = _features(_tokens(texts, keep=lambda tokens: tokens.among(relevant)))
+        positions = pc.index_in(found.names, known).fill_null(-1).to_numpy()[found.codes]
+        rows, positions = found.rows[positions >= 0], positions[positions >= 0]
+
+        matched = np.bincount(rows, minlength=len(texts)).astype(np.int32)
+        scores = np.zeros(len(texts), weights.type.to_pandas_dtype())
+        np.add.at(scores, rows, weights.to_numpy()[positions])
         return pa.StructArray.from_arrays(
             [pa.array(matched), pa.array(scores, mask=matched == 0)], ["matched_features", "score"]
         )
 
     return score_features
+
+
+def term_counter(split: Callable[[pa.Array], Terms], per_text: bool, min_share: float):
+    """A ``mapInArrow`` function from (group, text) to each batch's (group, term, count)."""
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch[0].dictionary_encode(null_encoding="encode")
+            group_of = groups.indices.to_numpy().astype(np.int64)
+            terms = split(batch[1]).tally()[0] if per_text else split(batch[1])
+            pooled = terms._replace(rows=group_of[terms.rows])
+            totals = np.bincount(group_of if per_text else pooled.rows, None, len(groups.dictionary))
+            terms, counts = pooled.tally()
+            common = counts > min_share * totals[terms.rows]
+            terms = terms.where(common)
+
+            names = [batch.schema.names[0], "term", "count"]
+            columns = [groups.dictionary.take(terms.rows), terms.names.take(terms.codes)]
+            yield pa.record_batch([*columns, counts[common]], names)
+            yield pa.record_batch([groups.dictionary, pa.nulls(len(totals), "string"), totals], names)
+
+    return count_terms

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.cleaning import clean_reviews
 from starsift.operators.joins import join_skewed
-from starsift.workspace import materialize, materialize_step
+from starsift.workspace import materialize, materialize_table
 
 
 def adjusted_ratings(reviews: DataFrame, penalty: float = 5, tolerance: float = 1e-7) -> DataFrame:
@@ -18,82 +18,72 @@ def adjusted_ratings(reviews: DataFrame, penalty: float = 5, tolerance: float =
     the product effects, which leaves one equation per product. Those are solved by conjugate
     gradients on distributed vectors, until no rating can be off by more than ``tolerance``.
     """
-    pairs = materialize(
+    ratings = materialize(
         clean_reviews(reviews)
         .where("reviewer_id IS NOT NULL AND overall BETWEEN 1 AND 5")
-        .groupBy("asin", "reviewer_id")
-        .agg(F.count("*").alias("n"), F.sum("overall").alias("stars"))
+        .select("review_id", "asin", "reviewer_id", "overall")
     )
-    mean = pairs.agg(F.sum("stars") / F.sum("n")).first()[0] or 0.0
-    solved = _solve(_equations(pairs, mean, penalty), pairs, penalty, tolerance)
-    adjusted = (F.col("effect") + mean).alias("adjusted_stars")
-    return solved.select("asin", "review_count", "avg_stars", adjusted)
+    mean = ratings.agg(F.avg("overall")).first()[0] or 0.0
 
-
-def _equations(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
-    """Per product: its equation's own ``weight``, its ``row_sum`` and its right-hand side."""
-    authors = pairs.groupBy("reviewer_id").agg(
-        F.expr(f"sum(stars - n * {mean!r}D) / (sum(n) + {penalty}D) AS leniency"),
-        F.expr(f"{penalty}D / (sum(n) + {penalty}D) AS slack"),
+    # Authors and products go by the id of their first review, which is cheaper to shuffle than text.
+    author_weight = F.count("*") + penalty
+    authors = ratings.groupBy("reviewer_id").agg(
+        F.min("review_id").alias("author"),
+        (F.sum(F.col("overall") - mean) / author_weight).alias("leniency"),
+        (penalty / author_weight).alias("slack"),
     )
-    return (
-        join_skewed(pairs, authors, "reviewer_id")
-        .groupBy("asin")
-        .agg(
-            F.sum("n").alias("review_count"),
-            F.expr("sum(stars) / sum(n) AS avg_stars"),
-            F.expr(f"sum(n) + {penalty}D AS weight"),
-            F.expr(f"sum(n * slack) + {penalty}D AS row_sum"),
-            F.expr(f"sum(stars - n * ({mean!r}D + leniency)) AS residual"),
+    ratings = materialize(join_skewed(ratings, authors, "reviewer_id").drop("reviewer_id"))
+    products = materialize(
+        ratings.groupBy("asin").agg(
+            F.min("review_id").alias("product"),
+            F.count("*").alias("review_count"),
+            F.avg("overall").alias("avg_stars"),
+            (F.count("*") + penalty).alias("weight"),
+            (F.sum("slack") + penalty).alias("row_sum"),
+            F.sum(F.col("overall") - mean - F.col("leniency")).alias("residual"),
         )
     )
+    links = join_skewed(ratings, products, "asin").select("product", "author")
+    equations = products.select("product", "weight", "row_sum", "residual")
+    effects = _solve(equations, materialize_table(links), penalty, tolerance)
+    return products.join(effects, "product").select(
+        "asin", "review_count", "avg_stars", (F.col("effect") + mean).alias("adjusted_stars")
+    )
 
 
-def _solve(equations: DataFrame, pairs: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """Preconditioned conjugate gradients with one reduction a step (Chronopoulos and Gear, 1989).
+def _solve(equations: DataFrame, links: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Each product's ``effect``, by conjugate gradients preconditioned with its ``weight``.
 
     The matrix has positive row sums and no positive entry off its diagonal. So the largest ratio
     of residual to row sum bounds the error of every effect.
     """
-    zeros = dict.fromkeys(["effect", "direction", "direction_image"], F.lit(0.0))
-    state = materialize(equations.withColumns(zeros))
-    last_norm = step = None
+    state = equations.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    scaled = residual / F.col("weight")
+    last_norm = 1.0
     while True:
-        state = materialize_step(_with_image(state, pairs, penalty))
-        norm, curvature, error = state.selectExpr(
-            "sum(residual * residual / weight)",
-            "sum(image * residual / weight)",
-            "max(abs(residual) / row_sum)",
-        ).first()
+        worst = F.max(F.abs(residual) / F.col("row_sum"))
+        norm, error = state.agg(F.sum(residual * scaled), worst).first()
         if error is None or error <= tolerance:
-            return state
-        carry = norm / last_norm if last_norm else 0.0
-        step = norm / (curvature - carry * norm / step if step else curvature)
-        last_norm = norm
-        direction = F.col("residual") / F.col("weight") + carry * F.col("direction")
-        direction_image = F.col("image") + carry * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "direction_image": direction_image,
-                "effect": F.col("effect") + step * direction,
-                "residual": F.col("residual") - step * direction_image,
-            }
-        )
+            return state.select("product", "effect")
+        state = state.withColumn("direction", scaled + norm / last_norm * direction)
+        state = materialize(_with_image(state, links, penalty))
+        step = norm / state.agg(F.sum(direction * image)).first()[0]
+        moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
+        state, last_norm = state.withColumns(moved).drop("image"), norm
 
 
-def _with_image(state: DataFrame, pairs: DataFrame, penalty: float) -> DataFrame:
-    """Set ``image`` to the matrix times ``residual / weight``, by way of the authors."""
-    scaled = state.selectExpr("asin", "residual / weight AS scaled")
+def _with_image(state: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
+    """Add the matrix times ``direction``: what is left of it after the authors absorb their part."""
     authors = (
-        join_skewed(pairs, scaled, "asin")
-        .groupBy("reviewer_id")
-        .agg(F.expr(f"sum(n * scaled) / (sum(n) + {penalty}D) AS absorbed"))
+        join_skewed(links, state.select("product", "direction"), "product")
+        .groupBy("author")
+        .agg((F.sum("direction") / (F.count("*") + penalty)).alias("absorbed"))
     )
     products = (
-        join_skewed(pairs, authors, "reviewer_id")
-        .groupBy("asin")
-        .agg(F.expr("sum(n * absorbed) AS absorbed"))
+        join_skewed(links, authors, "author")
+        .groupBy("product")
+        .agg(F.sum("absorbed").alias("absorbed"))
     )
-    joined = state.join(products, "asin")
-    return joined.withColumn("image", F.expr("residual - absorbed")).drop("absorbed")
+    image = F.expr("weight * direction - absorbed")
+    return state.join(products, "product").withColumn("image", image).drop("absorbed")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName, as_text, column, digest
-from starsift.functions.statistics import estimate_distinct
+from starsift.functions.statistics import distinct_sketch
 from starsift.operators.ordering import top_rows, with_position
 from starsift.operators.totals import aggregate_to_rows
 from starsift.workspace import materialize
@@ -18,6 +19,9 @@ from starsift.workspace import materialize
 PREVIEW_ROWS = 1000
 MAX_CHOICES = 50
 
+# Sketches of this size count exactly far beyond that limit.
+CHOICE_SKETCH_BITS = 8
+
 DIGEST_BYTES = 32
 
 
@@ -46,10 +50,7 @@ def filter_values(table: DataFrame, choices: Mapping[str, Collection]) -> DataFr
     A choice may be given as the text that ``column_facets`` shows for it.
     """
     for name, values in choices.items():
-        if values:
-            data_type = table.schema[name].dataType
-            typed = [F.lit(v).try_cast(data_type) if isinstance(v, str) else v for v in values]
-            table = table.where(column(name).isin(typed))
+        table = table.where(_is_chosen(table, name, values))
     return table
 
 
@@ -62,28 +63,35 @@ def filter_contains(
     null matches no other.
     """
     for name, pattern in patterns.items():
-        if pattern:
-            expression = "".join(f"\\x{{{ord(c):x}}}" for c in pattern) if literal else pattern
-            table = table.where(_text_of(table, name).rlike(f"(?iU){expression}"))
+        table = table.where(_has_match(table, name, re.escape(pattern) if literal else pattern))
     return table
 
 
 def faceted_filter(table: DataFrame, filters: Mapping[str, ColumnFilter]) -> DataFrame:
     """Narrow a stored table column by column, by pattern or by choice.
 
-    Which of the two applies depends on how many values the column has in the rows still left, so
-    every filtered column costs one scan. Use ``column_facets`` on the result for the next choices.
+    Which of the two applies depends on how many values the column has in the rows still left. One
+    scan settles that for all columns: it sketches their values for each combination of tests that
+    rows pass. Use ``column_facets`` on the result for the next choices.
     """
     unknown = sorted(set(filters) - set(table.columns))
     if unknown:
         raise ValueError(f"The table has no columns {unknown}")
-    for name in table.columns:
-        if name not in filters:
-            continue
-        if table.agg(estimate_distinct(name)).first()[0] > MAX_CHOICES:
-            table = filter_contains(table, {name: filters[name].pattern})
-        else:
-            table = filter_values(table, {name: filters[name].values})
+    names = [name for name in table.columns if name in filters]
+    if not names:
+        return table
+    tests, sketches = {}, []
+    for step, name in enumerate(names):
+        tests[f"contains_{step}"] = _has_match(table, name, filters[name].pattern)
+        tests[f"values_{step}"] = _is_chosen(table, name, filters[name].values)
+        sketches.append(distinct_sketch(name, CHOICE_SKETCH_BITS).alias(f"sketch_{step}"))
+    outcomes = [test.eqNullSafe(True).alias(key) for key, test in tests.items()]
+    left = materialize(table.groupBy(*outcomes).agg(*sketches))
+
+    for step in range(len(names)):
+        distinct = F.theta_sketch_estimate(F.theta_union_agg(f"sketch_{step}"))
+        applied = f"{left.agg(_filter_kind(distinct)).first()[0]}_{step}"
+        left, table = left.where(applied), table.where(tests[applied])
     return table
 
 
@@ -123,7 +131,7 @@ def approx_column_facets(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(column(name)).alias("filled_count"),
-            estimate_distinct(name).alias("approx_distinct"),
+            F.theta_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
         )
         for name in columns
     ]
@@ -165,6 +173,16 @@ def _text_of(table: DataFrame, name: str) -> Column:
     return as_text(name, table.schema[name].dataType)
 
 
+def _is_chosen(table: DataFrame, name: str, values: Collection) -> Column:
+    data_type = table.schema[name].dataType
+    typed = [F.lit(v).try_cast(data_type) if isinstance(v, str) else v for v in values]
+    return column(name).isin(typed) if typed else F.lit(True)
+
+
+def _has_match(table: DataFrame, name: str, pattern: str) -> Column:
+    return _text_of(table, name).rlike(f"(?iU){pattern}") if pattern else F.lit(True)
+
+
 def _cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row of ``column_name`` and text ``value`` per non-null cell."""
     texts = table.select(*[_text_of(table, name).alias(name) for name in columns])

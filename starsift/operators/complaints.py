@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import is_complaint
-from starsift.functions.text import MARKS, NEGATED_PREFIX, tokens_and_features, words
+from starsift.functions.text import MARKS, NEGATED_PREFIX, split_words, tokens_and_features
 from starsift.operators.categories import by_category
 from starsift.operators.cleaning import branded_products, clean_reviews
 from starsift.operators.joins import join_skewed
 from starsift.operators.ordering import top_per_group
 from starsift.operators.training import WEIGHT_SCALE, fit_weights
+from starsift.operators.vocabulary import count_terms
 from starsift.workspace import materialize
 
 MIN_COMPLAINTS = 3
@@ -34,21 +35,14 @@ def brand_complaint_terms(reviews: DataFrame, products: DataFrame, count: int =
     A brand is expected to use a word as often as the complaints about all brands do.
     """
     brands = branded_products(products).select("asin", "brand")
-    exploded = F.posexplode_outer(F.array_distinct(words("complaint"))).alias("index", "word")
-    counts = materialize(
-        join_skewed(_complaints(reviews), brands, "asin")
-        .select("brand", exploded)
-        .groupBy("brand", "word")
-        .agg(
-            F.count("*").alias("complaint_count"),
-            F.expr("count_if(coalesce(index, 0) = 0) AS first_words"),
-        )
-    )
-    per_brand = counts.groupBy("brand").agg(F.sum("first_words").alias("of_brand"))
-    per_word = counts.groupBy("word").agg(F.sum("complaint_count").alias("with_word"))
-    overall = counts.select(F.sum("first_words")).scalar()
-
-    candidates = counts.where(F.col("complaint_count") >= MIN_COMPLAINTS)
+    complaints = join_skewed(_complaints(reviews), brands, "asin")
+    counts = materialize(count_terms(complaints, "brand", "complaint", split_words))
+    per_brand = counts.where("term IS NULL").selectExpr("brand", "count AS of_brand")
+    uses = counts.where("term IS NOT NULL").toDF("brand", "word", "complaint_count")
+    per_word = uses.groupBy("word").agg(F.sum("complaint_count").alias("with_word"))
+    overall = per_brand.select(F.sum("of_brand")).scalar()
+
+    candidates = uses.where(F.col("complaint_count") >= MIN_COMPLAINTS)
     candidates = join_skewed(join_skewed(candidates, per_word, "word"), per_brand, "brand")
     # The excess over the expected count, times the number of complaints so that it is exact.
     excess = F.expr(
@@ -123,19 +117,21 @@ def _mention_counts(reviews: DataFrame) -> DataFrame:
         _complaints(reviews)
         .select("review_id", "asin", F.explode(F.split("complaint", CLAUSE_END)).alias("clause"))
         .withColumn("parsed", tokens_and_features("clause"))
-        .withColumn("phrase", _noun_phrase(F.col("parsed.tokens"), stop_words))
-        .withColumn("topic", _head_word(F.col("phrase"), list(opinions)))
+        .withColumn("faults", F.filter("parsed.features", lambda feature: feature.isin(negative)))
     )
-    topic = F.col("topic")
-    faults = F.filter("parsed.features", lambda f: f.isin(negative) & ~f.endswith(topic))
+    critical_tokens = F.when(F.size("faults") > 0, F.col("parsed.tokens"))
     mentions = F.expr(
         """concat(
             array((string(NULL) AS topic, string(NULL) AS fault)),
-            IF(size(faults) > 0, transform(array_append(faults, NULL), f -> (topic, f AS fault)), array())
+            transform(
+                IF(size(faults) > 0, array_append(faults, NULL), array()), f -> (topic, f AS fault)
+            )
         )"""
     )
     return (
-        clauses.withColumn("faults", faults)
+        clauses.withColumn("phrase", _noun_phrase(critical_tokens, stop_words))
+        .withColumn("topic", _head_word(F.col("phrase"), list(opinions)))
+        .withColumn("faults", F.filter("faults", lambda fault: ~fault.endswith(F.col("topic"))))
         .select("review_id", "asin", F.inline(mentions))
         .distinct()
         .groupBy("asin", "topic", "fault")

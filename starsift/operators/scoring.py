@@ -74,9 +74,9 @@ class SentimentModel:
         if self._whole:
             # A sum beyond 64 bits stops at the end of the range, so it keeps its sign.
             total = F.greatest(F.least(total, F.lit(2**63 - 1)), F.lit(-(2**63)))
+        found = texts.select("_text_key", F.explode(features("text")).alias("feature"))
         scores = (
-            texts.select("_text_key", F.explode(features("text")).alias("feature"))
-            .join(self._weights, "feature")
+            join_skewed(found, self._weights, "feature")
             .groupBy("_text_key")
             .agg(
                 F.count("*").cast("int").alias("matched_features"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,9 +10,11 @@ from pyspark.sql import functions as F
 from starsift.functions.periods import review_year
 from starsift.functions.reviews import star_class
 from starsift.functions.statistics import SKETCH_BITS
-from starsift.functions.text import words
+from starsift.functions.text import split_words
 from starsift.operators.cleaning import branded_products, with_measures
 from starsift.operators.joins import join_skewed
+from starsift.operators.vocabulary import count_terms
+from starsift.workspace import materialize
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -68,17 +69,19 @@ def frequent_words(reviews: DataFrame, support: float = 0.002) -> DataFrame:
     """The most used words of each star class.
 
     Every word with at least the share ``support`` of its class's words is returned, and none with
-    less than half of that. The sketch's error is below a quarter of ``support``, so cutting at
-    three quarters meets both bounds.
+    less than half of that. Rare words are forgotten batch by batch, which costs a count at most a
+    quarter of ``support``; so cutting at three quarters meets both bounds.
     """
-    candidates, tracked = math.ceil(2 / support), math.ceil(16 / support)
-    return (
-        reviews.select(star_class().alias("star_class"), F.explode(words("review_text")).alias("w"))
-        .groupBy("star_class")
-        .agg(
-            F.count("*").alias("total_words"),
-            F.expr(f"approx_top_k(w, {candidates}, {tracked}) AS top"),
+    texts = reviews.withColumn("star_class", star_class())
+    counts = materialize(
+        count_terms(
+            texts, "star_class", "review_text", split_words, per_text=False, min_share=support / 4
         )
-        .select("star_class", F.inline("top").alias("word", "approx_count"), "total_words")
+    )
+    totals = counts.where("term IS NULL").selectExpr("star_class", "count AS total_words")
+    return (
+        counts.where("term IS NOT NULL")
+        .toDF("star_class", "word", "approx_count")
+        .join(F.broadcast(totals), "star_class")
         .where(F.col("approx_count") >= 0.75 * support * F.col("total_words"))
     )

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import is_complaint, is_praise, review_length
-from starsift.functions.text import features
+from starsift.functions.text import features, split_features
 from starsift.operators.ordering import top_per_group
 from starsift.operators.scoring import BROADCAST_FEATURES, SentimentModel
+from starsift.operators.vocabulary import count_terms
 from starsift.workspace import materialize
 
 FEATURE_LIMIT = 200
@@ -32,9 +33,7 @@ MAX_TONE = 20
 
 def fit_weights(reviews: DataFrame, feature_limit: int = FEATURE_LIMIT) -> DataFrame:
     """The most informative features and their weights, from reviews of 1-2 and of 4-5 stars."""
-    counts = _feature_counts(_examples(reviews))
-    sizes = counts.agg(*_class_sizes()).first().asDict()
-    counts = counts.withColumns({name: F.lit(n).cast("bigint") for name, n in sizes.items()})
+    counts = materialize(_feature_counts(_examples(reviews, folds=1)))
     best = _rated_features(counts).orderBy(*_best_first()).limit(feature_limit)
     return best.select("feature", "positive_count", "negative_count", "weight")
 
@@ -44,20 +43,16 @@ def cross_validate(
 ) -> DataFrame:
     """Held-out accuracy per feature limit and fold. Folds go by length, so copies share one.
 
-    A fold's training counts are the overall counts less its own, and a smaller model is a prefix
+    A fold's training counts are the sums over the other folds, and a smaller model is the top
     of a larger one. So two passes over the texts train and test every model.
     """
-    examples = _examples(reviews).withColumn("fold", review_length() % folds)
-    counts = _feature_counts(examples, "fold")
-    fold_sizes = materialize(counts.groupBy("fold").agg(*_class_sizes()))
-
-    def other_folds(rows: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-        others = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
-        spread = rows.select(F.explode(others).alias("fold"), *keys, *sums)
-        return spread.groupBy("fold", *keys).agg(*[F.sum(name).alias(name) for name in sums])
-
-    training = other_folds(counts, ["feature"], ["positive_count", "negative_count"]).join(
-        F.broadcast(other_folds(fold_sizes, [], ["positives", "negatives"])), "fold"
+    examples = _examples(reviews, folds)
+    other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
+    training = materialize(
+        _feature_counts(examples)
+        .withColumn("fold", F.explode(other_folds))
+        .groupBy("fold", "feature")
+        .agg(*[F.sum(name).alias(name) for name in ("positive_count", "negative_count")])
     )
     models = top_per_group(_rated_features(training), ["fold"], _best_first(), max(feature_limits))
     models = models.select("fold", "feature", "position", "weight")
@@ -115,39 +110,30 @@ def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def _examples(reviews: DataFrame) -> DataFrame:
-    usable = F.col("review_text").isNotNull() & (is_praise() | is_complaint())
-    return reviews.where(usable).withColumn("positive", is_praise())
-
+def _examples(reviews: DataFrame, folds: int) -> DataFrame:
+    usable = reviews.where(F.col("review_text").isNotNull() & (is_praise() | is_complaint()))
+    return usable.withColumns({"positive": is_praise(), "fold": review_length() % folds})
 
-def _feature_counts(examples: DataFrame, *by: str) -> DataFrame:
-    """The reviews of each class that hold a feature.
 
-    Each review is also counted at its first feature, or at null, so that the ``_class_sizes`` come
-    out of the same pass.
-    """
-    exploded = F.posexplode_outer(features("review_text")).alias("index", "feature")
-    return materialize(
-        examples.select(*by, "positive", exploded)
-        .groupBy(*by, "feature")
+def _feature_counts(examples: DataFrame) -> DataFrame:
+    """Per fold, the reviews of each class that hold a feature; the null feature counts them all."""
+    cells = examples.withColumn("cell", F.expr("2 * fold + int(positive)"))
+    return (
+        count_terms(cells, "cell", "review_text", split_features)
+        .groupBy(F.expr("int(cell div 2) AS fold"), F.col("term").alias("feature"))
         .agg(
-            F.expr("count_if(positive) AS positive_count"),
-            F.expr("count_if(NOT positive) AS negative_count"),
-            F.expr("count_if(positive AND coalesce(index, 0) = 0) AS positive_firsts"),
-            F.expr("count_if(NOT positive AND coalesce(index, 0) = 0) AS negative_firsts"),
+            F.expr("sum(IF(cell % 2 = 1, count, 0)) AS positive_count"),
+            F.expr("sum(IF(cell % 2 = 0, count, 0)) AS negative_count"),
         )
     )
 
 
-def _class_sizes() -> list[Column]:
-    return [
-        F.sum("positive_firsts").alias("positives"),
-        F.sum("negative_firsts").alias("negatives"),
-    ]
-
-
 def _rated_features(counts: DataFrame) -> DataFrame:
     """Add each eligible feature's ``weight`` and its mutual ``information`` with the class."""
+    sizes = counts.where("feature IS NULL").selectExpr(
+        "fold", "positive_count AS positives", "negative_count AS negatives"
+    )
+    counts = counts.join(F.broadcast(sizes), "fold")
     total, holding = "double(positives + negatives)", "double(positive_count + negative_count)"
     lacking = f"({total} - {holding})"
     cells = [

@@ -1,17 +1,13 @@
-"""The graph of product variants: ids that a recommendation lists together are neighbours.
-
-A list of n ids gives n rows, never its n * n pairs.
-"""
+"""Product variants: ids that a recommendation lists together are neighbours."""
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.catalogue import is_known_brand, listed_ids
 from starsift.functions.columns import digest
+from starsift.operators.graphs import component_roots, nearest_labels
 from starsift.operators.joins import join_skewed
 from starsift.operators.totals import PLAIN_STARS, rating_totals
 from starsift.workspace import materialize
@@ -22,8 +18,7 @@ def product_families(recommendations: DataFrame, reviews: DataFrame) -> DataFram
     listed = materialize(
         _id_lists(recommendations)
         .select(F.array_min("ids").alias("parent"), "ids")
-        .select(F.explode_outer("ids").alias("node"), "parent")
-        .dropna()
+        .select(F.explode("ids").alias("node"), "parent")
         .distinct()
     )
     roots = component_roots(listed.where("node != parent"))
@@ -51,78 +46,24 @@ def product_families(recommendations: DataFrame, reviews: DataFrame) -> DataFram
     )
 
 
-def component_roots(links: DataFrame) -> DataFrame:
-    """Link every ``node`` to the smallest one of its component, which itself gets no row.
-
-    ``links`` must be materialized and lead from a ``node`` to a smaller ``parent``. The two steps
-    are the large-star and small-star of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014): links never multiply, and the passes grow with the logarithm of a chain's length.
-    """
-    while not _only_stars(links):
-        links = materialize(_merge_parents(_skip_to_grandparents(links)))
-    return links
-
-
 def nearest_brands(recommendations: DataFrame, products: DataFrame) -> DataFrame:
-    """For each product without a known brand, that of its nearest variant and the hops to it.
-
-    A breadth-first search from all branded ids at once. Ties go to the smallest brand.
-    """
+    """For each product without a known brand, that of its nearest variant and the hops to it."""
     brands = materialize(
         products.where("asin IS NOT NULL")
-        .groupBy("asin")
-        .agg(F.min(F.when(is_known_brand(), F.col("brand"))).alias("brand"))
+        .groupBy(F.col("asin").alias("node"))
+        .agg(F.min(F.when(is_known_brand(), F.col("brand"))).alias("label"))
     )
     members = (
         _id_lists(recommendations)
-        .where(F.size("ids") > 1)
-        .select("list_key", F.explode("ids").alias("asin"))
+        .where(F.col("asins").contains(","))
+        .select(digest("asins").alias("group"), "ids")
+        .select("group", F.explode("ids").alias("node"))
     )
-    members = join_skewed(members, brands, "asin", "left")
-    members = materialize(members.withColumn("hops", F.when(F.col("brand").isNotNull(), 0)))
-    for hops in count(1):
-        offers = members.where(F.col("hops") == hops - 1).groupBy("list_key")
-        offers = offers.agg(F.min("brand").alias("offer"))
-        reached = join_skewed(members.where("hops IS NULL"), offers, "list_key")
-        reached = reached.groupBy("asin").agg(F.min("offer").alias("offer"))
-        members = materialize(
-            join_skewed(members.where("hops IS DISTINCT FROM 0"), reached, "asin", "left").selectExpr(
-                "list_key",
-                "asin",
-                "coalesce(brand, offer) AS brand",
-                f"IF(offer IS NULL, hops, {hops}) AS hops",
-            )
-        )
-        if members.where(F.col("hops") == hops).isEmpty():
-            break
-    found = members.selectExpr("asin", "brand AS inferred_brand", "hops").distinct()
-    return brands.where("brand IS NULL").select("asin").join(found, "asin", "left")
+    found = nearest_labels(join_skewed(members, brands, "node", "left"))
+    unbranded = brands.where("label IS NULL").select("node")
+    return unbranded.join(found, "node", "left").toDF("asin", "inferred_brand", "hops")
 
 
 def _id_lists(recommendations: DataFrame) -> DataFrame:
     lists = recommendations.select("asins").distinct()
-    return lists.select(digest("asins").alias("list_key"), listed_ids(normalize=True).alias("ids"))
-
-
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
-
-
-def _skip_to_grandparents(links: DataFrame) -> DataFrame:
-    above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    joined = join_skewed(links, above, "parent", "left")
-    return joined.selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()
-
-
-def _merge_parents(links: DataFrame) -> DataFrame:
-    """A node keeps only its lowest parent, and its other parents are linked to that one."""
-    joined = join_skewed(links, _lowest_parents(links), "node")
-    moved = joined.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
-    return moved.distinct()
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether no id has two parents, or both a parent and children."""
-    ends = links.unpivot([], ["node", "parent"], "role", "id").groupBy("id")
-    ties = ends.agg(F.expr("count_if(role = 'node') + max(int(role = 'parent')) AS ties"))
-    return ties.where("ties > 1").isEmpty()
+    return lists.withColumn("ids", listed_ids(normalize=True))

@@ -22,7 +22,7 @@ from starsift.sources.deliveries import Delivery, LandingFolder, LandingTable
 from starsift.sources.loaders import load_answers, load_products, load_reviews
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
-from starsift.workspace import materialize, run_together
+from starsift.workspace import materialize, materialize_table, run_together
 
 BUSIEST_MONTHS = """
     WITH peaks AS (
@@ -120,7 +120,7 @@ def _publish_from_deliveries(
 ) -> DataFrame:
     def parse_reviews() -> DataFrame:
         used = ["asin", "review_text", "overall", "helpful", "unix_review_time"]
-        return materialize(load_reviews(reviews).select(*used))
+        return materialize_table(load_reviews(reviews).select(*used))
 
     def parse_products() -> DataFrame:
         return materialize(load_products(products).select("asin", "brand", "price", "categories"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.catalogue import DECIMAL_NUMBER
-from starsift.functions.records import csv_fields, file_format, json_field_types
+from starsift.functions.records import csv_fields, file_format, json_object, json_type, tag_strings
 from starsift.operators.cleaning import cast_columns
 from starsift.sources.deliveries import Delivery
 from starsift.sources.loaders import load_csv
@@ -26,8 +26,8 @@ def profile_files(delivery: Delivery) -> DataFrame:
     )
     json_files = (
         delivery.json_lines()
-        .select("file_name", F.posexplode_outer(json_field_types("line")).alias("index", "entry"))
-        .groupBy("file_name", "entry.field")
+        .select("file_name", F.posexplode_outer(json_object("line")).alias("index", "field", "value"))
+        .groupBy("file_name", "field")
         .agg(F.expr("count_if(coalesce(index, 0) = 0) AS lines"))
         .groupBy("file_name")
         .agg(
@@ -48,12 +48,12 @@ def profile_files(delivery: Delivery) -> DataFrame:
 
 def infer_json_fields(delivery: Delivery) -> DataFrame:
     """In how many lines and files each top-level field occurs with each JSON type."""
-    entries, names = F.col("entries"), F.col("entries.field")
+    entries, names = F.col("entries"), F.col("entries.key")
 
     def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["field"])
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
 
-    corrupt = F.struct(F.lit(CORRUPT_FIELD).alias("field"), F.lit("string").alias("json_type"))
+    corrupt = F.struct(F.lit(CORRUPT_FIELD).alias("key"), F.lit("").alias("value"))
     effective = (
         F.when(entries.isNull(), F.array(corrupt))
         .when(F.size(F.array_distinct(names)) == F.size(entries), entries)
@@ -61,9 +61,10 @@ def infer_json_fields(delivery: Delivery) -> DataFrame:
     )
     return (
         delivery.json_lines()
-        .withColumn("entries", json_field_types("line"))
+        .withColumn("line", tag_strings("line"))
+        .withColumn("entries", F.map_entries(json_object("line")))
         .select("file_name", F.inline(effective))
-        .groupBy("field", "json_type", "file_name")
+        .groupBy(F.col("key").alias("field"), json_type("value").alias("json_type"), "file_name")
         .agg(F.count("*").alias("lines"))
         .groupBy("field", "json_type")
         .agg(F.sum("lines").alias("line_count"), F.count("*").alias("file_count"))

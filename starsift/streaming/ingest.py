@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +17,6 @@ from starsift.sources.deliveries import LandingTable
 from starsift.sources.loaders import load_reviews
 from starsift.sources.store import TableStore
 from starsift.streaming.runner import start_stream
-from starsift.workspace import materialize, run_together
 
 LOADED_FILES = "loaded_files"
 LOADED_REVIEWS = "loaded_reviews"
@@ -39,12 +41,12 @@ def load_review_files(
         return lines.where("corrupt_record IS NOT NULL").select("file_name", "corrupt_record")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(load_reviews(LandingTable(batch)))
-        run_together(
-            store.spark,
-            lambda: store.append(LOADED_REVIEWS, good(lines), batch_id=batch_id),
-            lambda: store.append(QUARANTINE, bad(lines), batch_id=batch_id),
-        )
+        lines = load_reviews(LandingTable(batch)).persist()
+        try:
+            store.append(LOADED_REVIEWS, good(lines), batch_id=batch_id)
+            store.append(QUARANTINE, bad(lines).hint("rebalance"), batch_id=batch_id)
+        finally:
+            lines.unpersist()
         store.append(LOADED_FILES, batch.select("file_name"), batch_id=batch_id)
 
     parsed = load_reviews(LandingTable(files))
@@ -74,12 +76,16 @@ def clean_arriving_reviews(
     The state remembers a digest of every text, never the text itself.
     """
     columns = ["asin", "review_text", "review_id", "overall"]
-    clean = (
-        reviews.where(is_complete())
-        .select(*columns, digest("review_text").alias("text_key"))
-        .dropDuplicates(["text_key", "asin"])
-        .drop("text_key")
-    )
+    keys = ["text_key", "asin"]
+    keyed = reviews.where(is_complete()).select(*columns, digest("review_text").alias("text_key"))
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    # Streaming deduplication has no map side, so a much-copied review would flood a single task.
+    thinned = keyed.mapInArrow(drop_nearby_copies, keyed.schema)
+    clean = thinned.dropDuplicates(keys).drop("text_key")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if store.has_batch(CLEAN_REVIEWS, batch_id):

@@ -44,17 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_step(rows: DataFrame) -> DataFrame:
-    """``materialize`` for the state of a loop.
-
-    A checkpoint inherits its plan's size estimate, and joins multiply estimates, so in a loop they
-    grow until planning stalls. Going through the cache replaces the estimate by the measured size.
-    """
-    rows.persist()
-    try:
-        return materialize(rows.select("*"))
-    finally:
-        rows.unpersist()
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` for large results: as Parquet, which is compact and read by column."""
+    path = f"{scratch_folder(rows.sparkSession)}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -68,6 +68,7 @@ JSON_LINES = [
     '{"asin": "P1", "overall": true, "helpful": {"asin": "inner"}, "unixReviewTime": ""}',
     '{"ASIN": "P1", "asin": null, "overall": null, "style": {"k": 1, "k": 2}, "": false}',
     '{"asin": 1, "asin": "P2", "_rejected": "a key like any other", "t": "true"}',
+    '{"ends in:": "ends in: ", "a":"[1]", "b" : "\\u0035", "c": "\\"", "d": "-", "e": -1e999}',
     *[" {} ", "", "  ", "\t\r", "null", "42", '"text"', '[{"asin": "P1"}]', "<p>timed out</p>"],
     *['{"asin": "P1"} tail', '{"asin": "P1"}{"asin": "P2"}', '{"asin": "P1"}]', '{"asin": "P1"},0]'],
     *['{"asin": "P1", "overall": 5', '{"asin": "P', "{'asin': 'P1'}", '{"overall": NaN}', '{"a": 1,}'],

@@ -151,4 +151,4 @@ def test_batches_of_texts_split_like_single_texts(texts, data_type):
     parsed = text.tokens_and_features.func(batch).to_pylist()
     assert [row["tokens"] for row in parsed] == list(map(by_hand.tokens, texts))
     assert [sorted(row["features"]) for row in parsed] == [sorted(by_hand.features(t)) for t in texts]
-    assert text.words.func(batch).to_pylist() == list(map(by_hand.words, texts))
+    assert text.split_words(batch).lists().to_pylist() == list(map(by_hand.words, texts))

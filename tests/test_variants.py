@@ -2,9 +2,10 @@
 
 import random
 
+from starsift.operators.graphs import nearest_labels
 from starsift.operators.variants import nearest_brands, product_families
 from starsift.plans import products, products_sql
-from tests.support import assert_matches_sql, assert_same_rows, source, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, source, write_tables
 
 
 def chain(length: int) -> tuple[list[str], list[dict]]:
@@ -26,17 +27,30 @@ def test_a_long_chain_and_a_hub_are_one_family_each(spark):
 
 
 def test_brands_travel_any_distance_and_the_smallest_wins_a_tie(spark):
-    ids, lists = chain(61)
+    ids, lists = chain(401)
     known = {ids[0]: "Zed", ids[-1]: "Acme"}
     listings = source(spark, "products", [{"asin": asin, "brand": known.get(asin)} for asin in ids])
     expected = [
-        (asin, "Zed", place) if place < 30 else (asin, "Acme", 60 - place)
+        (asin, "Zed", place) if place < 200 else (asin, "Acme", 400 - place)
         for place, asin in enumerate(ids)
         if asin not in known
     ]
     assert_same_rows(nearest_brands(source(spark, "recommendations", lists), listings), expected)
 
 
+def test_a_component_too_large_for_one_task_is_searched_hop_by_hop(spark):
+    lengths = {"large": 16, "small": 11}
+    members = [
+        (f"{name}{link}", f"{name}{node}", None if node else name)
+        for name, length in lengths.items()
+        for link in range(length)
+        for node in (link, link + 1)
+    ]
+    found = nearest_labels(frame(spark, "group string, node string, label string", members), 10)
+    expected = [(f"{name}{n}", name, n) for name, size in lengths.items() for n in range(1, size + 1)]
+    assert_same_rows(found, expected)
+
+
 def test_a_random_graph_matches_sql(spark, tmp_path):
     chance = random.Random(5)
     ids = [f"P{number}" for number in range(500)]
