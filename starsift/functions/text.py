@@ -68,7 +68,7 @@ def _split(pieces: pa.Array) -> Terms:
 
 
 def _tokens(texts: pa.Array, keep: Callable[[Terms], np.ndarray] | None = None) -> Terms:
-    """The tokens that ``keep`` selects. Pieces between spaces repeat, so each is split only once."""
+    """The tokens that ``keep`` selects. Pieces between spaces repeat, so each is split once."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))
     encoded = pieces.flatten().dictionary_encode()
     inner = _split(encoded.dictionary.cast(pa.string()))
@@ -144,18 +144,19 @@ def term_counter(split: Callable[[pa.Array], Terms], per_text: bool, min_share:
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = batch[0].dictionary_encode(null_encoding="encode")
-            group_of = groups.indices.to_numpy().astype(np.int64)
+            encoded = batch[0].dictionary_encode(null_encoding="encode")
+            groups, group_of = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
             terms = split(batch[1]).tally()[0] if per_text else split(batch[1])
-            pooled = terms._replace(rows=group_of[terms.rows])
-            totals = np.bincount(group_of if per_text else pooled.rows, None, len(groups.dictionary))
+            # From here on, all texts of a group count as one.
+            pooled = terms._replace(rows=group_of[terms.rows], size=len(groups))
+            totals = np.bincount(group_of if per_text else pooled.rows, minlength=len(groups))
             terms, counts = pooled.tally()
             common = counts > min_share * totals[terms.rows]
-            terms = terms.where(common)
+            terms, counts = terms.where(common), counts[common]
 
             names = [batch.schema.names[0], "term", "count"]
-            columns = [groups.dictionary.take(terms.rows), terms.names.take(terms.codes)]
-            yield pa.record_batch([*columns, counts[common]], names)
-            yield pa.record_batch([groups.dictionary, pa.nulls(len(totals), "string"), totals], names)
+            counted = [groups.take(terms.rows), terms.names.take(terms.codes), counts]
+            yield pa.record_batch(counted, names)
+            yield pa.record_batch([groups, pa.nulls(len(groups), pa.string()), totals], names)
 
     return count_terms

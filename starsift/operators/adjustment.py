@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.cleaning import clean_reviews
 from starsift.operators.joins import join_skewed
-from starsift.workspace import materialize, materialize_table
+from starsift.workspace import materialize
+
+# A vector of at most this many entries, of 16 bytes each, is broadcast instead of shuffling links.
+BROADCAST_ENTRIES = 1_000_000
 
 
 def adjusted_ratings(reviews: DataFrame, penalty: float = 5, tolerance: float = 1e-7) -> DataFrame:
@@ -25,7 +31,7 @@ def adjusted_ratings(reviews: DataFrame, penalty: float = 5, tolerance: float =
     )
     mean = ratings.agg(F.avg("overall")).first()[0] or 0.0
 
-    # Authors and products go by the id of their first review, which is cheaper to shuffle than text.
+    # Authors and products go by the id of their first review, which is cheap to shuffle.
     author_weight = F.count("*") + penalty
     authors = ratings.groupBy("reviewer_id").agg(
         F.min("review_id").alias("author"),
@@ -36,6 +42,7 @@ def adjusted_ratings(reviews: DataFrame, penalty: float = 5, tolerance: float =
     products = materialize(
         ratings.groupBy("asin").agg(
             F.min("review_id").alias("product"),
+            F.count_if(F.col("review_id") == F.col("author")).alias("new_authors"),
             F.count("*").alias("review_count"),
             F.avg("overall").alias("avg_stars"),
             (F.count("*") + penalty).alias("weight"),
@@ -43,15 +50,18 @@ def adjusted_ratings(reviews: DataFrame, penalty: float = 5, tolerance: float =
             F.sum(F.col("overall") - mean - F.col("leniency")).alias("residual"),
         )
     )
-    links = join_skewed(ratings, products, "asin").select("product", "author")
+    links = materialize(join_skewed(ratings, products, "asin").select("product", "author"))
+    sizes = products.selectExpr("count(*) AS product", "sum(new_authors) AS author").first()
     equations = products.select("product", "weight", "row_sum", "residual")
-    effects = _solve(equations, materialize_table(links), penalty, tolerance)
+    effects = _solve(equations, partial(_with_image, links, sizes.asDict(), penalty), tolerance)
     return products.join(effects, "product").select(
         "asin", "review_count", "avg_stars", (F.col("effect") + mean).alias("adjusted_stars")
     )
 
 
-def _solve(equations: DataFrame, links: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _solve(
+    equations: DataFrame, with_image: Callable[[DataFrame], DataFrame], tolerance: float
+) -> DataFrame:
     """Each product's ``effect``, by conjugate gradients preconditioned with its ``weight``.
 
     The matrix has positive row sums and no positive entry off its diagonal. So the largest ratio
@@ -67,23 +77,27 @@ def _solve(equations: DataFrame, links: DataFrame, penalty: float, tolerance: fl
         if error is None or error <= tolerance:
             return state.select("product", "effect")
         state = state.withColumn("direction", scaled + norm / last_norm * direction)
-        state = materialize(_with_image(state, links, penalty))
+        state = materialize(with_image(state))
         step = norm / state.agg(F.sum(direction * image)).first()[0]
         moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
         state, last_norm = state.withColumns(moved).drop("image"), norm
 
 
-def _with_image(state: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
-    """Add the matrix times ``direction``: what is left of it after the authors absorb their part."""
+def _with_image(
+    links: DataFrame, sizes: dict[str, int], penalty: float, state: DataFrame
+) -> DataFrame:
+    """Add the matrix times ``direction``: what is left of it once the authors absorb their part."""
+
+    def along_links(vector: DataFrame, key: str) -> DataFrame:
+        if sizes[key] <= BROADCAST_ENTRIES:
+            return links.join(F.broadcast(vector), key)
+        return join_skewed(links, vector, key)
+
     authors = (
-        join_skewed(links, state.select("product", "direction"), "product")
+        along_links(state.select("product", "direction"), "product")
         .groupBy("author")
-        .agg((F.sum("direction") / (F.count("*") + penalty)).alias("absorbed"))
-    )
-    products = (
-        join_skewed(links, authors, "author")
-        .groupBy("product")
-        .agg(F.sum("absorbed").alias("absorbed"))
+        .agg((F.sum("direction") / (F.count("*") + penalty)).alias("share"))
     )
-    image = F.expr("weight * direction - absorbed")
-    return state.join(products, "product").withColumn("image", image).drop("absorbed")
+    absorbed = along_links(authors, "author").groupBy("product").agg(F.sum("share").alias("share"))
+    image = F.expr("weight * direction - share")
+    return state.join(absorbed, "product").withColumn("image", image).drop("share")

@@ -34,7 +34,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def nearest_labels(members: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """For each unlabelled ``node`` that can reach one, the nearest ``label`` and the ``hops`` to it.
+    """For each unlabelled ``node`` that can reach one: the nearest ``label``, and its ``hops``.
 
     ``members`` has a row per ``group`` and ``node``, with the node's ``label`` or null. The search
     is breadth first from all labelled nodes at once, and a tie goes to the smallest label.
@@ -84,8 +84,12 @@ def _take_hop(members: DataFrame, hops: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("offer").alias("offer"))
     )
-    return join_skewed(members.where("hops IS DISTINCT FROM 0"), reached, "node", "left").selectExpr(
-        "group", "node", "coalesce(label, offer) AS label", f"IF(offer IS NULL, hops, {hops}) AS hops"
+    searching = members.where("hops IS DISTINCT FROM 0")
+    return join_skewed(searching, reached, "node", "left").selectExpr(
+        "group",
+        "node",
+        "coalesce(label, offer) AS label",
+        f"IF(offer IS NULL, hops, {hops}) AS hops",
     )
 
 

@@ -9,17 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import digest
-from starsift.functions.periods import midnight
+from starsift.functions.periods import midnight, review_month
 from starsift.operators.cleaning import is_complete
 from starsift.operators.joins import join_null_safe
 from starsift.operators.ordering import keep_first
 from starsift.operators.scoring import SentimentModel
-from starsift.operators.totals import roll_up
-from starsift.operators.trends import month_totals, months_to_years, period_report
+from starsift.operators.totals import STARS, rating_totals
+from starsift.operators.trends import months_to_years, period_report
 from starsift.sources.store import TableStore
 from starsift.workspace import materialize, run_together
 
@@ -78,25 +78,31 @@ def merge_labelled_reviews(store: TableStore, reviews: DataFrame, model: Sentime
 
 
 def merge_periods(
-    store: TableStore, reviews: DataFrame, products: DataFrame, increment: str
+    store: TableStore, reviews: DataFrame, products: DataFrame, load: Column | str
 ) -> None:
     """Add reviews, however late, to the tables ``monthly_reviews`` and ``yearly_reviews``.
 
-    Rounded means cannot be added to, so the table ``period_totals`` keeps each increment's exact
-    totals under the name ``increment``. Merging under the same name again replaces that share
-    instead of counting it twice. Only the periods that the increment touches are recomputed.
+    Rounded means cannot be added to, so the table ``period_totals`` keeps exact totals for each
+    ``load``: a name for these reviews, or a column such as their day of arrival. A load must be
+    given whole. Given again, it replaces its earlier totals instead of counting twice. Only the
+    periods that the reviews touch are recomputed.
     """
-    keys = ["asin", "review_month", "increment"]
-    fresh = materialize(month_totals(reviews).withColumn("increment", F.lit(increment)))
-    in_months = in_years = fresh
+    keys = ["asin", "review_month", "load"]
+    load = F.lit(load).cast("string").alias("load")
+    fresh = materialize(rating_totals(reviews, review_month().alias("review_month"), load))
+    totals = fresh.withColumn("is_fresh", F.lit(True))
     if PERIOD_TOTALS in store:
-        others = store.read(PERIOD_TOTALS).where(F.col("increment") != increment)
-        in_years = materialize(_same_periods(others, fresh, len("yyyy")))
-        in_months = _same_periods(in_years, fresh, len("yyyy-MM")).unionByName(fresh)
-        in_years = in_years.unionByName(fresh)
+        stored = _of_same_years(store.read(PERIOD_TOTALS), fresh)
+        totals = totals.unionByName(stored.withColumn("is_fresh", F.lit(False)))
+        totals = keep_first(totals, keys, [F.desc("is_fresh")])
+    months = materialize(
+        totals.groupBy("asin", "review_month").agg(
+            F.sum("reviews").alias("reviews"), F.max("is_fresh").alias("touched"), *STARS.merged()
+        )
+    )
 
-    monthly = period_report(roll_up(in_months, "review_month"), products, "review_month")
-    yearly = period_report(months_to_years(in_years), products, "review_year")
+    monthly = period_report(months.where("touched"), products, "review_month")
+    yearly = period_report(months_to_years(months), products, "review_year")
     run_together(
         store.spark,
         lambda: store.upsert(PERIOD_TOTALS, fresh, keys),
@@ -120,9 +126,8 @@ def with_change_type(
     return joined.withColumn("change_type", change).drop("_earlier")
 
 
-def _same_periods(totals: DataFrame, touched: DataFrame, width: int) -> DataFrame:
-    """The totals whose product and first ``width`` characters of the month occur in ``touched``."""
-    period = F.substring("review_month", 1, width).alias("period")
-    periods = touched.select("asin", period)
-    matching = join_null_safe(totals.select("*", period), periods, ["asin", "period"], "left_semi")
-    return matching.drop("period")
+def _of_same_years(totals: DataFrame, touched: DataFrame) -> DataFrame:
+    """The monthly totals whose product and year occur in ``touched``."""
+    year = F.substring("review_month", 1, 4).alias("year")
+    years = touched.select("asin", year).distinct()
+    return join_null_safe(totals.select("*", year), years, years.columns, "left_semi").drop("year")

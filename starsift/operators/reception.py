@@ -82,7 +82,9 @@ def product_reception(
         product_answers(recommendations, normalize=True)
         .where("do_recommend IS NOT NULL")
         .groupBy("asin")
-        .agg(F.count("*").alias("answer_count"), F.expr("avg(int(do_recommend)) AS recommend_share"))
+        .agg(
+            F.count("*").alias("answer_count"), F.expr("avg(int(do_recommend)) AS recommend_share")
+        )
     )
     return texts.join(answers, "asin").select(
         "asin", "review_count", "answer_count", "positive_share", "recommend_share"

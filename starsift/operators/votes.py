@@ -101,7 +101,10 @@ def rank_correlations(reviews: DataFrame) -> DataFrame:
     scores = materialize(_standard_scores(pairs))
     for side in ("x", "y"):
         of_side = scores.where(F.col("side") == side).selectExpr(
-            "measure", f"value AS {side}", f"value_score AS {side}_value", f"rank_score AS {side}_rank"
+            "measure",
+            f"value AS {side}",
+            f"value_score AS {side}_value",
+            f"rank_score AS {side}_rank",
         )
         pairs = pairs.join(of_side, ["measure", side])
 
@@ -125,12 +128,13 @@ def vote_regression(reviews: DataFrame) -> DataFrame:
     """
     terms = list(PREDICTORS)
     names = [*terms, "vote_count"]
+    pairs = combinations_with_replacement(names, 2)
     rows = clean_reviews(with_measures(reviews)).where("vote_count IS NOT NULL")
     moments = rows.withColumn("sentiment_index", sentiment_index(star_class())).agg(
         F.count("*").alias("review_count"),
         F.least(*map(varies, names)).alias("all_vary"),
         *[F.avg(name).alias(name) for name in names],
-        *[F.covar_pop(*pair).alias(_cov(*pair)) for pair in combinations_with_replacement(names, 2)],
+        *[F.covar_pop(*pair).alias(_cov(*pair)) for pair in pairs],
     )
 
     def determinant(replaced: str | None = None) -> str:

@@ -47,12 +47,12 @@ def correlation(x: str, y: str) -> str:
 
 def vote_report(rows: str, label: str) -> str:
     """Reviews and mean votes per ``label``, with the correlations of votes over all ``rows``."""
-    votes = "coalesce(vote_count, 0)"
+    votes, length, stars = (f"coalesce({v}, 0)" for v in ("vote_count", "review_length", STARS))
     return f"""
         WITH measured AS ({rows})
         SELECT {label}, count(*) AS review_count, avg(vote_count) AS avg_votes,
-            (SELECT {correlation(votes, "coalesce(review_length, 0)")} FROM measured) AS corr_length,
-            (SELECT {correlation(votes, f"coalesce({STARS}, 0)")} FROM measured) AS corr_rating,
+            (SELECT {correlation(votes, length)} FROM measured) AS corr_length,
+            (SELECT {correlation(votes, stars)} FROM measured) AS corr_rating,
             (SELECT {correlation(votes, "sentiment_index")} FROM measured) AS corr_sentiment
         FROM measured GROUP BY {label}"""
 
@@ -132,7 +132,7 @@ CATEGORY_ENTRIES = r"""
             generate_subscripts(paths, 1)::INTEGER AS path_number
         FROM parsed
         WHERE list_count(paths) = len(paths)
-          AND len(list_filter(flatten(paths), lambda e: json_type(e) NOT IN ('VARCHAR', 'NULL'))) = 0)
+          AND len([e FOR e IN flatten(paths) IF json_type(e) NOT IN ('VARCHAR', 'NULL')]) = 0)
     SELECT product_row_id, asin, path_number, generate_subscripts(path, 1)::INTEGER AS depth,
         unnest(path) ->> '$' AS category
     FROM paths"""

@@ -68,7 +68,7 @@ def profile_source_files(
 def infer_csv_types(
     spark: SparkSession, data_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """The narrowest type of every column of each CSV source, judged by all of its values."""
+    """The narrowest type of every column of each CSV source, given all of its values."""
     return profiling.infer_csv_types(_delivery(spark, data_dir, folder))
 
 

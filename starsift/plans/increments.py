@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.operators.merging import (
     CATALOGUE,
@@ -35,9 +36,9 @@ def refresh_period_tables(
     tables, store = SourceTables(spark, data_dir), TableStore(spark, output_dir)
     earlier, increment = split_by_arrival(tables.reviews, cutoff)
     if not {PERIOD_TOTALS, "monthly_reviews", "yearly_reviews"} <= set(store.tables()):
-        merge_periods(store, earlier, tables.products, f"before {cutoff}")
+        merge_periods(store, earlier, tables.products, F.to_date("loaded_at"))
     before = store.read("yearly_reviews")
-    merge_periods(store, increment, tables.products, f"from {cutoff}")
+    merge_periods(store, increment, tables.products, F.to_date("loaded_at"))
     after = store.read("yearly_reviews")
     return with_change_type(after, before, ["asin", "review_year"], ["num_reviews"])
 

@@ -14,9 +14,11 @@ REFRESH_PERIOD_TABLES = f"""
 MERGE_SCORED_REVIEWS = f"""
     SELECT review_id, asin, overall, predicted_sentiment,
         CASE WHEN {_WAS_STORED} THEN 'kept'
-             WHEN bool_or({_WAS_STORED}) OVER copies THEN 'updated' ELSE 'inserted' END AS change_type
+             WHEN bool_or({_WAS_STORED}) OVER copies THEN 'updated'
+             ELSE 'inserted' END AS change_type
     FROM reviews JOIN ({REVIEW_LABELS}) USING (review_id) WHERE {IS_COMPLETE}
-    WINDOW copies AS (PARTITION BY asin, review_text) QUALIFY review_id = max(review_id) OVER copies"""
+    WINDOW copies AS (PARTITION BY asin, review_text)
+    QUALIFY review_id = max(review_id) OVER copies"""
 
 _IS_LATEST = """row_number() OVER (
     PARTITION BY asin ORDER BY loaded_at DESC NULLS LAST, product_row_id DESC) = 1"""

@@ -35,7 +35,8 @@ _WEIGHTS = f"""
 
 FIT_SENTIMENT_MODEL = f"""
     WITH features AS ({TEXT_FEATURES}), training AS (SELECT *, 0 AS model FROM ({_EXAMPLES}))
-    SELECT feature, positive_count, negative_count, weight FROM ({_WEIGHTS}) WHERE position <= 200"""
+    SELECT feature, positive_count, negative_count, weight
+    FROM ({_WEIGHTS}) WHERE position <= 200"""
 
 CROSS_VALIDATE_SENTIMENT = f"""
     WITH features AS ({TEXT_FEATURES}),
@@ -43,7 +44,8 @@ CROSS_VALIDATE_SENTIMENT = f"""
     training AS (FROM (SELECT *, unnest(range(5)) AS model FROM examples) WHERE model <> fold),
     weights AS ({_WEIGHTS}),
     outcomes AS (
-        SELECT feature_limit, fold, positive, sum(weight) FILTER (position <= feature_limit) AS score
+        SELECT feature_limit, fold, positive,
+            sum(weight) FILTER (position <= feature_limit) AS score
         FROM (SELECT *, unnest([50, 200, 1000, 5000]) AS feature_limit FROM examples)
         LEFT JOIN features USING (review_id)
         LEFT JOIN weights ON model = fold AND weights.feature = features.feature

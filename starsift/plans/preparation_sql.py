@@ -64,7 +64,8 @@ VALIDATE_SOURCES = " UNION ALL ".join(
 )
 
 RECONCILE_RESULT_TOTALS = f"""
-    SELECT fate, count(*) AS review_count, sum(if(fate = 'scored', brands, 0))::BIGINT AS scored_rows,
+    SELECT fate, count(*) AS review_count,
+        sum(if(fate = 'scored', brands, 0))::BIGINT AS scored_rows,
         sum(coalesce(listings, 0))::BIGINT AS period_rows
     FROM (
         SELECT listings, brands,

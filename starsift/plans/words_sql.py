@@ -17,7 +17,7 @@ BRAND_COMPLAINT_TERMS = f"""
         SELECT review_id, brand, review_text
         FROM ({CLEAN_REVIEWS}) JOIN ({FIRST_LISTINGS}) USING (asin)
         WHERE overall BETWEEN 1 AND 2 AND brand <> 'Unknown'),
-    uses AS (SELECT DISTINCT * FROM (SELECT review_id, brand, unnest({WORDS}) AS word FROM complaints)),
+    uses AS (SELECT brand, unnest(list_distinct({WORDS})) AS word FROM complaints),
     counts AS (
         SELECT brand, word, count(*) AS complaint_count,
             (SELECT count(*) FROM complaints) AS total,

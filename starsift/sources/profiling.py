@@ -24,9 +24,11 @@ def profile_files(delivery: Delivery) -> DataFrame:
         .groupBy("file_name", F.col("header").alias("column_names"))
         .agg((F.count("*") - 1).alias("row_count"))
     )
+    entries = F.posexplode_outer(json_object("line")).alias("index", "field", "value")
+    # A line is counted at its first entry, or at null if it has none.
     json_files = (
         delivery.json_lines()
-        .select("file_name", F.posexplode_outer(json_object("line")).alias("index", "field", "value"))
+        .select("file_name", entries)
         .groupBy("file_name", "field")
         .agg(F.expr("count_if(coalesce(index, 0) = 0) AS lines"))
         .groupBy("file_name")

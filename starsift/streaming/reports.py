@@ -165,6 +165,6 @@ def _add_totals(
     """Add a batch's totals to the stored ones, once per batch id."""
     amounts = [column for column in totals.columns if column not in keys]
     stored = store.read(name).select(*keys, F.struct(*amounts).alias("stored"))
-    sums = [f"coalesce({amount}, 0) + coalesce(stored.{amount}, 0) AS {amount}" for amount in amounts]
+    sums = [f"zeroifnull({amount}) + zeroifnull(stored.{amount}) AS {amount}" for amount in amounts]
     updated = totals.join(stored, list(keys), "left").selectExpr(*keys, *sums)
     store.upsert(name, updated, keys, batch_id=batch_id)

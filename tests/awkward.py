@@ -1,4 +1,4 @@
-"""Source tables drawn from odd values. All texts, ids and broken files are made up for the tests."""
+"""Source tables drawn from odd values. The texts, ids and broken files are made up for tests."""
 
 import json
 import random
@@ -57,12 +57,12 @@ WEIGHTS = {
 }
 
 JSON_LINES = [
-    '{"asin": "HOT", "reviewText": " a\\n\\"b\\" \\u00e9\\\\ ", "overall": 4, "helpful": [1, null]}',
+    '{"asin": "HOT", "reviewText": " a\\n\\"b\\" \\u00e9\\\\ ", "overall":4, "helpful":[1,null]}',
     '{"asin": "HOT", "reviewText": "same", "overall": 5.0, "helpful": [0, 1]}',
     '{"asin": "HOT", "reviewText": "same", "overall": 2.0}',
     '{"asin": "HOT", "reviewText": "same", "overall": 2.0, "helpful": [0, 9]}\r',
     '{"asin": 7, "reviewerID": true, "summary": [1,{"a":"}"}], "reviewText": "", "overall": 1e0}',
-    '{"asin": "P1", "reviewText": "bad", "overall": 1, "helpful": [1, "x", 3], "unixReviewTime": 5}',
+    '{"asin": "P1", "reviewText": "bad", "overall": 1, "helpful": [1,"x",3], "unixReviewTime": 5}',
     '{"asin": "P1", "overall": "5", "helpful": "2 of 3", "unixReviewTime": 1.5}',
     '{"asin": "P1", "overall": "NaN", "helpful": [1.0], "unixReviewTime": 9223372036854775808}',
     '{"asin": "P1", "overall": true, "helpful": {"asin": "inner"}, "unixReviewTime": ""}',
@@ -70,8 +70,9 @@ JSON_LINES = [
     '{"asin": 1, "asin": "P2", "_rejected": "a key like any other", "t": "true"}',
     '{"ends in:": "ends in: ", "a":"[1]", "b" : "\\u0035", "c": "\\"", "d": "-", "e": -1e999}',
     *[" {} ", "", "  ", "\t\r", "null", "42", '"text"', '[{"asin": "P1"}]', "<p>timed out</p>"],
-    *['{"asin": "P1"} tail', '{"asin": "P1"}{"asin": "P2"}', '{"asin": "P1"}]', '{"asin": "P1"},0]'],
-    *['{"asin": "P1", "overall": 5', '{"asin": "P', "{'asin': 'P1'}", '{"overall": NaN}', '{"a": 1,}'],
+    *['{"asin": "P"} tail', '{"asin": "P"}{"asin": "Q"}', '{"asin": "P"}]', '{"asin": "P"},0]'],
+    *['{"asin": "P1", "overall": 5', '{"asin": "P', "{'asin': 'P1'}"],
+    *['{"overall": NaN}', '{"a": 1,}'],
 ]
 FILES = [
     ("odd.json", "reviews", "\n".join(JSON_LINES)),
@@ -86,8 +87,9 @@ FILES = [
         "unix.csv",
         "products",
         "\nasin,title,brand,price,categories,description,rank,lot,ratio,day,flag,void\n"
-        'HOT,"A, ""B""",Acme,9.99,"[[\'E\', ""Kids\' Toys""]]","one\n\ntwo\r\n",+7,1,1,2020-02-29,TRUE\n'
-        '\nHOT, spaced ,Acme,10,,C:\\dir\\,-2147483648,2147483648,.5e3,2021-01-01,false,"",surplus\n'
+        'HOT,"A, ""B""",Acme,9.99,"[[\'E\', ""Kids\' Toys""]]","one\n\ntwo\r\n",'
+        "+7,1,1,2020-02-29,TRUE\n\n"
+        'HOT, spaced ,Acme,10,,C:\\dir\\,-2147483648,2147483648,.5e3,2021-01-01,false,"",surplus\n'
         '007,"",""""\n  \n,\n#P1,"""quoted""",Zed',
     ),
     (
@@ -131,6 +133,16 @@ def tables() -> dict[str, list[dict]]:
         }
         for review_id in chance.sample(range(-500, 5000), 1500)
     ]
+    # Their mean is 4.495, which only exact rounding turns into 4.5.
+    reviews += [
+        {
+            "review_id": 6000 + n,
+            "asin": "BARE4",
+            "overall": stars,
+            "unix_review_time": NEW_YEAR_2023,
+        }
+        for n, stars in enumerate([4.1, 4.89])
+    ]
     listed = [(pick([*ASINS, "UNREVIEWED", None]), pick(BRANDS)) for _ in range(90)]
     listed += [("BARE1", None), ("BARE2", "Unknown"), ("BARE3", None), ("BARE4", None)]
     products = [
@@ -144,7 +156,9 @@ def tables() -> dict[str, list[dict]]:
         }
         for index, (row_id, (asin, brand)) in enumerate(zip(chance.sample(range(999), 99), listed))
     ]
-    plain = [{"asin": pick(ASINS), "reviewText": text(), "overall": pick([1, 5])} for _ in range(60)]
+    plain = [
+        {"asin": pick(ASINS), "reviewText": text(), "overall": pick([1, 5])} for _ in range(60)
+    ]
     files = [*FILES, ("plain.json", "reviews", "\n".join(map(json.dumps, plain)))]
     return {
         "reviews": reviews,

@@ -63,7 +63,9 @@ def features(text: str | None) -> set[str]:
 
 def readable(files: list[dict], extension: str, dataset: str | None = None) -> list[dict]:
     chosen = [file for file in files if dataset in (None, file["dataset"])]
-    return [f for f in chosen if f["file_name"].endswith(extension) and (f["content"] or "").strip()]
+    return [
+        f for f in chosen if f["file_name"].endswith(extension) and (f["content"] or "").strip()
+    ]
 
 
 def lines(file: dict) -> list[str]:

@@ -1,10 +1,13 @@
 """The session and the data sets that the tests share."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
 
+from starsift.jobs import all_jobs
 from starsift.session import build_session
 from starsift.sources.store import TableStore
 from tests import awkward
@@ -13,17 +16,17 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # Far from UTC, so that any dependence on the session's zone shows.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "10",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # Far from UTC, so that any dependence on the session's zone shows.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.buffer.pageSize": "1m",
+    }
+    # Started elsewhere, the Python workers cannot import this package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -45,11 +48,28 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def run_jobs(request, spark):
+    """Runs the jobs that a module's selected tests ``name`` side by side, as each mostly waits."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = {item.callspec.params["name"] for item in tests if "name" in item.fixturenames}
+    jobs = {name: job for name, job in all_jobs().items() if name in names}
+
+    def run(data_dir: str) -> dict[str, Future]:
+        with ThreadPoolExecutor(4) as pool:
+            return {
+                name: pool.submit(lambda job: job(spark, data_dir).toArrow(), job)
+                for name, job in jobs.items()
+            }
+
+    return run
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

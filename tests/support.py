@@ -77,16 +77,19 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Compare as multisets; floats may differ by ``tolerance``."""
     actual, expected = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
-        same = len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        same = len(got) == len(wanted) and all(
+            _close(*pair, tolerance) for pair in zip(got, wanted)
+        )
         assert same, f"got {got!r:.400} instead of {wanted!r:.400}"
     assert len(actual) == len(expected), f"got {len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, query: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, query: str) -> None:
     """Compare column names, types and rows."""
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     expected = run_sql(data_dir, query)
-    types = [(f.name, f.dataType.simpleString()) for f in from_arrow_schema(expected.schema)]
-    assert actual.dtypes == types, f"got {actual.dtypes} instead of {types}"
+    got, wanted = (from_arrow_schema(table.schema).simpleString() for table in (actual, expected))
+    assert got == wanted, f"got {got} instead of {wanted}"
     assert_same_rows(actual, expected)
 
 

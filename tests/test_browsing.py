@@ -27,7 +27,8 @@ def test_patterns_ignore_case_and_never_match_null(table, pattern, literal, kept
 
 
 def test_empty_filters_keep_every_row(table):
-    assert browsing.filter_values(browsing.filter_contains(table, {"n": ""}), {"n": []}).count() == 4
+    assert browsing.filter_contains(table, {"n": ""}).count() == 4
+    assert browsing.filter_values(table, {"n": []}).count() == 4
 
 
 def test_choices_may_be_values_or_their_text(table):

@@ -1,6 +1,5 @@
 """No job fails on empty tables, on rows of nulls, or on the extreme values of a type."""
 
-import inspect
 import math
 from datetime import datetime
 
@@ -9,7 +8,7 @@ import pytest
 from starsift.jobs import all_jobs
 from tests.support import write_tables
 
-JOBS = {n: job for n, job in all_jobs().items() if "data_dir" in inspect.signature(job).parameters}
+JOBS = [name for name, job in all_jobs().items() if "data_dir" in job.__annotations__]
 
 ROWS_WITHOUT_DATA = {
     "approx_column_facets": 10,
@@ -43,7 +42,12 @@ def extreme_dir(spark, tmp_path_factory) -> str:
         for n in range(700)
     ]
     products = [
-        {"asin": str(n), "brand": str(n % 8), "price": prices[n % 7], "categories": f"[['{n % 4}']]"}
+        {
+            "asin": str(n),
+            "brand": str(n % 8),
+            "price": prices[n % 7],
+            "categories": f"[['{n % 4}']]",
+        }
         for n in range(10)
     ]
     return write_tables(
@@ -56,11 +60,22 @@ def extreme_dir(spark, tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def on_empty_tables(run_jobs, empty_dir):
+    return run_jobs(empty_dir)
+
+
+@pytest.fixture(scope="module")
+def on_extreme_values(run_jobs, extreme_dir):
+    return run_jobs(extreme_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).toArrow()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_empty_tables(on_empty_tables, name):
+    assert len(on_empty_tables[name].result()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_extreme_values(spark, extreme_dir, name):
-    JOBS[name](spark, extreme_dir).toArrow()
+def test_extreme_values(on_extreme_values, on_empty_tables, name):
+    columns = on_empty_tables[name].result().column_names
+    assert on_extreme_values[name].result().column_names == columns

@@ -155,4 +155,6 @@ def test_the_sample_is_spread_over_the_table(many_reviews):
 def test_apportioning_is_exact_and_fair(seats, sizes):
     quotas, total = sampling.apportion(seats, sizes), sum(sizes)
     assert sum(quotas) == min(seats, total)
-    assert all(abs(quota * total - sum(quotas) * size) < total for quota, size in zip(quotas, sizes))
+    assert all(
+        abs(quota * total - sum(quotas) * size) < total for quota, size in zip(quotas, sizes)
+    )

@@ -53,7 +53,10 @@ def test_recommendations_give_a_row_per_listed_piece(spark, delivered):
     files, where = delivered("recommendations")
     records = by_hand.csv_rows(files, "recommendations", ["asins", "reviews.doRecommend"])
     expected = [
-        (name, ids, piece, answer) for name, ids, answer in records if ids for piece in ids.split(",")
+        (name, ids, piece, answer)
+        for name, ids, answer in records
+        if ids is not None
+        for piece in ids.split(",")
     ]
     assert_same_rows(jobs.load_recommendation_csv(spark, **where), expected)
 
@@ -104,7 +107,8 @@ def narrowest_type(values: list[str]) -> str:
         "date": is_date,
         "boolean": lambda value: value.lower() in ("true", "false"),
     }
-    return next((name for name, fits in tests.items() if values and all(map(fits, values))), "string")
+    fitting = (name for name, fits in tests.items() if values and all(map(fits, values)))
+    return next(fitting, "string")
 
 
 def test_csv_types_fit_all_values(spark, data_dir):
@@ -118,7 +122,9 @@ def test_csv_types_fit_all_values(spark, data_dir):
 
 
 def test_inferred_types_are_applied(spark, awkward_dir):
-    typed = jobs.load_inferred_csv(spark, awkward_dir).select("asin", "rank", "lot", "ratio", "flag")
+    typed = jobs.load_inferred_csv(spark, awkward_dir).select(
+        "asin", "rank", "lot", "ratio", "flag"
+    )
     assert [kind for _, kind in typed.dtypes] == ["string", "int", "bigint", "double", "boolean"]
     expected = [("HOT", 7, 1, 1.0, True), ("HOT", -(2**31), 2**31, 500.0, False)]
     assert_same_rows(typed.dropna(), expected)
@@ -134,7 +140,7 @@ def test_loaded_rows_are_stored(spark, awkward_dir, tmp_path):
 
 
 def random_texts(count: int, longest: int = 8) -> list[str]:
-    pieces = ["a", "é", "😀", " ", ",", '"', '""', "\n", "\r\n", "\r", "\t", "\\", "#", "null", "\\N"]
+    pieces = [*'aé😀 ,"\n\r\t\\#', '""', "\r\n", "null", "\\N"]
     chance = random.Random(3)
     return ["".join(chance.choices(pieces, k=chance.randint(0, longest))) for _ in range(count)]
 

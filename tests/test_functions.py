@@ -23,7 +23,8 @@ RULES = {
     "star class": (
         reviews.star_class,
         "double",
-        {1: "Negative", 2: "Negative", 2.5: "Positive", 3: "Neutral", 0: "Positive", None: "Positive"},
+        {1: "Negative", 2: "Negative", 2.5: "Positive", 3: "Neutral"}
+        | dict.fromkeys([0, NAN, None], "Positive"),
     ),
     "strict star class": (
         lambda value: reviews.star_class(value, strict=True),
@@ -70,7 +71,9 @@ RULES = {
             r"[['It\'s', 'a\tb']]": ["It's", "a\tb"],
             str([["name"] * 20] * 2000): ["name"] * 40_000,
             "[]": [],
-            **dict.fromkeys(["['A']", "[['A'", "[['A'], null]", "[[1]]", "[['A']] x", r"[['\xe9']]"]),
+            **dict.fromkeys(
+                ["['A']", "[['A'", "[['A'], null]", "[[1]]", "[['A']] x", r"[['\xe9']]"]
+            ),
         },
     ),
     "listed ids": (catalogue.listed_ids, "string", {"A, B,": ["A", " B", ""], None: None}),
@@ -140,7 +143,7 @@ def test_correlation_with_a_constant_is_null(spark):
     assert_same_rows(result, [(None, -1.0)])
 
 
-PIECES = ["not", "No", "nothing", "good", " ", " ", ".", ",", "'", "_", "\n", "é", "½", "😀", "İ", "ΟΣ"]
+PIECES = ["not", "No", "nothing", "good", "ΟΣ", *"  .,'_\né½😀İ"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join))
 
 
@@ -150,5 +153,7 @@ def test_batches_of_texts_split_like_single_texts(texts, data_type):
     batch = pa.array(["not", *texts], data_type)[1:]
     parsed = text.tokens_and_features.func(batch).to_pylist()
     assert [row["tokens"] for row in parsed] == list(map(by_hand.tokens, texts))
-    assert [sorted(row["features"]) for row in parsed] == [sorted(by_hand.features(t)) for t in texts]
+    assert [sorted(row["features"]) for row in parsed] == [
+        sorted(by_hand.features(t)) for t in texts
+    ]
     assert text.split_words(batch).lists().to_pylist() == list(map(by_hand.words, texts))

@@ -1,6 +1,6 @@
 """Merges can be repeated and interrupted."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -8,14 +8,17 @@ from starsift.operators import merging
 from starsift.operators.scoring import SentimentModel
 from starsift.plans import increments
 from starsift.plans.products_sql import MONTHLY_REVIEWS, YEARLY_REVIEWS
-from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
 from tests.support import assert_matches_sql, assert_same_rows, failing_writes, source, tuples
 
 
 @pytest.mark.parametrize(
     "job",
-    [increments.refresh_period_tables, increments.merge_scored_reviews, increments.upsert_catalogue],
+    [
+        increments.refresh_period_tables,
+        increments.merge_scored_reviews,
+        increments.upsert_catalogue,
+    ],
 )
 def test_the_same_increment_twice_changes_nothing(spark, awkward_dir, store, job):
     job(spark, awkward_dir, store.root.path)
@@ -26,6 +29,13 @@ def test_the_same_increment_twice_changes_nothing(spark, awkward_dir, store, job
         assert_same_rows(store.read(name), rows)
 
 
+def test_overlapping_increments_count_each_review_once(spark, awkward_dir, store):
+    for cutoff in (date(2023, 1, 5), date(2022, 6, 1)):
+        increments.refresh_period_tables(spark, awkward_dir, store.root.path, cutoff)
+    assert_matches_sql(store.read("monthly_reviews"), awkward_dir, MONTHLY_REVIEWS)
+    assert_matches_sql(store.read("yearly_reviews"), awkward_dir, YEARLY_REVIEWS)
+
+
 @pytest.mark.parametrize("stopped_at", ["yearly_reviews", merging.PERIOD_TOTALS])
 def test_a_stopped_period_merge_is_completed_by_a_rerun(spark, awkward_dir, store, stopped_at):
     tables = SourceTables(spark, awkward_dir)
@@ -46,15 +56,21 @@ def test_a_stopped_period_merge_is_completed_by_a_rerun(spark, awkward_dir, stor
     assert_matches_sql(store.read("yearly_reviews"), awkward_dir, YEARLY_REVIEWS)
 
 
-def test_a_repost_keeps_its_label_and_brings_its_stars(spark, store: TableStore):
+def test_a_repost_keeps_its_label_and_brings_its_stars(spark, store):
     def merge(weight: int, *rows: tuple) -> None:
-        model = SentimentModel(source(spark, "sentiment_lexicon", [{"feature": "a", "weight": weight}]))
-        reviews = [dict(zip(["review_id", "review_text", "overall"], row), asin="P") for row in rows]
+        model = SentimentModel(
+            source(spark, "sentiment_lexicon", [{"feature": "a", "weight": weight}])
+        )
+        reviews = [
+            dict(zip(["review_id", "review_text", "overall"], row), asin="P") for row in rows
+        ]
         merging.merge_labelled_reviews(store, source(spark, "reviews", reviews), model)
 
     merge(1, (5, "a repost", 5), (6, "a newer one", 4))
     merge(-1, (7, "a repost", 1), (2, "a newer one", 2), (8, "a new text", 3))
-    stored = store.read(merging.LABELLED_REVIEWS).select("review_id", "overall", "predicted_sentiment")
+    stored = store.read(merging.LABELLED_REVIEWS).select(
+        "review_id", "overall", "predicted_sentiment"
+    )
     assert_same_rows(stored, [(7, 1.0, "positive"), (6, 4.0, "positive"), (8, 3.0, "negative")])
 
 

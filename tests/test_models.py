@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.operators import adjustment
 from starsift.operators.complaints import complaint_topics
 from starsift.operators.forecasting import forecast_categories
 from starsift.operators.scoring import SentimentModel
@@ -82,14 +83,17 @@ def test_sentiment_of_new_reviews_is_mostly_right(spark, sample_dir):
 
     assert set(labels) == {review["review_id"] for review in new}
     assert (recall("negative", 1, 2) + recall("positive", 4, 5)) / 2 >= 0.80
-    assert {labels[r["review_id"]] for r in new if not by_hand.words(r["review_text"])} == {"Unknown"}
+    wordless = [review for review in new if not by_hand.words(review["review_text"])]
+    assert {labels[review["review_id"]] for review in wordless} == {"Unknown"}
 
 
 def test_predicted_stars_beat_the_mean(spark, sample_dir):
     reviews = read_table(sample_dir, "reviews")
     training = [review["overall"] for review in reviews if is_past(review) and has_stars(review)]
     rows = [row.asDict() for row in models.predict_stars_from_text(spark, sample_dir).collect()]
-    stars, predicted = np.array([(r["overall"], r["predicted_stars"]) for r in rows if has_stars(r)]).T
+    stars, predicted = np.array(
+        [(r["overall"], r["predicted_stars"]) for r in rows if has_stars(r)]
+    ).T
 
     assert len(rows) == len(reviews) - len(training)
     assert all(1 <= row["predicted_stars"] <= 5 for row in rows)
@@ -99,7 +103,9 @@ def test_predicted_stars_beat_the_mean(spark, sample_dir):
 @pytest.mark.parametrize("job", [models.predict_sentiment, models.predict_stars_from_text])
 def test_the_stars_of_new_reviews_do_not_affect_predictions(spark, awkward_dir, tmp_path, job):
     reviews = read_table(awkward_dir, "reviews")
-    changed = write_tables(tmp_path, reviews=[r if is_past(r) else r | {"overall": 1} for r in reviews])
+    changed = write_tables(
+        tmp_path, reviews=[r if is_past(r) else r | {"overall": 1} for r in reviews]
+    )
     assert_same_rows(job(spark, changed).drop("overall"), job(spark, awkward_dir).drop("overall"))
 
 
@@ -126,6 +132,12 @@ def test_adjusted_ratings_solve_the_penalised_least_squares(spark, data_dir):
     assert_same_rows(products.reviewer_adjusted_ratings(spark, data_dir), expected, 1e-7)
 
 
+def test_adjusted_ratings_are_the_same_without_broadcasting(spark, awkward_dir, monkeypatch):
+    expected = products.reviewer_adjusted_ratings(spark, awkward_dir)
+    monkeypatch.setattr(adjustment, "BROADCAST_ENTRIES", 0)
+    assert_same_rows(products.reviewer_adjusted_ratings(spark, awkward_dir), expected)
+
+
 def unexplained_share(rows: list[tuple]) -> float:
     """Check that every brand lies in its nearest segment, and measure how tight segments are."""
     points = np.array([(math.log(price), stars) for _, price, stars, _ in rows])
@@ -146,7 +158,8 @@ def test_brand_segments_are_tight(spark, data_dir):
             SELECT brand, avg({STRICT_PRICE}) AS avg_price FROM ({FIRST_LISTINGS})
             WHERE {STRICT_PRICE} > 0 AND brand <> 'Unknown' GROUP BY brand)
         JOIN (
-            SELECT brand, avg({STARS}) AS avg_stars FROM ({FIRST_LISTINGS}) JOIN reviews USING (asin)
+            SELECT brand, avg({STARS}) AS avg_stars
+            FROM ({FIRST_LISTINGS}) JOIN reviews USING (asin)
             GROUP BY brand HAVING avg_stars IS NOT NULL) USING (brand)"""
     assert_matches_sql(segments.drop("segment"), data_dir, positions)
     assert unexplained_share(tuples(segments)) <= 0.5
@@ -162,13 +175,16 @@ def test_brand_segments_are_tight(spark, data_dir):
 )
 def test_segments_of_few_distinct_points(spark, points):
     rows = [(str(n), *point) for n, point in enumerate(points)]
-    segments = brand_segments(frame(spark, "brand string, avg_price double, avg_stars double", rows))
+    segments = brand_segments(
+        frame(spark, "brand string, avg_price double, avg_stars double", rows)
+    )
     assert unexplained_share(tuples(segments)) == pytest.approx(0)
 
 
 def test_the_forecast_beats_repeating_last_year(spark, sample_dir):
     exact = f"""SELECT category, {MONTH}, count(*)
-        FROM ({CATEGORY_MEMBERS}) JOIN reviews USING (asin) WHERE {MONTH} IS NOT NULL GROUP BY ALL"""
+        FROM ({CATEGORY_MEMBERS}) JOIN reviews USING (asin)
+        WHERE {MONTH} IS NOT NULL GROUP BY ALL"""
     counts = Counter({row[:2]: row[2] for row in tuples(run_sql(sample_dir, exact))})
     active = {category for category, month in counts if month.startswith("2022")}
     months = [(category, f"2023-{month:02d}") for category in active for month in range(1, 13)]
@@ -207,7 +223,9 @@ def test_complaint_topics_name_what_fails_and_how(spark):
         for copy in range(copies)
     ]
     listings = [{"asin": asin, "categories": f"[['{asin}s']]"} for asin in ("laptop", "camera")]
-    topics = complaint_topics(source(spark, "reviews", reviews), source(spark, "products", listings))
+    topics = complaint_topics(
+        source(spark, "reviews", reviews), source(spark, "products", listings)
+    )
     expected = [
         ("laptops", 1, "hinge", 9, 9 / 15, ["broke", "regret", "wobbly"], 1),
         ("laptops", 2, "battery", 4, 4 / 15, ["died"], 10),

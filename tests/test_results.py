@@ -46,7 +46,15 @@ def tables_from_files(data_dir: str, folder) -> str:
         return [(value is None, value) for value in values]
 
     files = read_table(data_dir, "source_files")
-    names = ["asin", "reviewer_id", "review_text", "summary", "overall", "helpful", "unix_review_time"]
+    names = [
+        "asin",
+        "reviewer_id",
+        "review_text",
+        "summary",
+        "overall",
+        "helpful",
+        "unix_review_time",
+    ]
     reviews = [dict(zip(names, row[1:])) for row in by_hand.review_rows(files)]
     listings = by_hand.csv_rows(files, "products", by_hand.PRODUCT_COLUMNS)
     listings = [dict(zip(by_hand.PRODUCT_COLUMNS, row[1:])) for row in listings]
@@ -79,13 +87,17 @@ def test_without_a_model_one_is_learned_from_the_files(spark, sample_dir, store,
     files = read_table(sample_dir, "source_files")
     options = [f"--{name}={write_files(tmp_path / name, files, name)}" for name in DATASETS]
     main(["run", "results_from_folders", *options, "--output-dir", store.root.path])
-    stars = dict(tuples(store.read("review_sentiment").groupBy("predicted_sentiment").avg("overall")))
+    stars = dict(
+        tuples(store.read("review_sentiment").groupBy("predicted_sentiment").avg("overall"))
+    )
     assert stars["negative"] < 3 < 4 < stars["positive"]
 
 
 def test_a_rerun_completes_a_run_that_stopped(spark, awkward_dir, store, tmp_path):
     review = {"asin": "A", "review_text": "old", "overall": 5}
-    older = write_tables(tmp_path / "older", reviews=[review], products=[{"asin": "A", "brand": "B"}])
+    older = write_tables(
+        tmp_path / "older", reviews=[review], products=[{"asin": "A", "brand": "B"}]
+    )
     results.publish_all_results(spark, older, store.root.path)
     with failing_writes("brand_stats"), pytest.raises(InterruptedError):
         results.publish_all_results(spark, awkward_dir, store.root.path)
@@ -155,7 +167,14 @@ def test_browsing_commands(published, capsys, command, arguments, printed):
 
 
 def test_a_filtered_table_can_be_saved(spark, published, tmp_path):
-    filters = ["--contains", "review_text=refund", "--choose", "overall=1.0", "--choose", "overall=2"]
+    filters = [
+        "--contains",
+        "review_text=refund",
+        "--choose",
+        "overall=1.0",
+        "--choose",
+        "overall=2",
+    ]
     main(["filter", published, "review_sentiment", *filters, "--save", str(tmp_path / "found")])
     scored = TableStore(spark, published).read("review_sentiment")
     expected = tuples(scored.where("review_text LIKE '%refund%' AND overall IN (1, 2)"))

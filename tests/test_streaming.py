@@ -29,7 +29,8 @@ def check_file_report(report, data_dir: str) -> None:
 
     def summary(name: str) -> tuple:
         stars = [value for value in lines[name, True] if value is not None]
-        return name, len(lines[name, True]), len(lines[name, False]), fmean(stars) if stars else None
+        mean = fmean(stars) if stars else None
+        return name, len(lines[name, True]), len(lines[name, False]), mean
 
     names = [file["file_name"] for file in files if file["dataset"] == "reviews"]
     assert_same_rows(report, [summary(name) for name in names if name.endswith(".json")])

@@ -47,7 +47,9 @@ def test_a_component_too_large_for_one_task_is_searched_hop_by_hop(spark):
         for node in (link, link + 1)
     ]
     found = nearest_labels(frame(spark, "group string, node string, label string", members), 10)
-    expected = [(f"{name}{n}", name, n) for name, size in lengths.items() for n in range(1, size + 1)]
+    expected = [
+        (f"{name}{n}", name, n) for name, size in lengths.items() for n in range(1, size + 1)
+    ]
     assert_same_rows(found, expected)
 
 
