@@ -10,6 +10,7 @@ from starsift.functions.means import ExactMean
 from starsift.functions.statistics import pearson, varies
 from starsift.operators.cleaning import branded_products, clean_reviews
 from starsift.operators.joins import join_skewed
+from starsift.operators.scoring import with_brands
 from starsift.operators.totals import PLAIN_STARS, STARS, rating_totals
 from starsift.workspace import materialize
 
@@ -86,16 +87,17 @@ def brand_positions(reviews: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_mismatch(scored: DataFrame) -> DataFrame:
+def sentiment_mismatch(labelled: DataFrame, products: DataFrame) -> DataFrame:
     """Per brand, how often text and stars disagree, and whether that is more often than usual."""
-    counts = materialize(
-        scored.groupBy("brand").agg(
-            F.count("*").alias("review_count"),
-            F.expr("count_if(predicted_sentiment = 'positive') AS positive"),
-            F.expr("count_if(predicted_sentiment = 'negative' AND overall >= 4) AS overrated"),
-            F.expr("count_if(predicted_sentiment = 'positive' AND overall <= 2) AS underrated"),
-        )
-    )
+    figures = {
+        "review_count": "count(*)",
+        "positive": "count_if(predicted_sentiment = 'positive')",
+        "overrated": "count_if(predicted_sentiment = 'negative' AND overall >= 4)",
+        "underrated": "count_if(predicted_sentiment = 'positive' AND overall <= 2)",
+    }
+    totals = labelled.groupBy("asin").agg(*[F.expr(sql).alias(n) for n, sql in figures.items()])
+    by_brand = with_brands(totals, products).groupBy("brand")
+    counts = materialize(by_brand.agg(*[F.sum(name).alias(name) for name in figures]))
     mismatches, reviews = F.col("overrated") + F.col("underrated"), F.col("review_count")
     usual_rate = counts.select(F.sum(mismatches) / F.sum(reviews)).scalar()
     return counts.select(

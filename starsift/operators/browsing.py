@@ -138,9 +138,13 @@ def approx_column_facets(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate_to_rows(table, facets).select("*", _filter_kind("approx_distinct"))
 
 
-def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often each non-null value of the given columns occurs, numbered largest first."""
-    counts = _cells(table, columns).groupBy("column_name", "value").count()
+def value_counts(table: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """How often each non-null value of the given columns occurs, numbered largest first.
+
+    In a table that is already grouped, ``weight`` names the column that counts its rows.
+    """
+    cells = _cells(table, columns, weight).groupBy("column_name", "value")
+    counts = cells.agg(F.sum("_weight").alias("count"))
     ranked = with_position(counts, ["column_name", F.desc("count"), "value"])
     starts = ranked.groupBy("column_name").agg(F.min("position").alias("start"))
     return ranked.join(F.broadcast(starts), "column_name").selectExpr(
@@ -183,10 +187,11 @@ def _has_match(table: DataFrame, name: str, pattern: str) -> Column:
     return _text_of(table, name).rlike(f"(?iU){pattern}") if pattern else F.lit(True)
 
 
-def _cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row of ``column_name`` and text ``value`` per non-null cell."""
-    texts = table.select(*[_text_of(table, name).alias(name) for name in columns])
-    return texts.unpivot([], None, "column_name", "value").where("value IS NOT NULL")
+def _cells(table: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """One row of ``column_name``, text ``value`` and the row's ``_weight`` per non-null cell."""
+    weights = (F.lit(1) if weight is None else column(weight)).alias("_weight")
+    texts = table.select(weights, *[_text_of(table, name).alias(name) for name in columns])
+    return texts.unpivot("_weight", None, "column_name", "value").where("value IS NOT NULL")
 
 
 def _filter_kind(distinct: ColumnOrName) -> Column:

@@ -10,22 +10,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import star_class
-from starsift.operators.cleaning import clean_reviews, product_answers
-from starsift.operators.scoring import SentimentModel
+from starsift.operators.cleaning import product_answers
 
 
-def price_tier_ratings(scored: DataFrame, cleaned_products: DataFrame) -> DataFrame:
-    """Mean stars per price tier, over every pair of a scored review and a priced listing."""
-    stars = scored.groupBy("asin").agg(
-        F.sum("overall").alias("stars"), F.count("*").alias("reviews")
-    )
+def price_tier_ratings(totals: DataFrame, cleaned_products: DataFrame) -> DataFrame:
+    """Mean stars per price tier, over every pair of a scored review and a priced listing.
+
+    ``totals`` are the ``rating_totals`` of the scored reviews, taken with ``PLAIN_STARS``.
+    """
     tiers = (
         cleaned_products.where("strict_price IS NOT NULL")
         .groupBy("asin", "price_tier")
         .agg(F.count("*").alias("listings"))
     )
-    mean = F.expr("sum(stars * listings) / sum(reviews * listings) AS avg_rating")
-    return stars.join(tiers, "asin").groupBy("price_tier").agg(mean)
+    mean = F.expr("sum(stars_sum * listings) / sum(stars_count * listings) AS avg_rating")
+    return totals.join(tiers, "asin").groupBy("price_tier").agg(mean)
 
 
 def sentiment_totals(labelled: DataFrame) -> DataFrame:
@@ -49,7 +48,10 @@ def answer_totals(answers: DataFrame) -> DataFrame:
 
 
 def sentiment_by_answer(sentiments: DataFrame, answers: DataFrame) -> DataFrame:
-    """Mean sentiment and votes per answer, from ``sentiment_totals`` and ``answer_totals``."""
+    """Mean sentiment and votes per answer, over every pair of an answer and a review.
+
+    The arguments are ``sentiment_totals`` and ``answer_totals``.
+    """
     return (
         answers.join(sentiments, "asin")
         .groupBy(F.col("do_recommend").alias("recommendation"))
@@ -61,22 +63,11 @@ def sentiment_by_answer(sentiments: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_sentiment(scored: DataFrame, answers: DataFrame) -> DataFrame:
-    """Mean sentiment and votes per answer, over every pair of an answer and a scored review."""
-    return sentiment_by_answer(sentiment_totals(scored), answer_totals(answers))
-
-
-def product_reception(
-    reviews: DataFrame, recommendations: DataFrame, model: SentimentModel
-) -> DataFrame:
-    """Each product's share of positive clean reviews beside its share of yes answers."""
-    texts = (
-        clean_reviews(model.label(reviews))
-        .groupBy("asin")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.expr("avg(int(predicted_sentiment = 'positive')) AS positive_share"),
-        )
+def product_reception(labelled: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Each product's share of positive reviews beside its share of yes answers."""
+    texts = labelled.groupBy("asin").agg(
+        F.count("*").alias("review_count"),
+        F.expr("avg(int(predicted_sentiment = 'positive')) AS positive_share"),
     )
     answers = (
         product_answers(recommendations, normalize=True)
@@ -91,12 +82,9 @@ def product_reception(
     )
 
 
-def star_agreement(reviews: DataFrame, model: SentimentModel) -> DataFrame:
-    """The confusion table of star class and text label, over the clean reviews."""
-    counts = (
-        clean_reviews(model.label(reviews))
-        .groupBy(star_class().alias("star_class"), "predicted_sentiment")
-        .agg(F.count("*").alias("review_count"))
-    )
+def star_agreement(labelled: DataFrame) -> DataFrame:
+    """The confusion table of star class and text label."""
+    cells = labelled.groupBy(star_class().alias("star_class"), "predicted_sentiment")
+    counts = cells.agg(F.count("*").alias("review_count"))
     class_size = F.sum("review_count").over(Window.partitionBy("star_class"))
     return counts.withColumn("share_of_class", F.col("review_count") / class_size)

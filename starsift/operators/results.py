@@ -13,11 +13,16 @@ from starsift.functions.columns import ColumnOrName
 from starsift.operators.brands import brand_stats
 from starsift.operators.categories import category_stats
 from starsift.operators.cleaning import FIRST_LISTING, FIRST_REVIEW, clean_products
-from starsift.operators.reception import price_tier_ratings, recommendation_sentiment
+from starsift.operators.reception import (
+    answer_totals,
+    price_tier_ratings,
+    sentiment_by_answer,
+    sentiment_totals,
+)
 from starsift.operators.scoring import SentimentModel, scored_reviews
-from starsift.operators.totals import roll_up
+from starsift.operators.totals import PLAIN_STARS, rating_totals, roll_up
 from starsift.operators.trends import month_totals, months_to_years, period_report
-from starsift.operators.votes import length_summary
+from starsift.operators.votes import length_summary, length_totals
 from starsift.sources.csv_export import export_csv
 from starsift.sources.store import TableStore
 from starsift.workspace import materialize, run_together
@@ -96,10 +101,11 @@ def publish_results(
         scored = scored_reviews(reviews, products, model, prefer_review)
         scored = store.publish("review_sentiment", scored)
         listings = clean_products(products, prefer_listing)
+        stars, sentiments = rating_totals(scored, stars=PLAIN_STARS), sentiment_totals(scored)
         reports = {
-            "df_price_rating": price_tier_ratings(scored, listings),
-            "review_length_summary": length_summary(scored),
-            "df_recommend_sentiment": recommendation_sentiment(scored, answers),
+            "df_price_rating": price_tier_ratings(stars, listings),
+            "review_length_summary": length_summary(length_totals(scored)),
+            "df_recommend_sentiment": sentiment_by_answer(sentiments, answer_totals(answers)),
         }
         run_together(
             store.spark,

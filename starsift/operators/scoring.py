@@ -87,17 +87,26 @@ class SentimentModel:
         return scored.fillna({"matched_features": 0})
 
 
-def with_brands(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Repeat each review for every distinct ``brand`` of its product; without one it is dropped."""
+def with_brands(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Repeat each row for every distinct ``brand`` of its product; without one it is dropped.
+
+    For a report, pass per-product totals of the clean reviews. Repeated per brand, they add up to
+    those of the scored table without a review ever meeting a brand.
+    """
     brands = products.select("asin", "brand").where("brand IS NOT NULL").distinct()
-    return join_skewed(reviews, brands, "asin")
+    return join_skewed(rows, brands, "asin")
 
 
-def branded_reviews(
-    reviews: DataFrame, products: DataFrame, prefer: Sequence[ColumnOrName] = FIRST_REVIEW
+def measured_reviews(
+    reviews: DataFrame,
+    model: SentimentModel | None = None,
+    prefer: Sequence[ColumnOrName] = FIRST_REVIEW,
 ) -> DataFrame:
-    """The clean reviews with their votes, length and brands: the scored rows, less the label."""
-    return with_brands(clean_reviews(with_measures(reviews), prefer), products)
+    """The clean reviews with their votes and length and, given a model, their label.
+
+    Texts are measured as they are read, so a report that leaves out the text shuffles narrow rows.
+    """
+    return clean_reviews(with_measures(reviews if model is None else model.label(reviews)), prefer)
 
 
 def scored_reviews(
@@ -106,8 +115,5 @@ def scored_reviews(
     model: SentimentModel,
     prefer: Sequence[ColumnOrName] = FIRST_REVIEW,
 ) -> DataFrame:
-    """The scored review table: one row per clean review and brand.
-
-    Texts are labelled as they are read, so a report that leaves out the text shuffles narrow rows.
-    """
-    return branded_reviews(model.label(reviews), products, prefer).select(*SCORED_COLUMNS)
+    """The scored review table: one row per clean review and brand."""
+    return with_brands(measured_reviews(reviews, model, prefer), products).select(*SCORED_COLUMNS)

@@ -49,11 +49,23 @@ def text_label_report(scored: DataFrame, *, skip_missing: bool = False) -> DataF
     return _vote_report(scored, "predicted_sentiment", TEXT_LABELS, skip_missing)
 
 
-def length_summary(scored: DataFrame, short_up_to: int = SHORT_REVIEW_LENGTH) -> DataFrame:
-    """Mean votes and number of the long and of the short reviews."""
+def length_totals(
+    reviews: DataFrame, *by: str, short_up_to: int = SHORT_REVIEW_LENGTH
+) -> DataFrame:
+    """The additive figures of the long and of the short reviews, per ``by``."""
     category = length_category(short_up_to=short_up_to).alias("length_category")
-    return scored.groupBy(category).agg(
-        F.avg("vote_count").alias("avg_votes"), F.count("*").alias("review_count")
+    return reviews.groupBy(*by, category).agg(
+        F.count("*").alias("reviews"),
+        F.sum("vote_count").cast("double").alias("votes"),
+        F.count("vote_count").alias("with_votes"),
+    )
+
+
+def length_summary(totals: DataFrame) -> DataFrame:
+    """Mean votes and number of the long and of the short reviews, from ``length_totals``."""
+    return totals.groupBy("length_category").agg(
+        F.try_divide(F.sum("votes"), F.sum("with_votes")).alias("avg_votes"),
+        F.sum("reviews").alias("review_count"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import brands, segments, sketches
 from starsift.operators.totals import rating_totals
-from starsift.plans.sentiment import scored_table
+from starsift.plans.sentiment import labelled_reviews
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
 
@@ -32,7 +32,8 @@ def brand_price_rating_correlation(spark: SparkSession, data_dir: str) -> DataFr
 
 def brand_sentiment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which brands please, and which have unusually many stars that contradict their texts."""
-    return brands.sentiment_mismatch(scored_table(SourceTables(spark, data_dir)))
+    tables = SourceTables(spark, data_dir)
+    return brands.sentiment_mismatch(labelled_reviews(tables), tables.products)
 
 
 def brand_segments(spark: SparkSession, data_dir: str) -> DataFrame:

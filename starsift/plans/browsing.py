@@ -16,11 +16,11 @@ from starsift.operators.browsing import PREVIEW_ROWS, ColumnFilter
 from starsift.operators.categories import category_stats
 from starsift.operators.ordering import top_rows
 from starsift.operators.results import RESULT_TABLES
-from starsift.operators.scoring import SentimentModel, branded_reviews
+from starsift.operators.scoring import SentimentModel, measured_reviews, with_brands
 from starsift.operators.totals import rating_totals
 from starsift.operators.trends import month_totals, period_report, year_totals
-from starsift.operators.votes import length_summary
-from starsift.plans.sentiment import scored_table
+from starsift.plans.sentiment import labelled_reviews, scored_table
+from starsift.plans.votes import length_report
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
 
@@ -49,7 +49,7 @@ def preview_table(
 ) -> DataFrame:
     """The first scored reviews in key order. Only the rows shown need to be labelled."""
     tables = SourceTables(spark, data_dir)
-    reviews = branded_reviews(tables.reviews, tables.products)
+    reviews = with_brands(measured_reviews(tables.reviews), tables.products)
     page = browsing.preview(reviews, limit=limit, order=RESULT_TABLES["review_sentiment"].key)
     return SentimentModel(tables.lexicon).label(page).select("position", *columns)
 
@@ -77,7 +77,8 @@ def filter_contains(
 ) -> DataFrame:
     """Search the clean, branded reviews by a pattern per column, ignoring case."""
     tables = SourceTables(spark, data_dir)
-    found = browsing.filter_contains(branded_reviews(tables.reviews, tables.products), patterns)
+    reviews = with_brands(measured_reviews(tables.reviews), tables.products)
+    found = browsing.filter_contains(reviews, patterns)
     return found.select("review_id", "brand", "asin", "review_text", "vote_count", "overall")
 
 
@@ -112,13 +113,15 @@ def value_counts(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = ("predicted_sentiment", "brand")
 ) -> DataFrame:
     """Bar chart data: how many scored reviews have each label and each brand, largest first."""
-    return browsing.value_counts(scored_table(SourceTables(spark, data_dir)), columns)
+    tables = SourceTables(spark, data_dir)
+    of_review = [name for name in columns if name not in ("asin", "brand")]
+    counts = labelled_reviews(tables).groupBy("asin", *of_review).count()
+    return browsing.value_counts(with_brands(counts, tables.products), columns, weight="count")
 
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pie chart data: the percentages of long and of short reviews."""
-    tables = SourceTables(spark, data_dir)
-    summary = length_summary(branded_reviews(tables.reviews, tables.products))
+    summary = length_report(SourceTables(spark, data_dir))
     return browsing.share_of_total(summary.drop("avg_votes"), "review_count")
 
 

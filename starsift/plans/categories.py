@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import categories, forecasting, reception
-from starsift.operators.cleaning import clean_products
-from starsift.operators.scoring import branded_reviews
-from starsift.operators.totals import rating_totals
+from starsift.operators.cleaning import clean_products, clean_reviews
+from starsift.operators.scoring import with_brands
+from starsift.operators.totals import PLAIN_STARS, rating_totals
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
 
@@ -35,8 +35,9 @@ def price_tier_ratings(
 ) -> DataFrame:
     """Publish the mean stars per price tier, to show whether dearer products rate better."""
     tables = SourceTables(spark, data_dir)
-    reviews = branded_reviews(tables.reviews, tables.products)
-    report = reception.price_tier_ratings(reviews, clean_products(tables.products))
+    totals = rating_totals(clean_reviews(tables.reviews), stars=PLAIN_STARS)
+    listings = clean_products(tables.products)
+    report = reception.price_tier_ratings(with_brands(totals, tables.products), listings)
     return TableStore(spark, output_dir).publish("df_price_rating", report)
 
 

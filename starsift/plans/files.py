@@ -1,6 +1,6 @@
 """Jobs that load, inspect and export raw files.
 
-Each reads the landing table ``source_files``, or the real files in ``folder`` if one is given.
+A job that takes a ``folder`` reads the real files there, or else the table ``source_files``.
 """
 
 from __future__ import annotations
@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.cleaning import with_measures
+from starsift.operators.training import fit_weights
+from starsift.plans.preparation import profile_source_tables
 from starsift.sources import loaders, profiling
 from starsift.sources.csv_export import export_csv, read_csv_export
 from starsift.sources.deliveries import Delivery, LandingFolder, LandingTable
@@ -15,6 +17,22 @@ from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
 
 
+def tables_from_folders(
+    spark: SparkSession, reviews: str, products: str, recommendations: str, tables_dir: str
+) -> DataFrame:
+    """Turn three raw files, or folders of them, into the source tables that all other jobs read.
+
+    The sentiment lexicon is learned from the stars of the reviews. Existing tables are not touched.
+    """
+    tables = SourceTables(spark, tables_dir)
+    tables.create("reviews", loaders.load_reviews(LandingFolder(spark, reviews)))
+    tables.create("products", loaders.load_products(LandingFolder(spark, products)))
+    feed = LandingFolder(spark, recommendations)
+    tables.create("recommendations", loaders.load_csv(feed, loaders.RECOMMENDATION_FIELDS))
+    tables.create("sentiment_lexicon", fit_weights(tables.reviews))
+    return profile_source_tables(spark, tables_dir)
+
+
 def load_review_json(
     spark: SparkSession,
     data_dir: str | None = None,

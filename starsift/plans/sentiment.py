@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import reception, sampling, votes
 from starsift.operators.cleaning import product_answers
-from starsift.operators.scoring import SentimentModel, scored_reviews
+from starsift.operators.scoring import SentimentModel, measured_reviews, scored_reviews, with_brands
 from starsift.sources.csv_export import export_csv
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
 
 
+def labelled_reviews(tables: SourceTables) -> DataFrame:
+    """The clean reviews of the source tables with their labels, not yet computed."""
+    return measured_reviews(tables.reviews, SentimentModel(tables.lexicon))
+
+
 def scored_table(tables: SourceTables) -> DataFrame:
     """The scored reviews of the source tables, not yet computed."""
     return scored_reviews(tables.reviews, tables.products, SentimentModel(tables.lexicon))
@@ -44,8 +49,7 @@ def predicted_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_star_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the sentiment of the stars and that of the text agree, as a confusion table."""
-    tables = SourceTables(spark, data_dir)
-    return reception.star_agreement(tables.reviews, SentimentModel(tables.lexicon))
+    return reception.star_agreement(labelled_reviews(SourceTables(spark, data_dir)))
 
 
 def recommendation_sentiment(
@@ -53,16 +57,16 @@ def recommendation_sentiment(
 ) -> DataFrame:
     """Publish the mean review sentiment and votes behind each recommendation answer."""
     tables = SourceTables(spark, data_dir)
-    answers = product_answers(tables.recommendations)
-    report = reception.recommendation_sentiment(scored_table(tables), answers)
+    sentiments = with_brands(reception.sentiment_totals(labelled_reviews(tables)), tables.products)
+    answers = reception.answer_totals(product_answers(tables.recommendations))
+    report = reception.sentiment_by_answer(sentiments, answers)
     return TableStore(spark, output_dir).publish("df_recommend_sentiment", report)
 
 
 def product_reception(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's positive reviews beside its recommendation rate, to find hits and flops."""
     tables = SourceTables(spark, data_dir)
-    model = SentimentModel(tables.lexicon)
-    return reception.product_reception(tables.reviews, tables.recommendations, model)
+    return reception.product_reception(labelled_reviews(tables), tables.recommendations)
 
 
 def approx_sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from starsift.operators import sketches, votes
 from starsift.operators.cleaning import with_measures
-from starsift.operators.scoring import branded_reviews
+from starsift.operators.scoring import measured_reviews, with_brands
 from starsift.sources.deliveries import LandingFolder
 from starsift.sources.loaders import load_reviews
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
 
 
+def length_report(tables: SourceTables) -> DataFrame:
+    """The long and short scored reviews of the source tables, not yet computed."""
+    totals = votes.length_totals(measured_reviews(tables.reviews), "asin")
+    return votes.length_summary(with_brands(totals, tables.products))
+
+
 def star_rating_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and mean votes per star class, and how votes go with length, stars and class."""
     return votes.star_rating_report(SourceTables(spark, data_dir).reviews)
@@ -28,8 +34,7 @@ def review_length_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the mean votes of long and of short reviews, to show whether length pays off."""
-    tables = SourceTables(spark, data_dir)
-    report = votes.length_summary(branded_reviews(tables.reviews, tables.products))
+    report = length_report(SourceTables(spark, data_dir))
     return TableStore(spark, output_dir).publish("review_length_summary", report)
 
 

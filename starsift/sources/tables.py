@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.sources.location import Location
 
@@ -20,6 +24,8 @@ SCHEMAS = {
     "sentiment_lexicon": "feature string, weight bigint",
 }
 
+ROW_IDS = {"reviews": "review_id", "products": "product_row_id"}
+
 # A stream works off a backlog in batches of this size, so a stop loses little progress.
 BYTES_PER_BATCH = 256 * 1024**3
 
@@ -32,11 +38,20 @@ class SourceTables:
         self._data_dir = str(data_dir).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._data_dir}/{name}.parquet")
+        return self._spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Write a table that is not there yet, giving its rows an id and the time of loading."""
+        schema = StructType.fromDDL(SCHEMAS[name])
+        now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+        rows = rows.withColumn("loaded_at", now)
+        if name in ROW_IDS:
+            rows = rows.withColumn(ROW_IDS[name], F.monotonically_increasing_id())
+        rows.to(schema).write.parquet(self._path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up new files."""
-        path = f"{self._data_dir}/{name}.parquet"
+        path = self._path(name)
         if Location(self._spark, path).is_file():
             # File streams refuse a single file, but accept a pattern that matches it.
             path = f"{self._data_dir}/{{{name}.parquet}}"
@@ -64,3 +79,6 @@ class SourceTables:
     @property
     def lexicon(self) -> DataFrame:
         return self.read("sentiment_lexicon")
+
+    def _path(self, name: str) -> str:
+        return f"{self._data_dir}/{name}.parquet"

@@ -43,6 +43,11 @@ def start_stream(
         return writer.start(checkpointLocation=store.stream_folder(name))
 
 
+def in_few_files(batch: DataFrame) -> DataFrame:
+    """Size a batch's partitions by its rows. Else each state partition writes a file every time."""
+    return batch.hint("rebalance")
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset state settings just long enough for a starting stream to copy them."""

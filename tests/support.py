@@ -15,11 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsift.sources.tables import SCHEMAS
+from starsift.sources.tables import ROW_IDS, SCHEMAS
 from starsift.sources.versions import Commit, VersionedFolder
 
-ROW_IDS = {"reviews": "review_id", "products": "product_row_id"}
-
 
 def frame(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
     """A DataFrame from tuples, or from dicts in which absent columns are null."""

@@ -1,10 +1,12 @@
 """The main job from tables and from files, and browsing what it stores from the command line."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from starsift.cli import build_parser, main
 from starsift.jobs import all_jobs
 from starsift.plans import results, sentiment
+from starsift.plans.files import tables_from_folders
 from starsift.plans.results_sql import PUBLISH_ALL_RESULTS, TABLE_CONTENTS
 from starsift.sources.csv_export import read_csv_export
 from starsift.sources.store import TableStore
@@ -93,6 +95,20 @@ def test_without_a_model_one_is_learned_from_the_files(spark, sample_dir, store,
     assert stars["negative"] < 3 < 4 < stars["positive"]
 
 
+def test_raw_files_become_source_tables_for_the_other_jobs(spark, sample_dir, tmp_path):
+    files, data_dir = read_table(sample_dir, "source_files"), str(tmp_path / "tables")
+    folders = [write_files(tmp_path / dataset, files, dataset) for dataset in DATASETS]
+    tables_from_folders(spark, *folders, data_dir)
+
+    ids = {review["review_id"] for review in read_table(data_dir, "reviews")}
+    assert len(ids) == len(by_hand.review_rows(files))
+    assert len(read_table(data_dir, "sentiment_lexicon")) == 200
+    write_tables(tmp_path / "tables")
+    assert_matches_sql(results.publish_all_results(spark, data_dir), data_dir, PUBLISH_ALL_RESULTS)
+    with pytest.raises(AnalysisException, match="already exists"):
+        tables_from_folders(spark, *folders, data_dir)
+
+
 def test_a_rerun_completes_a_run_that_stopped(spark, awkward_dir, store, tmp_path):
     review = {"asin": "A", "review_text": "old", "overall": 5}
     older = write_tables(
@@ -115,9 +131,10 @@ def test_the_scored_table_is_also_exported_on_its_own(spark, awkward_dir, store)
 
 def test_stored_tables_are_described(spark, awkward_dir, store):
     described = results.describe_results(spark, awkward_dir, store.root.path)
+    sizes = {name: len(run_sql(awkward_dir, query)) for name, (query, _) in TABLE_CONTENTS.items()}
     expected = [
-        (name, position, *column, len(run_sql(awkward_dir, query)))
-        for name, (query, _) in TABLE_CONTENTS.items()
+        (name, position, *column, size)
+        for name, size in sizes.items()
         for position, column in enumerate(store.read(name).dtypes, 1)
     ]
     assert_same_rows(described.drop("description"), expected)
