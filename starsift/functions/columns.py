@@ -24,10 +24,11 @@ def digest(text: ColumnOrName) -> Column:
 
 def as_text(value: ColumnOrName, data_type: DataType) -> Column:
     """A value as people read it; doubles get their shortest form without an exponent."""
-    value = column(value)
-    text = value.cast("string")
     if not isinstance(data_type, DoubleType):
-        return text
+        return column(value).cast("string")
+    # Adding zero turns -0.0 into 0.0.
+    value = column(value) + 0.0
+    text = value.cast("string")
     plain = F.call_function("format_number", value, F.lit(PLAIN_DECIMAL_FORMAT))
     return F.when(text.contains("E"), plain).otherwise(text)
 

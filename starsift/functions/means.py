@@ -48,7 +48,7 @@ class Mean:
 class ExactMean(Mean):
     """A mean that is rounded and compared as a decimal number, in whatever order it was added up.
 
-    The mean of 4.1 and 4.35 is 4.225 and must round to 4.23, but in doubles it falls just short.
+    The mean of 4.1 and 4.35 is 4.225 and must become 4.23, but in doubles it falls just short.
     Multiples of a half, which nearly all stars are, do add exactly as doubles. They take that fast
     path together with values too large for a decimal, and only the rest are summed as decimals.
     """

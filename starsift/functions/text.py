@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
 
@@ -80,6 +81,7 @@ def _tokens(texts: pa.Array, keep: Callable[[Terms], np.ndarray] | None = None)
 
 
 def _features(tokens: Terms) -> Terms:
+    """A word is negated if an odd number of negators precedes it in its clause."""
     negator, mark = tokens.among(NEGATORS), tokens.among(list(MARKS))
     negators_so_far = np.cumsum(negator, dtype=np.int32)
     starts_clause = mark | (np.diff(tokens.rows, prepend=-1) != 0)
@@ -103,18 +105,26 @@ def split_features(texts: pa.Array) -> Terms:
     return _features(_tokens(texts))
 
 
-@F.arrow_udf(_STRINGS)
-def features(texts: pa.Array) -> pa.Array:
-    """A column of each text's distinct features, in no set order."""
-    return split_features(texts).lists()
+def features(text: Column | str) -> Column:
+    """Each text's distinct features, in no set order."""
 
+    @F.arrow_udf(_STRINGS)
+    def list_features(texts: pa.Array) -> pa.Array:
+        return split_features(texts).lists()
 
-@F.arrow_udf(StructType().add("tokens", _STRINGS).add("features", _STRINGS))
-def tokens_and_features(texts: pa.Array) -> pa.Array:
-    """A column of each text's words and marks in text order, together with its ``features``."""
-    tokens = _tokens(texts)
-    lists = [tokens.lists(), _features(tokens).lists()]
-    return pa.StructArray.from_arrays(lists, ["tokens", "features"])
+    return list_features(text)
+
+
+def tokens_and_features(text: Column | str) -> Column:
+    """A struct of each text's ``tokens``, its words and marks in order, and its ``features``."""
+
+    @F.arrow_udf(StructType().add("tokens", _STRINGS).add("features", _STRINGS))
+    def list_tokens(texts: pa.Array) -> pa.Array:
+        tokens = _tokens(texts)
+        lists = [tokens.lists(), _features(tokens).lists()]
+        return pa.StructArray.from_arrays(lists, ["tokens", "features"])
+
+    return list_tokens(text)
 
 
 def feature_scorer(model: Broadcast, weight_type: DataType):

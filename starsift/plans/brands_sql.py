@@ -6,6 +6,8 @@ from starsift.plans.common_sql import (
     LENIENT_PRICE,
     SCORED_REVIEWS,
     STARS,
+    STRICT_PRICE,
+    YEAR,
     correlation,
     rounded_mean,
 )
@@ -44,3 +46,20 @@ BRAND_SENTIMENT_MISMATCH = f"""
             count(*) FILTER (predicted_sentiment = 'negative' AND overall >= 4) AS overrated,
             count(*) FILTER (predicted_sentiment = 'positive' AND overall <= 2) AS underrated
         FROM ({SCORED_REVIEWS}) GROUP BY brand)"""
+
+# The columns that segments are drawn from.
+BRAND_POSITIONS = f"""
+    WITH prices AS (
+        SELECT brand, avg({STRICT_PRICE}) AS avg_price FROM ({FIRST_LISTINGS})
+        WHERE {STRICT_PRICE} > 0 AND brand <> 'Unknown' GROUP BY brand),
+    stars AS (
+        SELECT brand, avg({STARS}) AS avg_stars FROM ({FIRST_LISTINGS}) JOIN reviews USING (asin)
+        GROUP BY brand HAVING avg_stars IS NOT NULL)
+    FROM prices JOIN stars USING (brand)"""
+
+# The true numbers behind the estimated ones.
+EXACT_BRAND_AUDIENCES = f"""
+    SELECT brand, period, count(*) AS review_count, count(DISTINCT reviewer_id) AS authors
+    FROM (SELECT *, unnest([{YEAR}, 'all']) AS period FROM reviews WHERE {YEAR} IS NOT NULL)
+    JOIN ({FIRST_LISTINGS}) USING (asin)
+    WHERE brand <> 'Unknown' AND reviewer_id IS NOT NULL GROUP BY brand, period"""

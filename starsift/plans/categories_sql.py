@@ -8,6 +8,7 @@ from starsift.plans.common_sql import (
     CLEAN_REVIEWS,
     FIRST_LISTINGS,
     LENIENT_PRICE,
+    MONTH,
     PRICE_TIER,
     STARS,
     TIME,
@@ -67,3 +68,9 @@ CATEGORY_SEASONALITY = f"""
         12 * review_count / count(*) AS seasonal_index
     FROM (SELECT *, unnest(range(1, 13))::INTEGER AS month_of_year FROM ({_DATED_MEMBER_REVIEWS}))
     GROUP BY category, month_of_year"""
+
+# The history and the outcome that forecasts are measured against.
+CATEGORY_MONTH_COUNTS = f"""
+    SELECT category, {MONTH} AS review_month, count(*) AS review_count
+    FROM ({CATEGORY_MEMBERS}) JOIN reviews USING (asin)
+    WHERE review_month IS NOT NULL GROUP BY category, review_month"""

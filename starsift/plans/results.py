@@ -118,21 +118,24 @@ def _publish_from_deliveries(
     recommendations: Delivery,
     weights: DataFrame | None,
 ) -> DataFrame:
-    def parse_reviews() -> DataFrame:
-        used = ["asin", "review_text", "overall", "helpful", "unix_review_time"]
-        return materialize_table(load_reviews(reviews).select(*used))
-
-    def parse_products() -> DataFrame:
-        return materialize(load_products(products).select("asin", "brand", "price", "categories"))
-
-    parsed_reviews, listings = run_together(store.spark, parse_reviews, parse_products)
+    def parse(load: Callable[[Delivery], DataFrame], delivery: Delivery, *used: str) -> DataFrame:
+        return materialize_table(load(delivery).select("asin", *used))
+
+    parsed_reviews, listings, answers = run_together(
+        store.spark,
+        lambda: parse(
+            load_reviews, reviews, "review_text", "overall", "helpful", "unix_review_time"
+        ),
+        lambda: parse(load_products, products, "brand", "price", "categories"),
+        lambda: parse(load_answers, recommendations, "do_recommend"),
+    )
     model = SentimentModel(fit_weights(parsed_reviews) if weights is None else weights)
     # Files carry no ids, so copies are told apart by their values, whatever order they come in.
     publish_results(
         store,
         parsed_reviews,
         listings,
-        load_answers(recommendations),
+        answers,
         model,
         prefer_review=["overall", F.asc_nulls_last("vote_count")],
         prefer_listing=[F.asc_nulls_last("price")],

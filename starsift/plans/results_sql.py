@@ -1,6 +1,7 @@
-"""The main job's control totals and the busiest months in DuckDB SQL."""
+"""The main job's control totals, its charts and the busiest months in DuckDB SQL."""
 
 from starsift.plans.brands_sql import BRAND_STATS
+from starsift.plans.browsing_sql import SHARE_OF_TOTAL
 from starsift.plans.categories_sql import CATEGORY_STATS, PRICE_TIER_RATINGS
 from starsift.plans.products_sql import MONTHLY_REVIEWS, YEARLY_REVIEWS
 from starsift.plans.sentiment_sql import RECOMMENDATION_SENTIMENT, REVIEW_SENTIMENT
@@ -31,3 +32,33 @@ QUERY_RESULTS = f"""
         first(review_month ORDER BY m.num_reviews DESC, review_month) AS peak_month,
         max(m.num_reviews) AS peak_reviews
     FROM ({MONTHLY_REVIEWS}) m WHERE review_month IS NOT NULL GROUP BY asin, review_year"""
+
+
+def _chart(name: str, kind: str, label: str, measures: list[str], rows: str | None = None) -> str:
+    order = "row_count DESC, label" if measures == ["row_count"] else "label, series"
+    return f"""
+        SELECT '{name}' AS table_name, '{kind}' AS chart, position, label, series,
+            unnest({measures}) AS measure, unnest([{", ".join(measures)}]::DOUBLE[]) AS value
+        FROM (
+            SELECT *, {label} AS label, {"asin" if kind == "line" else "NULL"}::VARCHAR AS series,
+                row_number() OVER (ORDER BY {order}) AS position
+            FROM ({rows or TABLE_CONTENTS[name][0]}))"""
+
+
+_LABEL_COUNTS = f"""
+    SELECT predicted_sentiment, count(*) AS row_count FROM ({REVIEW_SENTIMENT}) GROUP BY ALL"""
+
+RESULT_CHARTS = " UNION ALL ".join(
+    [
+        _chart("review_sentiment", "bar", "predicted_sentiment", ["row_count"], _LABEL_COUNTS),
+        _chart("df_price_rating", "bar", "price_tier", ["avg_rating"]),
+        _chart(
+            "review_length_summary", "pie", "length_category", ["percent_of_total"], SHARE_OF_TOTAL
+        ),
+        _chart("df_recommend_sentiment", "bar", "recommendation", ["avg_sentiment"]),
+        _chart("brand_stats", "bar", "brand", ["review_count", "avg_stars"]),
+        _chart("category_stats", "bar", "category", ["review_count", "avg_stars"]),
+        _chart("monthly_reviews", "line", "review_month", ["num_reviews", "avg_stars"]),
+        _chart("yearly_reviews", "line", "review_year", ["num_reviews", "avg_stars"]),
+    ]
+)

@@ -7,6 +7,7 @@ from starsift.plans.common_sql import (
     SCORED_REVIEWS,
     STAR_CLASS,
     TIDY_ANSWERS,
+    YEAR,
     vote_report,
 )
 
@@ -39,3 +40,10 @@ PRODUCT_RECEPTION = f"""
         FROM ({TIDY_ANSWERS}) WHERE answer IN ('true', 'false') GROUP BY asin)
     SELECT asin, review_count, answer_count, positive_share, recommend_share
     FROM texts JOIN answers USING (asin)"""
+
+# The shares with every text labelled, in place of a sample.
+EXACT_SENTIMENT_SHARES = f"""
+    SELECT {YEAR} AS review_year, count(*) AS review_count, count(*) AS scored_count,
+        avg((predicted_sentiment = 'negative')::INTEGER) AS negative_share
+    FROM reviews JOIN ({REVIEW_LABELS}) USING (review_id)
+    WHERE review_text IS NOT NULL GROUP BY review_year"""

@@ -5,13 +5,12 @@ from __future__ import annotations
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import has_content
-from starsift.functions.records import csv_fields, csv_header, csv_records
-from starsift.operators.joins import join_skewed
-from starsift.workspace import materialize
+from starsift.functions.records import csv_header, csv_records
+from starsift.sources.csv_blocks import assemble_records
 
 
 class Delivery(Protocol):
@@ -90,23 +89,7 @@ class LandingFolder:
             F.monotonically_increasing_id().alias("index"),
             F.col("value").alias("text"),
         )
-        records = materialize(_join_quoted_lines(lines))
-        headers = (
-            records.groupBy("file_name")
-            .agg(
-                F.min(F.struct("place", "record")).alias("first"),
-                F.bool_or(has_content("record")).alias("filled"),
-            )
-            .where("filled")
-            .select("file_name", "first", csv_fields(F.col("first.record")).alias("header"))
-        )
-        return join_skewed(records, headers, "file_name").select(
-            F.lit(self._dataset).alias("dataset"),
-            "file_name",
-            "header",
-            F.expr("place = first.place AS is_header"),
-            "record",
-        )
+        return assemble_records(lines).select(F.lit(self._dataset).alias("dataset"), "*")
 
     def _text(self, pattern: str) -> DataFrame:
         reader = self._spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
@@ -116,56 +99,3 @@ class LandingFolder:
 def _file_name(uri: str) -> Column:
     encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
     return F.url_decode(encoded).alias("file_name")
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Turn the lines of file blocks into records, each with its ``place`` in its file.
-
-    A line continues a record if an odd number of quotes precedes it in the file. Counting quotes
-    per block first lets every block be assembled on its own; only the records that straddle blocks
-    meet again. A file with an odd number of quotes is broken, and its lines are left apart.
-    """
-    block = ["file_name", "block"]
-    by_block = Window.partitionBy("file_name").orderBy("block")
-    by_line = Window.partitionBy(*block).orderBy("index")
-    unquoted = F.replace("text", F.lit('"'))
-    lines = lines.withColumn("quotes", F.octet_length("text") - F.octet_length(unquoted))
-    quotes = F.sum("quotes")
-
-    blocks = lines.groupBy(*block).agg(quotes.alias("quotes"))
-    blocks = blocks.select(
-        *block,
-        (quotes.over(by_block) - F.col("quotes")).alias("earlier"),
-        (quotes.over(Window.partitionBy("file_name")) % 2 == 0).alias("sound"),
-    )
-    seen = F.col("earlier") + quotes.over(by_line)
-    starts = F.count_if(~F.col("continues"))
-    pieces = (
-        lines.join(blocks, block)
-        .withColumn("continues", F.col("sound") & ((seen - F.col("quotes")) % 2 == 1))
-        .withColumn("unfinished", F.col("sound") & (seen % 2 == 1))
-        .withColumn("piece", starts.over(by_line))
-        .groupBy(*block, "piece")
-        .agg(
-            _joined_text("index"),
-            F.min_by("continues", "index").alias("continues"),
-            F.max_by("unfinished", "index").alias("unfinished"),
-        )
-        .withColumn("place", F.struct("block", "piece"))
-    )
-    straddling = (
-        pieces.where("continues OR unfinished")
-        .withColumn("number", starts.over(Window.partitionBy("file_name").orderBy("place")))
-        .groupBy("file_name", "number")
-        .agg(F.min("place").alias("place"), _joined_text("place"))
-    )
-    whole = pieces.where("NOT continues AND NOT unfinished").select("file_name", "place", "text")
-    records = whole.unionByName(straddling.drop("number"))
-    record = F.regexp_replace("text", r"\r\z", "").alias("record")
-    return records.select("file_name", "place", record).where("record != ''")
-
-
-def _joined_text(order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n").alias(
-        "text"
-    )

@@ -11,7 +11,8 @@ from starsift.operators import sampling, sketches
 from starsift.operators.browsing import approx_column_facets
 from starsift.operators.scoring import SentimentModel
 from starsift.plans import brands, browsing, sentiment, votes, words
-from starsift.plans.common_sql import FIRST_LISTINGS, REVIEW_LABELS, YEAR
+from starsift.plans.brands_sql import EXACT_BRAND_AUDIENCES
+from starsift.plans.sentiment_sql import EXACT_SENTIMENT_SHARES
 from starsift.sources.tables import SourceTables
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_same_rows, read_table, run_sql, source, tuples
@@ -37,13 +38,7 @@ def many_reviews(spark):
 
 
 def test_brand_audiences(spark, data_dir):
-    exact = run_sql(
-        data_dir,
-        f"""SELECT brand, period, count(*), count(DISTINCT reviewer_id)
-            FROM (SELECT *, unnest([{YEAR}, 'all']) AS period FROM reviews WHERE {YEAR} IS NOT NULL)
-            JOIN ({FIRST_LISTINGS}) USING (asin)
-            WHERE brand <> 'Unknown' AND reviewer_id IS NOT NULL GROUP BY ALL""",
-    )
+    exact = run_sql(data_dir, EXACT_BRAND_AUDIENCES)
     truth = {row[:3]: row[3] for row in tuples(exact)}
     estimates = tuples(brands.approx_brand_reviewers(spark, data_dir))
     assert_same_rows([row[:3] for row in estimates], truth)
@@ -111,12 +106,8 @@ def test_frequent_words_in_a_vocabulary_beyond_the_sketch_size(many_reviews):
 
 
 def test_shares_are_exact_when_every_text_is_labelled(spark, data_dir):
-    exact = f"""
-        SELECT {YEAR} AS review_year, count(*) AS review_count, count(*) AS scored_count,
-            avg((predicted_sentiment = 'negative')::INTEGER) AS negative_share
-        FROM reviews JOIN ({REVIEW_LABELS}) USING (review_id)
-        WHERE review_text IS NOT NULL GROUP BY review_year"""
-    assert_matches_sql(sentiment.approx_sentiment_shares(spark, data_dir), data_dir, exact)
+    shares = sentiment.approx_sentiment_shares(spark, data_dir)
+    assert_matches_sql(shares, data_dir, EXACT_SENTIMENT_SHARES)
 
 
 def test_shares_of_large_years_come_from_a_repeatable_sample(spark, many_reviews):

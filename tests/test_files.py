@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.plans import files as jobs
 from starsift.plans.votes import star_rating_analysis_of_files
@@ -153,9 +154,15 @@ def test_one_large_csv_file_is_read_in_blocks(spark, tmp_path):
     folder = write_files(tmp_path / "landing", files)
     expected = [(str(n), text or None) for n, text in enumerate(descriptions)]
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        assert spark.read.text(folder).rdd.getNumPartitions() > 20
+    as_if_large = {
+        "spark.sql.files.maxPartitionBytes": "700",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_if_large):
         in_blocks = load_products(LandingFolder(spark, f"{folder}/large.csv"))
+        per_task = Counter(tuples(in_blocks.select(F.spark_partition_id())))
+        assert max(per_task.values()) < len(expected) / 2
         assert_same_rows(in_blocks.select("asin", "description"), expected)
     whole = load_products(LandingTable(source(spark, "source_files", files)))
     assert_same_rows(whole.select("asin", "description"), expected)

@@ -101,7 +101,7 @@ RULES = {
     "double as text": (
         lambda value: columns.as_text(value, DoubleType()),
         "double",
-        {5: "5.0", 2.5: "2.5", 1e7: "10000000.0", 1.5e-7: "0.00000015", None: None},
+        {-0.0: "0.0", 5: "5.0", 2.5: "2.5", 1e7: "10000000.0", 1.5e-7: "0.00000015", None: None},
     ),
 }
 
@@ -151,9 +151,6 @@ TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map("".join))
 @given(TEXTS, st.sampled_from([pa.string(), pa.large_string()]))
 def test_batches_of_texts_split_like_single_texts(texts, data_type):
     batch = pa.array(["not", *texts], data_type)[1:]
-    parsed = text.tokens_and_features.func(batch).to_pylist()
-    assert [row["tokens"] for row in parsed] == list(map(by_hand.tokens, texts))
-    assert [sorted(row["features"]) for row in parsed] == [
-        sorted(by_hand.features(t)) for t in texts
-    ]
+    features = text.split_features(batch).lists().to_pylist()
+    assert list(map(sorted, features)) == [sorted(by_hand.features(one)) for one in texts]
     assert text.split_words(batch).lists().to_pylist() == list(map(by_hand.words, texts))

@@ -13,7 +13,8 @@ from starsift.operators.forecasting import forecast_categories
 from starsift.operators.scoring import SentimentModel
 from starsift.operators.segments import brand_segments
 from starsift.plans import brands, categories, models, products, sentiment, words
-from starsift.plans.common_sql import CATEGORY_MEMBERS, FIRST_LISTINGS, MONTH, STARS, STRICT_PRICE
+from starsift.plans.brands_sql import BRAND_POSITIONS
+from starsift.plans.categories_sql import CATEGORY_MONTH_COUNTS
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
 from tests import by_hand
@@ -153,15 +154,7 @@ def unexplained_share(rows: list[tuple]) -> float:
 
 def test_brand_segments_are_tight(spark, data_dir):
     segments = brands.brand_segments(spark, data_dir)
-    positions = f"""
-        SELECT * FROM (
-            SELECT brand, avg({STRICT_PRICE}) AS avg_price FROM ({FIRST_LISTINGS})
-            WHERE {STRICT_PRICE} > 0 AND brand <> 'Unknown' GROUP BY brand)
-        JOIN (
-            SELECT brand, avg({STARS}) AS avg_stars
-            FROM ({FIRST_LISTINGS}) JOIN reviews USING (asin)
-            GROUP BY brand HAVING avg_stars IS NOT NULL) USING (brand)"""
-    assert_matches_sql(segments.drop("segment"), data_dir, positions)
+    assert_matches_sql(segments.drop("segment"), data_dir, BRAND_POSITIONS)
     assert unexplained_share(tuples(segments)) <= 0.5
 
 
@@ -182,10 +175,8 @@ def test_segments_of_few_distinct_points(spark, points):
 
 
 def test_the_forecast_beats_repeating_last_year(spark, sample_dir):
-    exact = f"""SELECT category, {MONTH}, count(*)
-        FROM ({CATEGORY_MEMBERS}) JOIN reviews USING (asin)
-        WHERE {MONTH} IS NOT NULL GROUP BY ALL"""
-    counts = Counter({row[:2]: row[2] for row in tuples(run_sql(sample_dir, exact))})
+    exact = tuples(run_sql(sample_dir, CATEGORY_MONTH_COUNTS))
+    counts = Counter({row[:2]: row[2] for row in exact})
     active = {category for category, month in counts if month.startswith("2022")}
     months = [(category, f"2023-{month:02d}") for category in active for month in range(1, 13)]
     rows = tuples(categories.forecast_category_reviews(spark, sample_dir))
@@ -234,9 +225,11 @@ def test_complaint_topics_name_what_fails_and_how(spark):
     assert_same_rows(topics, expected)
 
 
-def test_each_topic_points_to_a_complaint_that_names_it(spark, data_dir):
-    reviews = {review["review_id"]: review for review in read_table(data_dir, "reviews")}
-    for row in words.complaint_topics(spark, data_dir).collect():
+def test_each_topic_points_to_a_complaint_that_names_it(spark, sample_dir):
+    reviews = {review["review_id"]: review for review in read_table(sample_dir, "reviews")}
+    topics = words.complaint_topics(spark, sample_dir).collect()
+    assert topics
+    for row in topics:
         example = reviews[row.example_review_id]
         assert has_stars(example, 1, 2) and row.topic in by_hand.words(example["review_text"])
         assert 0 < row.complaint_share <= 1 and 1 <= row.position <= 10 and row.typical_faults

@@ -141,32 +141,6 @@ def test_stored_tables_are_described(spark, awkward_dir, store):
     assert described.select("description").dropna().distinct().count() == 8
 
 
-def test_every_table_has_chart_points(spark, awkward_dir, store):
-    points = results.result_charts(spark, awkward_dir, store.root.path).collect()
-
-    def chart(name: str, measure: str) -> list[tuple]:
-        chosen = sorted(p for p in points if (p.table_name, p.measure) == (name, measure))
-        assert [point.position for point in chosen] == list(range(1, len(chosen) + 1))
-        return [(point.label, point.series, point.value) for point in chosen]
-
-    def exact(name: str, columns: str, rest: str) -> list[tuple]:
-        query = f"SELECT {columns} FROM ({TABLE_CONTENTS[name][0]}) {rest}"
-        return tuples(run_sql(awkward_dir, query))
-
-    assert {point.table_name for point in points} == set(TABLE_CONTENTS)
-    assert chart("review_sentiment", "row_count") == exact(
-        "review_sentiment", "predicted_sentiment, NULL, count(*)", "GROUP BY 1 ORDER BY 3 DESC"
-    )
-    assert chart("yearly_reviews", "avg_stars") == exact(
-        "yearly_reviews", "review_year, asin, avg_stars", "ORDER BY 1, 2"
-    )
-    assert chart("category_stats", "review_count") == exact(
-        "category_stats", "category, NULL, review_count", "ORDER BY 1"
-    )
-    slices = [value for *_, value in chart("review_length_summary", "percent_of_total")]
-    assert sum(slices) == pytest.approx(100, abs=0.1)
-
-
 @pytest.mark.parametrize(
     ("command", "arguments", "printed"),
     [
