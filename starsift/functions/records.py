@@ -28,15 +28,27 @@ def csv_records(content: ColumnOrName) -> Column:
     return F.regexp_extract_all(column(content), F.lit(_CSV_RECORD), 0)
 
 
-def csv_header(content: ColumnOrName) -> Column:
-    """The fields of the first record of a CSV text."""
-    return csv_fields(F.regexp_extract(column(content), _CSV_RECORD, 0))
+def first_csv_record(content: ColumnOrName) -> Column:
+    return F.regexp_extract(column(content), _CSV_RECORD, 0)
 
 
 def csv_fields(record: ColumnOrName) -> Column:
-    """The unquoted, untrimmed fields of one record, however many it has."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), column(record)), F.lit(_CSV_FIELD), 1)
-    return F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    """The untrimmed fields of one record, however many it has. Inner quotes are still doubled."""
+    return F.regexp_extract_all(F.concat(F.lit(","), column(record)), F.lit(_CSV_FIELD), 1)
+
+
+def csv_names(record: ColumnOrName) -> Column:
+    """The column names in a header record."""
+    return F.transform(csv_fields(record), _undoubled)
+
+
+def csv_value(fields: ColumnOrName, index: ColumnOrName) -> Column:
+    """The text of one of the ``csv_fields``, counted from 0; null if it is empty or missing."""
+    return _undoubled(F.nullif(F.get(fields, index), F.lit("")))
+
+
+def _undoubled(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def ends_with_first_object(line: ColumnOrName) -> Column:

@@ -29,3 +29,8 @@ def distinct_sketch(value: ColumnOrName, bits: int = SKETCH_BITS) -> Column:
     """
     value = column(value)
     return F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), bits)
+
+
+def distinct_estimate(sketches: ColumnOrName) -> Column:
+    """The number of distinct values in all the given ``distinct_sketch`` results together."""
+    return F.theta_sketch_estimate(F.theta_union_agg(sketches, SKETCH_BITS))

@@ -10,7 +10,7 @@ from starsift.functions.means import ExactMean
 from starsift.functions.statistics import pearson, varies
 from starsift.operators.cleaning import branded_products, clean_reviews
 from starsift.operators.joins import join_skewed
-from starsift.operators.scoring import with_brands
+from starsift.operators.scoring import totals_by_brand
 from starsift.operators.totals import PLAIN_STARS, STARS, rating_totals
 from starsift.workspace import materialize
 
@@ -96,7 +96,7 @@ def sentiment_mismatch(labelled: DataFrame, products: DataFrame) -> DataFrame:
         "underrated": "count_if(predicted_sentiment = 'positive' AND overall <= 2)",
     }
     totals = labelled.groupBy("asin").agg(*[F.expr(sql).alias(n) for n, sql in figures.items()])
-    by_brand = with_brands(totals, products).groupBy("brand")
+    by_brand = totals_by_brand(totals, products).groupBy("brand")
     counts = materialize(by_brand.agg(*[F.sum(name).alias(name) for name in figures]))
     mismatches, reviews = F.col("overrated") + F.col("underrated"), F.col("review_count")
     usual_rate = counts.select(F.sum(mismatches) / F.sum(reviews)).scalar()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName, as_text, column, digest
-from starsift.functions.statistics import distinct_sketch
+from starsift.functions.statistics import distinct_estimate, distinct_sketch
 from starsift.operators.ordering import top_rows, with_position
 from starsift.operators.totals import aggregate_to_rows
 from starsift.workspace import materialize
@@ -22,6 +22,9 @@ MAX_CHOICES = 50
 # Sketches of this size count exactly far beyond that limit.
 CHOICE_SKETCH_BITS = 8
 
+# The sketches of all map tasks are too much for one task, so this many merge them first.
+SKETCH_MERGERS = 1024
+
 DIGEST_BYTES = 32
 
 
@@ -89,7 +92,7 @@ def faceted_filter(table: DataFrame, filters: Mapping[str, ColumnFilter]) -> Dat
     left = materialize(table.groupBy(*outcomes).agg(*sketches))
 
     for step in range(len(names)):
-        distinct = F.theta_sketch_estimate(F.theta_union_agg(f"sketch_{step}"))
+        distinct = distinct_estimate(f"sketch_{step}")
         applied = f"{left.agg(_filter_kind(distinct)).first()[0]}_{step}"
         left, table = left.where(applied), table.where(tests[applied])
     return table
@@ -127,15 +130,19 @@ def approx_column_facets(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Small counts are not estimated, so the filter kind is right even next to the threshold.
     """
+    groups = table.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(
+        *[F.count(column(name)).alias(f"filled_{at}") for at, name in enumerate(columns)],
+        *[distinct_sketch(name).alias(f"sketch_{at}") for at, name in enumerate(columns)],
+    )
     facets = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(column(name)).alias("filled_count"),
-            F.theta_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
+            F.zeroifnull(F.sum(f"filled_{at}")).alias("filled_count"),
+            distinct_estimate(f"sketch_{at}").alias("approx_distinct"),
         )
-        for name in columns
+        for at, name in enumerate(columns)
     ]
-    return aggregate_to_rows(table, facets).select("*", _filter_kind("approx_distinct"))
+    return aggregate_to_rows(groups, facets).select("*", _filter_kind("approx_distinct"))
 
 
 def value_counts(table: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:

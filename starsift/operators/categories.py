@@ -106,11 +106,16 @@ def category_tree_stats(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return (
         first_listings(products)
         .join(rating_totals(reviews, stars=PLAIN_STARS), "asin", "left")
-        .select("reviews", *PLAIN_STARS.columns, F.inline(nodes))
-        .groupBy("path", "depth")
+        .withColumn("node", F.explode(nodes))
+        .groupBy("node")
         .agg(*_product_figures())
-        .withColumn("avg_stars", PLAIN_STARS.value())
-        .drop(*PLAIN_STARS.columns)
+        .select(
+            F.expr("split(node, ':', 2)[1] AS path"),
+            F.expr("int(substring_index(node, ':', 1)) AS depth"),
+            "product_count",
+            "review_count",
+            PLAIN_STARS.value().alias("avg_stars"),
+        )
     )
 
 
@@ -170,13 +175,15 @@ def _product_figures() -> list[Column]:
 
 
 def _nodes_along(path: Column) -> Column:
-    """The prefixes of a path, as far as its first null entry."""
+    """The prefixes of a path as far as its first null entry, each as ``depth:path``.
+
+    They are texts because Spark takes quadratic time to deduplicate a list of structs.
+    """
     gaps = F.array_append(F.transform(path, lambda entry: entry.isNull()), True)
     named = F.slice(path, 1, F.array_position(gaps, True).cast("int") - 1)
     return F.transform(
         named,
-        lambda _, index: F.struct(
-            F.array_join(F.slice(path, 1, index + 1), PATH_SEPARATOR).alias("path"),
-            (index + 1).alias("depth"),
+        lambda _, index: F.concat_ws(
+            ":", index + 1, F.array_join(F.slice(path, 1, index + 1), PATH_SEPARATOR)
         ),
     )

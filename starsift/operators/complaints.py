@@ -12,7 +12,7 @@ from starsift.functions.reviews import is_complaint
 from starsift.functions.text import MARKS, NEGATED_PREFIX, split_words, tokens_and_features
 from starsift.operators.categories import by_category
 from starsift.operators.cleaning import branded_products, clean_reviews
-from starsift.operators.joins import join_skewed
+from starsift.operators.joins import join_salted, join_skewed
 from starsift.operators.ordering import top_per_group
 from starsift.operators.training import WEIGHT_SCALE, fit_weights
 from starsift.operators.vocabulary import count_terms
@@ -21,7 +21,7 @@ from starsift.workspace import materialize
 MIN_COMPLAINTS = 3
 
 # A clause ends at a mark or a conjunction, and names its subject after an article.
-CLAUSE_END = rf"[{MARKS}]| (?:and|but|while) "
+CLAUSE_END = rf"[{MARKS}]+| (?:and|but|while) "
 ARTICLES = ("the", "its")
 
 # A word voices an opinion if one class uses it at least this many times as often as the other.
@@ -35,7 +35,7 @@ def brand_complaint_terms(reviews: DataFrame, products: DataFrame, count: int =
     A brand is expected to use a word as often as the complaints about all brands do.
     """
     brands = branded_products(products).select("asin", "brand")
-    complaints = join_skewed(_complaints(reviews), brands, "asin")
+    complaints = join_salted(_complaints(reviews), brands, reviews.where(is_complaint()))
     counts = materialize(count_terms(complaints, "brand", "complaint", split_words))
     per_brand = counts.where("term IS NULL").selectExpr("brand", "count AS of_brand")
     uses = counts.where("term IS NOT NULL").toDF("brand", "word", "complaint_count")

@@ -7,9 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A popular product is cut into parts of at most this fraction of an average shuffle partition.
+PARTS_PER_PARTITION = 4
+
+
+def join_salted(rows: DataFrame, by_product: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Join single reviews to rows of their product, spreading popular products over many tasks.
+
+    Popularity is counted in ``reviews``, the source that ``rows`` were derived from, where it costs
+    the scan of one column. Only a product with more than one part's share of them is salted, and
+    fewer products than there are parts can have that. So the broadcast list is bounded.
+    """
+    if _will_be_broadcast(by_product):
+        return rows.join(by_product, "asin")
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = reviews.where("asin IS NOT NULL").groupBy("asin").count()
+    share = F.col("count") / counts.select(F.sum("count")).scalar()
+    parts = counts.select("asin", F.ceil(share * partitions * PARTS_PER_PARTITION).alias("_parts"))
+    popular = F.broadcast(parts.where("_parts > 1"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(popular, "asin", "left").withColumn("_salt", F.expr(salt)).drop("_parts")
+
+    left = salted(rows, "pmod(xxhash64(review_id), coalesce(_parts, 1))")
+    right = salted(by_product, "explode(sequence(0, coalesce(_parts, 1) - 1))")
+    return left.join(right, ["asin", "_salt"]).drop("_salt")
+
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join where a single key may hold a large part of ``rows``.
+    """Join where a key may hold a large part of ``rows``, but counting them first would be costly.
 
     Adaptive execution broadcasts ``lookup`` if it measures small, and otherwise splits oversized
     partitions of ``rows`` among many tasks. But it only splits a join that has both shuffles to
@@ -26,3 +53,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark estimates a table to be within the session's limit for broadcast joins."""
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -13,7 +13,7 @@ from starsift.functions.columns import ColumnOrName, column, digest
 from starsift.functions.reviews import sentiment_index, text_label
 from starsift.functions.text import feature_scorer, features
 from starsift.operators.cleaning import FIRST_REVIEW, clean_reviews, with_measures
-from starsift.operators.joins import join_skewed
+from starsift.operators.joins import join_salted, join_skewed
 
 # A model within both limits is broadcast. It takes at most about 70 MB, and typically a tenth.
 BROADCAST_FEATURES = 500_000
@@ -87,14 +87,17 @@ class SentimentModel:
         return scored.fillna({"matched_features": 0})
 
 
-def with_brands(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Repeat each row for every distinct ``brand`` of its product; without one it is dropped.
+def with_brands(rows: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each of ``rows``, derived from ``reviews``, once per distinct ``brand`` of its product."""
+    return join_salted(rows, _brands(products), reviews)
 
-    For a report, pass per-product totals of the clean reviews. Repeated per brand, they add up to
-    those of the scored table without a review ever meeting a brand.
+
+def totals_by_brand(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """``with_brands`` for per-product totals.
+
+    From the clean reviews, this gives the figures of the scored table without building its rows.
     """
-    brands = products.select("asin", "brand").where("brand IS NOT NULL").distinct()
-    return join_skewed(rows, brands, "asin")
+    return join_skewed(totals, _brands(products), "asin")
 
 
 def measured_reviews(
@@ -116,4 +119,9 @@ def scored_reviews(
     prefer: Sequence[ColumnOrName] = FIRST_REVIEW,
 ) -> DataFrame:
     """The scored review table: one row per clean review and brand."""
-    return with_brands(measured_reviews(reviews, model, prefer), products).select(*SCORED_COLUMNS)
+    labelled = measured_reviews(reviews, model, prefer)
+    return with_brands(labelled, products, reviews).select(*SCORED_COLUMNS)
+
+
+def _brands(products: DataFrame) -> DataFrame:
+    return products.select("asin", "brand").where("brand IS NOT NULL").distinct()

@@ -12,14 +12,14 @@ from starsift.functions.reviews import star_class
 from starsift.functions.statistics import SKETCH_BITS
 from starsift.functions.text import split_words
 from starsift.operators.cleaning import branded_products, with_measures
-from starsift.operators.joins import join_skewed
+from starsift.operators.joins import join_salted
 from starsift.operators.vocabulary import count_terms
 from starsift.workspace import materialize
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
 # A quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 500
 
 
 def brand_audiences(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -27,12 +27,12 @@ def brand_audiences(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
     The yearly sketches are merged for ``all``, so an author of several years counts once.
     """
-    authors = reviews.where("reviewer_id IS NOT NULL").select(
-        "asin", review_year().alias("year"), F.xxhash64("reviewer_id").alias("author")
+    authors = reviews.where("reviewer_id IS NOT NULL").withColumns(
+        {"year": review_year(), "author": F.xxhash64("reviewer_id")}
     )
     brands = branded_products(products).select("asin", "brand")
     yearly = (
-        join_skewed(authors.where("year IS NOT NULL"), brands, "asin")
+        join_salted(authors.where("year IS NOT NULL"), brands, reviews)
         .groupBy("brand", "year")
         .agg(F.count("*").alias("reviews"), F.hll_sketch_agg("author", SKETCH_BITS).alias("sketch"))
     )

@@ -16,7 +16,12 @@ from starsift.operators.browsing import PREVIEW_ROWS, ColumnFilter
 from starsift.operators.categories import category_stats
 from starsift.operators.ordering import top_rows
 from starsift.operators.results import RESULT_TABLES
-from starsift.operators.scoring import SentimentModel, measured_reviews, with_brands
+from starsift.operators.scoring import (
+    SentimentModel,
+    measured_reviews,
+    totals_by_brand,
+    with_brands,
+)
 from starsift.operators.totals import rating_totals
 from starsift.operators.trends import month_totals, period_report, year_totals
 from starsift.plans.sentiment import labelled_reviews, scored_table
@@ -49,7 +54,7 @@ def preview_table(
 ) -> DataFrame:
     """The first scored reviews in key order. Only the rows shown need to be labelled."""
     tables = SourceTables(spark, data_dir)
-    reviews = with_brands(measured_reviews(tables.reviews), tables.products)
+    reviews = with_brands(measured_reviews(tables.reviews), tables.products, tables.reviews)
     page = browsing.preview(reviews, limit=limit, order=RESULT_TABLES["review_sentiment"].key)
     return SentimentModel(tables.lexicon).label(page).select("position", *columns)
 
@@ -77,7 +82,7 @@ def filter_contains(
 ) -> DataFrame:
     """Search the clean, branded reviews by a pattern per column, ignoring case."""
     tables = SourceTables(spark, data_dir)
-    reviews = with_brands(measured_reviews(tables.reviews), tables.products)
+    reviews = with_brands(measured_reviews(tables.reviews), tables.products, tables.reviews)
     found = browsing.filter_contains(reviews, patterns)
     return found.select("review_id", "brand", "asin", "review_text", "vote_count", "overall")
 
@@ -116,7 +121,7 @@ def value_counts(
     tables = SourceTables(spark, data_dir)
     of_review = [name for name in columns if name not in ("asin", "brand")]
     counts = labelled_reviews(tables).groupBy("asin", *of_review).count()
-    return browsing.value_counts(with_brands(counts, tables.products), columns, weight="count")
+    return browsing.value_counts(totals_by_brand(counts, tables.products), columns, weight="count")
 
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:

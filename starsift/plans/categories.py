@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import categories, forecasting, reception
 from starsift.operators.cleaning import clean_products, clean_reviews
-from starsift.operators.scoring import with_brands
+from starsift.operators.scoring import totals_by_brand
 from starsift.operators.totals import PLAIN_STARS, rating_totals
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
@@ -37,7 +37,7 @@ def price_tier_ratings(
     tables = SourceTables(spark, data_dir)
     totals = rating_totals(clean_reviews(tables.reviews), stars=PLAIN_STARS)
     listings = clean_products(tables.products)
-    report = reception.price_tier_ratings(with_brands(totals, tables.products), listings)
+    report = reception.price_tier_ratings(totals_by_brand(totals, tables.products), listings)
     return TableStore(spark, output_dir).publish("df_price_rating", report)
 
 

@@ -118,19 +118,23 @@ def _publish_from_deliveries(
     recommendations: Delivery,
     weights: DataFrame | None,
 ) -> DataFrame:
-    def parse(load: Callable[[Delivery], DataFrame], delivery: Delivery, *used: str) -> DataFrame:
-        return materialize_table(load(delivery).select("asin", *used))
+    def parse_reviews() -> DataFrame:
+        used = ["asin", "review_text", "overall", "helpful", "unix_review_time"]
+        number = F.monotonically_increasing_id().alias("review_id")
+        return materialize_table(load_reviews(reviews).select(number, *used))
+
+    def parse_listings() -> DataFrame:
+        used = ["asin", "brand", "price", "categories"]
+        return materialize_table(load_products(products).select(*used))
+
+    def parse_answers() -> DataFrame:
+        return materialize_table(load_answers(recommendations).select("asin", "do_recommend"))
 
     parsed_reviews, listings, answers = run_together(
-        store.spark,
-        lambda: parse(
-            load_reviews, reviews, "review_text", "overall", "helpful", "unix_review_time"
-        ),
-        lambda: parse(load_products, products, "brand", "price", "categories"),
-        lambda: parse(load_answers, recommendations, "do_recommend"),
+        store.spark, parse_reviews, parse_listings, parse_answers
     )
     model = SentimentModel(fit_weights(parsed_reviews) if weights is None else weights)
-    # Files carry no ids, so copies are told apart by their values, whatever order they come in.
+    # Copies are told apart by their values, so that the order of files and records plays no role.
     publish_results(
         store,
         parsed_reviews,

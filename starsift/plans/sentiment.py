@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators import reception, sampling, votes
 from starsift.operators.cleaning import product_answers
-from starsift.operators.scoring import SentimentModel, measured_reviews, scored_reviews, with_brands
+from starsift.operators.scoring import (
+    SentimentModel,
+    measured_reviews,
+    scored_reviews,
+    totals_by_brand,
+)
 from starsift.sources.csv_export import export_csv
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
@@ -57,9 +62,9 @@ def recommendation_sentiment(
 ) -> DataFrame:
     """Publish the mean review sentiment and votes behind each recommendation answer."""
     tables = SourceTables(spark, data_dir)
-    sentiments = with_brands(reception.sentiment_totals(labelled_reviews(tables)), tables.products)
+    sentiments = reception.sentiment_totals(labelled_reviews(tables))
     answers = reception.answer_totals(product_answers(tables.recommendations))
-    report = reception.sentiment_by_answer(sentiments, answers)
+    report = reception.sentiment_by_answer(totals_by_brand(sentiments, tables.products), answers)
     return TableStore(spark, output_dir).publish("df_recommend_sentiment", report)
 
 

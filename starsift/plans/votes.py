@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import sketches, votes
 from starsift.operators.cleaning import with_measures
-from starsift.operators.scoring import measured_reviews, with_brands
+from starsift.operators.scoring import measured_reviews, totals_by_brand
 from starsift.sources.deliveries import LandingFolder
 from starsift.sources.loaders import load_reviews
 from starsift.sources.store import TableStore
@@ -17,7 +17,7 @@ from starsift.sources.tables import SourceTables
 def length_report(tables: SourceTables) -> DataFrame:
     """The long and short scored reviews of the source tables, not yet computed."""
     totals = votes.length_totals(measured_reviews(tables.reviews), "asin")
-    return votes.length_summary(with_brands(totals, tables.products))
+    return votes.length_summary(totals_by_brand(totals, tables.products))
 
 
 def star_rating_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

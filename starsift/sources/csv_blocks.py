@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import has_content
-from starsift.functions.records import csv_fields
+from starsift.functions.records import csv_names
 from starsift.workspace import materialize
 
 BLOCK = ["file_name", "block"]
@@ -86,7 +86,7 @@ def _headers(records: DataFrame) -> DataFrame:
         )
         .withColumns({"first": F.min("first").over(file), "filled": F.max("filled").over(file)})
         .where("filled")
-        .withColumn("header", csv_fields(F.col("first.record")))
+        .withColumn("header", csv_names(F.col("first.record")))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import has_content
-from starsift.functions.records import csv_header, csv_records
+from starsift.functions.records import csv_names, csv_records, first_csv_record
 from starsift.sources.csv_blocks import assemble_records
 
 
@@ -56,7 +56,7 @@ class LandingTable:
         records = F.posexplode(csv_records("content")).alias("index", "record")
         return (
             self._readable(".csv")
-            .withColumn("header", csv_header("content"))
+            .withColumn("header", csv_names(first_csv_record("content")))
             .select("dataset", "file_name", "header", records)
             .repartition("file_name", "index")
             .selectExpr("dataset", "file_name", "header", "index = 0 AS is_header", "record")

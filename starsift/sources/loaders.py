@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.records import STRICT_JSON, csv_fields, ends_with_first_object
+from starsift.functions.records import STRICT_JSON, csv_fields, csv_value, ends_with_first_object
 from starsift.operators.cleaning import product_answers
 from starsift.sources.deliveries import Delivery
 
@@ -54,9 +54,8 @@ def load_csv(delivery: Delivery, fields: Mapping[str, str]) -> DataFrame:
     Names are looked up in each file's own header. Empty and missing fields are null.
     """
 
-    def value(header_name: str):
-        position = F.array_position("header", header_name).cast("int")
-        return F.nullif(F.get("fields", position - 1), F.lit(""))
+    def value(header_name: str) -> Column:
+        return csv_value("fields", F.array_position("header", header_name).cast("int") - 1)
 
     records = delivery.csv_records().where("NOT is_header")
     records = records.withColumn("fields", csv_fields("record"))

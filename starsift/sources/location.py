@@ -20,12 +20,11 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def subfolders(self) -> list[str]:
-        """The sorted names of the folders inside this one; none if it does not exist."""
+    def children(self) -> list[str]:
+        """The sorted names of everything in this folder; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        entries = self._files.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

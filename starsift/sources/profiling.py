@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.catalogue import DECIMAL_NUMBER
-from starsift.functions.records import csv_fields, file_format, json_object, json_type, tag_strings
+from starsift.functions.records import (
+    csv_fields,
+    csv_value,
+    file_format,
+    json_object,
+    json_type,
+    tag_strings,
+)
 from starsift.operators.cleaning import cast_columns
 from starsift.sources.deliveries import Delivery
 from starsift.sources.loaders import load_csv
@@ -81,7 +88,7 @@ def infer_csv_types(delivery: Delivery) -> DataFrame:
         delivery.csv_records()
         .withColumn("fields", F.when(~F.col("is_header"), csv_fields("record")))
         .select("dataset", "fields", F.posexplode("header").alias("index", "column_name"))
-        .withColumn("value", F.expr("nullif(get(fields, index), '')"))
+        .withColumn("value", csv_value("fields", "index"))
         .groupBy("dataset", "column_name")
         .agg(
             F.count("value").alias("filled_count"),

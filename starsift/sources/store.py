@@ -39,7 +39,7 @@ class TableStore:
         return self._folder(name).current() is not None
 
     def tables(self) -> list[str]:
-        return [n for n in self.root.subfolders() if TABLE_NAME.fullmatch(n) and n in self]
+        return [n for n in self.root.children() if TABLE_NAME.fullmatch(n) and n in self]
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
@@ -131,7 +131,7 @@ class TableStore:
         """Folders that no current table or export uses. Removing them is left to their owner."""
         exports = Location(self.spark, self.export_folder(""))
         folders = [self._folder(name) for name in self.tables()]
-        folders += [VersionedFolder(exports / name) for name in exports.subfolders()]
+        folders += [VersionedFolder(exports / name) for name in exports.children()]
         return [path for folder in folders for path in folder.superseded()]
 
     def _folder(self, name: str) -> VersionedFolder:

@@ -70,7 +70,7 @@ class VersionedFolder:
         return [self.path(old) for old in self._versions() if old < current and old not in used]
 
     def _versions(self) -> list[str]:
-        return [name for name in self._folder.subfolders() if VERSION_NAME.fullmatch(name)]
+        return [name for name in self._folder.children() if VERSION_NAME.fullmatch(name)]
 
     def _current_version(self) -> str | None:
         finished = (v for v in reversed(self._versions()) if self._commit_file(v).is_file())

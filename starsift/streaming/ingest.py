@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from starsift.functions.columns import digest
 from starsift.functions.records import file_format
@@ -104,14 +105,15 @@ def score_arriving_reviews(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append every complete review to ``scored_reviews``, labelled and once per brand."""
-    columns = ["review_id", "brand", "asin", "predicted_sentiment", "sentiment_index", "overall"]
-
-    def scored(rows: DataFrame) -> DataFrame:
-        return with_brands(model.label(rows), products).select(*columns)
+    schema = StructType.fromDDL(
+        "review_id bigint, brand string, asin string, predicted_sentiment string, "
+        "sentiment_index int, overall double"
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.append(SCORED_REVIEWS, scored(batch), batch_id=batch_id)
+        scored = with_brands(model.label(batch), products, batch).select(*schema.names)
+        store.append(SCORED_REVIEWS, scored, batch_id=batch_id)
 
     complete = reviews.where(is_complete()).select("review_id", "asin", "review_text", "overall")
-    store.create(SCORED_REVIEWS, scored(complete).schema)
+    store.create(SCORED_REVIEWS, schema)
     return start_stream(complete, store, SCORED_REVIEWS, write, interval)

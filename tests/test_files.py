@@ -23,6 +23,7 @@ from tests.support import (
     source,
     tuples,
     write_files,
+    write_tables,
 )
 
 
@@ -79,7 +80,7 @@ def test_every_file_is_profiled(spark, delivered):
     assert_same_rows(jobs.profile_source_files(spark, **where), map(profile, files))
 
 
-def test_json_fields_are_counted_by_type(spark, data_dir):
+def field_counts(data_dir: str) -> list[tuple]:
     names = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
     seen = defaultdict(list)
     for file in by_hand.readable(read_table(data_dir, "source_files"), ".json", "reviews"):
@@ -87,8 +88,26 @@ def test_json_fields_are_counted_by_type(spark, data_dir):
             record = by_hand.json_object(line)
             for key, value in ({"_corrupt_record": line} if record is None else record).items():
                 seen[key, names.get(type(value), "number")].append(file["file_name"])
-    expected = [(*key, len(places), len(set(places))) for key, places in seen.items()]
-    assert_same_rows(jobs.infer_json_fields(spark, data_dir), expected)
+    return [(*key, len(places), len(set(places))) for key, places in seen.items()]
+
+
+def test_json_fields_are_counted_by_type(spark, data_dir):
+    assert_same_rows(jobs.infer_json_fields(spark, data_dir), field_counts(data_dir))
+
+
+def test_lines_damaged_in_any_place_are_read_like_standard_json(spark, tmp_path):
+    # The line and the damage to it are made up for the test.
+    line = r'{"asin":"a\n","helpful":[1,null],"x":{"y":["t"]},"overall":4.5,"summary":"b:"}'
+    damaged = {
+        line[:at] + inserted + line[at + removed :]
+        for at in range(len(line) + 1)
+        for inserted in ["", *'"\\{}[],: \t0-x']
+        for removed in (0, 1, len(line))
+    }
+    files = [{"file_name": "a.json", "dataset": "reviews", "content": "\n".join(sorted(damaged))}]
+    data_dir = write_tables(tmp_path, source_files=files)
+    assert_same_rows(jobs.load_review_json(spark, data_dir), by_hand.review_rows(files))
+    assert_same_rows(jobs.infer_json_fields(spark, data_dir), field_counts(data_dir))
 
 
 def narrowest_type(values: list[str]) -> str:

@@ -61,6 +61,14 @@ def test_any_table_of_weights_is_a_model(spark, weight_type, weights, expected):
     assert tuples(labelled.select("matched_features", "score", "predicted_sentiment")) == [expected]
 
 
+def test_the_last_word_of_a_very_long_text_counts(spark):
+    model = SentimentModel(
+        source(spark, "sentiment_lexicon", [{"feature": "not_good", "weight": -1}])
+    )
+    reviews = source(spark, "reviews", [{"review_text": "not " * 200_001 + "good"}])
+    assert model.label(reviews).first().predicted_sentiment == "negative"
+
+
 def test_a_stored_model_replaces_the_lexicon(spark, awkward_dir, tmp_path):
     fitted = models.fit_sentiment_model(spark, awkward_dir, str(tmp_path))
     weights = {row.feature: row.weight for row in fitted.collect()}

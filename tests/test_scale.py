@@ -42,16 +42,20 @@ def shuffled_columns(plan: str) -> list[str]:
 def skewed_reviews(spark):
     """A third of the rows belong to one product."""
     return spark.range(60_000, numPartitions=12).selectExpr(
-        "string(IF(id % 3 = 0, 0, id % 5000)) AS asin", "md5(string(id)) AS review_text"
+        "id AS review_id",
+        "string(IF(id % 3 = 0, 0, id % 5000)) AS asin",
+        "md5(string(id)) AS review_text",
     )
 
 
-def test_a_hot_product_is_split_when_brands_are_attached(spark, plan, skewed_reviews):
-    listings = spark.range(5000).selectExpr("string(id) AS asin", "string(id % 7) AS brand")
-    with settings(spark, AS_IF_LARGE):
-        branded = with_brands(skewed_reviews, listings)
-        assert len(branded.toArrow()) == 60_000
-    assert "skew=true" in plan(branded)
+def test_a_hot_product_is_spread_even_without_adaptive_execution(spark, skewed_reviews):
+    listings = spark.range(10_000).selectExpr("string(id % 5000) AS asin", "string(id) AS brand")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        branded = with_brands(skewed_reviews, listings, skewed_reviews)
+        per_task = [
+            row["count"] for row in branded.groupBy(F.spark_partition_id()).count().collect()
+        ]
+    assert sum(per_task) == 120_000 and max(per_task) < 3 * 120_000 / 64
 
 
 @pytest.mark.parametrize(
