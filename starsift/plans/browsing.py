@@ -14,6 +14,7 @@ from starsift.operators import browsing, sampling
 from starsift.operators.brands import brand_stats
 from starsift.operators.browsing import PREVIEW_ROWS, ColumnFilter
 from starsift.operators.categories import category_stats
+from starsift.operators.cleaning import is_complete
 from starsift.operators.ordering import top_rows
 from starsift.operators.results import RESULT_TABLES
 from starsift.operators.scoring import (
@@ -52,9 +53,17 @@ def preview_table(
     columns: Sequence[str] = ("asin", "brand", "predicted_sentiment", "overall"),
     limit: int = PREVIEW_ROWS,
 ) -> DataFrame:
-    """The first scored reviews in key order. Only the rows shown need to be labelled."""
+    """The first scored reviews in key order.
+
+    Every product with a brand and a complete review has a scored row, so the page lies within the
+    first ``limit`` of them. Only their texts are shuffled, and only the rows shown are labelled.
+    """
     tables = SourceTables(spark, data_dir)
-    reviews = with_brands(measured_reviews(tables.reviews), tables.products, tables.reviews)
+    reviewed = tables.reviews.where(is_complete()).select("asin").distinct()
+    branded = tables.products.where("brand IS NOT NULL").select("asin").distinct()
+    leading = reviewed.join(branded, "asin").orderBy("asin").limit(limit)
+    candidates = tables.reviews.join(F.broadcast(leading), "asin")
+    reviews = with_brands(measured_reviews(candidates), tables.products, candidates)
     page = browsing.preview(reviews, limit=limit, order=RESULT_TABLES["review_sentiment"].key)
     return SentimentModel(tables.lexicon).label(page).select("position", *columns)
 

@@ -49,10 +49,6 @@ class TableStore:
             raise LookupError(f"There is no table {name!r} in {self.root.path}")
         return self._open(folder, commit)
 
-    def has_batch(self, name: str, batch_id: int) -> bool:
-        commit = self._folder(name).current()
-        return commit is not None and commit.includes(batch_id)
-
     def sql(self, query: str) -> DataFrame:
         """Run a query in which every stored table is a temporary view of its own name."""
         for name in self.tables():

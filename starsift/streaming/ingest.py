@@ -17,7 +17,7 @@ from starsift.operators.scoring import SentimentModel, with_brands
 from starsift.sources.deliveries import LandingTable
 from starsift.sources.loaders import load_reviews
 from starsift.sources.store import TableStore
-from starsift.streaming.runner import in_few_files, start_stream
+from starsift.streaming.runner import compacted, start_stream
 from starsift.workspace import materialize
 
 LOADED_FILES = "loaded_files"
@@ -45,7 +45,7 @@ def load_review_files(
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = materialize(load_reviews(LandingTable(batch)))
         store.append(LOADED_REVIEWS, good(lines), batch_id=batch_id)
-        store.append(QUARANTINE, in_few_files(bad(lines)), batch_id=batch_id)
+        store.append(QUARANTINE, bad(lines).hint("rebalance"), batch_id=batch_id)
         store.append(LOADED_FILES, batch.select("file_name"), batch_id=batch_id)
 
     parsed = load_reviews(LandingTable(files))
@@ -87,11 +87,8 @@ def clean_arriving_reviews(
     clean = thinned.dropDuplicates(keys).drop("text_key")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if store.has_batch(CLEAN_REVIEWS, batch_id):
-            # The rows are stored already, but the state only learns them if the batch is run.
-            batch.write.format("noop").mode("append").save()
-        else:
-            store.append(CLEAN_REVIEWS, in_few_files(batch), batch_id=batch_id)
+        with compacted(batch) as rows:
+            store.append(CLEAN_REVIEWS, rows, batch_id=batch_id)
 
     store.create(CLEAN_REVIEWS, clean.schema)
     return start_stream(clean, store, CLEAN_REVIEWS, write, interval)

@@ -17,7 +17,7 @@ from starsift.operators.scoring import SentimentModel
 from starsift.operators.totals import STARS, rating_totals
 from starsift.operators.trends import period_report
 from starsift.sources.store import TableStore
-from starsift.streaming.runner import in_few_files, start_stream
+from starsift.streaming.runner import compacted, start_stream
 from starsift.workspace import run_together
 
 MONTHLY_REVIEWS = "live_monthly_reviews"
@@ -51,7 +51,8 @@ def track_monthly_reviews(
         return period_report(changed, products, "review_month", "late_reviews")
 
     def write(changed: DataFrame, _: int) -> None:
-        store.upsert(MONTHLY_REVIEWS, report(in_few_files(changed)), ["asin", "review_month"])
+        with compacted(report(changed)) as rows:
+            store.upsert(MONTHLY_REVIEWS, rows, ["asin", "review_month"])
 
     store.create(MONTHLY_REVIEWS, report(totals).schema)
     return start_stream(totals, store, MONTHLY_REVIEWS, write, interval, mode="update")
@@ -67,7 +68,8 @@ def track_brand_stats(
         store.publish(BRAND_STATS, brand_stats(store.read(PRODUCT_TOTALS), products))
 
     def write(changed: DataFrame, _: int) -> None:
-        store.upsert(PRODUCT_TOTALS, in_few_files(changed), ["asin"])
+        with compacted(changed) as rows:
+            store.upsert(PRODUCT_TOTALS, rows, ["asin"])
         publish()
 
     store.create(PRODUCT_TOTALS, totals.schema)
@@ -152,8 +154,9 @@ def track_negative_bursts(
     )
 
     def write(changed: DataFrame, _: int) -> None:
-        keys, withdrawn = ["asin", "window_start"], F.expr("2 * negative_count < review_count")
-        store.upsert(NEGATIVE_BURSTS, in_few_files(changed), keys, delete=withdrawn)
+        withdrawn = F.expr("2 * negative_count < review_count")
+        with compacted(changed) as rows:
+            store.upsert(NEGATIVE_BURSTS, rows, ["asin", "window_start"], delete=withdrawn)
 
     store.create(NEGATIVE_BURSTS, candidates.schema)
     return start_stream(candidates, store, NEGATIVE_BURSTS, write, interval, mode="update")

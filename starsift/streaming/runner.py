@@ -21,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+ROWS_PER_FILE = 250_000
+
 _starting = Lock()
 
 
@@ -43,9 +45,18 @@ def start_stream(
         return writer.start(checkpointLocation=store.stream_folder(name))
 
 
-def in_few_files(batch: DataFrame) -> DataFrame:
-    """Size a batch's partitions by its rows. Else each state partition writes a file every time."""
-    return batch.hint("rebalance")
+@contextmanager
+def compacted(batch: DataFrame) -> Iterator[DataFrame]:
+    """Run a stateful batch in full, and hand it on in as few partitions as its rows need.
+
+    The state is then updated even if the rows turn out to be stored already. And as such streams
+    run without adaptive execution, every partition would otherwise write a file in every batch.
+    """
+    batch.persist()
+    try:
+        yield batch.coalesce(batch.count() // ROWS_PER_FILE + 1)
+    finally:
+        batch.unpersist()
 
 
 @contextmanager

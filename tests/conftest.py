@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run the same small plans many times.
+        "spark.sql.codegen.cache.maxEntries": "10000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.buffer.pageSize": "1m",
     }

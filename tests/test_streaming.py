@@ -77,7 +77,7 @@ def test_resuming_neither_loses_nor_repeats_rows(spark, tmp_path, job, stopped_a
     halves = [{name: rows[start::2] for name, rows in growing.items()} for start in (1, 0)]
 
     data_dir = write_tables(tmp_path / "input", **tables, **halves[0])
-    job(spark, data_dir, output_dir)
+    assert len(job(spark, data_dir, output_dir).inputFiles()) <= 3
     write_tables(tmp_path / "input", **halves[1])
     for after_commit in (False, True):
         with failing_writes(stopped_at, after_commit), pytest.raises(StreamingQueryException):
