@@ -127,7 +127,7 @@ def tokens_and_features(text: Column | str) -> Column:
     return list_tokens(text)
 
 
-def feature_scorer(model: Broadcast, weight_type: DataType):
+def feature_scorer(model: Broadcast, weight_type: DataType) -> Callable[[Column], Column]:
     """A column function that counts and sums a text's features in a broadcast Arrow table."""
 
     @F.arrow_udf(StructType().add("matched_features", IntegerType()).add("score", weight_type))
@@ -149,7 +149,7 @@ def feature_scorer(model: Broadcast, weight_type: DataType):
     return score_features
 
 
-def term_counter(split: Callable[[pa.Array], Terms], per_text: bool, min_share: float):
+def term_counter(split: Callable[[pa.Array], Terms], per_text: bool, min_share: float) -> Callable:
     """A ``mapInArrow`` function from (group, text) to each batch's (group, term, count)."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

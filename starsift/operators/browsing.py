@@ -103,6 +103,7 @@ def column_facets(table: DataFrame) -> DataFrame:
 
     Values are counted first, and gathered in a second scan only for columns shown to have few.
     """
+    # Long values are shuffled as digests. Short ones stay, and cannot be mistaken for a digest.
     value = F.col("value").cast("binary")
     key = F.when(F.octet_length(value) < DIGEST_BYTES, value).otherwise(digest(value))
     values = _cells(table, table.columns).select("column_name", key).distinct()
@@ -153,6 +154,7 @@ def value_counts(table: DataFrame, columns: Sequence[str], weight: str | None =
     cells = _cells(table, columns, weight).groupBy("column_name", "value")
     counts = cells.agg(F.sum("_weight").alias("count"))
     ranked = with_position(counts, ["column_name", F.desc("count"), "value"])
+    # Positions run on from one column into the next; one row per column gives each its start.
     starts = ranked.groupBy("column_name").agg(F.min("position").alias("start"))
     return ranked.join(F.broadcast(starts), "column_name").selectExpr(
         "column_name", "value", "count AS row_count", "position - start + 1 AS position"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A popular product is cut into parts of at most this fraction of an average shuffle partition.
+# A popular product is cut into parts so small that this many fill an average shuffle partition.
 PARTS_PER_PARTITION = 4
 
 

@@ -37,7 +37,10 @@ def keep_first(
 
 
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
-    """The first ``count`` rows of the table, with their ``position`` from 1."""
+    """The first ``count`` rows of the table, with their ``position`` from 1.
+
+    Each task keeps its own best rows, so the window that numbers them sees only ``count``.
+    """
     first = rows.orderBy(*order).limit(count)
     return first.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, LongType
 
@@ -48,6 +48,7 @@ class SentimentModel:
 
     def score(self, rows: DataFrame, text: ColumnOrName = "review_text") -> DataFrame:
         """Add ``matched_features`` and ``score``, which is null if no feature has a weight."""
+        rows = rows.drop("matched_features", "score")
         if self._scorer is None:
             return self._score_by_join(rows, text)
         scored = rows.withColumn("_scored", self._scorer(column(text)))
@@ -58,7 +59,8 @@ class SentimentModel:
         labelled = self.score(rows, text).withColumn("predicted_sentiment", text_label("score"))
         return labelled.withColumn("sentiment_index", sentiment_index("predicted_sentiment"))
 
-    def _broadcast_scorer(self, limit: int):
+    def _broadcast_scorer(self, limit: int) -> Callable[[Column], Column] | None:
+        """Fetch no more than a broadcast may hold, and use it only if that is the whole model."""
         short = F.when(F.octet_length("feature") <= BROADCAST_FEATURE_BYTES, F.col("feature"))
         head = self._weights.select(short.alias("feature"), "weight").limit(limit + 1).toArrow()
         could_overflow = np.abs(head["weight"].to_numpy().astype(float)).sum() >= 2**62

@@ -78,6 +78,7 @@ def frequent_words(reviews: DataFrame, support: float = 0.002) -> DataFrame:
             texts, "star_class", "review_text", split_words, per_text=False, min_share=support / 4
         )
     )
+    # At most three rows, one per star class.
     totals = counts.where("term IS NULL").selectExpr("star_class", "count AS total_words")
     return (
         counts.where("term IS NOT NULL")

@@ -130,6 +130,7 @@ def _feature_counts(examples: DataFrame) -> DataFrame:
 
 def _rated_features(counts: DataFrame) -> DataFrame:
     """Add each eligible feature's ``weight`` and its mutual ``information`` with the class."""
+    # One row per fold.
     sizes = counts.where("feature IS NULL").selectExpr(
         "fold", "positive_count AS positives", "negative_count AS negatives"
     )

@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.means import ExactMean, Mean
+from starsift.functions.means import ExactMean
 from starsift.functions.periods import month_number, review_date, review_month, review_year
 from starsift.operators.cleaning import clean_reviews
-from starsift.operators.totals import PLAIN_STARS, STARS, listing_counts, rating_totals, roll_up
+from starsift.operators.totals import STARS, listing_counts, rating_totals, roll_up
 
 
 def month_totals(reviews: DataFrame, time_zone: str | None = None) -> DataFrame:
     """``rating_totals`` per product and ``review_month``, in UTC or in ``time_zone``."""
-    month = review_month(review_date(time_zone=time_zone))
-    return rating_totals(reviews, month.alias("review_month"))
+    totals = _totals_by_start(reviews, "month", time_zone)
+    return totals.withColumn("review_month", review_month(F.col("start"))).drop("start")
 
 
 def year_totals(reviews: DataFrame, time_zone: str | None = None) -> DataFrame:
     """``rating_totals`` per product and ``review_year``, in UTC or in ``time_zone``."""
-    year = review_year(review_date(time_zone=time_zone))
-    return rating_totals(reviews, year.alias("review_year"))
+    totals = _totals_by_start(reviews, "year", time_zone)
+    return totals.withColumn("review_year", review_year(F.col("start"))).drop("start")
 
 
 def months_to_years(totals: DataFrame) -> DataFrame:
@@ -47,10 +47,10 @@ def period_report(totals: DataFrame, products: DataFrame, period: str, *counts:
 def monthly_trend(reviews: DataFrame, products: DataFrame, trailing_months: int = 3) -> DataFrame:
     """Each catalogued product's months, with last month's count, a running total and mean stars."""
     calendar = Window.partitionBy("asin").orderBy("month_number")
-    recent, trailing = calendar.rangeBetween(1 - trailing_months, 0), Mean("trailing")
+    recent, trailing = calendar.rangeBetween(1 - trailing_months, 0), ExactMean("trailing")
     reviews_in = F.sum("reviews").over
     return (
-        rating_totals(reviews, review_month().alias("review_month"), stars=PLAIN_STARS)
+        month_totals(reviews)
         .where("review_month IS NOT NULL")
         .join(products.select("asin").distinct(), "asin")
         .withColumn("month_number", month_number())
@@ -60,7 +60,7 @@ def monthly_trend(reviews: DataFrame, products: DataFrame, trailing_months: int
             F.col("reviews").alias("num_reviews"),
             F.zeroifnull(reviews_in(calendar.rangeBetween(-1, -1))).alias("previous_reviews"),
             reviews_in(calendar).alias("cumulative_reviews"),
-            *PLAIN_STARS.merged(recent, into=trailing),
+            *STARS.merged(recent, into=trailing),
         )
         .withColumn("trailing_stars", trailing.value())
         .drop(*trailing.columns)
@@ -86,3 +86,8 @@ def rating_drops(reviews: DataFrame, stars: int = 1, min_reviews: int = 3) -> Da
             prior.value().alias("prior_stars"),
         )
     )
+
+
+def _totals_by_start(reviews: DataFrame, period: str, time_zone: str | None) -> DataFrame:
+    """Grouping by a period's first day is faster than writing out a label for every review."""
+    return rating_totals(reviews, F.trunc(review_date(time_zone=time_zone), period).alias("start"))

@@ -18,7 +18,6 @@ from starsift.sources.deliveries import LandingTable
 from starsift.sources.loaders import load_reviews
 from starsift.sources.store import TableStore
 from starsift.streaming.runner import compacted, start_stream
-from starsift.workspace import materialize
 
 LOADED_FILES = "loaded_files"
 LOADED_REVIEWS = "loaded_reviews"
@@ -43,9 +42,9 @@ def load_review_files(
         return lines.where("corrupt_record IS NOT NULL").select("file_name", "corrupt_record")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(load_reviews(LandingTable(batch)))
-        store.append(LOADED_REVIEWS, good(lines), batch_id=batch_id)
-        store.append(QUARANTINE, bad(lines).hint("rebalance"), batch_id=batch_id)
+        with compacted(load_reviews(LandingTable(batch))) as lines:
+            store.append(LOADED_REVIEWS, good(lines), batch_id=batch_id)
+            store.append(QUARANTINE, bad(lines), batch_id=batch_id)
         store.append(LOADED_FILES, batch.select("file_name"), batch_id=batch_id)
 
     parsed = load_reviews(LandingTable(files))
@@ -59,7 +58,8 @@ def file_report(store: TableStore) -> DataFrame:
     """The good and bad lines and the mean stars of each file that ``load_review_files`` took."""
     good = store.read(LOADED_REVIEWS).selectExpr("file_name", "true AS good", "overall")
     bad = store.read(QUARANTINE).selectExpr("file_name", "false AS good")
-    rows = good.unionByName(bad, True).unionByName(store.read(LOADED_FILES), True)
+    lines = good.unionByName(bad, allowMissingColumns=True)
+    rows = lines.unionByName(store.read(LOADED_FILES), allowMissingColumns=True)
     return rows.groupBy("file_name").agg(
         F.expr("count_if(good) AS good_rows"),
         F.expr("count_if(NOT good) AS bad_rows"),

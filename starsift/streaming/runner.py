@@ -47,10 +47,10 @@ def start_stream(
 
 @contextmanager
 def compacted(batch: DataFrame) -> Iterator[DataFrame]:
-    """Run a stateful batch in full, and hand it on in as few partitions as its rows need.
+    """Run a batch once and in full, and hand it on in as few partitions as its rows need.
 
-    The state is then updated even if the rows turn out to be stored already. And as such streams
-    run without adaptive execution, every partition would otherwise write a file in every batch.
+    A stream's state is then updated even if the rows turn out to be stored already. And as stateful
+    streams run without adaptive execution, each partition would otherwise write a file per batch.
     """
     batch.persist()
     try:
