@@ -29,6 +29,9 @@ ROW_IDS = {"reviews": "review_id", "products": "product_row_id"}
 # A stream works off a backlog in batches of this size, so a stop loses little progress.
 BYTES_PER_BATCH = 256 * 1024**3
 
+# By default, a stream silently skips a new file that is dated a week before the newest one.
+ANY_AGE = "100000d"
+
 
 class SourceTables:
     """A folder that holds each source table as ``<name>.parquet``, a file or a folder of files."""
@@ -55,7 +58,7 @@ class SourceTables:
         if Location(self._spark, path).is_file():
             # File streams refuse a single file, but accept a pattern that matches it.
             path = f"{self._data_dir}/{{{name}.parquet}}"
-        reader = self._spark.readStream.schema(SCHEMAS[name])
+        reader = self._spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
         if files_per_batch is None:
             return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -1,5 +1,6 @@
 """Streams give the batch answer, whatever the batches are and wherever they were stopped."""
 
+import os
 from collections import defaultdict
 from statistics import fmean
 
@@ -97,6 +98,16 @@ def test_late_reviews_withdraw_an_alert_and_raise_it_again(spark, tmp_path):
     assert alerts_after(2) == [(8, 4)] * 7
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, tmp_path):
+    for text, age_in_days in [("recent", 0), ("backfill", 30)]:
+        review = {"asin": "A", "review_text": text, "overall": 5}
+        data_dir = write_tables(tmp_path / "input", reviews=[review])
+        landed = max((tmp_path / "input" / "reviews.parquet").iterdir())
+        os.utime(landed, (0, landed.stat().st_mtime - age_in_days * awkward.DAY))
+        clean = streams.stream_clean_reviews(spark, data_dir, str(tmp_path / "output"))
+    assert clean.count() == 2
+
+
 def test_a_running_stream_replaces_the_placeholder_of_an_unreviewed_brand(spark, store, tmp_path):
     data_dir = write_tables(tmp_path / "input", products=[{"asin": "A", "brand": "Acme"}])
     tables = SourceTables(spark, data_dir)
