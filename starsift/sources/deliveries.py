@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import Protocol
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from starsift.functions.columns import has_content
 from starsift.functions.records import csv_names, csv_records, first_csv_record
 from starsift.sources.csv_blocks import assemble_records
+from starsift.sources.location import Location
 
 
 class Delivery(Protocol):
@@ -67,7 +69,10 @@ class LandingTable:
 
 
 class LandingFolder:
-    """The files of one folder, or a single file. Files of any size are read in parallel blocks."""
+    """A single file, or all files under a folder, named by their path from it.
+
+    Files of any size are read in parallel blocks.
+    """
 
     def __init__(self, spark: SparkSession, path: str, dataset: str | None = None):
         self._spark = spark
@@ -76,15 +81,15 @@ class LandingFolder:
 
     def files(self) -> DataFrame:
         paths = pa.table({"path": pa.array(self._text("*").inputFiles(), pa.string())})
-        return self._spark.createDataFrame(paths).select(_file_name("path"))
+        return self._spark.createDataFrame(paths).select(self._file_name("path"))
 
     def json_lines(self) -> DataFrame:
         lines = self._text("*.json").where(has_content("value"))
-        return lines.select(_file_name("_metadata.file_path"), F.col("value").alias("line"))
+        return lines.select(self._file_name("_metadata.file_path"), F.col("value").alias("line"))
 
     def csv_records(self) -> DataFrame:
         lines = self._text("*.csv").select(
-            _file_name("_metadata.file_path"),
+            self._file_name("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("index"),
             F.col("value").alias("text"),
@@ -93,9 +98,13 @@ class LandingFolder:
 
     def _text(self, pattern: str) -> DataFrame:
         reader = self._spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        return reader.text(self._path, lineSep="\n", pathGlobFilter=pattern)
-
+        return reader.text(
+            self._path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True
+        )
 
-def _file_name(uri: str) -> Column:
-    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+    def _file_name(self, uri: str) -> Column:
+        before_patterns = re.sub(r"[^/]*[*?\[{].*", "", self._path)
+        root = Location(self._spark, before_patterns or ".")
+        folders = root.depth() - 1 if root.is_file() else root.depth()
+        relative = F.regexp_replace(uri, rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{folders}}}/", "")
+        return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name")

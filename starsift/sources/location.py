@@ -20,6 +20,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._files.makeQualified(self._path).depth()
+
     def children(self) -> list[str]:
         """The sorted names of everything in this folder; none if it does not exist."""
         if not self._files.exists(self._path):

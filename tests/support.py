@@ -46,7 +46,9 @@ def write_files(folder: Path, files: list[dict], dataset: str | None = None) ->
     folder.mkdir(parents=True)
     for file in files:
         if dataset in (None, file["dataset"]):
-            (folder / file["file_name"]).write_bytes((file["content"] or "").encode())
+            target = folder / file["file_name"]
+            target.parent.mkdir(exist_ok=True)
+            target.write_bytes((file["content"] or "").encode())
     return str(folder)
 
 

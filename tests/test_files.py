@@ -187,6 +187,17 @@ def test_one_large_csv_file_is_read_in_blocks(spark, tmp_path):
     assert_same_rows(whole.select("asin", "description"), expected)
 
 
+@pytest.mark.parametrize("pattern", ["", "/", "/*", "/*/part.csv"])
+def test_equal_names_in_subfolders_stay_apart(spark, tmp_path, pattern):
+    files = [
+        {"file_name": "day=1/part.csv", "dataset": "products", "content": "asin,brand\nA,Acme\n"},
+        {"file_name": "late/part.csv", "dataset": "products", "content": "brand,asin\nZed,B\n"},
+    ]
+    folder = write_files(tmp_path / "landing", files)
+    expected = by_hand.csv_rows(files, "products", by_hand.PRODUCT_COLUMNS)
+    assert_same_rows(load_products(LandingFolder(spark, folder + pattern)), expected)
+
+
 def test_broken_quoting_does_not_affect_other_files(spark, tmp_path):
     files = [
         {"file_name": "broken.csv", "dataset": "products", "content": 'asin\n"A\nB\n'},
