@@ -4,35 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A popular product is cut into parts so small that this many fill an average shuffle partition.
+from starsift.functions.columns import ColumnOrName
+
+# A popular key is cut into parts so small that this many fill an average shuffle partition.
 PARTS_PER_PARTITION = 4
 
 
-def join_salted(rows: DataFrame, by_product: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Join single reviews to rows of their product, spreading popular products over many tasks.
+class Salting:
+    """Spreads the popular values of a join key over many tasks, with or without adaptive execution.
 
-    Popularity is counted in ``reviews``, the source that ``rows`` were derived from, where it costs
-    the scan of one column. Only a product with more than one part's share of them is salted, and
-    fewer products than there are parts can have that. So the broadcast list is bounded.
+    Join ``scatter(rows)`` to ``replicate(lookup)`` on ``keys``. Popularity is counted in
+    ``source``, which the rows were derived from, where it costs the scan of one column. Only a value
+    with more than one part's share is salted, and fewer values than there are parts can have that.
+    So the broadcast list is bounded.
     """
-    if _will_be_broadcast(by_product):
-        return rows.join(by_product, "asin")
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = reviews.where("asin IS NOT NULL").groupBy("asin").count()
-    share = F.col("count") / counts.select(F.sum("count")).scalar()
-    parts = counts.select("asin", F.ceil(share * partitions * PARTS_PER_PARTITION).alias("_parts"))
-    popular = F.broadcast(parts.where("_parts > 1"))
+    def __init__(self, source: DataFrame, key: str):
+        partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = source.where(F.col(key).isNotNull()).groupBy(key).count()
+        share = F.col("count") / counts.select(F.sum("count")).scalar()
+        parts = counts.select(key, F.ceil(share * partitions * PARTS_PER_PARTITION).alias("_parts"))
+        self._popular = F.broadcast(parts.where("_parts > 1"))
+        self.keys = [key, "_salt"]
+
+    def scatter(self, rows: DataFrame, *by: ColumnOrName) -> DataFrame:
+        """Send each row to one part of its key, chosen by the columns ``by``."""
+        return self._salted(rows, F.pmod(F.xxhash64(*by), F.coalesce("_parts", F.lit(1))))
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(popular, "asin", "left").withColumn("_salt", F.expr(salt)).drop("_parts")
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Send each row to every part of its key."""
+        return self._salted(lookup, F.expr("explode(sequence(0, coalesce(_parts, 1) - 1))"))
 
-    left = salted(rows, "pmod(xxhash64(review_id), coalesce(_parts, 1))")
-    right = salted(by_product, "explode(sequence(0, coalesce(_parts, 1) - 1))")
-    return left.join(right, ["asin", "_salt"]).drop("_salt")
+    def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
+        with_parts = side.join(self._popular, self.keys[0], "left")
+        return with_parts.withColumn("_salt", salt).drop("_parts")
+
+
+def join_salted(rows: DataFrame, by_product: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Join single reviews, derived from ``reviews``, to the rows of their product."""
+    if _will_be_broadcast(by_product):
+        return rows.join(by_product, "asin")
+    salting = Salting(reviews, "asin")
+    scattered = salting.scatter(rows, "review_id")
+    return scattered.join(salting.replicate(by_product), salting.keys).drop("_salt")
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
