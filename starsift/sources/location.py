@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -17,9 +19,19 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def uri(self) -> str:
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def depth(self) -> int:
         """The number of names in the absolute path."""
         return self._files.makeQualified(self._path).depth()
@@ -30,6 +42,20 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def hidden_files(self) -> list[str]:
+        """The URIs of the files at or below this path or pattern that Spark's readers pass over.
+
+        Their name, or that of a folder on the way, starts with ``_`` or ``.``.
+        """
+        found = [e for e in self._matches("") if e.isFile() and e.getPath().getName()[0] in "_."]
+        below = ""
+        while len(self._matches(f"{below}/*")):
+            found += self._matches(f"{below}/[_.]*")
+            below += "/*"
+        for entry in found:
+            found += self._files.listStatus(entry.getPath()) if entry.isDirectory() else []
+        return [entry.getPath().toUri().toString() for entry in found if entry.isFile()]
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -37,20 +63,31 @@ class Location:
         finally:
             stream.close()
 
-    def create_with_text(self, text: str) -> None:
-        """Create this file so that it appears complete or not at all."""
-        pending = self._path.suffix(".pending")
-        stream = self._files.create(pending, False)
+    def write_text(self, text: str) -> None:
+        stream = self._files.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(pending, self._path):
+
+    def create_with_text(self, text: str) -> None:
+        """Create this file so that it appears complete or not at all."""
+        pending = Location(self.spark, f"{self.path}.pending")
+        pending.write_text(text)
+        if not self._files.rename(pending._path, self._path):
             raise OSError(f"Could not create {self.path}")
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], object]:
+        """Create this folder, which must be new, and have it removed when the application ends.
+
+        Returns a function that removes it sooner.
+        """
         if self._files.exists(self._path):
             raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        return lambda: self._files.delete(self._path, True)
+
+    def _matches(self, pattern: str) -> Sequence:
+        whole = Location(self.spark, self.path.rstrip("/") + pattern)
+        return self._files.globStatus(whole._path) or []

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,11 +34,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = Location(spark, shared_folder(spark)) / f"starsift-{uuid.uuid4().hex}"
+    folder = _unused_folder(spark)
     folder.make_temporary_folder()
     return folder.path
 
 
+@contextmanager
+def brief_folder(spark: SparkSession) -> Iterator[str]:
+    """A ``scratch_folder`` that is already removed at the end of the block."""
+    folder = _unused_folder(spark)
+    remove = folder.make_temporary_folder()
+    try:
+        yield folder.path
+    finally:
+        remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times."""
     shared_folder(rows.sparkSession)
@@ -56,3 +68,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _unused_folder(spark: SparkSession) -> Location:
+    return Location(spark, shared_folder(spark)) / f"starsift-{uuid.uuid4().hex}"
