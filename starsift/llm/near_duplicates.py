@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import Lists, byte_lengths, offsets_of, ranges, slices
 from starsift.llm.minhash import MinHash, first_shared_band
-from starsift.llm.rows import document_key, named, unwrap, wrap
+from starsift.llm.rows import document_key, named, stored, unwrap, wrap
 from starsift.operators.graphs import component_roots
 from starsift.operators.joins import join_skewed
 from starsift.operators.ordering import keep_first
-from starsift.workspace import materialize, materialize_table
+from starsift.workspace import brief_folder, materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -72,13 +72,15 @@ def drop_near_duplicates(
 
 def _classes(documents: DataFrame, minhash: MinHash) -> DataFrame:
     texts = documents.select(document_key().alias("document"), "text")
-    signed = materialize_table(_signed(texts, minhash))
-    nodes = materialize_table(keep_first(signed.where("n_shingles > 0"), ["digest"], ["node"]))
-    roots = _linked_roots(materialize_table(_contested(nodes, texts)), minhash)
-
-    by_digest = nodes.join(roots, "node", "left").selectExpr("digest", "nvl(parent, node) AS root")
-    rows = join_skewed(signed.drop("signature"), by_digest, "digest", "left")
-    rows = materialize_table(rows.selectExpr("document", "n_shingles", "nvl(root, node) AS root"))
+    with brief_folder(documents.sparkSession) as brief:
+        signed = stored(_signed(texts, minhash), f"{brief}/signed")
+        nodes = keep_first(signed.where("n_shingles > 0"), ["digest"], ["node"])
+        nodes = stored(nodes, f"{brief}/nodes")
+        roots = _linked_roots(stored(_contested(nodes, texts), f"{brief}/contested"), minhash)
+
+        rooted = nodes.join(roots, "node", "left").selectExpr("digest", "nvl(parent, node) AS root")
+        rows = join_skewed(signed.drop("signature"), rooted, "digest", "left")
+        rows = stored(rows.selectExpr("document", "n_shingles", "nvl(root, node) AS root"))
     first = F.min(F.struct(F.isnull("document.doc_id"), "document"))["document"]
     classes = join_skewed(rows, rows.groupBy("root").agg(first.alias("keeper")), "root")
     return classes.withColumn("kept", F.col("document") == F.col("keeper"))
@@ -122,7 +124,7 @@ def _linked_roots(contested: DataFrame, minhash: MinHash) -> DataFrame:
     members = contested.select("node", "neighbours", "weight", F.explode("buckets").alias("bucket"))
     best = F.max(F.struct("neighbours", "node", "weight")).alias("centre")
     members = join_skewed(members, members.groupBy("bucket").agg(best), "bucket")
-    others = materialize_table(members.where("node != centre.node").drop("neighbours"))
+    others = stored(members.where("node != centre.node").drop("neighbours"))
 
     links = _confirmed_links(_around_centres(others), contested, minhash, in_buckets=False)
     roots = component_roots(materialize(links))
@@ -163,7 +165,7 @@ def _confirmed_links(
     one that it shares.
     """
     member = F.struct("node", "component", "turn", "signature", "text")
-    filled = join_skewed(_tiled(materialize_table(sides)), contested.drop("weight"), "node")
+    filled = join_skewed(_tiled(stored(sides)), contested.drop("weight"), "node")
     tiles = filled.groupBy("group", "left_part", "right_part").agg(
         F.collect_list(F.when(F.col("is_left"), member)).alias("left"),
         F.collect_list(F.when(~F.col("is_left"), member)).alias("right"),

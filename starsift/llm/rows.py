@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName
+from starsift.workspace import scratch_folder
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def document_key() -> Column:
@@ -21,6 +24,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write a table, by default to the shared folder, and free the shuffle files that led to it."""
+    spark = rows.sparkSession
+    path = path or f"{scratch_folder(spark)}/table"
+    earlier = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, earlier)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """Fold the caller's columns into the struct ``row``, where they cannot clash with ours."""
     return rows.select(F.struct("*").alias("row"), *named(**working))
