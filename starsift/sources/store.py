@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -19,8 +19,11 @@ from starsift.workspace import run_together, scratch_folder
 
 TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
-# A table is rewritten as plain rows after this many upserts, which keeps reading it cheap.
-UPSERTS_PER_COMPACTION = 16
+# This many folders of appends or of changes are merged into one, and as many of those in turn. So a
+# read opens, and a row is rewritten, a number of times that is logarithmic in the number of writes.
+FOLDERS_PER_MERGE = 16
+
+PARTITION = "partition"
 
 
 class TableStore:
@@ -41,13 +44,19 @@ class TableStore:
     def tables(self) -> list[str]:
         return [n for n in self.root.children() if TABLE_NAME.fullmatch(n) and n in self]
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame."""
-        folder = self._folder(name)
-        commit = folder.current()
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table, or some of its ``partitions``, as it is now, whatever is written later."""
+        commit = self.state(name)
+        if partitions is not None:
+            chosen = [path for path in commit.rows if _partition_of(path) in partitions]
+            commit = replace(commit, rows=chosen)
+        return self._open(self._folder(name), commit)
+
+    def state(self, name: str) -> Commit:
+        commit = self._folder(name).current()
         if commit is None:
             raise LookupError(f"There is no table {name!r} in {self.root.path}")
-        return self._open(folder, commit)
+        return commit
 
     def sql(self, query: str) -> DataFrame:
         """Run a query in which every stored table is a temporary view of its own name."""
@@ -62,10 +71,36 @@ class TableStore:
             folder = self._folder(name)
             folder.commit(folder.next_version(), Commit(columns.jsonValue()))
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table by ``rows`` and return it as stored."""
+    def publish(self, name: str, rows: DataFrame, *, if_any: Column | None = None) -> DataFrame:
+        """Replace the table by ``rows`` and return them as written.
+
+        With ``if_any``, the table stays as it was unless that holds for one of the rows.
+        """
         folder = self._folder(name)
-        return self._open(folder, self._add_rows(folder, Commit(rows.schema.jsonValue()), rows))
+        commit = Commit(rows.schema.jsonValue(), [_write(folder, rows)])
+        written = self._open(folder, commit)
+        if if_any is None or not written.where(if_any).isEmpty():
+            folder.commit(commit.rows[0], commit)
+        return written
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partition: Column, *, load: str | None = None
+    ) -> None:
+        """Replace the partitions that ``rows`` fall into, by a whole number that is never null.
+
+        A table without partitions is replaced whole. ``load`` is recorded in the same step.
+        """
+        folder = self._folder(name)
+        commit = folder.current()
+        if commit is None or not commit.partitioned:
+            commit = Commit(rows.schema.jsonValue(), partitioned=True)
+        rows = _conformed(rows, commit).withColumn(PARTITION, partition)
+        version = _write(folder, rows.hint("rebalance", PARTITION), PARTITION)
+        written = Location(self.spark, folder.path(version)).children()
+        paths = [*commit.rows, *[f"{version}/{part}" for part in written if "=" in part]]
+        latest = {_partition_of(path): path for path in paths}
+        loads = commit.loads if load is None else [*commit.loads, load]
+        folder.commit(version, replace(commit, rows=[*latest.values()], loads=loads))
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Publish several tables side by side."""
@@ -75,10 +110,11 @@ class TableStore:
         """Add ``rows`` to the table."""
         folder = self._folder(name)
         commit = folder.current() or Commit(rows.schema.jsonValue())
-        if commit.keys:
-            raise ValueError(f"Table {name!r} is kept by its keys; upsert into it instead")
+        if commit.keys or commit.partitioned:
+            raise ValueError(f"Table {name!r} has keys or partitions; upsert into it instead")
         if not commit.includes(batch_id):
-            self._add_rows(folder, _advanced(commit, batch_id), _conformed(rows, commit))
+            commit = self._add(folder, _advanced(commit, batch_id), _conformed(rows, commit))
+            self._merge_folders(folder, commit, "rows")
 
     def upsert(
         self,
@@ -92,28 +128,31 @@ class TableStore:
         """Insert or replace ``rows``, which are unique by ``keys``; null is a key value.
 
         A row for which ``delete`` holds removes its key instead. Only the given rows are written,
-        so the cost follows the size of the change and not that of the table.
+        and the table is rewritten only once its changes have grown to half its size. So the cost
+        follows the size of the changes and not that of the table.
         """
         folder = self._folder(name)
         commit = folder.current() or Commit(rows.schema.jsonValue())
-        if commit.keys and commit.keys != list(keys):
-            raise ValueError(f"Table {name!r} is kept by {commit.keys}, not by {list(keys)}")
+        if commit.partitioned or commit.keys not in ([], list(keys)):
+            raise ValueError(f"Table {name!r} is kept by {commit.keys or 'partitions'}, not {keys}")
         if commit.includes(batch_id):
             return
         commit = replace(_advanced(commit, batch_id), keys=list(keys))
         rows = _conformed(rows, commit)
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         if not commit.rows:
-            self._add_rows(folder, commit, rows.where(~deleted))
+            self._add(folder, commit, rows.where(~deleted))
             return
 
-        version = folder.next_version()
-        changes = rows.withColumns({"_version": F.lit(version), "_deleted": deleted})
-        changes.write.parquet(folder.path(version))
-        commit = replace(commit, changes=[*commit.changes, version])
-        folder.commit(version, commit)
-        if len(commit.changes) >= UPSERTS_PER_COMPACTION:
-            self._add_rows(folder, replace(commit, rows=[], changes=[]), self._open(folder, commit))
+        changes = rows.withColumns({"_version": F.lit(folder.next_version()), "_deleted": deleted})
+        commit = self._add(folder, commit, changes, "changes")
+        if not _mergeable(commit, "changes"):
+            return
+        if 2 * folder.size(commit.changes) >= folder.size(commit.rows):
+            emptied = replace(commit, rows=[], changes=[], tiers={})
+            self._add(folder, emptied, self._open(folder, commit))
+        else:
+            self._merge_folders(folder, commit, "changes")
 
     def export_folder(self, name: str) -> str:
         """Where the CSV copy of a table belongs."""
@@ -124,34 +163,73 @@ class TableStore:
         return f"{self.root.path}/stream-progress/{name}"
 
     def superseded(self) -> list[str]:
-        """Folders that no current table or export uses. Removing them is left to their owner."""
-        exports = Location(self.spark, self.export_folder(""))
-        folders = [self._folder(name) for name in self.tables()]
-        folders += [VersionedFolder(exports / name) for name in exports.children()]
-        return [path for folder in folders for path in folder.superseded()]
+        """Folders that no current table uses. Removing them is left to their owner."""
+        return [path for name in self.tables() for path in self._folder(name).superseded()]
 
     def _folder(self, name: str) -> VersionedFolder:
         if not TABLE_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a valid table name")
         return VersionedFolder(self.root / name)
 
-    def _add_rows(self, folder: VersionedFolder, commit: Commit, rows: DataFrame) -> Commit:
-        version = folder.next_version()
-        rows.write.parquet(folder.path(version))
-        commit = replace(commit, rows=[*commit.rows, version])
+    def _add(
+        self,
+        folder: VersionedFolder,
+        commit: Commit,
+        rows: DataFrame,
+        kind: str = "rows",
+        tier: int = 0,
+    ) -> Commit:
+        """Commit one more folder of ``rows`` or of ``changes``."""
+        version = _write(folder, rows)
+        folders = [*getattr(commit, kind), version]
+        tiers = {name: commit.tiers.get(name, 0) for name in folders} | {version: tier}
+        commit = replace(commit, **{kind: folders}, tiers=tiers)
         folder.commit(version, commit)
         return commit
 
+    def _merge_folders(self, folder: VersionedFolder, commit: Commit, kind: str) -> None:
+        read = self._open if kind == "rows" else self._latest_changes
+        while newest := _mergeable(commit, kind):
+            merged = read(folder, replace(commit, **{kind: newest})).hint("rebalance")
+            older = replace(commit, **{kind: getattr(commit, kind)[: -len(newest)]})
+            commit = self._add(folder, older, merged, kind, commit.tiers[newest[0]] + 1)
+
     def _open(self, folder: VersionedFolder, commit: Commit) -> DataFrame:
         rows = self.spark.read.schema(commit.schema).parquet(*map(folder.path, commit.rows))
         if not commit.changes:
             return rows
+        changed = self._changes(folder, commit).select(*commit.keys)
+        untouched = join_null_safe(rows, changed, commit.keys, "left_anti")
+        latest = self._latest_changes(folder, commit).where("NOT _deleted")
+        return untouched.unionByName(latest.drop("_version", "_deleted"))
+
+    def _changes(self, folder: VersionedFolder, commit: Commit) -> DataFrame:
         schema = commit.schema.add("_version", "string").add("_deleted", "boolean")
-        changes = self.spark.read.schema(schema).parquet(*map(folder.path, commit.changes))
-        untouched = join_null_safe(rows, changes.select(*commit.keys), commit.keys, "left_anti")
-        if len(commit.changes) > 1:
-            changes = keep_first(changes, commit.keys, [F.desc("_version")])
-        return untouched.unionByName(changes.where("NOT _deleted").drop("_version", "_deleted"))
+        return self.spark.read.schema(schema).parquet(*map(folder.path, commit.changes))
+
+    def _latest_changes(self, folder: VersionedFolder, commit: Commit) -> DataFrame:
+        changes = self._changes(folder, commit)
+        if len(commit.changes) == 1:
+            return changes
+        return keep_first(changes, commit.keys, [F.desc("_version")])
+
+
+def _write(folder: VersionedFolder, rows: DataFrame, partition: str | None = None) -> str:
+    """Write a new version, which does not count yet."""
+    version = folder.next_version()
+    rows.write.parquet(folder.path(version), partitionBy=partition)
+    return version
+
+
+def _mergeable(commit: Commit, kind: str) -> list[str]:
+    """The newest folders of rows or of changes, if enough of them are of one tier."""
+    newest = getattr(commit, kind)[-FOLDERS_PER_MERGE:]
+    alike = len({commit.tiers.get(name) for name in newest}) == 1
+    return newest if len(newest) == FOLDERS_PER_MERGE and alike else []
+
+
+def _partition_of(path: str) -> int:
+    return int(path.rpartition("=")[2])
 
 
 def _advanced(commit: Commit, batch_id: int | None) -> Commit:

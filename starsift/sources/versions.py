@@ -6,11 +6,13 @@ import json
 import re
 from dataclasses import asdict, dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from starsift.sources.location import Location
 
 COMMIT_FILE = "_commit.json"
+HINT_FILE = "_latest"
 VERSION_NAME = re.compile(r"v\d{10}")
 
 
@@ -18,15 +20,20 @@ VERSION_NAME = re.compile(r"v\d{10}")
 class Commit:
     """What a table consists of after a finished write.
 
-    ``rows`` names the version folders that hold its rows, and ``changes`` those that override them
-    by ``keys``. ``batch_id`` is the last streaming batch that the table has taken.
+    ``rows`` names the folders that hold its rows, and ``changes`` those that override them by
+    ``keys``. ``tiers`` tells how often the rows of a folder have been merged. In a ``partitioned``
+    table, each folder holds one partition. ``batch_id`` is the last streaming batch that the table
+    has taken, and ``loads`` names the batch loads.
     """
 
     columns: dict
     rows: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    tiers: dict[str, int] = field(default_factory=dict)
+    partitioned: bool = False
     batch_id: int | None = None
+    loads: list[str] = field(default_factory=list)
 
     @property
     def schema(self) -> StructType:
@@ -40,7 +47,8 @@ class VersionedFolder:
     """Every write goes to a new numbered subfolder, and counts once its commit file is there.
 
     Nothing is overwritten, so readers keep a consistent view during a write, and a write that stops
-    midway is never seen. A folder has one writer at a time.
+    midway is never seen. A folder has one writer at a time. A hint file names a recent version, so
+    finding the current one takes no listing, however many there are.
     """
 
     def __init__(self, folder: Location):
@@ -50,11 +58,14 @@ class VersionedFolder:
         return f"{self._folder.path}/{version}"
 
     def next_version(self) -> str:
-        last = max((int(version[1:]) for version in self._versions()), default=0)
-        return f"v{last + 1:010d}"
+        return _name(self._last_number() + 1)
 
     def commit(self, version: str, commit: Commit) -> None:
         self._commit_file(version).create_with_text(json.dumps(asdict(commit)))
+        (self._folder / HINT_FILE).write_text(version)
+
+    def size(self, versions: list[str]) -> int:
+        return sum((self._folder / version).size() for version in versions)
 
     def current(self) -> Commit | None:
         version = self._current_version()
@@ -66,18 +77,36 @@ class VersionedFolder:
         if current is None:
             return []
         commit = self._read_commit(current)
-        used = {*commit.rows, *commit.changes}
+        used = {folder.partition("/")[0] for folder in commit.rows + commit.changes}
         return [self.path(old) for old in self._versions() if old < current and old not in used]
 
     def _versions(self) -> list[str]:
         return [name for name in self._folder.children() if VERSION_NAME.fullmatch(name)]
 
+    def _last_number(self) -> int:
+        """That of the newest version, finished or not. The hint may be stale, or half written."""
+        hint = self._folder / HINT_FILE
+        try:
+            known = hint.read_text() if hint.is_file() else ""
+        except Py4JJavaError:
+            known = ""
+        if not VERSION_NAME.fullmatch(known):
+            return max((int(version[1:]) for version in self._versions()), default=0)
+        number = int(known[1:])
+        while (self._folder / _name(number + 1)).exists():
+            number += 1
+        return number
+
     def _current_version(self) -> str | None:
-        finished = (v for v in reversed(self._versions()) if self._commit_file(v).is_file())
-        return next(finished, None)
+        newest_first = map(_name, range(self._last_number(), 0, -1))
+        return next((name for name in newest_first if self._commit_file(name).is_file()), None)
 
     def _commit_file(self, version: str) -> Location:
         return self._folder / f"{version}/{COMMIT_FILE}"
 
     def _read_commit(self, version: str) -> Commit:
         return Commit(**json.loads(self._commit_file(version).read_text()))
+
+
+def _name(number: int) -> str:
+    return f"v{number:010d}"

@@ -57,11 +57,11 @@ def read_table(data_dir: str, name: str) -> list[dict]:
 
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
-    """Run DuckDB SQL over the source tables."""
+    """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).to_view(path.stem)
         return database.sql(query).to_arrow_table()
 
 
@@ -115,7 +115,8 @@ def failing_writes(table: str, after_commit: bool = False) -> Iterator[None]:
     commit = VersionedFolder.commit
 
     def interrupted(folder: VersionedFolder, version: str, record: Commit) -> None:
-        stops = version in record.rows + record.changes and f"/{table}/" in folder.path(version)
+        has_files = any(path.startswith(version) for path in record.rows + record.changes)
+        stops = has_files and f"/{table}/" in folder.path(version)
         if after_commit or not stops:
             commit(folder, version, record)
         if stops:

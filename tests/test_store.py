@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.sources.store import UPSERTS_PER_COMPACTION, TableStore
+from starsift.sources.location import Location
+from starsift.sources.store import FOLDERS_PER_MERGE, TableStore
+from starsift.sources.versions import HINT_FILE
 from starsift.workspace import scratch_folder, shared_folder
 from tests.support import assert_same_rows, frame, tuples
 
@@ -57,13 +59,49 @@ def test_a_repeated_batch_is_written_once(spark, store):
 
 def test_upserts_insert_replace_and_delete_across_a_compaction(spark, store):
     expected = {}
-    for step in range(UPSERTS_PER_COMPACTION + 3):
+    for step in range(FOLDERS_PER_MERGE + 3):
         changes = {None: step, f"k{step % 4}": step, f"k{(step + 2) % 4}": -1, f"u{step}": None}
         store.upsert("t", frame(spark, SCHEMA, changes.items()), ["name"], delete=F.col("n") < 0)
         expected = {name: n for name, n in (expected | changes).items() if n != -1}
         if step % 3 == 0:
             assert_same_rows(store.read("t"), expected.items())
-    assert len(store.superseded()) == UPSERTS_PER_COMPACTION + 1
+    assert len(store.superseded()) == FOLDERS_PER_MERGE + 1
+
+
+def test_appends_are_merged_in_tiers(spark, store, monkeypatch):
+    monkeypatch.setattr("starsift.sources.store.FOLDERS_PER_MERGE", 3)
+    for number in range(9 + 3 + 2):
+        store.append("log", spark.range(number, number + 1, numPartitions=1), batch_id=number)
+    assert list(store.state("log").tiers.values()) == [2, 1, 0, 0]
+    assert_same_rows(store.read("log"), spark.range(14))
+
+
+def test_small_upserts_never_rewrite_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr("starsift.sources.store.FOLDERS_PER_MERGE", 2)
+    store.upsert("t", spark.range(5000).selectExpr("md5(string(id)) name", "int(id) n"), ["n"])
+    for step in range(5):
+        changes = frame(spark, SCHEMA, [(None, step + 1), (f"step {step}", 0)])
+        store.upsert("t", changes, ["n"], delete=F.isnull("name"))
+    assert store.state("t").rows == ["v0000000001"] and len(store.state("t").changes) == 2
+    assert tuples(store.read("t").where("n <= 5")) == [("step 4", 0)]
+
+
+def test_only_the_given_partitions_are_replaced(spark, store):
+    for rows in ([("a", 1), ("b", 12), ("c", 13)], [("d", 14), ("e", 25)]):
+        store.replace_partitions("t", frame(spark, SCHEMA, rows), F.expr("n div 10"))
+    assert_same_rows(store.read("t"), [("a", 1), ("d", 14), ("e", 25)])
+    assert_same_rows(store.read("t", partitions={0, 2, 3}), [("a", 1), ("e", 25)])
+    assert store.superseded() == []
+
+
+@pytest.mark.parametrize(("hint", "listings"), [("v0000000001", 0), ("v000", 1)])
+def test_the_current_version_is_found_without_a_listing(spark, store, monkeypatch, hint, listings):
+    for size in (1, 2, 3):
+        store.publish("t", spark.range(size))
+    (store.root / "t" / HINT_FILE).write_text(hint)
+    children, listed = Location.children, []
+    monkeypatch.setattr(Location, "children", lambda folder: listed.append(1) or children(folder))
+    assert store.read("t").count() == 3 and len(listed) == listings
 
 
 def test_a_created_table_is_empty_and_creating_it_again_changes_nothing(spark, store):
