@@ -1,15 +1,21 @@
-"""CSV copies of tables that read back without loss."""
-
-from __future__ import annotations
+"""CSV copies of tables that any reader can open, and that read back without loss."""
 
+import csv
+import io
+import json
+import re
+import shutil
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starsift.operators.cleaning import cast_columns
 from starsift.sources.location import Location
-from starsift.sources.versions import Commit, VersionedFolder
+from starsift.sources.task_files import locate
+from starsift.workspace import scratch_folder
 
 # Quotes are doubled and nothing is trimmed. Null is an empty field, and the empty text is "".
 DIALECT = {
@@ -23,27 +29,55 @@ DIALECT = {
 # A file with line breaks inside fields is read by a single task, so none may grow large.
 RECORDS_PER_FILE = 250_000
 
+# Holds the column types once an export is complete, and nothing while one is being written.
+SCHEMA_FILE = "_schema.json"
+PART_FILE = re.compile(r"export-\d+\.csv")
+
 
-def export_csv(rows: DataFrame, folder: str) -> str:
-    """Write ``rows`` as CSV files with a header, and return the subfolder that holds them.
+def export_csv(rows: DataFrame, folder: str) -> None:
+    """Make ``folder`` hold just these rows, in CSV files with a header directly inside it.
 
-    The new export replaces the one before it, but only once it is complete.
+    The export is first written aside, so a failing query leaves the last one as it was. Tasks then
+    copy it over the numbered files of that one. No file is ever removed: parts that are no longer
+    needed keep only the header, and files of other names are not touched.
     """
-    exports = VersionedFolder(Location(rows.sparkSession, folder))
-    version = exports.next_version()
-    rows.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(exports.path(version))
-    exports.commit(version, Commit(rows.schema.jsonValue(), rows=[version]))
-    return exports.path(version)
+    spark = rows.sparkSession
+    staged, target = Location(spark, scratch_folder(spark)) / "csv", Location(spark, folder)
+    rows.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(staged.path)
+    parts = [name for name in staged.children() if name.endswith(".csv")]
+    names = {f"export-{number:06d}.csv" for number in range(len(parts))}
+    names = sorted(names.union(filter(PART_FILE.fullmatch, target.children())))
+
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    only_header, source_uri, target_uri = header.getvalue().encode(), staged.uri(), target.uri()
+
+    def copy_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (sources, source_path), (targets, target_path) = locate(source_uri), locate(target_uri)
+        for batch in batches:
+            for name, part in zip(*batch.to_pydict().values()):
+                opened = part and sources.open_input_stream(f"{source_path}/{part}")
+                with opened or io.BytesIO(only_header) as source:
+                    with targets.open_output_stream(f"{target_path}/{name}") as sink:
+                        shutil.copyfileobj(source, sink)
+            yield batch
+
+    parts += [None] * (len(names) - len(parts))
+    copies = spark.createDataFrame(pa.table({"name": names, "part": parts}))
+    (target / SCHEMA_FILE).write_text("")
+    copied = copies.repartition(len(names)).mapInArrow(copy_parts, copies.schema)
+    copied.write.format("noop").mode("append").save()
+    (target / SCHEMA_FILE).write_text(rows.schema.json())
 
 
 def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the current export as text and restore its types; values that do not fit become null."""
-    exports = VersionedFolder(Location(spark, folder))
-    commit = exports.current()
-    if commit is None:
+    """Read an export as text and restore its types; values that do not fit become null."""
+    schema_file = Location(spark, folder) / SCHEMA_FILE
+    if not (schema_file.is_file() and (stored := schema_file.read_text())):
         raise LookupError(f"There is no finished export in {folder}")
-    texts = StructType([StructField(name, StringType()) for name in commit.schema.names])
+    schema = StructType.fromJson(json.loads(stored))
+    texts = StructType([StructField(name, StringType()) for name in schema.names])
     # The reader turns both empty fields and its null marker into null, so no text may equal it.
     reader = spark.read.schema(texts).options(**DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    rows = reader.csv([exports.path(version) for version in commit.rows])
-    return cast_columns(rows, {field.name: field.dataType for field in commit.schema})
+    rows = reader.csv(folder, pathGlobFilter="*.csv")
+    return cast_columns(rows, {field.name: field.dataType for field in schema})

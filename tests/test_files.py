@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import date
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -217,12 +218,23 @@ def test_csv_export_keeps_every_text(spark, tmp_path):
 
 
 def test_csv_export_reads_bad_numbers_as_null(spark, tmp_path):
-    written = export_csv(frame(spark, "name string, votes int", [("a", 1)]), str(tmp_path))
-    with open(f"{written}/edited.csv", "w") as edited:
-        edited.write("name,votes\nb,many\n")
+    export_csv(frame(spark, "name string, votes int", [("a", 1)]), str(tmp_path))
+    (tmp_path / "edited.csv").write_text("name,votes\nb,many\n")
     assert_same_rows(read_csv_export(spark, str(tmp_path)), [("a", 1), ("b", None)])
 
 
+def test_any_reader_finds_just_the_latest_export(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("mine")
+    export_csv(spark.range(100, numPartitions=5).toDF("old"), str(tmp_path))
+    export_csv(spark.range(4, numPartitions=2), str(tmp_path))
+    with pytest.raises(Exception, match="is not true"):
+        export_csv(spark.range(9).where(F.assert_true(F.col("id") < 5).isNull()), str(tmp_path))
+    expected = [(text,) for text in "0123"]
+    assert_same_rows(spark.read.csv(str(tmp_path), header=True), expected)
+    assert_same_rows(duckdb.sql(f"SELECT id::TEXT FROM '{tmp_path}/*.csv'").fetchall(), expected)
+    assert (tmp_path / "_notes.txt").read_text() == "mine"
+
+
 def test_exporting_reviews_twice_leaves_each_once(spark, data_dir, tmp_path):
     expected = [
         (r["review_id"], r["asin"], text, by_hand.votes(r), length, r["overall"])
