@@ -16,17 +16,22 @@ from starsift.operators.joins import join_salted, join_skewed
 from starsift.operators.ordering import top_per_group
 from starsift.operators.training import WEIGHT_SCALE, fit_weights
 from starsift.operators.vocabulary import count_terms
-from starsift.workspace import materialize
+from starsift.workspace import materialize, materialize_table
 
 MIN_COMPLAINTS = 3
 
-# A clause ends at a mark or a conjunction, and names its subject after an article.
+# A clause ends at a mark or a conjunction. It names a thing at its start or after a determiner,
+# unless that only tells where or when. A linking verb ends the name like a stop word.
 CLAUSE_END = rf"[{MARKS}]+| (?:and|but|while) "
-ARTICLES = ("the", "its")
+DETERMINERS = ("the", "its", "my", "our", "this", "these")
+CIRCUMSTANCES = ("in", "at", "for", "during", "after", "before")
+LINKING_VERBS = ("feels", "felt", "seems", "seemed", "looks", "looked", "keeps", "kept", "got")
+PAST_TENSE = r"(?:ed|\A(?:broke|fell|froze|quit|burnt|tore))\z"
 
-# A word voices an opinion if one class uses it at least this many times as often as the other.
+# A word voices an opinion if one class uses it at least twice as often as the other, and chance
+# would give such a gap less than once in twenty times.
 OPINION_ODDS = 2
-OPINION_CANDIDATES = 500
+OPINION_SIGNIFICANT = 3.84
 
 
 def brand_complaint_terms(reviews: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
@@ -66,9 +71,10 @@ def complaint_topics(
 ) -> DataFrame:
     """The things most often found fault with in each category, and what is said about them.
 
-    Opinion words are learned from the stars. A topic is the subject of a clause that holds a
-    negative one: ``hinge`` in "the hinge broke" or "I regret the wobbly hinge" (after Hu and Liu,
-    "Mining and Summarizing Customer Reviews", 2004). Mentions in passing do not count.
+    Opinion words are learned from the stars. A topic is any thing named in a clause whose
+    last opinion is negative: ``hinge`` in "I regret the wobbly hinge", or ``power button`` in
+    "Power button died" (after Hu and Liu, "Mining and Summarizing Customer Reviews", 2004).
+    Mentions in passing do not count.
     """
     counts = materialize(
         by_category(_mention_counts(reviews), products)
@@ -109,55 +115,82 @@ def _complaints(reviews: DataFrame) -> DataFrame:
 
 def _mention_counts(reviews: DataFrame) -> DataFrame:
     """Complaints per product, topic and fault. Null stands for any fault, or for any topic."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    opinions = _opinion_weights(reviews, stop_words)
-    negative = [feature for feature, weight in opinions.items() if weight < 0]
-
-    clauses = (
-        _complaints(reviews)
-        .select("review_id", "asin", F.explode(F.split("complaint", CLAUSE_END)).alias("clause"))
-        .withColumn("parsed", tokens_and_features("clause"))
-        .withColumn("faults", F.filter("parsed.features", lambda feature: feature.isin(negative)))
-    )
-    critical_tokens = F.when(F.size("faults") > 0, F.col("parsed.tokens"))
-    mentions = F.expr(
-        """concat(
-            array((string(NULL) AS topic, string(NULL) AS fault)),
-            transform(
-                IF(size(faults) > 0, array_append(faults, NULL), array()), f -> (topic, f AS fault)
-            )
-        )"""
+    pieces = F.posexplode(F.split("complaint", CLAUSE_END)).alias("clause", "text")
+    clauses = _complaints(reviews).select("review_id", "asin", pieces)
+    clauses = clauses.withColumn("parsed", tokens_and_features("text"))
+    clauses = materialize_table(clauses.select("review_id", "asin", "clause", "parsed.*"))
+
+    keys = ["review_id", "clause"]
+    used = clauses.select(*keys, F.explode("features").alias("feature"))
+    voiced = join_skewed(used, _opinions(reviews), "feature").groupBy(*keys)
+    voiced = voiced.agg(F.collect_list(F.struct("feature", "weight")).alias("opinions"))
+
+    def placed(opinion: Column) -> Column:
+        place = F.array_position("tokens", _stem(opinion["feature"]))
+        return F.struct(place, opinion["weight"].alias("weight"))
+
+    def is_fault(opinion: Column) -> Column:
+        return (opinion["weight"] < 0) & ~F.array_contains("words", _stem(opinion["feature"]))
+
+    last_opinion = F.array_max(F.transform("opinions", placed))
+    things = _things(F.col("tokens"), F.transform("opinions.feature", _stem))
+    said = F.filter("opinions", is_fault)["feature"]
+    mentions = (
+        clauses.join(voiced, keys)
+        .where(last_opinion["weight"] < 0)
+        .withColumn("words", F.explode(things))
+        .where((F.size("words") > 0) & (F.size(said) > 0))
+        .select(
+            "review_id",
+            "asin",
+            F.array_join("words", " ").alias("topic"),
+            F.explode(F.array_append(said, None)).alias("fault"),
+        )
     )
+    complaints = clauses.where("clause = 0").select("review_id", "asin")
     return (
-        clauses.withColumn("phrase", _noun_phrase(critical_tokens, stop_words))
-        .withColumn("topic", _head_word(F.col("phrase"), list(opinions)))
-        .withColumn("faults", F.filter("faults", lambda fault: ~fault.endswith(F.col("topic"))))
-        .select("review_id", "asin", F.inline(mentions))
-        .distinct()
+        mentions.distinct()
+        .unionByName(complaints, allowMissingColumns=True)
         .groupBy("asin", "topic", "fault")
         .agg(F.count("*").alias("complaints"), F.min("review_id").alias("example"))
     )
 
 
-def _opinion_weights(reviews: DataFrame, stop_words: list[str]) -> dict[str, int]:
-    return {
-        row.feature: row.weight
-        for row in fit_weights(reviews, OPINION_CANDIDATES).collect()
-        if abs(row.weight) >= WEIGHT_SCALE * math.log(OPINION_ODDS)
-        and row.feature.removeprefix(NEGATED_PREFIX) not in stop_words
-    }
+def _stop_words() -> list[str]:
+    return [*StopWordsRemover.loadDefaultStopWords("english"), *LINKING_VERBS]
 
 
-def _noun_phrase(tokens: Column, stop_words: list[str]) -> Column:
-    """The first run of words that follows an article, up to the next stop word."""
-    marked = F.transform(
-        tokens, lambda t: F.when(t.isin(*ARTICLES), "<").when(t.isin(stop_words), ">").otherwise(t)
-    )
-    phrase = F.regexp_extract(F.array_join(marked, " "), "<((?: [^<> ]++)++)", 1)
-    return F.regexp_extract_all(phrase, F.lit("[^ ]+"), 0)
+def _stem(feature: Column) -> Column:
+    return F.replace(feature, F.lit(NEGATED_PREFIX))
+
+
+def _opinions(reviews: DataFrame) -> DataFrame:
+    weights = fit_weights(reviews, significant=OPINION_SIGNIFICANT).select("feature", "weight")
+    strong = weights.where(F.abs("weight") >= WEIGHT_SCALE * math.log(OPINION_ODDS))
+    return materialize_table(strong.where(~_stem(F.col("feature")).isin(_stop_words())))
 
 
-def _head_word(phrase: Column, opinions: list[str]) -> Column:
-    """The phrase's first word that voices no opinion, or else its first word."""
-    neutral = F.filter(phrase, lambda word: ~word.isin(opinions))
-    return F.coalesce(F.get(neutral, 0), F.get(phrase, 0))
+def _things(tokens: Column, opinions: Column) -> Column:
+    """The words of every thing that a clause names: those of its phrase that voice no opinion.
+
+    Where only complaints name a thing, its own words pass for opinions. They are then taken up to a
+    verb in the past tense, which must follow if no determiner marks the phrase.
+    """
+
+    def mark(token: Column) -> Column:
+        marked = F.when(token.isin(*DETERMINERS), "<").when(token.isin(*CIRCUMSTANCES), "@")
+        return marked.when(token.isin(_stop_words()), ">").otherwise(token)
+
+    def name(phrase: Column) -> Column:
+        words = F.regexp_extract_all(phrase, F.lit("[^< ]+"), 0)
+        neutral = F.array_except(words, opinions)
+        ends_in_verb = F.element_at(words, -1).rlike(PAST_TENSE)
+        return (
+            F.when(~phrase.startswith("<") & ~ends_in_verb, None)
+            .when(F.size(neutral) > 0, neutral)
+            .otherwise(F.slice(words, 1, F.size(words) - ends_in_verb.cast("int")))
+        )
+
+    marked = F.concat_ws(" ", F.lit(""), F.transform(tokens, mark))
+    phrases = F.regexp_extract_all(marked, F.lit(r"(?:\A|(?<!@ )<)(?: [^<>@ ]++)++"), 0)
+    return F.transform(phrases, name)

@@ -10,8 +10,8 @@ from starsift.operators.categories import by_category, sum_by_month
 from starsift.operators.totals import rating_totals
 from starsift.workspace import materialize
 
-# The years that seasons are learned from, and the part of last year's growth expected to recur.
-HISTORY_YEARS = 5
+# What a year's seasons count beside those of the next, and the part of growth expected to recur.
+SEASON_DECAY = 0.9
 GROWTH_DAMPING = 0.7
 
 # A category's own season and growth are blended with those of all categories, as if it had this
@@ -24,18 +24,19 @@ def forecast_categories(reviews: DataFrame, products: DataFrame, year: int) -> D
     """Forecast and actual reviews per month of ``year``, for categories reviewed the year before.
 
     The forecast is last year's volume, grown by a damped trend and spread over the seasons. It is
-    learned from earlier years only.
+    learned from all earlier years, of which the recent ones count most.
     """
     day = review_date()
-    recent = reviews.where(F.year(day).between(year - HISTORY_YEARS, year))
-    totals = rating_totals(recent, (year - F.year(day)).alias("age"), F.month(day).alias("month"))
+    age, month = (year - F.year(day)).alias("age"), F.month(day).alias("month")
+    totals = rating_totals(reviews.where(F.year(day) <= year), age, month)
+    weighted = f"IF(age > 0, reviews * pow({SEASON_DECAY}, age - 1), 0)"
     history = materialize(
         by_category(totals, products)
         .groupBy("category")
         .agg(
             sum_by_month("IF(age = 0, reviews, 0)").alias("actual"),
-            sum_by_month("IF(age > 0, reviews, 0)").alias("season"),
-            F.expr("sum(IF(age > 0, reviews, 0)) AS past"),
+            sum_by_month(weighted).alias("season"),
+            F.expr(f"sum({weighted}) AS past"),
             F.expr("sum(IF(age = 1, reviews, 0)) AS last_year"),
             F.expr("sum(IF(age = 2, reviews, 0)) AS year_before"),
         )

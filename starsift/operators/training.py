@@ -20,9 +20,13 @@ from starsift.operators.scoring import BROADCAST_FEATURES, SentimentModel
 from starsift.operators.vocabulary import count_terms
 from starsift.workspace import materialize
 
+# The size of the compact model that is stored to stand in for a supplied one.
 FEATURE_LIMIT = 200
 MIN_FEATURE_REVIEWS = 2
 
+# A word that has nothing to do with the stars reaches this G statistic once in a thousand times.
+SIGNIFICANT = 10.83
+
 # Weights are whole millionths of the log odds, so their sums do not depend on the order of adding.
 WEIGHT_SCALE = 1_000_000
 
@@ -31,10 +35,19 @@ TONE_STEP = 0.25
 MAX_TONE = 20
 
 
-def fit_weights(reviews: DataFrame, feature_limit: int = FEATURE_LIMIT) -> DataFrame:
-    """The most informative features and their weights, from reviews of 1-2 and of 4-5 stars."""
-    counts = materialize(_feature_counts(_examples(reviews, folds=1)))
-    best = _rated_features(counts).orderBy(*_best_first()).limit(feature_limit)
+def fit_weights(
+    reviews: DataFrame, feature_limit: int | None = None, significant: float = SIGNIFICANT
+) -> DataFrame:
+    """Features and their weights, learned from the reviews of 1-2 and of 4-5 stars.
+
+    Every feature that tells the two significantly apart is kept. With ``feature_limit``, the most
+    informative ones are kept instead, significant or not.
+    """
+    rated = _rated_features(materialize(_feature_counts(_examples(reviews, folds=1))))
+    if feature_limit is None:
+        best = rated.where(F.col("g_statistic") >= significant)
+    else:
+        best = rated.orderBy(*_best_first()).limit(feature_limit)
     return best.select("feature", "positive_count", "negative_count", "weight")
 
 
@@ -153,6 +166,7 @@ def _rated_features(counts: DataFrame) -> DataFrame:
     return counts.where(f"feature IS NOT NULL AND {holding} >= {MIN_FEATURE_REVIEWS}").selectExpr(
         "*",
         f"round({information}, 9) AS information",
+        f"2 * {total} * ({information}) AS g_statistic",
         f"bigint(round({WEIGHT_SCALE} * ({log_odds}))) AS weight",
     )
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -96,6 +97,17 @@ def test_sentiment_of_new_reviews_is_mostly_right(spark, sample_dir):
     assert {labels[review["review_id"]] for review in wordless} == {"Unknown"}
 
 
+def test_a_telling_word_counts_however_many_rank_above_it(spark, tmp_path):
+    common = " ".join(f"word{number}" for number in range(250))
+    past = [(common, 5)] * 60 + [("", 1)] * 20 + [("dud", 1)] * 10
+    reviews = [
+        {"review_text": text, "overall": stars, "unix_review_time": 0} for text, stars in past
+    ]
+    data_dir = write_tables(tmp_path, reviews=[{"review_text": "A dud"}, *reviews])
+    assert models.fit_sentiment_model(spark, data_dir).where("feature = 'dud'").isEmpty()
+    assert tuples(models.predict_sentiment(spark, data_dir)) == [(1, "negative")]
+
+
 def test_predicted_stars_beat_the_mean(spark, sample_dir):
     reviews = read_table(sample_dir, "reviews")
     training = [review["overall"] for review in reviews if is_past(review) and has_stars(review)]
@@ -205,6 +217,37 @@ def test_the_forecast_does_not_see_its_own_year(spark, awkward_dir):
     assert_same_rows(blind, sighted)
 
 
+def test_an_old_review_affects_the_forecast(spark):
+    def march_forecast(*moments: datetime) -> float:
+        reviews = [{"asin": "A", "unix_review_time": int(at.timestamp())} for at in moments]
+        listings = source(spark, "products", [{"asin": "A", "categories": "[['E']]"}])
+        forecast = forecast_categories(source(spark, "reviews", reviews), listings, 2023)
+        return forecast.where("review_month = '2023-03'").first().forecast_reviews
+
+    recent = datetime(2022, 6, 15)
+    assert march_forecast(recent, datetime(2015, 3, 15)) > march_forecast(recent) == 0
+
+
+@pytest.mark.parametrize("praise", ["Great", "Great battery, screen, power button and power cable"])
+def test_topics_are_whole_names_wherever_they_stand(spark, praise):
+    # The reviews are made up for the test.
+    complaints = {
+        "Battery died": ("battery", ["died"]),
+        "My screen cracked": ("screen", ["cracked"]),
+        "The power button broke in the kitchen": ("power button", ["broke"]),
+        "It came. This power cable is flimsy": ("power cable", ["flimsy"]),
+    }
+    texts = [*[(text, 1) for text in complaints], *[(f"It came. {praise} in the kitchen", 5)]]
+    texts += [("Great", 5)] * 3
+    reviews = [
+        {"asin": "A", "overall": stars, "review_text": text + "!" * number}
+        for number, (text, stars) in enumerate(texts * 20)
+    ]
+    listings = source(spark, "products", [{"asin": "A", "categories": "[['E']]"}])
+    topics = complaint_topics(source(spark, "reviews", reviews), listings)
+    assert_same_rows(topics.select("topic", "typical_faults"), complaints.values())
+
+
 def test_complaint_topics_name_what_fails_and_how(spark):
     # The reviews are made up for the test. Every part is also mentioned by satisfied buyers.
     templates = [
@@ -239,5 +282,6 @@ def test_each_topic_points_to_a_complaint_that_names_it(spark, sample_dir):
     assert topics
     for row in topics:
         example = reviews[row.example_review_id]
-        assert has_stars(example, 1, 2) and row.topic in by_hand.words(example["review_text"])
+        assert has_stars(example, 1, 2)
+        assert set(row.topic.split()) <= set(by_hand.words(example["review_text"]))
         assert 0 < row.complaint_share <= 1 and 1 <= row.position <= 10 and row.typical_faults
