@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName, column
 
 # All repetition is possessive, so matching takes linear time and no stack on texts of any length.
-_CSV_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
-_CSV_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
+# A quote opens a field only at its start, and only if its closing quote ends the field.
+_INSIDE = r'(?:[^"]++|"")*+'
+_CLOSING = rf'{_INSIDE}"(?=,|\r?\n|\r?\z)'
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_SOUND = rf'(?:"{_CLOSING}|(?!"){_PLAIN})'
+_FIELD = rf'(?>"{_CLOSING}|{_PLAIN})'
+_CSV_RECORD = rf"(?!\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
+
+# What a line does, if it starts outside quotes and if it starts inside a quoted field.
+OPENS_FIELD = rf'\A(?:(?!"{_INSIDE}\z){_FIELD},)*+"{_INSIDE}\z'
+STAYS_IN_FIELD = rf"\A{_INSIDE}\z"
+CLOSES_FIELD = rf"\A{_CLOSING},?"
+
+# Everything up to the next number outside strings, and that number.
+_NEXT_NUMBER = r'\G((?:[^-0-9"]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+.0-9eE]*+)'
 
 # The opening quote of a JSON string value that starts the way a value of another type does.
 _AMBIGUOUS_STRING = r':\s*+"(?=[-0-9tf\[{\\])'
@@ -32,23 +47,30 @@ def first_csv_record(content: ColumnOrName) -> Column:
     return F.regexp_extract(column(content), _CSV_RECORD, 0)
 
 
+def is_broken_csv(record: ColumnOrName) -> Column:
+    """Whether a field starts with a quote that never closes, or goes on after it has."""
+    return ~column(record).rlike(rf"\A{_SOUND}(?:,{_SOUND})*+\z")
+
+
 def csv_fields(record: ColumnOrName) -> Column:
-    """The untrimmed fields of one record, however many it has. Inner quotes are still doubled."""
-    return F.regexp_extract_all(F.concat(F.lit(","), column(record)), F.lit(_CSV_FIELD), 1)
+    """The fields of one record as they are written, however many it has."""
+    return F.regexp_extract_all(F.concat(F.lit(","), column(record)), F.lit(f",({_FIELD})"), 1)
 
 
 def csv_names(record: ColumnOrName) -> Column:
     """The column names in a header record."""
-    return F.transform(csv_fields(record), _undoubled)
+    return F.transform(csv_fields(record), _unquoted)
 
 
 def csv_value(fields: ColumnOrName, index: ColumnOrName) -> Column:
     """The text of one of the ``csv_fields``, counted from 0; null if it is empty or missing."""
-    return _undoubled(F.nullif(F.get(fields, index), F.lit("")))
+    field = F.get(fields, index)
+    return F.when(~field.isin("", '""'), _unquoted(field))
 
 
-def _undoubled(field: Column) -> Column:
-    return F.replace(field, F.lit('""'), F.lit('"'))
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
 
 
 def ends_with_first_object(line: ColumnOrName) -> Column:
@@ -72,6 +94,21 @@ def json_object(line: ColumnOrName) -> Column:
     return F.from_json(whole, "map<string, string>", STRICT_JSON)
 
 
+def with_numbers_as_written(value: Column, line: ColumnOrName, key: str) -> Column:
+    """Mend the text that ``from_json`` gave for a key, in which numbers passed through a double.
+
+    Only a line with a number, array or object under that key is read again, with every number
+    wrapped in a marked string.
+    """
+    line, mark = column(line), uuid.uuid4().hex
+    wrapped = F.regexp_replace(line, _NEXT_NUMBER, f'$1"{mark}<$2>{mark}"')
+    written = F.regexp_replace(F.get_json_object(wrapped, f"$.{key}"), f'"?{mark}<|>{mark}"?', "")
+    may_be_rewritten = value.substr(1, 1).isin(*'-0123456789[{"')
+    not_a_string = line.rlike(rf'"{key}"\s*+:\s*+[-0-9\[{{]')
+    repeated = line.rlike(rf'"{key}"\s*+:.*"{key}"\s*+:')
+    return F.coalesce(F.when(may_be_rewritten & not_a_string & ~repeated, written), value)
+
+
 def tag_strings(line: ColumnOrName) -> Column:
     """Prepare a line for ``json_type``. As texts, "5" and 5 look alike, so "5" becomes "s5"."""
     return F.regexp_replace(column(line), _AMBIGUOUS_STRING, "$0s")

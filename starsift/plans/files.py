@@ -5,16 +5,19 @@ A job that takes a ``folder`` reads the real files there, or else the table ``so
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.cleaning import with_measures
 from starsift.operators.training import fit_weights
 from starsift.plans.preparation import profile_source_tables
-from starsift.sources import loaders, profiling
+from starsift.sources import accounting, loaders, profiling
 from starsift.sources.csv_export import export_csv, read_csv_export
 from starsift.sources.deliveries import Delivery, LandingFolder, LandingTable
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
+from starsift.workspace import run_together
 
 
 def tables_from_folders(
@@ -25,14 +28,48 @@ def tables_from_folders(
     The sentiment lexicon is learned from the stars of the reviews. Existing tables are not touched.
     """
     tables = SourceTables(spark, tables_dir)
-    tables.create("reviews", loaders.load_reviews(LandingFolder(spark, reviews)))
-    tables.create("products", loaders.load_products(LandingFolder(spark, products)))
-    feed = LandingFolder(spark, recommendations)
-    tables.create("recommendations", loaders.load_csv(feed, loaders.RECOMMENDATION_FIELDS))
+    places = {"reviews": reviews, "products": products, "recommendations": recommendations}
+    load_lists = partial(loaders.load_csv, fields=loaders.RECOMMENDATION_FIELDS)
+    parsed = {}
+    for name, load in (accounting.LOADERS | {"recommendations": load_lists}).items():
+        delivery = LandingFolder(spark, places[name], name)
+        parsed[name] = load(delivery)
+        accounting.check_source(places[name], delivery, parsed[name])
+    for name, rows in parsed.items():
+        tables.create(name, rows)
     tables.create("sentiment_lexicon", fit_weights(tables.reviews))
     return profile_source_tables(spark, tables_dir)
 
 
+def load_source_delivery(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    output_dir: str | None = None,
+    reviews: str | None = None,
+    products: str | None = None,
+    recommendations: str | None = None,
+) -> DataFrame:
+    """Load files of any name into the three source tables, and account for every one of them.
+
+    A source is the file or folder given for it, or else its rows of the landing table. One without
+    a good row leaves its stored table as it was. The report is also stored, as ``delivery_report``.
+    """
+    store = TableStore(spark, output_dir)
+    places = {"reviews": reviews, "products": products, "recommendations": recommendations}
+    deliveries, reports = {}, []
+    if data_dir is not None:
+        landed = SourceTables(spark, data_dir).source_files
+        deliveries = {name: LandingTable(landed, name, any_name=True) for name in places}
+        reports = [accounting.unknown_files(landed)]
+    for name in filter(places.get, places):
+        deliveries[name] = LandingFolder(spark, places[name], name, any_name=True)
+    if not deliveries:
+        raise ValueError("Give either the folder of the source tables or the files of a source")
+    loads = [partial(accounting.load_source, store, *source) for source in deliveries.items()]
+    reports += run_together(spark, *loads)
+    return store.publish("delivery_report", reduce(DataFrame.unionByName, reports))
+
+
 def load_review_json(
     spark: SparkSession,
     data_dir: str | None = None,

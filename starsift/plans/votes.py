@@ -27,7 +27,7 @@ def star_rating_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_rating_analysis_of_files(spark: SparkSession, folder: str) -> DataFrame:
     """``star_rating_analysis`` straight from a JSON-lines file or a folder of them."""
-    return votes.star_rating_report(load_reviews(LandingFolder(spark, folder)))
+    return votes.star_rating_report(load_reviews(LandingFolder(spark, folder, "reviews")))
 
 
 def review_length_summary(

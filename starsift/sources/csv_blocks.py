@@ -1,7 +1,7 @@
 """Reading CSV files with line breaks inside fields in parallel.
 
 Spark's own reader gives such a file to a single task, because a block cannot tell whether it starts
-inside quotes. Here the quotes of every block are counted first, which tells just that.
+inside quotes. Here each block first tells how it ends for either start, which settles all starts.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import has_content
-from starsift.functions.records import csv_names
-from starsift.workspace import materialize
+from starsift.functions.records import CLOSES_FIELD, OPENS_FIELD, STAYS_IN_FIELD, csv_names
+from starsift.workspace import materialize_table
 
 BLOCK = ["file_name", "block"]
 
@@ -20,61 +20,88 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """The ``file_name``, ``header``, ``is_header`` and ``record`` of every non-empty record.
 
     ``lines`` has each line's ``text``, its ``file_name``, the offset of its ``block`` and an
-    ``index`` that rises within the block.
+    ``index`` that rises within the block. The lines after a quote that is not properly closed stay
+    records of their own.
     """
-    pieces = materialize(_pieces(lines))
-    whole = pieces.where("NOT continues AND NOT unfinished").drop("continues", "unfinished")
-    straddling = (
-        pieces.where("continues OR unfinished")
-        .withColumn("number", _starts_so_far(["file_name"], "place"))
-        .groupBy("file_name", "number")
-        .agg(F.min("place").alias("place"), _joined_text("place"))
-    )
+    pieces = materialize_table(_pieces(_with_states(lines)))
+    is_part = F.expr("continues OR unfinished")
+    texts = pieces.where(~is_part).select("file_name", "place", _text(F.col("lines")))
     record = F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)")
     records = (
-        whole.unionByName(straddling.drop("number"))
+        texts.unionByName(materialize_table(_completed(pieces.where(is_part))))
         .select("file_name", "place", "place.block", record.alias("record"))
         .where("record != ''")
     )
-    return records.join(_headers(records), BLOCK).select(
+    return records.join(materialize_table(_headers(records)), BLOCK).select(
         "file_name", "header", F.expr("place = first.place AS is_header"), "record"
     )
 
 
-def _pieces(lines: DataFrame) -> DataFrame:
-    """Join the lines of each block into records, of which its first and last may be partial.
+def _with_states(lines: DataFrame) -> DataFrame:
+    """Add whether a line ``continues`` a quoted field, and whether it leaves one ``unfinished``.
 
-    A line continues a record if an odd number of quotes precedes it in the file. A file with an odd
-    number of quotes in all is broken, and its lines are left apart.
+    A line either fixes that state whatever it was before, or keeps it, or flips it.
     """
-    unquoted = F.replace("text", F.lit('"'))
-    lines = lines.withColumn("quotes", F.octet_length("text") - F.octet_length(unquoted))
-    quotes, file = F.sum("quotes"), Window.partitionBy("file_name")
-    blocks = (
-        lines.groupBy(*BLOCK)
-        .agg(quotes.alias("quotes"))
-        .withColumn("earlier", quotes.over(file.orderBy("block")) - F.col("quotes"))
-        .withColumn("sound", quotes.over(file) % 2 == 0)
-        .drop("quotes")
+    text = F.col("text")
+    stays, closes = text.rlike(STAYS_IN_FIELD), text.rlike(CLOSES_FIELD)
+    reopens = F.regexp_replace(text, CLOSES_FIELD, "").rlike(OPENS_FIELD)
+    ends = {"if_outside": text.rlike(OPENS_FIELD), "if_inside": stays | reopens}
+    lines = lines.withColumns({**ends, "fits": stays | closes})
+
+    def state_after(steps: Column, start: bool) -> Column:
+        def advance(inside: Column, step: Column) -> Column:
+            return F.when(inside, step["if_inside"]).otherwise(step["if_outside"])
+
+        return F.aggregate(steps, F.lit(start), advance)
+
+    changing = F.when(F.expr("if_outside OR NOT if_inside"), F.struct("index", *ends))
+    steps = F.sort_array(F.collect_list(changing))
+    outcomes = [state_after(steps, name == "if_inside").alias(name) for name in ends]
+    blocks = lines.groupBy(*BLOCK).agg(*outcomes)
+    file = Window.partitionBy("file_name").orderBy("block")
+    before = F.collect_list(F.struct(*ends)).over(file.rowsBetween(Window.unboundedPreceding, -1))
+    starts = blocks.select(*BLOCK, state_after(before, False).cast("int").alias("start"))
+
+    in_block = Window.partitionBy(*BLOCK).orderBy("index")
+    fixed = F.expr("IF(if_outside = if_inside, int(if_inside) - flips, NULL)")
+    return (
+        lines.join(starts, BLOCK)
+        .withColumn("flips", F.expr("count_if(if_outside AND NOT if_inside)").over(in_block))
+        .withColumn("origin", F.coalesce(F.last(fixed, ignorenulls=True).over(in_block), "start"))
+        .withColumn("unfinished", F.expr("(origin + flips) % 2 = 1"))
+        .withColumn("was_inside", F.lag("unfinished").over(in_block))
+        .withColumn("continues", F.expr("coalesce(was_inside, start = 1) AND fits"))
     )
-    in_block = Window.partitionBy(*BLOCK).orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Gather the ``lines`` of each record, as far as it lies in one block."""
     return (
-        lines.join(blocks, BLOCK)
-        .withColumn("seen", F.col("earlier") + quotes.over(in_block))
-        .withColumn("continues", F.expr("sound AND (seen - quotes) % 2 = 1"))
-        .withColumn("unfinished", F.expr("sound AND seen % 2 = 1"))
-        .withColumn("piece", _starts_so_far(BLOCK, "index"))
+        lines.withColumn("piece", _starts_so_far(BLOCK, "index"))
         .groupBy(*BLOCK, "piece")
         .agg(
-            _joined_text("index"),
+            _in_order("text", "index").alias("lines"),
             F.min_by("continues", "index").alias("continues"),
             F.max_by("unfinished", "index").alias("unfinished"),
         )
-        .withColumn("place", F.struct("block", "piece"))
-        .drop("block", "piece")
+        .withColumn("place", F.struct("block", "piece", F.lit(0).alias("line")))
     )
 
 
+def _completed(parts: DataFrame) -> DataFrame:
+    """Join the pieces of records that span blocks, and part the lines of those that never close."""
+    ends = parts.drop("lines").withColumn("number", _starts_so_far(["file_name"], "place"))
+    closed = ~F.min("unfinished").over(Window.partitionBy("file_name", "number"))
+    ends = ends.select("file_name", "place", "number", closed.alias("closed"))
+    parts = parts.join(ends, ["file_name", "place"])
+    text = _text(F.flatten(_in_order("lines", "place")))
+    records = parts.where("closed").groupBy("file_name", "number")
+    joined = records.agg(F.min("place").alias("place"), text).drop("number")
+    apart = parts.where("NOT closed").select("*", F.posexplode("lines").alias("line", "text"))
+    place = F.col("place").withField("line", F.col("line")).alias("place")
+    return joined.unionByName(apart.select("file_name", place, "text"))
+
+
 def _headers(records: DataFrame) -> DataFrame:
     """The first record of each file that is not blank, once per block so that joins stay spread."""
     file = Window.partitionBy("file_name")
@@ -95,6 +122,9 @@ def _starts_so_far(groups: list[str], order: str) -> Column:
     return F.count_if(~F.col("continues")).over(so_far)
 
 
-def _joined_text(order: str) -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct(order, "text")))
-    return F.array_join(in_order["text"], "\n").alias("text")
+def _text(lines: Column) -> Column:
+    return F.array_join(lines, "\n").alias("text")
+
+
+def _in_order(values: str, order: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, values)))[values]

@@ -1,8 +1,7 @@
 """Raw files, from a table of their contents or from a folder, cut into lines and records."""
 
-from __future__ import annotations
-
 import re
+from collections.abc import Iterator
 from typing import Protocol
 
 import pyarrow as pa
@@ -10,22 +9,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import has_content
-from starsift.functions.records import csv_names, csv_records, first_csv_record
+from starsift.functions.records import csv_names, csv_records, file_format, first_csv_record
 from starsift.sources.csv_blocks import assemble_records
 from starsift.sources.location import Location
+from starsift.sources.task_files import locate
+
+DATASET_FORMATS = {"reviews": "json", "products": "csv", "recommendations": "csv"}
+
+# The endings that tell the format of a real file, and those of compression, which may follow.
+EXTENSIONS = {"json": ("json", "jsonl", "ndjson"), "csv": ("csv",)}
+COMPRESSIONS = ("", ".gz", ".bz2")
 
 
 class Delivery(Protocol):
-    """A set of JSON-lines and CSV files. Unreadable and blank files have no lines or records."""
+    """A set of JSON-lines and CSV files. Unreadable and blank files have no lines or records.
+
+    A file's name tells its format, unless the delivery is made with ``any_name``. Then every file
+    has the format of the delivery's dataset.
+    """
 
     def files(self) -> DataFrame:
-        """The ``file_name`` of every file, whatever its format or state."""
+        """The ``file_name``, ``dataset``, ``format`` and ``status`` of every file.
+
+        The status is ``skipped``, ``unreadable``, ``partly_read``, ``empty`` or ``read``.
+        """
 
     def json_lines(self) -> DataFrame:
-        """``file_name`` and ``line`` for the non-blank lines of the ``.json`` files."""
+        """``file_name`` and ``line`` for the non-blank lines of the JSON files."""
 
     def csv_records(self) -> DataFrame:
-        """The records of the ``.csv`` files, each file's first one included.
+        """The records of the CSV files, each file's first one included.
 
         The columns are ``dataset``, ``file_name``, the file's ``header`` as a list of names,
         ``is_header`` and the ``record`` as text.
@@ -33,62 +46,77 @@ class Delivery(Protocol):
 
 
 class LandingTable:
-    """Files held as rows of ``file_name``, ``dataset`` and ``content``.
+    """Files held as rows of ``file_name``, ``dataset`` and ``content``, parsed where they lie."""
 
-    File sizes are very uneven, so lines are spread over the cluster before they are parsed.
-    """
-
-    def __init__(self, files: DataFrame, dataset: str | None = None):
-        self._files = files if dataset is None else files.where(F.col("dataset") == dataset)
+    def __init__(self, files: DataFrame, dataset: str | None = None, any_name: bool = False):
+        chosen = files if dataset is None else files.where(F.col("dataset") == dataset)
+        formats = F.lit(DATASET_FORMATS[dataset]) if any_name else file_format()
+        self._files = chosen.withColumn("format", formats)
 
     def files(self) -> DataFrame:
-        return self._files.select("file_name")
+        status = (
+            F.when(F.col("format").isNull(), "skipped")
+            .when(F.col("content").isNull(), "unreadable")
+            .when(has_content("content"), "read")
+            .otherwise("empty")
+        )
+        return self._files.select("file_name", "dataset", "format", status.alias("status"))
 
     def json_lines(self) -> DataFrame:
-        lines = F.posexplode(F.split("content", "\n")).alias("index", "line")
-        return (
-            self._readable(".json")
-            .select("file_name", lines)
-            .where(has_content("line"))
-            .repartition("file_name", "index")
-            .drop("index")
-        )
+        lines = F.explode(F.split("content", "\n")).alias("line")
+        return self._readable("json").select("file_name", lines).where(has_content("line"))
 
     def csv_records(self) -> DataFrame:
         records = F.posexplode(csv_records("content")).alias("index", "record")
         return (
-            self._readable(".csv")
+            self._readable("csv")
             .withColumn("header", csv_names(first_csv_record("content")))
             .select("dataset", "file_name", "header", records)
-            .repartition("file_name", "index")
             .selectExpr("dataset", "file_name", "header", "index = 0 AS is_header", "record")
         )
 
-    def _readable(self, extension: str) -> DataFrame:
-        return self._files.where(F.col("file_name").endswith(extension) & has_content("content"))
+    def _readable(self, wanted: str) -> DataFrame:
+        return self._files.where((F.col("format") == wanted) & has_content("content"))
 
 
 class LandingFolder:
     """A single file, or all files under a folder, named by their path from it.
 
-    Files of any size are read in parallel blocks.
+    A single file of a known dataset is read whatever it is called. Files of any size are read in
+    parallel blocks, unless they are compressed. A read error ends only its own file, and Spark
+    cannot read names that start with ``_`` or ``.``; ``files`` reports both.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dataset: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, dataset: str | None = None, any_name: bool = False
+    ):
         self._spark = spark
         self._path = str(path)
         self._dataset = dataset or self._path.rstrip("/").rpartition("/")[2]
+        self._root = Location(spark, re.sub(r"[^/]*[*?\[{].*", "", self._path) or ".")
+        self._format = DATASET_FORMATS.get(dataset) if any_name or self._root.is_file() else None
 
     def files(self) -> DataFrame:
-        paths = pa.table({"path": pa.array(self._text("*").inputFiles(), pa.string())})
-        return self._spark.createDataFrame(paths).select(self._file_name("path"))
+        visible = set(self._text().inputFiles())
+        uris = sorted(visible.union(Location(self._spark, self._path).hidden_files()))
+        columns = [
+            pa.array(uris, pa.string()),
+            pa.array([uri in visible for uri in uris], pa.bool_()),
+        ]
+        endings = {ending: kind for kind in EXTENSIONS for ending in _endings(kind)}
+        by_name = [F.when(F.col("uri").endswith(ending), kind) for ending, kind in endings.items()]
+        files = self._spark.createDataFrame(pa.table(columns, ["uri", "visible"]))
+        files = files.withColumn("format", F.coalesce(F.lit(self._format), *by_name))
+        status = _file_status(F.when(F.col("visible") & F.col("format").isNotNull(), F.col("uri")))
+        dataset = F.lit(self._dataset).alias("dataset")
+        return files.select(self._file_name("uri"), dataset, "format", status.alias("status"))
 
     def json_lines(self) -> DataFrame:
-        lines = self._text("*.json").where(has_content("value"))
+        lines = self._text("json").where(has_content("value"))
         return lines.select(self._file_name("_metadata.file_path"), F.col("value").alias("line"))
 
     def csv_records(self) -> DataFrame:
-        lines = self._text("*.csv").select(
+        lines = self._text("csv").select(
             self._file_name("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("index"),
@@ -96,15 +124,45 @@ class LandingFolder:
         )
         return assemble_records(lines).select(F.lit(self._dataset).alias("dataset"), "*")
 
-    def _text(self, pattern: str) -> DataFrame:
+    def _text(self, wanted: str | None = None) -> DataFrame:
+        """The lines of the files of one format, or of all files."""
+        names = "*" if self._format or not wanted else f"*{{{','.join(_endings(wanted))}}}"
         reader = self._spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        return reader.text(
-            self._path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True
+        lines = reader.text(
+            self._path, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True
         )
+        return lines.where(F.lit(not wanted or self._format in (None, wanted)))
 
     def _file_name(self, uri: str) -> Column:
-        before_patterns = re.sub(r"[^/]*[*?\[{].*", "", self._path)
-        root = Location(self._spark, before_patterns or ".")
-        folders = root.depth() - 1 if root.is_file() else root.depth()
+        folders = self._root.depth() - 1 if self._root.is_file() else self._root.depth()
         relative = F.regexp_replace(uri, rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{folders}}}/", "")
         return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _endings(kind: str) -> list[str]:
+    return [f".{extension}{packed}" for extension in EXTENSIONS[kind] for packed in COMPRESSIONS]
+
+
+def _file_status(uri: Column) -> Column:
+    """Read a file through, since Spark does not tell where a file that it gave up on ended."""
+
+    def chunks(uri: str) -> Iterator[bytes]:
+        files, path = locate(uri)
+        with files.open_input_stream(path) as stream:
+            while chunk := stream.read(2**16):
+                yield chunk
+
+    def status(uri: str | None) -> str:
+        filled = False
+        try:
+            for chunk in chunks(uri) if uri else ():
+                filled = filled or not chunk.isspace()
+        except OSError:
+            return "partly_read" if filled else "unreadable"
+        return "read" if filled else "empty" if uri else "skipped"
+
+    @F.arrow_udf("string")
+    def read_through(uris: pa.Array) -> pa.Array:
+        return pa.array(map(status, uris.to_pylist()), pa.string())
+
+    return read_through.asNondeterministic()(uri)

@@ -7,7 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.records import STRICT_JSON, csv_fields, csv_value, ends_with_first_object
+from starsift.functions.records import (
+    STRICT_JSON,
+    csv_fields,
+    csv_value,
+    ends_with_first_object,
+    with_numbers_as_written,
+)
 from starsift.operators.cleaning import product_answers
 from starsift.sources.deliveries import Delivery
 
@@ -41,9 +47,14 @@ def load_reviews(delivery: Delivery) -> DataFrame:
     is_bad = F.expr("parsed IS NULL OR parsed._rejected = line")
     # Generating the struct keeps the optimizer from repeating the parse in every later filter.
     rows = delivery.json_lines().withColumn("parsed", F.explode_outer(F.array(parsed)))
+
+    def value(key: str, data_type: str) -> Column:
+        found = F.col("parsed")[key]
+        return with_numbers_as_written(found, line, key) if data_type == "string" else found
+
     return rows.select(
         "file_name",
-        *[F.col("parsed")[key].alias(name) for name, (key, _) in REVIEW_FIELDS.items()],
+        *[value(*field).alias(name) for name, field in REVIEW_FIELDS.items()],
         F.when(is_bad, line).alias("corrupt_record"),
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain, count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from starsift.functions.catalogue import DECIMAL_NUMBER
 from starsift.functions.records import (
     csv_fields,
     csv_value,
-    file_format,
     json_object,
     json_type,
     tag_strings,
@@ -25,7 +26,7 @@ MAX_INFERRED_COLUMNS = 20_000
 
 
 def profile_files(delivery: Delivery) -> DataFrame:
-    """The format, rows and columns of every file; ``loaded`` is false where there are none."""
+    """The format, rows and columns of every file; ``loaded`` ones gave some and were read whole."""
     csv_files = (
         delivery.csv_records()
         .groupBy("file_name", F.col("header").alias("column_names"))
@@ -47,8 +48,8 @@ def profile_files(delivery: Delivery) -> DataFrame:
     profiles = delivery.files().join(csv_files.unionByName(json_files), "file_name", "left")
     return profiles.select(
         "file_name",
-        file_format().alias("format"),
-        F.col("row_count").isNotNull().alias("loaded"),
+        "format",
+        F.expr("row_count IS NOT NULL AND status = 'read' AS loaded"),
         "row_count",
         F.array_size("column_names").alias("column_count"),
         "column_names",
@@ -98,12 +99,20 @@ def infer_csv_types(delivery: Delivery) -> DataFrame:
 
 
 def load_inferred_csv(delivery: Delivery) -> DataFrame:
-    """The records of one dataset with all their columns, in name order and of inferred types."""
+    """The records of one dataset with all their columns, in name order and of inferred types.
+
+    A name that is empty or already taken, in whatever case, gets a number: ``price_2``.
+    """
     columns = infer_csv_types(delivery).orderBy("column_name").take(MAX_INFERRED_COLUMNS + 1)
     if len(columns) > MAX_INFERRED_COLUMNS or len({row.dataset for row in columns}) > 1:
         raise ValueError("The files do not form one table")
-    types = {row.column_name: row.inferred_type for row in columns}
-    return cast_columns(load_csv(delivery, {name: name for name in types}), types)
+    fields, types, taken = {}, {}, {"", "file_name"}
+    for row in columns:
+        numbered = chain([row.column_name], (f"{row.column_name}_{n}" for n in count(2)))
+        name = next(name for name in numbered if name.casefold() not in taken)
+        taken.add(name.casefold())
+        fields[name], types[name] = row.column_name, row.inferred_type
+    return cast_columns(load_csv(delivery, fields), types)
 
 
 def _type_tests(value: Column) -> dict[str, Column]:
