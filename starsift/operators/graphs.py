@@ -5,20 +5,16 @@ A group of n nodes takes n rows, never its n * n pairs.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import count
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import join_skewed
-from starsift.workspace import materialize
+from starsift.workspace import materialize, materialize_table
 
-# Every hop of a search is a pass over the cluster. One still going after this many is following
-# long chains, so from then on components of at most this many rows are each finished in one task.
-SHARED_HOPS = 8
-TASK_ROWS = 100_000
+# A vertex with at most this many neighbours can be replaced by shortcuts between them.
+FEW_NEIGHBOURS = 4
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -33,22 +29,38 @@ def component_roots(links: DataFrame) -> DataFrame:
     return links
 
 
-def nearest_labels(members: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def nearest_labels(members: DataFrame) -> DataFrame:
     """For each unlabelled ``node`` that can reach one: the nearest ``label``, and its ``hops``.
 
-    ``members`` has a row per ``group`` and ``node``, with the node's ``label`` or null. The search
-    is breadth first from all labelled nodes at once, and a tie goes to the smallest label.
+    ``members`` has a row per ``group`` and ``node``, with the node's ``label`` or null. A tie goes
+    to the smallest label. Groups and unlabelled nodes are the vertices, so a hop is two edges.
+
+    Every pass offers each vertex's best label to its neighbours, and sets aside vertices with few
+    neighbours, no two of them adjacent, bridging each by shortcuts. A chain or tree thus shrinks by
+    a fixed share per pass (Miller and Reif, "Parallel Tree Contraction", 1985). Once no offer is an
+    improvement, those set aside take their labels from their neighbours, last pass first.
     """
-    members = materialize(members.withColumn("hops", F.when(F.col("label").isNotNull(), 0)))
-    finished = members.where(F.lit(False))
-    for hops in count(1):
-        members = materialize(_take_hop(members, hops))
-        if members.where(F.col("hops") == hops).isEmpty():
+    edges, vertices = _unlabelled_graph(materialize_table(members))
+    passes = []
+    while True:
+        offered = materialize_table(_take_offers(edges, vertices))
+        if offered.where("improved").isEmpty():
             break
-        if hops == SHARED_HOPS:
-            finished, members = _finish_small_components(members, hops, task_rows)
-    reached = members.unionByName(finished).where("hops IS NOT NULL")
-    return reached.select("node", "label", "hops").distinct()
+        leaving = offered.where("leaves").withColumnRenamed("vertex", "source")
+        leaving = leaving.join(edges, "source")
+        ways = F.collect_list(F.struct("target", "length")).alias("ways")
+        passes.append(materialize_table(leaving.groupBy("source", "best").agg(ways)))
+        edges = materialize_table(_bridged(edges, passes[-1]))
+        vertices = offered.where("NOT leaves").select("vertex", "best")
+
+    solved = [vertices]
+    for aside in reversed(passes):
+        ways = aside.selectExpr("source AS vertex", "best AS own", "inline(ways)")
+        known = reduce(DataFrame.union, solved).withColumnRenamed("vertex", "target")
+        options = join_skewed(ways, known, "target", "left").groupBy("vertex")
+        solved.append(materialize_table(options.agg(F.min(F.least("own", _offer())).alias("best"))))
+    nodes = reduce(DataFrame.union, solved).where("vertex.node IS NOT NULL AND best IS NOT NULL")
+    return nodes.selectExpr("vertex.node", "best.label", "int(best.distance / 2) AS hops")
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -75,61 +87,52 @@ def _only_stars(links: DataFrame) -> bool:
     return ties.where("ties > 1").isEmpty()
 
 
-def _take_hop(members: DataFrame, hops: int) -> DataFrame:
-    """Label the nodes that share a group with one reached in the hop before."""
-    frontier = members.where(F.col("hops") == hops - 1)
-    offers = frontier.groupBy("group").agg(F.min("label").alias("offer"))
-    reached = (
-        join_skewed(members.where("hops IS NULL"), offers, "group")
-        .groupBy("node")
-        .agg(F.min("offer").alias("offer"))
+def _unlabelled_graph(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Edges in both directions, and each vertex with the ``best`` distance and label so far."""
+    # The leading hash makes vertices cheap to compare.
+    ends = members.selectExpr(
+        "struct(xxhash64(node, 0) AS draw, node, IF(false, group, NULL) AS group) AS node",
+        "struct(xxhash64(group, 1) AS draw, IF(false, node, NULL) AS node, group) AS group",
+        "label",
     )
-    searching = members.where("hops IS DISTINCT FROM 0")
-    return join_skewed(searching, reached, "node", "left").selectExpr(
-        "group",
-        "node",
-        "coalesce(label, offer) AS label",
-        f"IF(offer IS NULL, hops, {hops}) AS hops",
+    both_ways = "stack(2, node, group, group, node) AS (source, target)"
+    edges = materialize_table(ends.where("label IS NULL").selectExpr(both_ways, "1L AS length"))
+    direct = F.min(F.struct(F.lit(1).cast("long").alias("distance"), "label")).alias("best")
+    labelled = ends.where("label IS NOT NULL").groupBy(F.col("group").alias("vertex")).agg(direct)
+    vertices = edges.selectExpr("source AS vertex").distinct().join(labelled, "vertex", "left")
+    return edges, materialize_table(vertices)
+
+
+def _offer() -> Column:
+    return F.col("best").withField("distance", F.col("best.distance") + F.col("length"))
+
+
+def _take_offers(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Each vertex's new ``best``, whether that is ``improved``, and whether the vertex ``leaves``.
+
+    Among adjacent vertices with few neighbours, one leaves if it has the lowest draw of the pass.
+    """
+    degrees = edges.groupBy("source").agg(F.count("*"), F.sum("length"))
+    degrees = degrees.toDF("source", "degree", "reach")
+    senders = vertices.withColumnRenamed("vertex", "source").join(degrees, "source", "left")
+    # The draw changes whenever the vertex's edges do, so no order can hold up a chain for long.
+    turn = F.struct("degree", F.xxhash64("source", "reach").alias("draw"))
+    senders = senders.withColumn("turn", F.when(F.col("degree") <= FEW_NEIGHBOURS, turn))
+    received = join_skewed(edges, senders, "source").groupBy(F.col("target").alias("source"))
+    received = received.agg(F.min(_offer()).alias("offer"), F.min("turn").alias("rival"))
+    return senders.join(received, "source", "left").selectExpr(
+        "source AS vertex",
+        "least(best, offer) AS best",
+        "NOT least(best, offer) <=> best AS improved",
+        "turn IS NOT NULL AND (rival IS NULL OR turn < rival) AS leaves",
     )
 
 
-def _finish_small_components(
-    members: DataFrame, hops: int, task_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Split the rows into those whose search is complete and those of oversized components."""
-
-    def search(rows: pa.Table) -> pa.Table:
-        nodes_in, groups_of, found = defaultdict(list), defaultdict(list), {}
-        for group, node, label, distance in zip(*rows.drop_columns("root").to_pydict().values()):
-            nodes_in[group].append(node)
-            groups_of[node].append(group)
-            if distance is not None:
-                found[node] = {"group": group, "node": node, "label": label, "hops": distance}
-        # The queue stays sorted by hops and label, so the first visit of a node is its best.
-        queue = sorted(found.values(), key=lambda row: row["label"])
-        for row in queue:
-            for group in groups_of[row["node"]]:
-                for node in nodes_in.pop(group, ()):
-                    if node not in found:
-                        found[node] = row | {"group": group, "node": node, "hops": row["hops"] + 1}
-                        queue.append(found[node])
-        return pa.Table.from_pylist(queue, rows.drop_columns("root").schema)
-
-    columns = ["group", "node", "label", "hops"]
-    behind = (F.col("hops") < hops).eqNullSafe(True)
-    rooted = materialize(_with_component(members.where(~behind)))
-    sizes = rooted.groupBy("root").agg(F.count("*").alias("size"), F.count("hops").alias("starts"))
-    live = materialize(join_skewed(rooted, sizes.where("starts > 0"), "root"))
-    small = live.where(F.col("size") <= task_rows).select("root", *columns)
-    searched = small.groupBy("root").applyInArrow(search, members.select(*columns).schema)
-    oversized = live.where(F.col("size") > task_rows).select(*columns)
-    return members.where(behind).unionByName(searched), oversized
-
-
-def _with_component(members: DataFrame) -> DataFrame:
-    """Add ``root``, the smallest node of each row's component."""
-    smallest = members.groupBy("group").agg(F.min("node").alias("parent"))
-    links = join_skewed(members, smallest, "group").select("node", "parent").where("node != parent")
-    roots = component_roots(materialize(links))
-    rooted = join_skewed(members, roots, "node", "left")
-    return rooted.withColumn("root", F.coalesce("parent", "node")).drop("parent")
+def _bridged(edges: DataFrame, aside: DataFrame) -> DataFrame:
+    """Replace the edges of the vertices set aside by shortcuts. A length of -1 cancels an edge."""
+    ways = aside.select("source", "ways", F.inline("ways"))
+    cancelled = ways.selectExpr("stack(2, source, target, target, source)", "-1L")
+    onward = ways.withColumn("other", F.explode("ways")).where("target != other.target")
+    shortcuts = onward.selectExpr("target", "other.target AS beyond", "length + other.length")
+    merged = edges.union(cancelled).union(shortcuts).groupBy("source", "target")
+    return merged.agg(F.min("length").alias("length")).where("length > 0")

@@ -1,8 +1,10 @@
 """Families and inherited brands on long chains and around a hub."""
 
+import math
 import random
+from unittest.mock import patch
 
-from starsift.operators.graphs import nearest_labels
+from starsift.operators import graphs
 from starsift.operators.variants import nearest_brands, product_families
 from starsift.plans import products, products_sql
 from tests.support import assert_matches_sql, assert_same_rows, frame, source, write_tables
@@ -38,19 +40,25 @@ def test_brands_travel_any_distance_and_the_smallest_wins_a_tie(spark):
     assert_same_rows(nearest_brands(source(spark, "recommendations", lists), listings), expected)
 
 
-def test_a_component_too_large_for_one_task_is_searched_hop_by_hop(spark):
-    lengths = {"large": 16, "small": 11}
+def test_a_chain_of_over_100_000_rows_takes_logarithmically_many_passes(spark):
+    links = 51_000
+    members = spark.range(links).selectExpr("id AS group", "explode(array(id, id + 1)) AS node")
+    members = members.selectExpr("*", "IF(node = 0, 'start', NULL) AS label")
+    with patch.object(graphs, "_take_offers", wraps=graphs._take_offers) as passes:
+        found = graphs.nearest_labels(members)
+    assert passes.call_count < 2.5 * math.log2(2 * links)
+    assert_same_rows(found, [(node, "start", node) for node in range(1, links + 1)])
+
+
+def test_labels_cross_a_mesh_too_dense_to_contract(spark):
     members = [
-        (f"{name}{link}", f"{name}{node}", None if node else name)
-        for name, length in lengths.items()
-        for link in range(length)
-        for node in (link, link + 1)
-    ]
-    found = nearest_labels(frame(spark, "group string, node string, label string", members), 10)
-    expected = [
-        (f"{name}{n}", name, n) for name, size in lengths.items() for n in range(1, size + 1)
+        (f"{layer}:{copy}", node, None if node else "start")
+        for layer in range(3)
+        for copy in range(5)
+        for node in range(5 * layer, 5 * layer + 6)
     ]
-    assert_same_rows(found, expected)
+    found = graphs.nearest_labels(frame(spark, "group string, node int, label string", members))
+    assert_same_rows(found, [(node, "start", (node + 4) // 5) for node in range(1, 16)])
 
 
 def test_a_random_graph_matches_sql(spark, tmp_path):
