@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from starsift.functions.catalogue import (
     is_known_brand,
@@ -30,6 +30,11 @@ def cast_columns(rows: DataFrame, types: Mapping[str, DataType | str]) -> DataFr
     return rows.withColumns({name: column(name).try_cast(to) for name, to in types.items()})
 
 
+def with_types(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` in its types, as needed after a sum has widened a decimal."""
+    return rows.select(*[column(field.name).cast(field.dataType) for field in schema])
+
+
 def is_complete() -> Column:
     """Whether a review has a product, a text and stars. NaN is missing; an empty text is not."""
     return F.col("asin").isNotNull() & F.col("review_text").isNotNull() & rating().isNotNull()

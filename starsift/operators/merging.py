@@ -1,32 +1,34 @@
 """Merging newly loaded rows into stored tables.
 
-Every merge writes only the rows that change. Repeating one changes nothing, and one that stopped
-midway is completed by running it again.
+Every merge writes only the rows or partitions that change. Repeating one changes nothing, and one
+that stopped midway is completed by running it again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import digest
-from starsift.functions.periods import midnight, review_month
-from starsift.operators.cleaning import is_complete
+from starsift.functions.periods import midnight, review_date
+from starsift.operators.cleaning import is_complete, with_types
 from starsift.operators.joins import join_null_safe
 from starsift.operators.ordering import keep_first
 from starsift.operators.scoring import SentimentModel
-from starsift.operators.totals import STARS, rating_totals
-from starsift.operators.trends import months_to_years, period_report
+from starsift.operators.totals import roll_up
+from starsift.operators.trends import month_totals, months_to_years, period_report, year_totals
 from starsift.sources.store import TableStore
-from starsift.workspace import materialize, run_together
+from starsift.workspace import materialize_table, run_together
 
 CATALOGUE = "catalogue"
 LABELLED_REVIEWS = "labelled_reviews"
 LABELLED_KEYS = ("text_key", "asin")
 PERIOD_TOTALS = "period_totals"
+MERGED_REVIEWS = "merged_reviews"
 
 
 def split_by_arrival(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -77,38 +79,49 @@ def merge_labelled_reviews(store: TableStore, reviews: DataFrame, model: Sentime
     store.upsert(LABELLED_REVIEWS, changes, keys)
 
 
-def merge_periods(
-    store: TableStore, reviews: DataFrame, products: DataFrame, load: Column | str
-) -> None:
+def merge_periods(store: TableStore, reviews: DataFrame, products: DataFrame) -> None:
     """Add reviews, however late, to the tables ``monthly_reviews`` and ``yearly_reviews``.
 
-    Rounded means cannot be added to, so the table ``period_totals`` keeps exact totals for each
-    ``load``: a name for these reviews, or a column such as their day of arrival. A load must be
-    given whole. Given again, it replaces its earlier totals instead of counting twice. Only the
-    periods that the reviews touch are recomputed.
+    Rounded means cannot be added to, so ``period_totals`` keeps one exact total per product and
+    month. All three tables are partitioned by year, and only the years that the reviews touch are
+    read and rewritten. A review that an earlier load held is not counted again.
     """
-    keys = ["asin", "review_month", "load"]
-    load = F.lit(load).cast("string").alias("load")
-    fresh = materialize(rating_totals(reviews, review_month().alias("review_month"), load))
-    totals = fresh.withColumn("is_fresh", F.lit(True))
+    used = ["review_id", "loaded_at", "asin", "overall", "unix_review_time"]
+    reviews = reviews.where("asin IS NOT NULL").select(*used, F.xxhash64(*used).alias("content"))
+    years = _distinct_values(reviews, F.zeroifnull(F.year(review_date())))
+    load = uuid.uuid4().hex
+    totals = month_totals(_claim_new_reviews(store, reviews, load))
+    columns = totals.schema
     if PERIOD_TOTALS in store:
-        stored = _of_same_years(store.read(PERIOD_TOTALS), fresh)
-        totals = totals.unionByName(stored.withColumn("is_fresh", F.lit(False)))
-        totals = keep_first(totals, keys, [F.desc("is_fresh")])
-    months = materialize(
-        totals.groupBy("asin", "review_month").agg(
-            F.sum("reviews").alias("reviews"), F.max("is_fresh").alias("touched"), *STARS.merged()
+        totals = roll_up(totals.unionByName(store.read(PERIOD_TOTALS, years)), "review_month")
+    totals = with_types(totals, columns)
+    store.replace_partitions(PERIOD_TOTALS, totals, _year("review_month"), load=load)
+
+    def report(name: str, period: str, to_period: Callable[[DataFrame], DataFrame]) -> None:
+        # A table that another job has published has no partitions, and is written whole.
+        is_own = name in store and store.state(name).partitioned
+        months = store.read(PERIOD_TOTALS, years if is_own else None)
+        store.replace_partitions(
+            name, period_report(to_period(months), products, period), _year(period)
         )
-    )
 
-    monthly = period_report(months.where("touched"), products, "review_month")
-    yearly = period_report(months_to_years(months), products, "review_year")
     run_together(
         store.spark,
-        lambda: store.upsert(PERIOD_TOTALS, fresh, keys),
-        lambda: store.upsert("monthly_reviews", monthly, ["asin", "review_month"]),
-        lambda: store.upsert("yearly_reviews", yearly, ["asin", "review_year"]),
+        lambda: report("monthly_reviews", "review_month", lambda months: months),
+        lambda: report("yearly_reviews", "review_year", months_to_years),
+    )
+
+
+def yearly_changes(store: TableStore, increment: DataFrame) -> DataFrame:
+    """The merged yearly table, marked by whether all, some or none of a row is the increment's."""
+    added = year_totals(increment).selectExpr("asin", "review_year", "reviews AS added")
+    merged = months_to_years(store.read(PERIOD_TOTALS)).select("asin", "review_year", "reviews")
+    keys = ["asin", "review_year"]
+    touched = join_null_safe(added, merged, keys, "inner").selectExpr(
+        *keys, "IF(added = reviews, 'inserted', 'updated') AS change_type"
     )
+    marked = join_null_safe(store.read("yearly_reviews"), touched, keys, "left")
+    return marked.fillna({"change_type": "kept"})
 
 
 def with_change_type(
@@ -126,8 +139,30 @@ def with_change_type(
     return joined.withColumn("change_type", change).drop("_earlier")
 
 
-def _of_same_years(totals: DataFrame, touched: DataFrame) -> DataFrame:
-    """The monthly totals whose product and year occur in ``touched``."""
-    year = F.substring("review_month", 1, 4).alias("year")
-    years = touched.select("asin", year).distinct()
-    return join_null_safe(totals.select("*", year), years, years.columns, "left_semi").drop("year")
+def _claim_new_reviews(store: TableStore, reviews: DataFrame, load: str) -> DataFrame:
+    """The reviews that no merged load holds, which are entered in ``merged_reviews`` as this one's.
+
+    An entry counts only once the totals list its load, so a merge can stop anywhere. Entries are
+    partitioned by month of arrival, and an increment reads only those of its own months.
+    """
+    keys = ["review_id", "content"]
+    reviews = reviews.withColumn(
+        "arrival", F.expr("zeroifnull(year(loaded_at) * 100 + month(loaded_at))")
+    )
+    entries = reviews.select(*keys, "arrival", F.lit(load).alias("load"))
+    if PERIOD_TOTALS in store:
+        merged = store.read(MERGED_REVIEWS, _distinct_values(reviews, F.col("arrival")))
+        merged = merged.where(F.col("load").isin(store.state(PERIOD_TOTALS).loads))
+        reviews = materialize_table(reviews.join(merged.select(*keys), keys, "left_anti"))
+        entries = merged.union(reviews.select(*keys, "arrival", F.lit(load)))
+    store.replace_partitions(MERGED_REVIEWS, entries, F.col("arrival"))
+    return reviews
+
+
+def _year(period: str) -> Column:
+    return F.zeroifnull(F.substring(period, 1, 4).cast("int"))
+
+
+def _distinct_values(rows: DataFrame, period: Column) -> set[int]:
+    """The calendar bounds how many years or months there can be."""
+    return {value for (value,) in rows.select(period).distinct().collect()}

@@ -1,7 +1,7 @@
 """Jobs that merge the rows loaded since ``cutoff`` into stored tables.
 
 Where the output folder does not hold the tables yet, they are first built from the earlier rows.
-Each job returns the merged table with a ``change_type`` that says what this run did to the row.
+Each job returns the merged table with a ``change_type`` that says what became of the row.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.operators.merging import (
     CATALOGUE,
@@ -21,6 +20,7 @@ from starsift.operators.merging import (
     merge_periods,
     split_by_arrival,
     with_change_type,
+    yearly_changes,
 )
 from starsift.operators.scoring import SentimentModel
 from starsift.sources.store import TableStore
@@ -35,12 +35,10 @@ def refresh_period_tables(
     """Merge new and late reviews into the monthly and yearly tables, and return the yearly one."""
     tables, store = SourceTables(spark, data_dir), TableStore(spark, output_dir)
     earlier, increment = split_by_arrival(tables.reviews, cutoff)
-    if not {PERIOD_TOTALS, "monthly_reviews", "yearly_reviews"} <= set(store.tables()):
-        merge_periods(store, earlier, tables.products, F.to_date("loaded_at"))
-    before = store.read("yearly_reviews")
-    merge_periods(store, increment, tables.products, F.to_date("loaded_at"))
-    after = store.read("yearly_reviews")
-    return with_change_type(after, before, ["asin", "review_year"], ["num_reviews"])
+    if PERIOD_TOTALS not in store:
+        merge_periods(store, earlier, tables.products)
+    merge_periods(store, increment, tables.products)
+    return yearly_changes(store, increment)
 
 
 def merge_scored_reviews(

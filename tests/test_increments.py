@@ -1,15 +1,24 @@
 """Merges can be repeated and interrupted."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from starsift.operators import merging
 from starsift.operators.scoring import SentimentModel
-from starsift.plans import increments
+from starsift.plans import increments, results
+from starsift.plans.increments_sql import REFRESH_PERIOD_TABLES
 from starsift.plans.products_sql import MONTHLY_REVIEWS, YEARLY_REVIEWS
 from starsift.sources.tables import SourceTables
-from tests.support import assert_matches_sql, assert_same_rows, failing_writes, source, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    failing_writes,
+    source,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -21,10 +30,13 @@ from tests.support import assert_matches_sql, assert_same_rows, failing_writes,
     ],
 )
 def test_the_same_increment_twice_changes_nothing(spark, awkward_dir, store, job):
-    job(spark, awkward_dir, store.root.path)
+    first = tuples(job(spark, awkward_dir, store.root.path))
     after_once = {name: tuples(store.read(name)) for name in store.tables()}
     again = job(spark, awkward_dir, store.root.path)
-    assert tuples(again.select("change_type").distinct()) == [("kept",)]
+    if job is increments.refresh_period_tables:
+        assert_same_rows(again, first)
+    else:
+        assert tuples(again.select("change_type").distinct()) == [("kept",)]
     for name, rows in after_once.items():
         assert_same_rows(store.read(name), rows)
 
@@ -36,13 +48,54 @@ def test_overlapping_increments_count_each_review_once(spark, awkward_dir, store
     assert_matches_sql(store.read("yearly_reviews"), awkward_dir, YEARLY_REVIEWS)
 
 
+def test_increments_of_one_day_add_up_whether_or_not_they_repeat_each_other(spark, store, tmp_path):
+    def arrivals(count: int, hour: int) -> list[dict]:
+        review = {"asin": "A", "unix_review_time": 0, "loaded_at": datetime(2023, 3, 1, hour)}
+        return [review] * count
+
+    loads, counts = [arrivals(3, 8), arrivals(2, 17), arrivals(3, 8) + arrivals(1, 20)], []
+    for step, reviews in enumerate(loads):
+        data_dir = write_tables(tmp_path / str(step), reviews=reviews, products=[{"asin": "A"}])
+        counts += [
+            increments.refresh_period_tables(spark, data_dir, store.root.path).first().num_reviews
+        ]
+    assert counts == [3, 5, 6]
+
+
+def test_changes_are_right_in_a_folder_that_the_main_job_filled(spark, awkward_dir, store):
+    for _ in range(2):
+        results.query_results(spark, awkward_dir, store.root.path)
+        merged = increments.refresh_period_tables(spark, awkward_dir, store.root.path)
+        assert_matches_sql(merged, awkward_dir, REFRESH_PERIOD_TABLES)
+
+
+def test_a_merge_opens_only_the_years_and_arrivals_that_it_touches(spark, store):
+    def merge(*years: int) -> None:
+        moments = [datetime(year, 6, 1) for year in years]
+        rows = [
+            {"asin": "A", "unix_review_time": int(at.timestamp()), "loaded_at": at}
+            for at in moments
+        ]
+        listings = source(spark, "products", [{"asin": "A"}])
+        merging.merge_periods(store, source(spark, "reviews", rows), listings)
+
+    merge(2020, 2023)
+    # The files of the other year are spoilt for the test, so that opening one would fail.
+    spoilt = list(Path(store.root.path).glob("*/*/partition=2020*/*.parquet"))
+    assert len(spoilt) == 4
+    for file in spoilt:
+        file.write_text("spoilt")
+    merge(2023)
+    assert tuples(store.read("yearly_reviews", [2023])) == [("A", "2023", 2, None)]
+
+
 @pytest.mark.parametrize("stopped_at", ["yearly_reviews", merging.PERIOD_TOTALS])
 def test_a_stopped_period_merge_is_completed_by_a_rerun(spark, awkward_dir, store, stopped_at):
     tables = SourceTables(spark, awkward_dir)
 
     def merge(part: int) -> None:
         reviews = tables.reviews.where(f"pmod(review_id, 3) = {part}")
-        merging.merge_periods(store, reviews, tables.products, f"part {part}")
+        merging.merge_periods(store, reviews, tables.products)
 
     merge(0)
     earlier = tuples(store.read(stopped_at))
