@@ -17,9 +17,9 @@ class Salting:
     """Spreads the popular values of a join key over many tasks, with or without adaptive execution.
 
     Join ``scatter(rows)`` to ``replicate(lookup)`` on ``keys``. Popularity is counted in
-    ``source``, which the rows were derived from, where it costs the scan of one column. Only a value
-    with more than one part's share is salted, and fewer values than there are parts can have that.
-    So the broadcast list is bounded.
+    ``source``, which the rows were derived from, where it costs the scan of one column. Only a
+    value with more than one part's share is salted, and fewer values than there are parts can have
+    that. So the broadcast list is bounded.
     """
 
     def __init__(self, source: DataFrame, key: str):
@@ -45,8 +45,6 @@ class Salting:
 
 def join_salted(rows: DataFrame, by_product: DataFrame, reviews: DataFrame) -> DataFrame:
     """Join single reviews, derived from ``reviews``, to the rows of their product."""
-    if _will_be_broadcast(by_product):
-        return rows.join(by_product, "asin")
     salting = Salting(reviews, "asin")
     scattered = salting.scatter(rows, "review_id")
     return scattered.join(salting.replicate(by_product), salting.keys).drop("_salt")
@@ -70,9 +68,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether Spark estimates a table to be within the session's limit for broadcast joins."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

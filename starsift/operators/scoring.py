@@ -14,20 +14,20 @@ from starsift.functions.reviews import sentiment_index, text_label
 from starsift.functions.text import feature_scorer, features
 from starsift.operators.cleaning import FIRST_REVIEW, clean_reviews, with_measures
 from starsift.operators.joins import join_salted, join_skewed
+from starsift.workspace import materialize_table
 
 # A model within both limits is broadcast. It takes at most about 70 MB, and typically a tenth.
 BROADCAST_FEATURES = 500_000
 BROADCAST_FEATURE_BYTES = 128
 
+MEASURES = ("vote_count", "review_length", "overall")
 SCORED_COLUMNS = (
     "asin",
     "brand",
     "review_text",
     "predicted_sentiment",
     "sentiment_index",
-    "vote_count",
-    "review_length",
-    "overall",
+    *MEASURES,
 )
 
 
@@ -91,7 +91,7 @@ class SentimentModel:
 
 def with_brands(rows: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each of ``rows``, derived from ``reviews``, once per distinct ``brand`` of its product."""
-    return join_salted(rows, _brands(products), reviews)
+    return join_salted(rows, product_brands(products), reviews)
 
 
 def totals_by_brand(totals: DataFrame, products: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def totals_by_brand(totals: DataFrame, products: DataFrame) -> DataFrame:
 
     From the clean reviews, this gives the figures of the scored table without building its rows.
     """
-    return join_skewed(totals, _brands(products), "asin")
+    return join_skewed(totals, product_brands(products), "asin")
 
 
 def measured_reviews(
@@ -114,16 +114,31 @@ def measured_reviews(
     return clean_reviews(with_measures(reviews if model is None else model.label(reviews)), prefer)
 
 
+def branded_texts(
+    reviews: DataFrame, products: DataFrame, prefer: Sequence[ColumnOrName] = FIRST_REVIEW
+) -> DataFrame:
+    """The clean reviews with their text, votes and length, once per brand.
+
+    Copies are dropped and brands attached on narrow rows. The text is then joined back by the
+    evenly spread ``review_id``, so it is shuffled at most once.
+    """
+    narrow = with_brands(
+        measured_reviews(reviews, prefer=prefer).drop("review_text"), products, reviews
+    )
+    # Once stored, their size is known, and few enough of them spare the texts even that shuffle.
+    narrow = materialize_table(narrow.select("review_id", "asin", "brand", *MEASURES))
+    return narrow.join(reviews.select("review_id", "review_text"), "review_id")
+
+
 def scored_reviews(
     reviews: DataFrame,
     products: DataFrame,
     model: SentimentModel,
     prefer: Sequence[ColumnOrName] = FIRST_REVIEW,
 ) -> DataFrame:
-    """The scored review table: one row per clean review and brand."""
-    labelled = measured_reviews(reviews, model, prefer)
-    return with_brands(labelled, products, reviews).select(*SCORED_COLUMNS)
+    """The scored review table: one row per clean review and brand. No dropped row is scored."""
+    return model.label(branded_texts(reviews, products, prefer)).select(*SCORED_COLUMNS)
 
 
-def _brands(products: DataFrame) -> DataFrame:
+def product_brands(products: DataFrame) -> DataFrame:
     return products.select("asin", "brand").where("brand IS NOT NULL").distinct()

@@ -11,6 +11,7 @@ from starsift.operators.scoring import (
     measured_reviews,
     scored_reviews,
     totals_by_brand,
+    with_brands,
 )
 from starsift.sources.csv_export import export_csv
 from starsift.sources.store import TableStore
@@ -49,7 +50,9 @@ def score_review_text(
 
 def predicted_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and mean votes per text label, and how votes go with length, stars and label."""
-    return votes.text_label_report(scored_table(SourceTables(spark, data_dir)))
+    tables = SourceTables(spark, data_dir)
+    scored = with_brands(labelled_reviews(tables), tables.products, tables.reviews)
+    return votes.text_label_report(scored)
 
 
 def sentiment_star_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from starsift.operators.scoring import with_brands
 from starsift.operators.totals import rating_totals
 from starsift.plans import browsing, categories, preparation, products, sentiment, votes
 from starsift.sources.deliveries import LandingTable
-from starsift.sources.loaders import load_reviews
+from starsift.sources.loaders import load_products, load_reviews
 from starsift.sources.tables import SourceTables
 from tests.support import settings
 
@@ -92,6 +92,21 @@ def test_reports_read_texts_once_and_never_shuffle_them(spark, sample_dir, plan,
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", text)
 
 
+def test_only_clean_reviews_are_scored_and_their_text_is_shuffled_once(
+    spark, sample_dir, plan, monkeypatch
+):
+    monkeypatch.setattr("starsift.operators.scoring.materialize_table", lambda rows: rows)
+    with settings(spark, AS_IF_LARGE):
+        text = plan(sentiment.scored_table(SourceTables(spark, sample_dir)))
+    assert sum("review_text" in columns for columns in shuffled_columns(text)) == 1
+    assert text.index("ArrowEvalPython") < text.index("Join") < text.index("WindowGroupLimit")
+
+
+def test_raw_files_are_parsed_without_a_shuffle(spark, sample_dir, plan):
+    delivery = LandingTable(SourceTables(spark, sample_dir).source_files)
+    assert "Exchange" not in plan(load_reviews(delivery)) + plan(load_products(delivery))
+
+
 def test_scoring_needs_no_shuffle(spark, sample_dir, plan):
     text = plan(sentiment.score_review_text(spark, sample_dir))
     assert "Exchange" not in text and "struct<review_id:bigint,review_text:string>" in text
