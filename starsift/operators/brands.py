@@ -26,7 +26,32 @@ def brand_stats(
     pass ``first_listings`` to count them once. A listing without reviews counts as one unrated
     review unless ``count_unreviewed`` is off.
     """
-    return _brand_totals(totals, products, count_unreviewed).select(
+    return brand_report(brand_totals(totals, brand_listings(products), count_unreviewed))
+
+
+def brand_listings(products: DataFrame) -> DataFrame:
+    return products.where(is_known_brand()).select("asin", "brand", lenient_price().alias("price"))
+
+
+def brand_totals(
+    totals: DataFrame, listings: DataFrame, count_unreviewed: bool = True
+) -> DataFrame:
+    """The additive figures behind ``brand_stats``, given ``brand_listings``."""
+    return (
+        join_skewed(listings, totals, "asin", "left")
+        .withColumn("reviews", F.coalesce("reviews", F.lit(int(count_unreviewed))))
+        .groupBy("brand")
+        .agg(
+            F.sum("reviews").alias("review_count"),
+            *STARS.merged(),
+            *_PRICE.totals("price", weight="reviews"),
+        )
+    )
+
+
+def brand_report(totals: DataFrame) -> DataFrame:
+    """The rounded means of ``brand_totals``."""
+    return totals.select(
         "brand",
         "review_count",
         STARS.rounded(1).alias("avg_stars"),
@@ -36,7 +61,7 @@ def brand_stats(
 
 def price_rating_correlation(totals: DataFrame, products: DataFrame) -> DataFrame:
     """Correlation and slope of mean stars on mean price, with every brand weighing the same."""
-    means = _brand_totals(totals, products, count_unreviewed=True).select(
+    means = brand_totals(totals, brand_listings(products)).select(
         _PRICE.value().alias("price"), STARS.value().alias("stars")
     )
     # Equal means can differ in their last bits, which must not pass for variation.
@@ -109,19 +134,3 @@ def sentiment_mismatch(labelled: DataFrame, products: DataFrame) -> DataFrame:
         (mismatches / reviews).alias("mismatch_rate"),
         (mismatches / reviews > usual_rate).alias("concern"),
     )
-
-
-def _brand_totals(totals: DataFrame, products: DataFrame, count_unreviewed: bool) -> DataFrame:
-    listings = products.where(is_known_brand()).select(
-        "asin", "brand", lenient_price().alias("price")
-    )
-    return (
-        join_skewed(listings, totals, "asin", "left")
-        .withColumn("reviews", F.coalesce("reviews", F.lit(int(count_unreviewed))))
-        .groupBy("brand")
-        .agg(
-            F.sum("reviews").alias("review_count"),
-            *STARS.merged(),
-            *_PRICE.totals("price", weight="reviews"),
-        )
-    )

@@ -52,17 +52,26 @@ def sentiment_by_answer(sentiments: DataFrame, answers: DataFrame) -> DataFrame:
 
     The arguments are ``sentiment_totals`` and ``answer_totals``.
     """
-    return (
-        answers.join(sentiments, "asin")
-        .groupBy(F.col("do_recommend").alias("recommendation"))
-        .agg(
-            F.expr("sum(double(answers) * sentiment) / sum(answers * reviews) AS avg_sentiment"),
-            F.expr("try_divide(sum(answers * votes), sum(answers * with_votes)) AS avg_votes"),
-            F.expr("sum(answers * reviews) AS count"),
-        )
+    return answer_report(pair_totals(sentiments, answers))
+
+
+def pair_totals(sentiments: DataFrame, answers: DataFrame) -> DataFrame:
+    """The additive figures behind ``sentiment_by_answer``."""
+    pairs = answers.join(sentiments, "asin").groupBy(F.col("do_recommend").alias("recommendation"))
+    return pairs.agg(
+        F.expr("sum(answers * reviews) AS count"),
+        F.expr("sum(double(answers) * sentiment) AS sentiment"),
+        F.expr("sum(answers * votes) AS votes"),
+        F.expr("sum(answers * with_votes) AS with_votes"),
     )
 
 
+def answer_report(totals: DataFrame) -> DataFrame:
+    """The means of ``pair_totals``."""
+    means = ["sentiment / count AS avg_sentiment", "try_divide(votes, with_votes) AS avg_votes"]
+    return totals.selectExpr("recommendation", *means, "count")
+
+
 def product_reception(labelled: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Each product's share of positive reviews beside its share of yes answers."""
     texts = labelled.groupBy("asin").agg(

@@ -34,8 +34,13 @@ def period_report(totals: DataFrame, products: DataFrame, period: str, *counts:
     Each listing of a product counts its reviews, and any further ``counts`` columns, once more;
     pass ``first_listings`` to count them once.
     """
+    return listed_periods(totals, listing_counts(products), period, *counts)
+
+
+def listed_periods(totals: DataFrame, listed: DataFrame, period: str, *counts: str) -> DataFrame:
+    """``period_report`` from ready ``listing_counts``."""
     listings = F.col("listings")
-    return totals.join(listing_counts(products), "asin").select(
+    return totals.join(listed, "asin").select(
         "asin",
         period,
         (F.col("reviews") * listings).alias("num_reviews"),

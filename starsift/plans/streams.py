@@ -28,7 +28,7 @@ def stream_clean_reviews(
     """Clean reviews as they arrive, passing each product's text on only once."""
     tables, store = SourceTables(spark, data_dir), TableStore(spark, output_dir)
     ingest.clean_arriving_reviews(tables.stream("reviews"), store).awaitTermination()
-    return store.read(ingest.CLEAN_REVIEWS)
+    return store.read(ingest.CLEAN_REVIEWS).drop("text_key")
 
 
 def stream_score_reviews(

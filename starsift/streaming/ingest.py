@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,11 +10,14 @@ from pyspark.sql.types import StructType
 from starsift.functions.columns import digest
 from starsift.functions.records import file_format
 from starsift.operators.cleaning import is_complete
-from starsift.operators.scoring import SentimentModel, with_brands
+from starsift.operators.joins import join_salted
+from starsift.operators.ordering import keep_first
+from starsift.operators.scoring import SentimentModel, product_brands
 from starsift.sources.deliveries import LandingTable
 from starsift.sources.loaders import load_reviews
 from starsift.sources.store import TableStore
-from starsift.streaming.runner import compacted, start_stream
+from starsift.streaming.runner import compacted, rows_with_keys, start_stream
+from starsift.workspace import materialize_table
 
 LOADED_FILES = "loaded_files"
 LOADED_REVIEWS = "loaded_reviews"
@@ -72,26 +72,19 @@ def clean_arriving_reviews(
 ) -> StreamingQuery:
     """Append the first complete copy of each product's text to ``clean_reviews``.
 
-    The state remembers a digest of every text, never the text itself.
+    The table is its own memory: a batch is checked against the digests stored beside the texts.
     """
     columns = ["asin", "review_text", "review_id", "overall"]
     keys = ["text_key", "asin"]
     keyed = reviews.where(is_complete()).select(*columns, digest("review_text").alias("text_key"))
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
-
-    # Streaming deduplication has no map side, so a much-copied review would flood a single task.
-    thinned = keyed.mapInArrow(drop_nearby_copies, keyed.schema)
-    clean = thinned.dropDuplicates(keys).drop("text_key")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        with compacted(batch) as rows:
-            store.append(CLEAN_REVIEWS, rows, batch_id=batch_id)
+        with compacted(keep_first(batch, keys, ["review_id"])) as first:
+            seen = rows_with_keys(store.read(CLEAN_REVIEWS).select(*keys), first, keys)
+            store.append(CLEAN_REVIEWS, first.join(seen, keys, "left_anti"), batch_id=batch_id)
 
-    store.create(CLEAN_REVIEWS, clean.schema)
-    return start_stream(clean, store, CLEAN_REVIEWS, write, interval)
+    store.create(CLEAN_REVIEWS, keyed.schema)
+    return start_stream(keyed, store, CLEAN_REVIEWS, write, interval)
 
 
 def score_arriving_reviews(
@@ -106,9 +99,10 @@ def score_arriving_reviews(
         "review_id bigint, brand string, asin string, predicted_sentiment string, "
         "sentiment_index int, overall double"
     )
+    brands = materialize_table(product_brands(products))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        scored = with_brands(model.label(batch), products, batch).select(*schema.names)
+        scored = join_salted(model.label(batch), brands, batch).select(*schema.names)
         store.append(SCORED_REVIEWS, scored, batch_id=batch_id)
 
     complete = reviews.where(is_complete()).select("review_id", "asin", "review_text", "overall")

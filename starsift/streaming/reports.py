@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.periods import day_number, review_month, review_time
 from starsift.functions.reviews import is_complaint, vote_count
-from starsift.operators.brands import brand_stats
-from starsift.operators.cleaning import product_answers
-from starsift.operators.reception import answer_totals, sentiment_by_answer, sentiment_totals
+from starsift.operators.brands import brand_listings, brand_report, brand_totals
+from starsift.operators.cleaning import product_answers, with_types
+from starsift.operators.reception import answer_report, answer_totals, pair_totals, sentiment_totals
 from starsift.operators.scoring import SentimentModel
-from starsift.operators.totals import STARS, rating_totals
-from starsift.operators.trends import period_report
+from starsift.operators.totals import STARS, listing_counts, rating_totals
+from starsift.operators.trends import listed_periods
 from starsift.sources.store import TableStore
-from starsift.streaming.runner import compacted, start_stream
-from starsift.workspace import run_together
+from starsift.streaming.runner import compacted, rows_with_keys, start_stream
+from starsift.workspace import materialize_table, run_together
 
 MONTHLY_REVIEWS = "live_monthly_reviews"
 BRAND_STATS = "live_brand_stats"
@@ -26,8 +27,10 @@ ANSWER_SENTIMENT = "live_answer_sentiment"
 NEGATIVE_BURSTS = "negative_bursts"
 
 PRODUCT_TOTALS = "product_totals"
+BRAND_TOTALS = "brand_totals"
 SENTIMENT_TOTALS = "sentiment_totals"
 ANSWER_TOTALS = "answer_totals"
+PAIR_TOTALS = "pair_totals"
 
 LATE_AFTER = "INTERVAL 168 HOURS"
 
@@ -46,13 +49,14 @@ def track_monthly_reviews(
             *STARS.totals("overall"),
         )
     )
+    listed = materialize_table(listing_counts(products))
 
     def report(changed: DataFrame) -> DataFrame:
-        return period_report(changed, products, "review_month", "late_reviews")
+        return listed_periods(changed, listed, "review_month", "late_reviews")
 
     def write(changed: DataFrame, _: int) -> None:
-        with compacted(report(changed)) as rows:
-            store.upsert(MONTHLY_REVIEWS, rows, ["asin", "review_month"])
+        with compacted(changed) as rows:
+            store.upsert(MONTHLY_REVIEWS, report(rows), ["asin", "review_month"])
 
     store.create(MONTHLY_REVIEWS, report(totals).schema)
     return start_stream(totals, store, MONTHLY_REVIEWS, write, interval, mode="update")
@@ -61,20 +65,25 @@ def track_monthly_reviews(
 def track_brand_stats(
     reviews: DataFrame, products: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep totals per product, and republish the brand table from them after each batch."""
-    totals = rating_totals(reviews)
-
-    def publish() -> None:
-        store.publish(BRAND_STATS, brand_stats(store.read(PRODUCT_TOTALS), products))
-
-    def write(changed: DataFrame, _: int) -> None:
-        with compacted(changed) as rows:
-            store.upsert(PRODUCT_TOTALS, rows, ["asin"])
-        publish()
+    """Keep totals per product and per brand, and update the brands that each batch touches."""
+    totals, listings = rating_totals(reviews), materialize_table(brand_listings(products))
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        with compacted(changed) as after:
+            touched = rows_with_keys(listings, after, ["asin"])
+            before = rows_with_keys(store.read(PRODUCT_TOTALS), after, ["asin"])
+            growth = _growth(brand_totals(before, touched), brand_totals(after, touched), "brand")
+            with compacted(growth) as gains:
+                _add_totals(store, BRAND_TOTALS, gains, ["brand"], batch_id)
+                brands = rows_with_keys(store.read(BRAND_TOTALS), gains, ["brand"])
+                store.upsert(BRAND_STATS, brand_report(brands), ["brand"], batch_id=batch_id)
+            # Last, so that a repeated batch still finds the totals that it started from.
+            store.upsert(PRODUCT_TOTALS, after, ["asin"], batch_id=batch_id)
 
     store.create(PRODUCT_TOTALS, totals.schema)
     if BRAND_STATS not in store:
-        publish()
+        unreviewed = store.publish(BRAND_TOTALS, brand_totals(store.read(PRODUCT_TOTALS), listings))
+        store.publish(BRAND_STATS, brand_report(unreviewed))
     return start_stream(totals, store, BRAND_STATS, write, interval, mode="update")
 
 
@@ -88,7 +97,7 @@ def track_answer_sentiment(
     """Keep sentiment and votes per recommendation answer current while both sources grow.
 
     A join of the two streams would hold every row for ever and emit every pair. Instead each side
-    adds to its own per-product totals, and the summary is republished from those.
+    adds to its own per-product totals, and a batch adds only the pairs that it brings about.
     """
     events = reviews.select("asin", "review_text", vote_count().alias("vote_count")).unionByName(
         product_answers(recommendations).select("asin", "do_recommend").dropna(),
@@ -99,20 +108,32 @@ def track_answer_sentiment(
         return sentiment_totals(model.label(rows.where("do_recommend IS NULL")))
 
     def summary() -> DataFrame:
-        rows = sentiment_by_answer(store.read(SENTIMENT_TOTALS), store.read(ANSWER_TOTALS))
-        return rows.withColumnRenamed("count", "pair_count")
+        return answer_report(store.read(PAIR_TOTALS)).withColumnRenamed("count", "pair_count")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        answers, answer_keys = answer_totals(batch), ["asin", "do_recommend"]
-        run_together(
-            store.spark,
-            lambda: _add_totals(store, SENTIMENT_TOTALS, of_reviews(batch), ["asin"], batch_id),
-            lambda: _add_totals(store, ANSWER_TOTALS, answers, answer_keys, batch_id),
-        )
+        with compacted(of_reviews(batch)) as texts, compacted(answer_totals(batch)) as answers:
+            old_texts = rows_with_keys(store.read(SENTIMENT_TOTALS), answers, ["asin"])
+            old_answers = rows_with_keys(store.read(ANSWER_TOTALS), texts, ["asin"])
+            pairs = pair_totals(
+                old_texts.union(texts), answers
+            ).union(pair_totals(texts, old_answers))
+            # First, while the totals of both sides are still those from before the batch.
+            with compacted(pairs) as gains:
+                _add_totals(store, PAIR_TOTALS, gains, ["recommendation"], batch_id)
+            run_together(
+                store.spark,
+                partial(_add_totals, store, SENTIMENT_TOTALS, texts, ["asin"], batch_id),
+                partial(
+                    _add_totals, store, ANSWER_TOTALS, answers, ["asin", "do_recommend"], batch_id
+                ),
+            )
         store.publish(ANSWER_SENTIMENT, summary())
 
     store.create(SENTIMENT_TOTALS, of_reviews(events).schema)
     store.create(ANSWER_TOTALS, answer_totals(events).schema)
+    store.create(
+        PAIR_TOTALS, pair_totals(*map(store.read, (SENTIMENT_TOTALS, ANSWER_TOTALS))).schema
+    )
     store.create(ANSWER_SENTIMENT, summary().schema)
     return start_stream(events, store, ANSWER_SENTIMENT, write, interval)
 
@@ -166,8 +187,19 @@ def _add_totals(
     store: TableStore, name: str, totals: DataFrame, keys: Sequence[str], batch_id: int
 ) -> None:
     """Add a batch's totals to the stored ones, once per batch id."""
-    amounts = [column for column in totals.columns if column not in keys]
-    stored = store.read(name).select(*keys, F.struct(*amounts).alias("stored"))
-    sums = [f"zeroifnull({amount}) + zeroifnull(stored.{amount}) AS {amount}" for amount in amounts]
-    updated = totals.join(stored, list(keys), "left").selectExpr(*keys, *sums)
-    store.upsert(name, updated, keys, batch_id=batch_id)
+    stored = store.read(name)
+    both = rows_with_keys(stored, totals, keys).unionByName(totals)
+    sums = [F.sum(amount).alias(amount) for amount in stored.columns if amount not in keys]
+    store.upsert(
+        name, with_types(both.groupBy(*keys).agg(*sums), stored.schema), keys, batch_id=batch_id
+    )
+
+
+def _growth(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """By how much each total rose. One that stayed infinite did not rise."""
+    rises = [
+        f"IF(new.{name} <=> old.{name}, 0, nvl(new.{name}, 0) - nvl(old.{name}, 0)) AS {name}"
+        for name in after.columns
+        if name != key
+    ]
+    return after.alias("new").join(before.alias("old"), key).selectExpr(key, *rises)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -59,6 +59,14 @@ def compacted(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that a ``compacted`` batch touches.
+
+    The batch's size is known by then. A small one is broadcast, so the table is not shuffled.
+    """
+    return stored.join(batch.select(*keys), list(keys), "left_semi")
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset state settings just long enough for a starting stream to copy them."""
