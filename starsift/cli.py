@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ from starsift.jobs import Job, all_jobs
 from starsift.operators import browsing
 from starsift.operators.charts import CHARTS, chart_points
 from starsift.operators.results import RESULT_TABLES, describe_tables
+from starsift.plans.browsing import export_result_view
 from starsift.session import build_session
 from starsift.sources.store import TableStore
 
@@ -30,9 +31,11 @@ OPTION_TYPES = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run one command, then print the start of its result or save all of it."""
-    options = build_parser().parse_args(arguments)
+    options = (parser or build_parser()).parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
     result = options.action(spark, options)
     if options.save:
@@ -45,10 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    run = commands.add_parser("run", help="run a job; 'run --help' lists them")
-    jobs = run.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        _add_job(jobs, name, job)
+    _add_jobs(commands.add_parser("run", help="run a job; 'run --help' lists them"), all_jobs())
 
     def browse(name: str, action: Action, *positional: str) -> argparse.ArgumentParser:
         command = _add_command(commands, name, action, action.__doc__)
@@ -63,7 +63,10 @@ def build_parser() -> argparse.ArgumentParser:
     preview = browse("preview", _preview, "table")
     preview.add_argument("--columns", nargs="+")
     preview.add_argument("--limit", type=int, default=browsing.PREVIEW_ROWS)
-    for command in (browse("filter", _filter, "table"), browse("facets", _facets, "table")):
+    export = browse("export", _export, "table")
+    export.add_argument("--to", metavar="FOLDER", help="by default inside the store")
+    for command in (browse("filter", _filter, "table"), browse("facets", _facets, "table"), export):
+        command.add_argument("--columns", nargs="+", help="filters may be on other columns too")
         for flag, value in (("--contains", "PATTERN"), ("--choose", "VALUE")):
             command.add_argument(
                 flag, type=_assignment, action="append", default=[], metavar=f"COLUMN={value}"
@@ -72,6 +75,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def job_parser(program: str, purpose: str, jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    """A command line that offers just the given jobs."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
+    _add_jobs(parser, jobs)
+    return parser
+
+
+def _add_jobs(parser: argparse.ArgumentParser, jobs: Mapping[str, Job]) -> None:
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
+        _add_job(commands, name, job)
+
+
 def _add_command(commands, name: str, action: Action, purpose: str) -> argparse.ArgumentParser:
     command = commands.add_parser(name, help=purpose.partition("\n")[0], description=purpose)
     command.set_defaults(action=action)
@@ -130,14 +146,30 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _filter(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Narrow a table: patterns apply to columns of over 50 values, and choices to the others."""
-    patterns, choices = dict(options.contains), defaultdict(list)
-    for name, value in options.choose:
-        choices[name].append(value)
+    patterns, choices = dict(options.contains), _choices(options)
     filters = {
-        name: browsing.ColumnFilter(patterns.get(name, ""), choices[name])
+        name: browsing.ColumnFilter(patterns.get(name, ""), choices.get(name, ()))
         for name in {*patterns, *choices}
     }
-    return browsing.faceted_filter(TableStore(spark, options.store).read(options.table), filters)
+    table = TableStore(spark, options.store).read(options.table)
+    return browsing.view(browsing.faceted_filter(table, filters), columns=options.columns)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the rows of a table that pass all filters as a plain CSV folder."""
+    view = {
+        "choices": _choices(options),
+        "patterns": dict(options.contains),
+        "columns": options.columns,
+    }
+    return export_result_view(spark, None, options.store, options.table, view, options.to)
+
+
+def _choices(options: argparse.Namespace) -> dict[str, list[str]]:
+    choices = defaultdict(list)
+    for name, value in options.choose:
+        choices[name].append(value)
+    return choices
 
 
 def _facets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +19,18 @@ def all_jobs() -> dict[str, Job]:
     """Every public function in ``starsift.plans`` that takes a session first, module by module."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, member in vars(importlib.import_module(found.name)).items():
-            is_own = inspect.isfunction(member) and member.__module__ == found.name
-            if is_own and not name.startswith("_") and _takes_session(member):
-                jobs[name] = member
+        jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_") and _takes_session(member)
+    }
+
+
 def _takes_session(function: Callable) -> bool:
     return next(iter(inspect.signature(function).parameters), None) == "spark"

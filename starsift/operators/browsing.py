@@ -70,6 +70,17 @@ def filter_contains(
     return table
 
 
+def view(
+    table: DataFrame,
+    choices: Mapping[str, Collection] | None = None,
+    patterns: Mapping[str, str] | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Chosen columns of the rows that pass both kinds of filter, which may be on other columns."""
+    kept = filter_contains(filter_values(table, choices or {}), patterns or {})
+    return kept.select(*map(column, columns or table.columns))
+
+
 def faceted_filter(table: DataFrame, filters: Mapping[str, ColumnFilter]) -> DataFrame:
     """Narrow a stored table column by column, by pattern or by choice.
 

@@ -18,6 +18,8 @@ MAP_SIDE_RANK_LIMIT = 1000
 # For deeper ranks a group is first ranked in this many independent parts.
 RANKING_PARTS = 256
 
+ONE_TASK_ROWS = 100_000
+
 
 def top_per_group(
     rows: DataFrame, groups: Sequence[ColumnOrName], order: Sequence[ColumnOrName], count: int
@@ -39,8 +41,11 @@ def keep_first(
 def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows of the table, with their ``position`` from 1.
 
-    Each task keeps its own best rows, so the window that numbers them sees only ``count``.
+    Each task keeps its own best rows, so the window that numbers them sees only ``count``. More
+    rows than one task should hold are numbered by many.
     """
+    if count > ONE_TASK_ROWS:
+        return with_position(rows, order).where(F.col("position") <= count)
     first = rows.orderBy(*order).limit(count)
     return first.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 

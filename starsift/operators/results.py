@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +13,20 @@ from starsift.functions.columns import ColumnOrName
 from starsift.operators.brands import brand_stats
 from starsift.operators.categories import category_stats
 from starsift.operators.cleaning import FIRST_LISTING, FIRST_REVIEW, clean_products
+from starsift.operators.comparison import change_summary, row_changes
 from starsift.operators.reception import (
     answer_totals,
     price_tier_ratings,
     sentiment_by_answer,
     sentiment_totals,
 )
-from starsift.operators.scoring import SentimentModel, scored_reviews
+from starsift.operators.scoring import SCORED_COLUMNS, SentimentModel, scored_reviews
 from starsift.operators.totals import PLAIN_STARS, rating_totals, roll_up
 from starsift.operators.trends import month_totals, months_to_years, period_report
 from starsift.operators.votes import length_summary, length_totals
 from starsift.sources.csv_export import export_csv
 from starsift.sources.store import TableStore
-from starsift.workspace import materialize, run_together
+from starsift.workspace import materialize, materialize_table, run_together
 
 
 @dataclass(frozen=True)
@@ -127,6 +128,37 @@ def publish_results(
     run_together(store.spark, from_clean_sources, from_raw_sources)
 
 
+def relabel_results(store: TableStore, answers: DataFrame, model: SentimentModel) -> DataFrame:
+    """Label the stored scored reviews anew, and replace the two tables that depend on labels.
+
+    Returns their number and mean stars per brand, old and new label. The scored table is replaced
+    last, so a rerun after a stop still finds the old labels and reports the same.
+    """
+    stored = store.read("review_sentiment").withColumnRenamed("predicted_sentiment", "old_label")
+    relabelled = materialize_table(model.label(stored))
+    scored = relabelled.select(*SCORED_COLUMNS)
+    by_answer = sentiment_by_answer(sentiment_totals(scored), answer_totals(answers))
+    store.publish("df_recommend_sentiment", by_answer)
+    export_csv(scored, store.export_folder("review_sentiment"))
+    store.publish("review_sentiment", scored)
+    shifts = relabelled.groupBy(
+        "brand", "old_label", F.col("predicted_sentiment").alias("new_label")
+    )
+    return shifts.agg(F.count("*").alias("review_count"), F.avg("overall").alias("avg_stars"))
+
+
+def compare_results(old: TableStore, new: TableStore, output: TableStore) -> DataFrame:
+    """Store the ``row_changes`` of every result table as ``<table>_changes``, and count them."""
+
+    def compare(name: str) -> DataFrame:
+        after = new.read(name)
+        changes = row_changes(old.read(name), after, RESULT_TABLES[name].key)
+        summary = change_summary(output.publish(f"{name}_changes", changes), after.count())
+        return summary.select(F.lit(name).alias("table_name"), "*")
+
+    return _union(run_together(output.spark, *[partial(compare, name) for name in RESULT_TABLES]))
+
+
 def period_tables(months: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
     """The monthly and the yearly table by name, from materialized ``month_totals``."""
     return {

@@ -1,6 +1,8 @@
 """Jobs behind a browser of the results: previews, filters, facets, rankings and chart data.
 
 They apply the operators of ``starsift.operators.browsing``, which take any table, to the results.
+A job that names a stored ``table`` only reads it. The scored reviews are built from ``data_dir``
+first if the output folder does not hold them yet.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from starsift.operators.ordering import top_rows
 from starsift.operators.results import RESULT_TABLES
 from starsift.operators.scoring import (
     SentimentModel,
+    branded_texts,
     measured_reviews,
     totals_by_brand,
     with_brands,
@@ -27,8 +30,10 @@ from starsift.operators.totals import rating_totals
 from starsift.operators.trends import month_totals, period_report, year_totals
 from starsift.plans.sentiment import labelled_reviews, scored_table
 from starsift.plans.votes import length_report
+from starsift.sources.csv_export import export_csv, read_csv_export
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
+from starsift.workspace import materialize_table
 
 # Saved filters: unhappy reviews about hardware, voted reviews about power, and clear-cut years.
 HARDWARE_COMPLAINTS = {
@@ -41,6 +46,13 @@ HARDWARE_COMPLAINTS = {
 POWER_MENTIONS = {"vote_count": "[1-9]", "brand": "", "review_text": "batter(y|ies)|charg|énorme"}
 CLEAR_CUT_YEARS = {"review_year": ("2019", "2022", "2023"), "avg_stars": (1, 4.5, 5), "asin": ()}
 
+# The view of the scored reviews that is exported unless another is asked for.
+UNHAPPY_VIEW = {
+    "choices": {"predicted_sentiment": ("negative", "Unknown")},
+    "patterns": {"brand": "a|e"},
+    "columns": ("review_text", "asin", "overall", "vote_count"),
+}
+
 SOURCE_FACETS = {
     "reviews": ("asin", "reviewer_id", "review_text", "summary", "overall", "unix_review_time"),
     "products": ("asin", "brand", "price", "categories"),
@@ -62,7 +74,7 @@ def preview_table(
     reviewed = tables.reviews.where(is_complete()).select("asin").distinct()
     branded = tables.products.where("brand IS NOT NULL").select("asin").distinct()
     leading = reviewed.join(branded, "asin").orderBy("asin").limit(limit)
-    candidates = tables.reviews.join(F.broadcast(leading), "asin")
+    candidates = tables.reviews.join(materialize_table(leading), "asin")
     reviews = with_brands(measured_reviews(candidates), tables.products, candidates)
     page = browsing.preview(reviews, limit=limit, order=RESULT_TABLES["review_sentiment"].key)
     return SentimentModel(tables.lexicon).label(page).select("position", *columns)
@@ -91,24 +103,50 @@ def filter_contains(
 ) -> DataFrame:
     """Search the clean, branded reviews by a pattern per column, ignoring case."""
     tables = SourceTables(spark, data_dir)
-    reviews = with_brands(measured_reviews(tables.reviews), tables.products, tables.reviews)
-    found = browsing.filter_contains(reviews, patterns)
+    found = browsing.filter_contains(branded_texts(tables.reviews, tables.products), patterns)
     return found.select("review_id", "brand", "asin", "review_text", "vote_count", "overall")
 
 
 def faceted_filter(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     output_dir: str | None = None,
     filters: Mapping[str, ColumnFilter] = HARDWARE_COMPLAINTS,
+    table: str = "review_sentiment",
+) -> DataFrame:
+    """Narrow a stored table column by column: by pattern or by choice, as its values allow."""
+    return browsing.faceted_filter(
+        _browsed(TableStore(spark, output_dir), table, data_dir), filters
+    )
+
+
+def column_facets(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    output_dir: str | None = None,
+    table: str = "review_sentiment",
 ) -> DataFrame:
-    """Narrow the scored reviews column by column: by pattern or by choice, as its values allow."""
-    return browsing.faceted_filter(_stored_scored_table(spark, data_dir, output_dir), filters)
+    """The kind of filter and the choices to offer for each column of a stored table."""
+    return browsing.column_facets(_browsed(TableStore(spark, output_dir), table, data_dir))
 
 
-def column_facets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The kind of filter and the choices to offer for each column of the scored reviews."""
-    return browsing.column_facets(_stored_scored_table(spark, data_dir, output_dir))
+def export_result_view(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    output_dir: str | None = None,
+    table: str = "review_sentiment",
+    view: Mapping = UNHAPPY_VIEW,
+    export_dir: str | None = None,
+) -> DataFrame:
+    """Export chosen rows and columns of a stored table as plain CSV, and return them as read back.
+
+    ``view`` holds the ``choices``, ``patterns`` and ``columns``, each optional. The files go to
+    ``export_dir``, by default ``csv-exports/<table>_view`` in the output folder.
+    """
+    store = TableStore(spark, output_dir)
+    folder = export_dir or store.export_folder(f"{table}_view")
+    export_csv(browsing.view(_browsed(store, table, data_dir), **view), folder)
+    return read_csv_export(spark, folder)
 
 
 def approx_column_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +204,7 @@ def top_brands_and_categories(spark: SparkSession, data_dir: str, count: int = 2
     return brands.unionByName(categories)
 
 
-def _stored_scored_table(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    scored = scored_table(SourceTables(spark, data_dir))
-    return TableStore(spark, output_dir).publish("review_sentiment", scored)
+def _browsed(store: TableStore, name: str, data_dir: str | None) -> DataFrame:
+    if name == "review_sentiment" and name not in store and data_dir is not None:
+        return store.publish(name, scored_table(SourceTables(store.spark, data_dir)))
+    return store.read(name)

@@ -84,3 +84,7 @@ TOP_BRANDS_AND_CATEGORIES = f"""
         UNION ALL
         SELECT 'category', * FROM ({CATEGORY_STATS}))
     QUALIFY position <= 20"""
+
+EXPORT_RESULT_VIEW = f"""
+    SELECT review_text, asin, overall, vote_count FROM ({SCORED_REVIEWS})
+    WHERE predicted_sentiment IN ('negative', 'Unknown') AND regexp_matches(brand, 'a|e', 'i')"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,21 @@ from pyspark.sql import functions as F
 
 from starsift.operators.charts import CHARTS, chart_points
 from starsift.operators.cleaning import product_answers
+from starsift.operators.merging import split_by_arrival
 from starsift.operators.results import (
+    compare_results,
     control_totals,
     describe_tables,
     period_tables,
     publish_results,
+    relabel_results,
 )
 from starsift.operators.scoring import SentimentModel
-from starsift.operators.training import fit_weights
+from starsift.operators.training import FEATURE_LIMIT, fit_weights
 from starsift.operators.trends import month_totals
-from starsift.sources.deliveries import Delivery, LandingFolder, LandingTable
-from starsift.sources.loaders import load_answers, load_products, load_reviews
+from starsift.plans.increments import LOAD_CUTOFF
+from starsift.sources.accounting import LOADERS, check_source
+from starsift.sources.deliveries import LandingFolder, LandingTable
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
 from starsift.workspace import materialize, materialize_table, run_together
@@ -51,13 +56,8 @@ def results_from_files(
 ) -> DataFrame:
     """Publish the eight result tables from the raw files in the landing table."""
     tables = SourceTables(spark, data_dir)
-    return _publish_from_deliveries(
-        TableStore(spark, output_dir),
-        LandingTable(tables.source_files, "reviews"),
-        LandingTable(tables.source_files, "products"),
-        LandingTable(tables.source_files, "recommendations"),
-        tables.lexicon,
-    )
+    sources = [load(LandingTable(tables.source_files, name)) for name, load in LOADERS.items()]
+    return _publish_from_files(TableStore(spark, output_dir), *sources, tables.lexicon)
 
 
 def results_from_folders(
@@ -71,13 +71,59 @@ def results_from_folders(
     """Publish the eight result tables from three raw files, or folders of them.
 
     Without ``weights``, a sentiment model is learned from the stars of the reviews themselves.
+    Files that are not read whole give a warning, and a source without any good row an error.
     """
-    return _publish_from_deliveries(
-        TableStore(spark, output_dir),
-        LandingFolder(spark, reviews),
-        LandingFolder(spark, products),
-        LandingFolder(spark, recommendations),
-        weights,
+    sources = []
+    for (name, load), place in zip(LOADERS.items(), (reviews, products, recommendations)):
+        delivery = LandingFolder(spark, place, name)
+        sources.append(load(delivery))
+        check_source(place, delivery, sources[-1])
+    return _publish_from_files(TableStore(spark, output_dir), *sources, weights)
+
+
+def swap_sentiment_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the results, move them to a model learned from stars, and show how labels shift."""
+    tables, store = SourceTables(spark, data_dir), _publish_from_tables(spark, data_dir, output_dir)
+    weights = fit_weights(tables.reviews, FEATURE_LIMIT)
+    return relabel_stored_results(spark, store.root.path, tables.recommendations, weights)
+
+
+def relabel_stored_results(
+    spark: SparkSession, output_dir: str, recommendations: DataFrame, weights: DataFrame
+) -> DataFrame:
+    """Move stored results to any model, and count each brand's reviews by old and new label."""
+    store, answers = TableStore(spark, output_dir), product_answers(recommendations)
+    return relabel_results(store, answers, SentimentModel(weights))
+
+
+def compare_result_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = LOAD_CUTOFF
+) -> DataFrame:
+    """What the rows loaded since ``cutoff`` change in each of the eight result tables.
+
+    The output folder gets both runs and their differences, as ``old``, ``new`` and ``changes``.
+    """
+    tables, root = SourceTables(spark, data_dir), TableStore(spark, output_dir).root
+    old, new, changes = ((root / name).path for name in ("old", "new", "changes"))
+    model = SentimentModel(tables.lexicon)
+
+    def publish(folder: str, reviews: DataFrame, products: DataFrame, feed: DataFrame) -> None:
+        publish_results(TableStore(spark, folder), reviews, products, product_answers(feed), model)
+
+    everything = [tables.reviews, tables.products, tables.recommendations]
+    earlier = [split_by_arrival(rows, cutoff)[0] for rows in everything]
+    run_together(spark, partial(publish, old, *earlier), partial(publish, new, *everything))
+    return compare_stored_results(spark, old, new, changes)
+
+
+def compare_stored_results(
+    spark: SparkSession, old_dir: str, new_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the differences between two stored runs, and store the rows as ``<table>_changes``."""
+    return compare_results(
+        *[TableStore(spark, folder) for folder in (old_dir, new_dir, output_dir)]
     )
 
 
@@ -111,33 +157,30 @@ def _publish_from_tables(spark: SparkSession, data_dir: str, output_dir: str | N
     return store
 
 
-def _publish_from_deliveries(
+def _publish_from_files(
     store: TableStore,
-    reviews: Delivery,
-    products: Delivery,
-    recommendations: Delivery,
+    reviews: DataFrame,
+    listings: DataFrame,
+    answers: DataFrame,
     weights: DataFrame | None,
 ) -> DataFrame:
-    def parse_reviews() -> DataFrame:
-        used = ["asin", "review_text", "overall", "helpful", "unix_review_time"]
-        number = F.monotonically_increasing_id().alias("review_id")
-        return materialize_table(load_reviews(reviews).select(number, *used))
-
-    def parse_listings() -> DataFrame:
-        used = ["asin", "brand", "price", "categories"]
-        return materialize_table(load_products(products).select(*used))
-
-    def parse_answers() -> DataFrame:
-        return materialize_table(load_answers(recommendations).select("asin", "do_recommend"))
-
-    parsed_reviews, listings, answers = run_together(
-        store.spark, parse_reviews, parse_listings, parse_answers
+    def parse(rows: DataFrame, *used: str) -> DataFrame:
+        # File sizes are very uneven, so the columns in use are spread out once they are parsed.
+        spread = rows.select(*used).hint("rebalance")
+        return materialize_table(spread.withColumn("number", F.monotonically_increasing_id()))
+
+    reviews, listings, answers = run_together(
+        store.spark,
+        partial(parse, reviews, "asin", "review_text", "overall", "helpful", "unix_review_time"),
+        partial(parse, listings, "asin", "brand", "price", "categories"),
+        partial(parse, answers, "asin", "do_recommend"),
     )
-    model = SentimentModel(fit_weights(parsed_reviews) if weights is None else weights)
+    reviews = reviews.withColumnRenamed("number", "review_id")
+    model = SentimentModel(fit_weights(reviews) if weights is None else weights)
     # Copies are told apart by their values, so that the order of files and records plays no role.
     publish_results(
         store,
-        parsed_reviews,
+        reviews,
         listings,
         answers,
         model,

@@ -3,6 +3,8 @@
 from starsift.plans.brands_sql import BRAND_STATS
 from starsift.plans.browsing_sql import SHARE_OF_TOTAL
 from starsift.plans.categories_sql import CATEGORY_STATS, PRICE_TIER_RATINGS
+from starsift.plans.common_sql import BRANDED_REVIEWS, REVIEW_LABELS
+from starsift.plans.models_sql import FIT_SENTIMENT_MODEL
 from starsift.plans.products_sql import MONTHLY_REVIEWS, YEARLY_REVIEWS
 from starsift.plans.sentiment_sql import RECOMMENDATION_SENTIMENT, REVIEW_SENTIMENT
 from starsift.plans.votes_sql import REVIEW_LENGTH_SUMMARY
@@ -33,6 +35,15 @@ QUERY_RESULTS = f"""
         max(m.num_reviews) AS peak_reviews
     FROM ({MONTHLY_REVIEWS}) m WHERE review_month IS NOT NULL GROUP BY asin, review_year"""
 
+SWAP_SENTIMENT_MODEL = f"""
+    SELECT brand, o.predicted_sentiment AS old_label, n.predicted_sentiment AS new_label,
+        count(*) AS review_count, avg(overall) AS avg_stars
+    FROM ({BRANDED_REVIEWS})
+    JOIN ({REVIEW_LABELS}) o USING (review_id)
+    JOIN (WITH sentiment_lexicon AS ({FIT_SENTIMENT_MODEL}) FROM ({REVIEW_LABELS})) n
+        USING (review_id)
+    GROUP BY ALL"""
+
 
 def _chart(name: str, kind: str, label: str, measures: list[str], rows: str | None = None) -> str:
     order = "row_count DESC, label" if measures == ["row_count"] else "label, series"

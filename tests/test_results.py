@@ -1,11 +1,17 @@
 """The main job from tables and from files, and browsing what it stores from the command line."""
 
+import math
+from datetime import datetime
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from starsift.cli import build_parser, main
 from starsift.jobs import all_jobs
-from starsift.plans import results, sentiment
+from starsift.operators.comparison import row_changes
+from starsift.operators.results import RESULT_TABLES
+from starsift.operators.training import fit_weights
+from starsift.plans import browsing, results, sentiment
 from starsift.plans.files import tables_from_folders
 from starsift.plans.results_sql import PUBLISH_ALL_RESULTS, TABLE_CONTENTS
 from starsift.sources.csv_export import read_csv_export
@@ -16,6 +22,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     failing_writes,
+    frame,
     read_table,
     run_sql,
     tuples,
@@ -23,6 +30,9 @@ from tests.support import (
     write_tables,
 )
 
+# The deliveries hold files of other kinds on purpose.
+pytestmark = pytest.mark.filterwarnings("ignore:.* skipped, such as")
+
 DATASETS = ["reviews", "products", "recommendations"]
 
 
@@ -102,7 +112,9 @@ def test_raw_files_become_source_tables_for_the_other_jobs(spark, sample_dir, tm
 
     ids = {review["review_id"] for review in read_table(data_dir, "reviews")}
     assert len(ids) == len(by_hand.review_rows(files))
-    assert len(read_table(data_dir, "sentiment_lexicon")) == 200
+    learned = fit_weights(SourceTables(spark, data_dir).reviews).select("feature", "weight")
+    assert not learned.isEmpty()
+    assert_same_rows(SourceTables(spark, data_dir).lexicon, learned)
     write_tables(tmp_path / "tables")
     assert_matches_sql(results.publish_all_results(spark, data_dir), data_dir, PUBLISH_ALL_RESULTS)
     with pytest.raises(AnalysisException, match="already exists"):
@@ -123,6 +135,106 @@ def test_a_rerun_completes_a_run_that_stopped(spark, awkward_dir, store, tmp_pat
     assert_all_tables_match(store, awkward_dir)
 
 
+def test_a_stopped_swap_is_completed_and_equals_a_run_with_the_new_model(
+    spark, awkward_dir, store, tmp_path
+):
+    tables = {name: read_table(awkward_dir, name) for name in DATASETS}
+    flipped = [
+        row | {"weight": -row["weight"]} for row in read_table(awkward_dir, "sentiment_lexicon")
+    ]
+    with_new_model = write_tables(tmp_path / "new", **tables, sentiment_lexicon=flipped)
+    new = SourceTables(spark, with_new_model)
+    results.publish_all_results(spark, awkward_dir, store.root.path)
+    states = {name: store.state(name) for name in store.tables()}
+
+    with failing_writes("review_sentiment"), pytest.raises(InterruptedError):
+        results.relabel_stored_results(spark, store.root.path, new.recommendations, new.lexicon)
+    shifts = results.relabel_stored_results(
+        spark, store.root.path, new.recommendations, new.lexicon
+    )
+    assert ("negative", "positive") in tuples(shifts.select("old_label", "new_label"))
+    assert_all_tables_match(store, with_new_model)
+    replaced = {name for name, state in states.items() if store.state(name) != state}
+    assert replaced == {"review_sentiment", "df_recommend_sentiment"}
+
+
+def test_two_runs_are_compared_row_by_row(spark, awkward_dir, tmp_path):
+    def earlier(name: str) -> list[dict]:
+        return [
+            row
+            for row in read_table(awkward_dir, name)
+            if (row["loaded_at"] or datetime.max).year < 2023
+        ]
+
+    old_dir = write_tables(
+        tmp_path / "old",
+        **{name: earlier(name) for name in DATASETS},
+        sentiment_lexicon=read_table(awkward_dir, "sentiment_lexicon"),
+    )
+
+    def compare(name: str) -> tuple:
+        runs = [
+            run_sql(folder, TABLE_CONTENTS[name][0]).to_pylist()
+            for folder in (old_dir, awkward_dir)
+        ]
+        old, new = ({(*map(row.get, RESULT_TABLES[name].key),): row for row in run} for run in runs)
+        differences = [
+            [
+                column
+                for column, value in new[key].items()
+                if value != pytest.approx(old[key][column], abs=1e-9)
+            ]
+            for key in old.keys() & new.keys()
+        ]
+        same = differences.count([])
+        added, removed = len(new.keys() - old.keys()), len(old.keys() - new.keys())
+        counts = added, removed, len(differences) - same, same
+        return name, *counts, sorted(set().union(*differences))
+
+    expected = [*map(compare, RESULT_TABLES)]
+    assert_same_rows(
+        results.compare_result_runs(spark, awkward_dir, str(tmp_path / "runs")), expected
+    )
+    changes = TableStore(spark, str(tmp_path / "runs" / "changes"))
+    assert all(changes.read(f"{row[0]}_changes").count() == sum(row[1:4]) for row in expected)
+
+
+def test_null_keys_match_and_odd_doubles_equal_only_themselves(spark):
+    pairs = {
+        None: (1.0, 1 + 1e-10),
+        "nan": (math.nan,) * 2,
+        "inf": (math.inf,) * 2,
+        "null": (None,) * 2,
+    }
+    pairs |= {"to nan": (None, math.nan), "moved": (1.0, 1 + 1e-8)}
+    old, new = (
+        frame(
+            spark,
+            "name string, value double",
+            [(own, None), *[(key, pair[side]) for key, pair in pairs.items()]],
+        )
+        for side, own in enumerate(["gone", "come"])
+    )
+    expected = [("gone", "removed", []), ("come", "added", [])]
+    expected += [(name, "changed", ["value"]) for name in ("to nan", "moved")]
+    assert_same_rows(row_changes(old, new, ["name"]).drop("old", "new"), expected)
+
+
+def test_browsing_and_exporting_leave_the_stored_table(spark, sample_dir, published, tmp_path):
+    store = TableStore(spark, published)
+    state = store.state("review_sentiment")
+    for job in (browsing.faceted_filter, browsing.column_facets, browsing.export_result_view):
+        job(spark, sample_dir, published)
+    assert store.state("review_sentiment") == state
+
+    view = ["--contains", "brand=^acme$", "--columns", "review_count", "--to", str(tmp_path)]
+    main(["export", published, "brand_stats", *view])
+    expected = store.read("brand_stats").where(
+        "lower(brand) = 'acme'"
+    ).selectExpr("string(review_count)")
+    assert_same_rows(spark.read.csv(str(tmp_path), header=True), expected)
+
+
 def test_the_scored_table_is_also_exported_on_its_own(spark, awkward_dir, store):
     scored = sentiment.review_sentiment(spark, awkward_dir, store.root.path)
     assert store.tables() == ["review_sentiment"]
@@ -165,10 +277,14 @@ def test_a_filtered_table_can_be_saved(spark, published, tmp_path):
         "overall=1.0",
         "--choose",
         "overall=2",
+        "--columns",
+        "brand",
+        "asin",
     ]
     main(["filter", published, "review_sentiment", *filters, "--save", str(tmp_path / "found")])
     scored = TableStore(spark, published).read("review_sentiment")
-    expected = tuples(scored.where("review_text LIKE '%refund%' AND overall IN (1, 2)"))
+    found = scored.where("review_text LIKE '%refund%' AND overall IN (1, 2)")
+    expected = tuples(found.select("brand", "asin"))
     assert expected
     assert_same_rows(spark.read.parquet(str(tmp_path / "found")), expected)
 
