@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.operators import adjustment, trends, variants
+from starsift.operators import adjustment, scorecards, trends, variants
+from starsift.plans.sentiment import labelled_reviews
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
 
@@ -31,6 +32,15 @@ def product_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly_trend(tables.reviews, tables.products)
 
 
+def product_scorecard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish a row per product: its first category, rating, sentiment and most voted review."""
+    tables = SourceTables(spark, data_dir)
+    cards = scorecards.product_scorecards(labelled_reviews(tables), tables.products)
+    return TableStore(spark, output_dir).publish("product_scorecard", cards)
+
+
 def rating_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a product was rated a full star or more below its own history."""
     return trends.rating_drops(SourceTables(spark, data_dir).reviews)

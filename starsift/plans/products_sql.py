@@ -1,11 +1,15 @@
 """The product jobs in DuckDB SQL."""
 
 from starsift.plans.common_sql import (
+    CATEGORY_ENTRIES,
     CLEAN_REVIEWS,
+    FIRST_LISTINGS,
     MONTH,
+    REVIEW_LABELS,
     STARS,
     TIDY_ANSWERS,
     TIME,
+    VOTES,
     YEAR,
     exact_sum,
     rounded_mean,
@@ -74,3 +78,20 @@ FILL_MISSING_BRANDS = f"""
     SELECT asin, brand AS inferred_brand, hops
     FROM (SELECT DISTINCT asin FROM products WHERE asin IS NOT NULL) LEFT JOIN reached USING (asin)
     WHERE hops IS DISTINCT FROM 0"""
+
+PRODUCT_SCORECARD = f"""
+    WITH firsts AS (
+        SELECT product_row_id, first(category ORDER BY path_number, depth) AS category,
+            true AS filed
+        FROM ({CATEGORY_ENTRIES}) GROUP BY product_row_id),
+    figures AS (
+        SELECT asin, count(*) AS reviews, avg(overall) AS avg_stars,
+            avg((predicted_sentiment = 'negative')::INTEGER) AS negative_share,
+            first(review_id ORDER BY {VOTES} DESC NULLS LAST, review_id) AS top_review_id,
+            first(predicted_sentiment ORDER BY {VOTES} DESC NULLS LAST, review_id) AS top_label
+        FROM ({CLEAN_REVIEWS}) JOIN ({REVIEW_LABELS}) USING (review_id) GROUP BY asin)
+    SELECT asin, title, brand, if(filed, category, 'Unknown') AS first_category,
+        coalesce(reviews, 0) AS review_count, avg_stars, negative_share, top_review_id,
+        coalesce(top_label, 'Unknown') AS top_review_sentiment
+    FROM ({FIRST_LISTINGS})
+    LEFT JOIN firsts USING (product_row_id) LEFT JOIN figures USING (asin)"""
