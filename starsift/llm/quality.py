@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.rows import let, named, text_or_empty, unwrap, wrap
+from starsift.llm.rows import let, named, text_or_empty
 
 REPEAT_WINDOW = 5
 
@@ -61,15 +61,21 @@ def judge_quality(
     empty text has zero of everything. A text whose ``language`` is null or not given is spared the
     rules that name languages.
     """
-    judged = _judged(documents, rules, language)
-    return unwrap(judged, **{name: F.col(name) for name in judged.columns[1:]})
+    # The counts wait as a struct in a column that is replaced anyway. Filters are not pushed
+    # through a generator, so a later one on the verdict does not measure the text again.
+    measured = documents.withColumn("kept", F.explode(F.array(text_measures(text_or_empty()))))
+    counts = {name: F.col("kept")[name] for name in measured.schema["kept"].dataType.names}
+    broken = _broken_rules(F.col("kept"), rules, language)
+    return measured.withColumns({**counts, "broken_rules": broken, "kept": F.size(broken) == 0})
 
 
 def keep_good_documents(
     documents: DataFrame, rules: Sequence[Rule] = RULES, language: Column | None = None
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with their own columns only."""
-    return unwrap(_judged(documents, rules, language).where("kept"))
+    counts = text_measures(text_or_empty())
+    broken = let(counts, lambda measured: _broken_rules(measured, rules, language))
+    return documents.where(F.size(broken) == 0)
 
 
 def text_measures(text: Column) -> Column:
@@ -103,23 +109,16 @@ def text_measures(text: Column) -> Column:
     return let(F.struct(*named(words=words, lines=lines)), count)
 
 
-def _judged(documents: DataFrame, rules: Sequence[Rule], language: Column | None) -> DataFrame:
-    language = F.lit(None).cast("string") if language is None else language
-    wrapped = wrap(documents, text=text_or_empty(), language=language)
-    # Filters are not pushed through a generator, so one on the verdict does not measure again.
-    measured = wrapped.select("row", "language", F.inline(F.array(text_measures(F.col("text")))))
-    names = F.array(*[F.when(_breaks(rule), rule.name) for rule in rules]).cast("array<string>")
-    broken = F.array_compact(names)
-    verdict = {"broken_rules": broken, "kept": F.size(broken) == 0}
-    return measured.withColumns(verdict).drop("language")
+def _broken_rules(counts: Column, rules: Sequence[Rule], language: Column | None) -> Column:
+    def breaks(rule: Rule) -> Column:
+        value = F.try_divide(counts[rule.measure], counts[rule.per] if rule.per else F.lit(1))
+        applies = counts["n_words"] >= rule.from_words
+        if rule.languages is not None:
+            applies &= F.lit(language).isin(*rule.languages)
+        return applies & ((value < F.lit(rule.least)) | (value > F.lit(rule.most)))
 
-
-def _breaks(rule: Rule) -> Column:
-    value = F.try_divide(rule.measure, rule.per) if rule.per else F.col(rule.measure)
-    applies = F.col("n_words") >= rule.from_words
-    if rule.languages is not None:
-        applies &= F.col("language").isin(*rule.languages)
-    return applies & ((value < F.lit(rule.least)) | (value > F.lit(rule.most)))
+    names = F.array(*[F.when(breaks(rule), rule.name) for rule in rules])
+    return F.array_compact(names.cast("array<string>"))
 
 
 def _repeated_words(words: Column) -> Column:
