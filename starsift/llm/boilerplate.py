@@ -35,7 +35,7 @@ def remove_boilerplate(
     lines stay, a null text stays null, and a page without a host is left alone. Every row returns.
 
     Only hashes are counted. A host's list is bounded by its mean lines per page over ``ratio``, and
-    is joined to the pages, with large hosts salted; Spark broadcasts the lists while they are small.
+    is joined to the pages with large hosts salted; Spark broadcasts lists that it measures small.
     """
     if not 0 < ratio <= 1:
         raise ValueError("The ratio must be above 0 and at most 1")

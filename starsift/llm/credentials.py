@@ -36,6 +36,8 @@ _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"""[^\s"',;]"""
 _HOST = r"([A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?)"
 _KEY = "[A-Za-z0-9+/]"
+_SECRET_NAME = "(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key)"
+_ACCOUNT_NAME = "(?i:(?:user|account)(?:_?name)?|login|uid|(?:user|client|app|key)[ _]?id)"
 
 PARTS = (
     Part(
@@ -46,14 +48,10 @@ PARTS = (
     ),
     Part("access", "identifier", "(AKIA[A-Z0-9]{14,})", strong_from=18),
     Part("hex", "secret", "([0-9a-f]{16,})", strong_from=16),
-    Part("weak", "secret", rf"(?i:pass(?:word|wd|phrase)?|pwd|secret|token|key){_IS}({_VALUE}{{4,}})"),
+    Part("weak", "secret", rf"{_SECRET_NAME}{_IS}({_VALUE}{{4,}})"),
     Part("weak", "secret", r"://[^\s/:@]*+:([^\s/@]++)(?=@)"),
     Part("weak", "secret", rf"(?<!{_KEY})({_KEY}{{40}})(?!{_KEY})"),
-    Part(
-        "account",
-        "identifier",
-        rf"(?i:(?:user|account)(?:_?name)?|login|uid|(?:user|client|app|key)[ _]?id){_IS}({_VALUE}+)",
-    ),
+    Part("account", "identifier", rf"{_ACCOUNT_NAME}{_IS}({_VALUE}+)"),
     Part("account", "identifier", r"://([^\s/:@]++)(?=:[^\s/@]++@)"),
     Part("endpoint", "endpoint", rf"://(?:[^\s/@]*+@)?{_HOST}"),
     Part("endpoint", "endpoint", rf"(?i:host(?:name)?|server|endpoint){_IS}(?![a-z]++://){_HOST}"),
@@ -69,9 +67,9 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     part is within ``reach``: an identifier or endpoint for a secret, and a secret for those two.
     Every row returns; a null, empty or clean text has no spans. The values are never shuffled.
     """
-    fields = ["kind", "start", "end", "linked"]
-    ordered = F.sort_array(F.collect_list(F.struct("start", "part", F.struct(*fields).alias("span"))))
-    found = _reported_parts(documents, reach).groupBy("document").agg(ordered["span"].alias("spans"))
+    span = F.struct("kind", "start", "end", "linked").alias("span")
+    spans = F.sort_array(F.collect_list(F.struct("start", "part", span)))["span"]
+    found = _reported_parts(documents, reach).groupBy("document").agg(spans.alias("spans"))
     return unwrap(_attach(documents, found), spans=F.coalesce("spans", F.array()))
 
 
@@ -93,7 +91,8 @@ def redact_secrets(documents: DataFrame, reach: int = REACH, marker: str = MARKE
     def rebuild(data: Column) -> Column:
         # Bytes are cut in constant time, where a string is walked from its start for every cut.
         def between(start: Column, end: Column) -> Column:
-            return F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+            position, size = (start + 1).cast("int"), (end - start).cast("int")
+            return F.substring(data, position, size).cast("string")
 
         kept = F.transform("gaps", lambda gap: between(gap["start"], gap["end"]))
         return F.concat_ws(marker, kept, between(F.col("tail"), F.length(data)))
@@ -107,7 +106,7 @@ def redact_secrets(documents: DataFrame, reach: int = REACH, marker: str = MARKE
 
 
 def _attach(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """Findings are stored first, so that Spark knows their size and can spare the texts a shuffle."""
+    """Findings are stored first, so Spark knows their size and can spare the texts a shuffle."""
     return wrap(documents, document=document_key()).join(
         materialize_table(findings), "document", "left"
     )

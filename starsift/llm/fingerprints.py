@@ -66,7 +66,7 @@ def as_text(hashes: ColumnOrName) -> Column:
 
 
 def merge_groups(rows: DataFrame, group: ColumnOrName, hashes: ColumnOrName) -> DataFrame:
-    """The merged sketch of each ``group``, as one row per ``hash``, so a group may be of any size."""
+    """The merged sketch of each ``group``, as a row per ``hash`` so that it may be any size."""
     return rows.select(column(group).alias("group"), F.explode(hashes).alias("hash")).distinct()
 
 

@@ -1,5 +1,7 @@
 """Ready-to-run jobs: each applies one operator to all of ``documents.parquet`` in a folder."""
 
+from __future__ import annotations
+
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,7 @@ BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents as they are."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/documents.parquet")
 
 
@@ -53,8 +56,10 @@ def language_model_scores(
     return language_model.train_and_score(documents, ~fold.eqNullSafe(1), model_dir)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of a document lies in sequences of 2048 tokens, with a checksum of its ids."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of a document lies in sequences of 2048 tokens, and its checksum."""
     pieces = training_pieces(read_documents(spark, data_dir), tokenizer_dir)
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
@@ -76,8 +81,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
-        return F.array_join(entries, ",")
+        texts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(texts, ",")
 
     return credentials.find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
@@ -107,7 +112,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge_quality(read_documents(spark, data_dir), language=F.col("lang"))
     base_failed = F.arrays_overlap("broken_rules", F.lit(["word_count", "repeated_words"]))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "broken_rules")
+    return judged.select(
+        "doc_id", *counts, base_failed.alias("base_failed"), "kept", "broken_rules"
+    )
 
 
 def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:

@@ -12,10 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from starsift.llm.arrays import offsets_of, starts_run
 from starsift.llm.elias_fano import EliasFano
+from starsift.sources.task_files import locate
 
 # A probability is kept in a byte as the root of its negative log10, in this many steps per unit.
 # The grid is fixed, so no score depends on which other n-grams share the file.
@@ -81,13 +81,14 @@ class Trie(NamedTuple):
         arrays = {f"values/{name}": array for name, array in self.values.items()}
         for kind in ("successors", "pointers"):
             for level, sequence in enumerate(getattr(self, kind)):
-                arrays |= {f"{kind}/{level}/{part}": array for part, array in sequence._asdict().items()}
+                for part, array in sequence._asdict().items():
+                    arrays[f"{kind}/{level}/{part}"] = array
         cells = {
             name: pa.LargeListArray.from_arrays([0, len(array)], array)
             for name, array in arrays.items()
         }
         row = pa.record_batch(cells)
-        files, path = _locate(uri)
+        files, path = locate(uri)
         pending = f"{path}.{uuid.uuid4().hex}.pending"
         files.create_dir(path.rpartition("/")[0])
         with files.open_output_stream(pending) as sink, pa.ipc.new_file(sink, row.schema) as writer:
@@ -97,8 +98,9 @@ class Trie(NamedTuple):
     @classmethod
     def open(cls, uri: str) -> "Trie":
         """Map the file if its folder is mounted, and fetch it otherwise. Nothing is decoded."""
-        files, path = _locate(uri)
-        with files.open_input_file(path) as source:
+        files, path = locate(uri)
+        opener = pa.memory_map if files.type_name == "local" else files.open_input_file
+        with opener(path) as source:
             row = pa.ipc.open_file(source).get_batch(0)
         arrays = {name: row[name].values.to_numpy() for name in row.schema.names}
 
@@ -120,9 +122,3 @@ class Trie(NamedTuple):
         own = np.cumsum(is_new) - 1
         nodes = successors.find(base[own] + words)
         return np.where((nodes >= start[own]) & (nodes < end[own]), nodes, -1)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of an absolute path or URI. Arrow calls Hadoop's ``s3a`` scheme ``s3``."""
-    files, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return fs.LocalFileSystem(use_mmap=True) if files.type_name == "local" else files, path

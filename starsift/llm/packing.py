@@ -108,7 +108,9 @@ def assemble_sequences(
     padding = F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little"))
     padded = F.rpad(ids, capacity * ID_TYPE.itemsize, padding)
     sequences = packed.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", padded.alias("ids"), F.col("parts.piece").alias("pieces"))
+    return sequences.select(
+        "sequence_id", padded.alias("ids"), F.col("parts.piece").alias("pieces")
+    )
 
 
 def _places(patterns: list[Pattern]) -> Iterator[_Place]:

@@ -85,7 +85,7 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
 
 
 def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All sentences, which put together give the texts again, and where those of each text start."""
+    """All sentences, which together give the texts again, and where those of each text start."""
     data = texts.cast(pa.binary()).fill_null(b"")
     marked = pc.replace_substring_regex(data, SENTENCE_END.encode(), rb"\0" + _SEPARATOR)
     lists = pc.split_pattern(marked, _SEPARATOR)
@@ -151,7 +151,9 @@ def _without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     )
     removed = np.cumsum(opened - closed)[:-1] > 0
     kept = Lists(np.arange(len(sentences)), text_starts).where(~removed).to_arrow()
-    remaining = pc.binary_join(pa.ListArray.from_arrays(kept.offsets, sentences.take(kept.values)), "")
+    remaining = pc.binary_join(
+        pa.ListArray.from_arrays(kept.offsets, sentences.take(kept.values)), ""
+    )
     lost = np.zeros(len(sentences), np.int64)
     lost[removed] = split_words(sentences.filter(removed), lower=False).lengths
     counts = [np.diff(offsets_of(per_sentence)[text_starts]) for per_sentence in (lost > 0, lost)]
