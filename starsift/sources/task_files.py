@@ -1,4 +1,4 @@
-"""Opening files from inside tasks, which reach file systems through Arrow and not through Hadoop."""
+"""Opening files from inside tasks, which reach file systems through Arrow and not Hadoop."""
 
 import sys
 

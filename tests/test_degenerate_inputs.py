@@ -14,6 +14,7 @@ ROWS_WITHOUT_DATA = {
     "approx_column_facets": 10,
     "brand_price_rating_correlation": 1,
     "column_facets": 8,
+    "compare_result_runs": 8,
     "describe_results": 33,
     "profile_source_tables": 20,
     "publish_all_results": 8,
