@@ -41,6 +41,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("word_count", "n_words", least=10),
     Rule("repeated_words", "n_repeat_words", "n_words", most=0.2),
+    Rule("doubled_words", "n_doubled_words", "n_words", most=0.3),
     Rule("word_length", "word_chars", "n_words", least=2, most=15),
     Rule("symbols", "n_symbols", "n_words", most=0.1),
     Rule("letterless_words", "n_letterless_words", "n_words", most=0.3, from_words=30),
@@ -59,7 +60,7 @@ def judge_quality(
 
     Every row is judged by itself in the scan, so repeats stay and nothing is shuffled. A null or
     empty text has zero of everything. A text whose ``language`` is null or not given is spared the
-    rules that name languages.
+    rules that name languages. Columns named like these results are replaced, and all others stay.
     """
     # The counts wait as a struct in a column that is replaced anyway. Filters are not pushed
     # through a generator, so a later one on the verdict does not measure the text again.
@@ -82,13 +83,17 @@ def text_measures(text: Column) -> Column:
     """A struct of the counts that rules can name. Lines count only if they hold a word.
 
     ``n_dup_lines`` are equal to an earlier line. ``n_repeat_words`` lie in a run of five words that
-    the text has twice or more, its first time included.
+    the text has twice or more, its first time included. ``n_doubled_words`` equal the word before.
     """
     listed = {word for words in STOP_WORDS.values() for word in words.split()}
     stop_words = sorted(listed | {word.capitalize() for word in listed})
 
     def count(split: Column) -> Column:
         words, lines = split["words"], split["lines"]
+
+        def is_doubled(word: Column, at: Column) -> Column:
+            return word == F.get(words, at - 1)
+
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -96,6 +101,7 @@ def text_measures(text: Column) -> Column:
             "n_letterless_words": F.regexp_count(text, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
             "n_capital_words": F.regexp_count(text, F.lit(r"(?<!\S)\p{Lu}{2}[^\s\p{Ll}]*+(?!\S)")),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(stop_words))),
+            "n_doubled_words": F.size(F.filter(words, is_doubled)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),

@@ -47,6 +47,7 @@ def test_each_rule_names_its_kind_of_junk(spark):
     junk = {
         "word_count": " ".join(words[:9]),
         "repeated_words": " ".join(words + words[:20]),
+        "doubled_words": " ".join(f"{word} {word}" for word in words),
         "word_length": " the ".join(word * 9 for word in words),
         "symbols": "# ".join(lines),
         "letterless_words": " ".join(f"{word} {at}" for at, word in enumerate(words)),
