@@ -34,15 +34,21 @@ def rendezvous_shard(key: ColumnOrName, weights: Sequence[float]) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, weights: Sequence[float], key: ColumnOrName = "doc_id"
+    rows: DataFrame,
+    weights: Sequence[float],
+    key: ColumnOrName = "doc_id",
+    record: ColumnOrName | None = None,
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, from 0 without gaps.
 
-    Slots follow a hash of the key, so a shard is shuffled for training, the same way in every run.
-    No task sorts a whole shard. Rows with equal or null keys share a shard and get adjacent slots.
+    Rows with equal or null keys share a shard, and every row gets its own slot. Slots follow a hash
+    of ``record``, so a shard is shuffled for training, the same way in every run, and no task sorts
+    all of it. That is the key, unless a finer one is given for a key that many rows share, such as
+    their host. Columns named like these results are replaced, and all others stay.
     """
-    wrapped = wrap(rows, key=column(key), shard=rendezvous_shard(key, weights))
-    numbered = number_within(wrapped, "shard", ["key"])
+    record = column(key if record is None else record)
+    wrapped = wrap(rows, record=record, shard=rendezvous_shard(key, weights))
+    numbered = number_within(wrapped, "shard", ["record"])
     return unwrap(numbered, shard=F.col("shard"), slot=F.col("rank"))
 
 

@@ -45,14 +45,14 @@ def test_a_retired_shard_gives_up_only_its_own_rows(spark):
     assert set(moves(spark, [1, 1, 1], [1, 0, 1])) == {(0, 0), (2, 2), (1, 0), (1, 2)}
 
 
-def test_a_heavy_shard_is_numbered_by_many_tasks_and_always_alike(spark):
+def test_a_hot_key_is_numbered_by_many_tasks_and_always_alike(spark):
     def assigned(partitions: int) -> list[tuple]:
         fixed = {
             "spark.sql.shuffle.partitions": str(partitions),
             "spark.sql.adaptive.enabled": "false",
         }
         with settings(spark, fixed):
-            rows = assign_shards(spark.range(20_000), [8, 1, 1], "id")
+            rows = assign_shards(spark.range(20_000), [8, 1, 1], F.expr("id % 3"), record="id")
             return tuples(rows.select("*", F.spark_partition_id()))
 
     many, few = assigned(40), assigned(3)
