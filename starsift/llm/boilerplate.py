@@ -32,7 +32,8 @@ def remove_boilerplate(
 
     A line counts once per page and must be on ``min_pages`` or more, which spares small hosts.
     Pages of a host with equal texts count as one, so that being copied does not erase a text. Blank
-    lines stay, a null text stays null, and a page without a host is left alone. Every row returns.
+    lines stay, a null text stays null, and a page without a host is left alone. Every row returns,
+    repeats included. Columns named like the two counts are replaced, and all others stay.
 
     Only hashes are counted. A host's list is bounded by its mean lines per page over ``ratio``, and
     is joined to the pages with large hosts salted; Spark broadcasts lists that it measures small.

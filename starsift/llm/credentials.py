@@ -65,7 +65,9 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     Offsets count code points from 0, and ends are exclusive. Spans are ordered by start and then as
     in ``PARTS``, and those of different kinds may overlap. ``linked`` tells whether a complementary
     part is within ``reach``: an identifier or endpoint for a secret, and a secret for those two.
-    Every row returns; a null, empty or clean text has no spans. The values are never shuffled.
+
+    Every row returns, repeats included, with all its other columns. A null, empty or clean text has
+    no spans. Texts of any length take linear time, and only offsets are shuffled to link them.
     """
     span = F.struct("kind", "start", "end", "linked").alias("span")
     spans = F.sort_array(F.collect_list(F.struct("start", "part", span)))["span"]

@@ -24,6 +24,7 @@ def sketch(text: ColumnOrName, scale: int = SCALE, shingle_words: int = SHINGLE_
 
     ASCII case and the kind of white space do not matter. A text with fewer words than a shingle is
     one shingle. A null or blank text has an empty sketch, and a short one may have, too.
+    Each row is sketched by itself, so equal texts get equal sketches and nothing is shuffled.
     """
     highest = _highest_hash(scale)
 

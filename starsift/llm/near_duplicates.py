@@ -50,7 +50,8 @@ def near_duplicate_classes(
     all that links connect; it is named after its smallest ``doc_id``, which is the one ``kept``.
 
     A text with fewer words than a shingle is one shingle. A null or blank text is linked with
-    nothing. Null ids come last, and a hash orders texts that share an id.
+    nothing. Null ids come last, and a hash orders texts that share an id. A repeated row gets the
+    same result again. No other column is read.
     """
     classes = _classes(documents, MinHash(shingle_words, threshold, miss_probability))
     component_id = F.col("keeper.doc_id").alias("component_id")

@@ -55,6 +55,7 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
 
     Every row returns. What is not removed keeps its bytes, a null text stays null, and a later copy
     of a whole text becomes empty. Rows that agree in id and text are one document, not copies.
+    Columns named like the two counts are replaced, and all others stay.
     """
     if min(rule) < 1:
         raise ValueError("A span needs at least one sentence and one word")
@@ -66,7 +67,7 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     counted = spans.groupBy("hash").agg(F.min(place).alias("earliest"), F.count("*").alias("times"))
     repeats = join_skewed(spans, counted.where("times > 1"), "hash")
     later = repeats.where(place != F.col("earliest"))
-    cuts = later.groupBy("document").agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
+    cuts = later.groupBy("document").agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
 
     @F.arrow_udf("text string, sentences long, words long")
     def cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
