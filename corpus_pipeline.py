@@ -3,7 +3,9 @@
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage takes all that the stage before kept. All but the last return the columns of the
-documents, with ``n_chars`` following the text. Odd rows are treated as ``starsift.llm`` describes.
+documents, with ``n_chars`` following the text and any further column untouched, whatever its name.
+Texts are processed whole, any value may be null, and an empty table stays empty. A repeated row is
+treated alike each time until the near duplicates go, which leaves it once.
 """
 
 import argparse
