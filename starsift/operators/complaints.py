@@ -21,11 +21,12 @@ from starsift.workspace import materialize, materialize_table
 MIN_COMPLAINTS = 3
 
 # A clause ends at a mark or a conjunction. It names a thing at its start or after a determiner,
-# unless that only tells where or when. A linking verb ends the name like a stop word.
+# unless that only tells where or when. A linking verb or placeholder counts as a stop word.
 CLAUSE_END = rf"[{MARKS}]+| (?:and|but|while) "
 DETERMINERS = ("the", "its", "my", "our", "this", "these")
 CIRCUMSTANCES = ("in", "at", "for", "during", "after", "before")
 LINKING_VERBS = ("feels", "felt", "seems", "seemed", "looks", "looked", "keeps", "kept", "got")
+PLACEHOLDERS = ("one", "ones", "thing")
 PAST_TENSE = r"(?:ed|\A(?:broke|fell|froze|quit|burnt|tore))\z"
 
 # A word voices an opinion if one class uses it at least twice as often as the other, and chance
@@ -157,7 +158,7 @@ def _mention_counts(reviews: DataFrame) -> DataFrame:
 
 
 def _stop_words() -> list[str]:
-    return [*StopWordsRemover.loadDefaultStopWords("english"), *LINKING_VERBS]
+    return [*StopWordsRemover.loadDefaultStopWords("english"), *LINKING_VERBS, *PLACEHOLDERS]
 
 
 def _stem(feature: Column) -> Column:
