@@ -26,7 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="starsift-")
+        folder = f"{tempfile.gettempdir()}/starsift-{uuid.uuid4().hex}"
+        Location(spark, folder).make_temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
