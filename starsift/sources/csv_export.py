@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starsift.operators.cleaning import cast_columns
 from starsift.sources.location import Location
 from starsift.sources.task_files import locate
-from starsift.workspace import scratch_folder
+from starsift.workspace import brief_folder
 
 # Quotes are doubled and nothing is trimmed. Null is an empty field, and the empty text is "".
 DIALECT = {
@@ -42,14 +42,36 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     needed keep only the header, and files of other names are not touched.
     """
     spark = rows.sparkSession
-    staged, target = Location(spark, scratch_folder(spark)) / "csv", Location(spark, folder)
-    rows.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(staged.path)
+    if len(rows.columns) == 1 and not rows.where(rows[0].isNull()).isEmpty():
+        raise ValueError("A lone null would be an empty line, which readers skip; add a column")
+    with brief_folder(spark) as brief:
+        staged, target = Location(spark, brief) / "csv", Location(spark, folder)
+        rows.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(staged.path)
+        (target / SCHEMA_FILE).write_text("")
+        _copy_parts(staged, target, rows.columns)
+        (target / SCHEMA_FILE).write_text(rows.schema.json())
+
+
+def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Read an export as text and restore its types; values that do not fit become null."""
+    schema_file = Location(spark, folder) / SCHEMA_FILE
+    if not (schema_file.is_file() and (stored := schema_file.read_text())):
+        raise LookupError(f"There is no finished export in {folder}")
+    schema = StructType.fromJson(json.loads(stored))
+    texts = StructType([StructField(name, StringType()) for name in schema.names])
+    # The reader turns both empty fields and its null marker into null, so no text may equal it.
+    reader = spark.read.schema(texts).options(**DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    rows = reader.csv(folder, pathGlobFilter="export-*.csv")
+    return cast_columns(rows, {field.name: field.dataType for field in schema})
+
+
+def _copy_parts(staged: Location, target: Location, columns: list[str]) -> None:
     parts = [name for name in staged.children() if name.endswith(".csv")]
     names = {f"export-{number:06d}.csv" for number in range(len(parts))}
     names = sorted(names.union(filter(PART_FILE.fullmatch, target.children())))
 
     header = io.StringIO()
-    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    csv.writer(header, lineterminator="\n").writerow(columns)
     only_header, source_uri, target_uri = header.getvalue().encode(), staged.uri(), target.uri()
 
     def copy_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,21 +85,6 @@ def export_csv(rows: DataFrame, folder: str) -> None:
             yield batch
 
     parts += [None] * (len(names) - len(parts))
-    copies = spark.createDataFrame(pa.table({"name": names, "part": parts}))
-    (target / SCHEMA_FILE).write_text("")
+    copies = staged.spark.createDataFrame(pa.table({"name": names, "part": parts}))
     copied = copies.repartition(len(names)).mapInArrow(copy_parts, copies.schema)
     copied.write.format("noop").mode("append").save()
-    (target / SCHEMA_FILE).write_text(rows.schema.json())
-
-
-def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export as text and restore its types; values that do not fit become null."""
-    schema_file = Location(spark, folder) / SCHEMA_FILE
-    if not (schema_file.is_file() and (stored := schema_file.read_text())):
-        raise LookupError(f"There is no finished export in {folder}")
-    schema = StructType.fromJson(json.loads(stored))
-    texts = StructType([StructField(name, StringType()) for name in schema.names])
-    # The reader turns both empty fields and its null marker into null, so no text may equal it.
-    reader = spark.read.schema(texts).options(**DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    rows = reader.csv(folder, pathGlobFilter="*.csv")
-    return cast_columns(rows, {field.name: field.dataType for field in schema})

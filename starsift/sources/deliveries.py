@@ -17,8 +17,8 @@ from starsift.sources.task_files import locate
 DATASET_FORMATS = {"reviews": "json", "products": "csv", "recommendations": "csv"}
 
 # The endings that tell the format of a real file, and those of compression, which may follow.
-EXTENSIONS = {"json": ("json", "jsonl", "ndjson"), "csv": ("csv",)}
-COMPRESSIONS = ("", ".gz", ".bz2")
+EXTENSIONS = {"json": "json|jsonl|ndjson", "csv": "csv"}
+COMPRESSED = r"\.(gz|bz2)$"
 
 
 class Delivery(Protocol):
@@ -83,8 +83,8 @@ class LandingFolder:
     """A single file, or all files under a folder, named by their path from it.
 
     A single file of a known dataset is read whatever it is called. Files of any size are read in
-    parallel blocks, unless they are compressed. A read error ends only its own file, and Spark
-    cannot read names that start with ``_`` or ``.``; ``files`` reports both.
+    parallel blocks, unless they are compressed. A file that cannot be opened or unpacked stops no
+    other, and Spark cannot read names that start with ``_`` or ``.``; ``files`` reports both.
     """
 
     def __init__(
@@ -99,39 +99,41 @@ class LandingFolder:
     def files(self) -> DataFrame:
         visible = set(self._text().inputFiles())
         uris = sorted(visible.union(Location(self._spark, self._path).hidden_files()))
-        columns = [
-            pa.array(uris, pa.string()),
-            pa.array([uri in visible for uri in uris], pa.bool_()),
-        ]
-        endings = {ending: kind for kind in EXTENSIONS for ending in _endings(kind)}
-        by_name = [F.when(F.col("uri").endswith(ending), kind) for ending, kind in endings.items()]
-        files = self._spark.createDataFrame(pa.table(columns, ["uri", "visible"]))
-        files = files.withColumn("format", F.coalesce(F.lit(self._format), *by_name))
-        status = _file_status(F.when(F.col("visible") & F.col("format").isNotNull(), F.col("uri")))
+        listed = [{"uri": uri, "visible": uri in visible} for uri in uris]
+        schema = pa.schema({"uri": pa.string(), "visible": pa.bool_()})
+        files = self._spark.createDataFrame(pa.Table.from_pylist(listed, schema))
+        files = files.withColumn("format", self._format_of("uri"))
+        status = _file_status(F.expr("IF(visible AND format IS NOT NULL, uri, NULL)"))
         dataset = F.lit(self._dataset).alias("dataset")
         return files.select(self._file_name("uri"), dataset, "format", status.alias("status"))
 
     def json_lines(self) -> DataFrame:
-        lines = self._text("json").where(has_content("value"))
-        return lines.select(self._file_name("_metadata.file_path"), F.col("value").alias("line"))
+        lines = self._lines("json").where(has_content("text"))
+        return lines.selectExpr("file_name", "text AS line")
 
     def csv_records(self) -> DataFrame:
-        lines = self._text("csv").select(
-            self._file_name("_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("index"),
-            F.col("value").alias("text"),
-        )
+        lines = self._lines("csv").withColumn("index", F.monotonically_increasing_id())
         return assemble_records(lines).select(F.lit(self._dataset).alias("dataset"), "*")
 
-    def _text(self, wanted: str | None = None) -> DataFrame:
-        """The lines of the files of one format, or of all files."""
-        names = "*" if self._format or not wanted else f"*{{{','.join(_endings(wanted))}}}"
-        reader = self._spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        lines = reader.text(
-            self._path, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True
+    def _lines(self, wanted: str) -> DataFrame:
+        """Errors are passed over only in compressed files, where ``files`` finds them again."""
+        uri, block = "_metadata.file_path", F.col("_metadata.file_block_start").alias("block")
+        plain, packed = (
+            self._text(ignoreCorruptFiles=compressed)
+            .where((self._format_of(uri) == wanted) & (F.col(uri).rlike(COMPRESSED) == compressed))
+            .select(self._file_name(uri), block, F.col("value").alias("text"))
+            for compressed in (False, True)
         )
-        return lines.where(F.lit(not wanted or self._format in (None, wanted)))
+        return plain.union(packed)
+
+    def _text(self, **options: bool) -> DataFrame:
+        reader = self._spark.read.options(ignoreMissingFiles=True, **options)
+        return reader.text(self._path, lineSep="\n", recursiveFileLookup=True)
+
+    def _format_of(self, uri: str) -> Column:
+        name = F.regexp_replace(uri, COMPRESSED, "")
+        by_name = [F.when(name.rlike(rf"\.({ends})$"), kind) for kind, ends in EXTENSIONS.items()]
+        return F.coalesce(F.lit(self._format), *by_name)
 
     def _file_name(self, uri: str) -> Column:
         folders = self._root.depth() - 1 if self._root.is_file() else self._root.depth()
@@ -139,12 +141,8 @@ class LandingFolder:
         return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _endings(kind: str) -> list[str]:
-    return [f".{extension}{packed}" for extension in EXTENSIONS[kind] for packed in COMPRESSIONS]
-
-
 def _file_status(uri: Column) -> Column:
-    """Read a file through, since Spark does not tell where a file that it gave up on ended."""
+    """Look into a file. A compressed one is read through, as Spark does not tell if it gave up."""
 
     def chunks(uri: str) -> Iterator[bytes]:
         files, path = locate(uri)
@@ -157,6 +155,8 @@ def _file_status(uri: Column) -> Column:
         try:
             for chunk in chunks(uri) if uri else ():
                 filled = filled or not chunk.isspace()
+                if filled and not re.search(COMPRESSED, uri):
+                    break
         except OSError:
             return "partly_read" if filled else "unreadable"
         return "read" if filled else "empty" if uri else "skipped"

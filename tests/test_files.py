@@ -219,7 +219,7 @@ def test_csv_export_keeps_every_text(spark, tmp_path):
 
 def test_csv_export_reads_bad_numbers_as_null(spark, tmp_path):
     export_csv(frame(spark, "name string, votes int", [("a", 1)]), str(tmp_path))
-    (tmp_path / "edited.csv").write_text("name,votes\nb,many\n")
+    (tmp_path / "export-edited.csv").write_text("name,votes\nb,many\n")
     assert_same_rows(read_csv_export(spark, str(tmp_path)), [("a", 1), ("b", None)])
 
 
@@ -235,6 +235,11 @@ def test_any_reader_finds_just_the_latest_export(spark, tmp_path):
     assert (tmp_path / "_notes.txt").read_text() == "mine"
 
 
+def test_an_export_that_would_lose_rows_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="empty line"):
+        export_csv(frame(spark, "votes int", [(1,), (None,)]), str(tmp_path))
+
+
 def test_exporting_reviews_twice_leaves_each_once(spark, data_dir, tmp_path):
     expected = [
         (r["review_id"], r["asin"], text, by_hand.votes(r), length, r["overall"])
