@@ -101,9 +101,8 @@ def merge_periods(store: TableStore, reviews: DataFrame, products: DataFrame) ->
         # A table that another job has published has no partitions, and is written whole.
         is_own = name in store and store.state(name).partitioned
         months = store.read(PERIOD_TOTALS, years if is_own else None)
-        store.replace_partitions(
-            name, period_report(to_period(months), products, period), _year(period)
-        )
+        rows = period_report(to_period(months), products, period)
+        store.replace_partitions(name, rows, _year(period))
 
     run_together(
         store.spark,
@@ -146,9 +145,8 @@ def _claim_new_reviews(store: TableStore, reviews: DataFrame, load: str) -> Data
     partitioned by month of arrival, and an increment reads only those of its own months.
     """
     keys = ["review_id", "content"]
-    reviews = reviews.withColumn(
-        "arrival", F.expr("zeroifnull(year(loaded_at) * 100 + month(loaded_at))")
-    )
+    arrival = F.expr("zeroifnull(year(loaded_at) * 100 + month(loaded_at))")
+    reviews = reviews.withColumn("arrival", arrival)
     entries = reviews.select(*keys, "arrival", F.lit(load).alias("load"))
     if PERIOD_TOTALS in store:
         merged = store.read(MERGED_REVIEWS, _distinct_values(reviews, F.col("arrival")))

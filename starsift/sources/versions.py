@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -92,10 +93,14 @@ class VersionedFolder:
             known = ""
         if not VERSION_NAME.fullmatch(known):
             return max((int(version[1:]) for version in self._versions()), default=0)
-        number = int(known[1:])
-        while (self._folder / _name(number + 1)).exists():
-            number += 1
-        return number
+
+        def is_free(number: int) -> bool:
+            return not (self._folder / _name(number)).exists()
+
+        hinted, ahead = int(known[1:]), 1
+        while not is_free(hinted + ahead):
+            ahead *= 2
+        return hinted + bisect_left(range(hinted + 1, hinted + ahead), True, key=is_free)
 
     def _current_version(self) -> str | None:
         newest_first = map(_name, range(self._last_number(), 0, -1))

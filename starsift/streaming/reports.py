@@ -114,26 +114,22 @@ def track_answer_sentiment(
         with compacted(of_reviews(batch)) as texts, compacted(answer_totals(batch)) as answers:
             old_texts = rows_with_keys(store.read(SENTIMENT_TOTALS), answers, ["asin"])
             old_answers = rows_with_keys(store.read(ANSWER_TOTALS), texts, ["asin"])
-            pairs = pair_totals(
-                old_texts.union(texts), answers
-            ).union(pair_totals(texts, old_answers))
+            of_new_answers = pair_totals(old_texts.union(texts), answers)
+            add = partial(_add_totals, store, batch_id=batch_id)
             # First, while the totals of both sides are still those from before the batch.
-            with compacted(pairs) as gains:
-                _add_totals(store, PAIR_TOTALS, gains, ["recommendation"], batch_id)
+            with compacted(of_new_answers.union(pair_totals(texts, old_answers))) as gains:
+                add(PAIR_TOTALS, gains, ["recommendation"])
             run_together(
                 store.spark,
-                partial(_add_totals, store, SENTIMENT_TOTALS, texts, ["asin"], batch_id),
-                partial(
-                    _add_totals, store, ANSWER_TOTALS, answers, ["asin", "do_recommend"], batch_id
-                ),
+                lambda: add(SENTIMENT_TOTALS, texts, ["asin"]),
+                lambda: add(ANSWER_TOTALS, answers, ["asin", "do_recommend"]),
             )
         store.publish(ANSWER_SENTIMENT, summary())
 
     store.create(SENTIMENT_TOTALS, of_reviews(events).schema)
     store.create(ANSWER_TOTALS, answer_totals(events).schema)
-    store.create(
-        PAIR_TOTALS, pair_totals(*map(store.read, (SENTIMENT_TOTALS, ANSWER_TOTALS))).schema
-    )
+    no_pairs = pair_totals(store.read(SENTIMENT_TOTALS), store.read(ANSWER_TOTALS))
+    store.create(PAIR_TOTALS, no_pairs.schema)
     store.create(ANSWER_SENTIMENT, summary().schema)
     return start_stream(events, store, ANSWER_SENTIMENT, write, interval)
 
@@ -190,9 +186,8 @@ def _add_totals(
     stored = store.read(name)
     both = rows_with_keys(stored, totals, keys).unionByName(totals)
     sums = [F.sum(amount).alias(amount) for amount in stored.columns if amount not in keys]
-    store.upsert(
-        name, with_types(both.groupBy(*keys).agg(*sums), stored.schema), keys, batch_id=batch_id
-    )
+    added = with_types(both.groupBy(*keys).agg(*sums), stored.schema)
+    store.upsert(name, added, keys, batch_id=batch_id)
 
 
 def _growth(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

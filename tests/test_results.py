@@ -229,9 +229,8 @@ def test_browsing_and_exporting_leave_the_stored_table(spark, sample_dir, publis
 
     view = ["--contains", "brand=^acme$", "--columns", "review_count", "--to", str(tmp_path)]
     main(["export", published, "brand_stats", *view])
-    expected = store.read("brand_stats").where(
-        "lower(brand) = 'acme'"
-    ).selectExpr("string(review_count)")
+    acme = store.read("brand_stats").where("lower(brand) = 'acme'")
+    expected = acme.selectExpr("string(review_count)")
     assert_same_rows(spark.read.csv(str(tmp_path), header=True), expected)
 
 
