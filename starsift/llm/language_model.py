@@ -34,7 +34,7 @@ from starsift.llm.arrays import (
     unpack_numbers,
 )
 from starsift.llm.ngram_trie import CERTAIN, IMPOSSIBLE, PROBABILITIES, Trie, level_starts, quantize
-from starsift.llm.rows import shuffle_partitions
+from starsift.llm.rows import shuffle_partitions, stored
 from starsift.llm.token_blocks import (
     CountClasses,
     cell,
@@ -44,15 +44,13 @@ from starsift.llm.token_blocks import (
     number_words,
     word_blocks,
 )
-from starsift.workspace import scratch_folder
+from starsift.workspace import brief_folder, scratch_folder
 
 DIVERSITY = 4
 
 # There is a shard for at most this many training tokens, so that a task can build one in memory.
 SHARD_TOKENS = 600_000
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _WORDS = ("first", "second", "third")
 _TRIGRAMS = "shard long, first binary, second binary, third binary"
 
@@ -74,15 +72,16 @@ class LanguageModel:
         ``train_tokens``, ``base_score`` by word counts alone, ``score`` by the trigram model, and
         its ``perplexity``.
         """
-        blocks = _stored(word_blocks(documents, learn=F.lit(False)))
-        corpus = _stored(id_blocks(blocks, self._vocabulary, self._classes))
+        with brief_folder(documents.sparkSession) as brief:
+            blocks = stored(word_blocks(documents, learn=F.lit(False)), f"{brief}/blocks")
+            corpus = stored(id_blocks(blocks, self._vocabulary, self._classes))
         return self.score_blocks(corpus).drop("held_out")
 
     def score_blocks(self, corpus: DataFrame) -> DataFrame:
         """``score`` for stored ``id_blocks``, with ``held_out`` for what was not learned from."""
         shards, classes = self._shards, self._classes
         replies = F.collect_list(F.struct("shard", "codes")).alias("replies")
-        answered = corpus.join(_stored(self._look_up(corpus)).groupBy("block").agg(replies), "block")
+        answered = corpus.join(stored(self._look_up(corpus)).groupBy("block").agg(replies), "block")
         label = corpus.schema["labels"].dataType.elementType.simpleString()
         scores = map_blocks(
             answered,
@@ -147,10 +146,12 @@ def train_and_score(documents: DataFrame, learn: Column, folder: str | None = No
 def _learn(documents: DataFrame, learn: Column, folder: str) -> DataFrame:
     """Store the model, with the list of its shards last, and return the documents as id blocks."""
     spark = documents.sparkSession
-    blocks = _stored(word_blocks(documents, learn))
-    vocabulary = _stored(number_words(_stored(count_words(blocks))), f"{folder}/vocabulary")
-    classes = CountClasses.of(vocabulary)
-    corpus = _stored(id_blocks(blocks, vocabulary, classes))
+    with brief_folder(spark) as brief:
+        blocks = stored(word_blocks(documents, learn), f"{brief}/blocks")
+        counts = stored(count_words(blocks), f"{brief}/counts")
+        vocabulary = stored(number_words(counts), f"{folder}/vocabulary")
+        classes = CountClasses.of(vocabulary)
+        corpus = stored(id_blocks(blocks, vocabulary, classes))
     shards = max(math.ceil(classes.tokens / SHARD_TOKENS), shuffle_partitions(spark))
 
     def count(block: pa.RecordBatch) -> dict:
@@ -171,23 +172,10 @@ def _learn(documents: DataFrame, learn: Column, folder: str) -> DataFrame:
     # Even a shard without trigrams gets its file, so that a missing one is always an error.
     counted = counted.unionByName(spark.range(shards).toDF("shard"), allowMissingColumns=True)
     built = counted.groupBy("shard").applyInArrow(build, "shard long, trigrams long")
-    _stored(built, f"{folder}/shards")
+    stored(built, f"{folder}/shards")
     return corpus
 
 
-def _stored(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write a table, by default to the shared folder, and free the shuffle files that led to it."""
-    spark = rows.sparkSession
-    path = path or f"{scratch_folder(spark)}/table"
-    earlier = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, earlier)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def _shard_file(folder: str, shard: int) -> str:
     return f"{folder}/trie/{shard // 1000}/{shard}.arrow"
 
