@@ -85,7 +85,8 @@ def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.n
     is_new = starts_run(key[order])
     places = np.empty_like(order)
     places[order] = np.cumsum(is_new) - 1
-    return [values[order[is_new]] for values in columns], places
+    firsts = order[is_new]
+    return [values.take(firsts) for values in columns], places
 
 
 def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:

@@ -37,11 +37,13 @@ from starsift.llm.ngram_trie import CERTAIN, IMPOSSIBLE, PROBABILITIES, Trie, le
 from starsift.llm.rows import shuffle_partitions, stored
 from starsift.llm.token_blocks import (
     CountClasses,
+    Tokens,
     cell,
     count_words,
     id_blocks,
     map_blocks,
     number_words,
+    read_tokens,
     word_blocks,
 )
 from starsift.workspace import brief_folder, scratch_folder
@@ -104,7 +106,7 @@ class LanguageModel:
         folder, shards = self._folder, self._shards
 
         def ask(block: pa.RecordBatch) -> dict:
-            routed = _route(unpack_numbers(block["tokens"]), cell(block, "lengths"), shards)
+            routed = _route(read_tokens(block), shards)
             sender = np.full(len(routed.shards), block["block"][0].as_py())
             return routed.messages() | {"block": sender, "size": np.diff(routed.offsets)}
 
@@ -116,7 +118,7 @@ class LanguageModel:
 
         tokens = corpus.selectExpr("sum(aggregate(lengths, 0L, (a, b) -> a + b))").first()[0] or 0
         replicas = max(round(tokens / (shards * SHARD_TOKENS)), 1)
-        asking = corpus.select("block", "lengths", "tokens")
+        asking = corpus.select("block", "lengths", "id_gaps", "codes")
         requests = map_blocks(asking, ask, f"{_TRIGRAMS}, block long, size long")
         requests = requests.withColumn("replica", F.pmod(F.xxhash64("block"), F.lit(replicas)))
         served = requests.groupBy("shard", "replica")
@@ -155,11 +157,9 @@ def _learn(documents: DataFrame, learn: Column, folder: str) -> DataFrame:
     shards = max(math.ceil(classes.tokens / SHARD_TOKENS), shuffle_partitions(spark))
 
     def count(block: pa.RecordBatch) -> dict:
-        lengths = cell(block, "lengths")
         learned = block["labels"].flatten().field("learned").to_numpy(zero_copy_only=False)
-        tokens = unpack_numbers(block["tokens"])[np.repeat(learned, lengths)]
-        routed = _route(tokens, lengths[learned], shards)
-        counts = pack_numbers(Lists(np.bincount(routed.places), routed.offsets))
+        routed = _route(read_tokens(block).of_documents(learned), shards)
+        counts = pack_numbers(Lists(np.bincount(routed.places)[routed.order], routed.offsets))
         return routed.messages() | {"counts": counts}
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +167,7 @@ def _learn(documents: DataFrame, learn: Column, folder: str) -> DataFrame:
         _smoothed_trie(trigrams, counts, classes).save(_shard_file(folder, shard))
         yield pa.record_batch({"shard": [shard], "trigrams": [len(counts)]})
 
-    counting = corpus.select("labels", "lengths", "tokens")
+    counting = corpus.select("labels", "lengths", "id_gaps", "codes")
     counted = map_blocks(counting, count, f"{_TRIGRAMS}, counts binary")
     # Even a shard without trigrams gets its file, so that a missing one is always an error.
     counted = counted.unionByName(spark.range(shards).toDF("shard"), allowMissingColumns=True)
@@ -181,31 +181,36 @@ def _shard_file(folder: str, shard: int) -> str:
 
 
 class _Routed(NamedTuple):
-    """A block's distinct trigrams by shard, and the place among them of the one at each token."""
+    """A block's distinct trigrams, put in the ``order`` of their shards.
+
+    ``places`` tells where the trigram at each token stood before that.
+    """
 
     trigrams: list[np.ndarray]
+    ids: np.ndarray
+    places: np.ndarray
+    order: np.ndarray
     shards: np.ndarray
     offsets: np.ndarray
-    places: np.ndarray
 
     def messages(self) -> dict:
-        words = [pack_numbers(Lists(ids, self.offsets)) for ids in self.trigrams]
-        return {"shard": self.shards, **dict(zip(_WORDS, words))}
+        ids = self.ids.astype(np.min_scalar_type(self.ids[-1]))
+        words = [Lists(ids.take(codes.take(self.order)), self.offsets) for codes in self.trigrams]
+        return {"shard": self.shards, **dict(zip(_WORDS, map(pack_numbers, words)))}
 
 
-def _route(tokens: np.ndarray, lengths: np.ndarray, shards: int) -> _Routed:
+def _route(tokens: Tokens, shards: int) -> _Routed:
     """Each token is the middle of a trigram. The end token also stands before and after a text."""
-    following, ends = np.roll(tokens, -1), np.cumsum(lengths) - 1
-    following[ends] = tokens[ends]
-    trigrams, places = distinct_rows([np.roll(tokens, 1), tokens, following])
-    homes = mix(trigrams[0].view(np.uint64) * GOLDEN + trigrams[1].view(np.uint64)) % shards
-    order = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
-    moved = np.empty_like(order)
-    moved[order] = np.arange(len(order))
-    homes = homes[order].view(np.int64)
-    starts = np.flatnonzero(starts_run(homes))
-    offsets = np.append(starts, len(order))
-    return _Routed([ids[order] for ids in trigrams], homes[starts], offsets, moved[places])
+    codes, ids, lengths = tokens
+    following, ends = np.roll(codes, -1), np.cumsum(lengths) - 1
+    following[ends] = codes[ends]
+    trigrams, places = distinct_rows([np.roll(codes, 1), codes, following])
+    first, second = (ids.view(np.uint64).take(words) for words in trigrams[:2])
+    homes = (mix(first * GOLDEN + second) % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(homes, kind="stable")
+    starts = np.flatnonzero(starts_run(homes[order]))
+    reached = homes[order[starts]].astype(np.int64)
+    return _Routed(trigrams, ids, places, order, reached, np.append(starts, len(order)))
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[int, list[np.ndarray], np.ndarray]:
@@ -261,23 +266,26 @@ def _reply(trie: Trie, requests: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _score_block(block: pa.RecordBatch, shards: int, classes: CountClasses) -> dict:
-    tokens, lengths = unpack_numbers(block["tokens"]), cell(block, "lengths")
-    senders, replies = block["replies"].flatten().flatten()
+    tokens, (senders, replies) = read_tokens(block), block["replies"].flatten().flatten()
+    routed = _route(tokens, shards)
+    replied = np.empty_like(routed.order)
+    replied[routed.order] = np.arange(len(replied))
     codes = raw_bytes(replies.take(pc.sort_indices(senders))).values.reshape(-1, 3)
-    bigram, backoff, trigram = codes.take(_route(tokens, lengths, shards).places, axis=0).T
+    bigram, backoff, trigram = codes.take(replied[routed.places], axis=0).T
 
     # The trigram that ends in a token has the token before as its middle; a first token has none.
-    starts = offsets_of(lengths)[:-1]
+    starts = offsets_of(tokens.lengths)[:-1]
     backoff, trigram = np.roll(backoff, 1), np.roll(trigram, 1)
     backoff[starts], trigram[starts] = CERTAIN, IMPOSSIBLE
 
-    counts = classes.count_of(tokens)
+    counts = classes.count_of(tokens.ids)
     reserve = _word_reserve(counts, classes)
-    chance = np.roll(reserve / (counts + reserve), 1) * classes.unigram(counts)
+    chance = (reserve / (counts + reserve)).take(np.roll(tokens.codes, 1))
+    chance *= classes.unigram(counts).take(tokens.codes)
     chance = PROBABILITIES[trigram] + PROBABILITIES[backoff] * (PROBABILITIES[bigram] + chance)
     return {
         "label": block["labels"].flatten(),
-        "n_tokens": lengths,
+        "n_tokens": tokens.lengths,
         "n_known": cell(block, "n_known"),
         "base_score": cell(block, "base_score"),
         "score": np.add.reduceat(np.log10(np.minimum(chance, 1)), starts),

@@ -1,7 +1,8 @@
 """A corpus as blocks of word ids, numbered by a vocabulary that stays a distributed table.
 
 A block is one row with a few megabytes of whole documents. It lists its distinct words once, so
-even the most frequent word is shuffled only once per block.
+even the most frequent word is shuffled only once per block. Words travel in one row for each block
+and range of their hashes.
 """
 
 from collections.abc import Callable, Iterator
@@ -9,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +20,20 @@ from starsift.llm.arrays import (
     hash_strings,
     offsets_of,
     pack_numbers,
+    raw_bytes,
     slices,
     split_words,
+    starts_run,
     unpack_numbers,
 )
-from starsift.llm.rows import named, number_within
+from starsift.llm.rows import named, number_within, shuffle_partitions
 from starsift.operators.joins import join_skewed
 
 BLOCK_BYTES = 6 * 1024**2
 
+# A range of word hashes gets at most about this many entries, so that it fits in a task.
+RANGE_ENTRIES = 1_000_000
+
 # Words are grouped by the natural logarithm of their count, in this many classes per unit.
 CLASS_STEPS = 100
 
@@ -58,6 +65,17 @@ class CountClasses(NamedTuple):
         return (counts + 0.5) / (self.tokens + 0.5 * (self.words + 1))
 
 
+class Tokens(NamedTuple):
+    """The tokens of a block are ``ids[codes]``, of which a document has ``lengths[i]``."""
+
+    codes: np.ndarray
+    ids: np.ndarray
+    lengths: np.ndarray
+
+    def of_documents(self, chosen: np.ndarray) -> "Tokens":
+        return Tokens(self.codes[np.repeat(chosen, self.lengths)], self.ids, self.lengths[chosen])
+
+
 def map_blocks(
     blocks: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
@@ -82,9 +100,9 @@ def cell(block: pa.RecordBatch, name: str) -> np.ndarray:
 def word_blocks(documents: DataFrame, learn: Column) -> DataFrame:
     """Split the texts into words, with A to Z in lower case, and an end token after each text.
 
-    ``words`` are the 64-bit hashes of a block's distinct tokens, ``counts`` their numbers in the
-    documents to ``learn`` from, and ``codes`` the place of every token among them. The ``block``
-    numbers hold once the result is stored.
+    ``words`` are the sorted 64-bit hashes of a block's distinct tokens, ``counts`` their numbers in
+    the documents to ``learn`` from, and ``codes`` the place of every token among them. The
+    ``block`` numbers hold once the result is stored.
     """
     label = F.struct("doc_id", F.coalesce(learn, F.lit(False)).alias("learned"))
     texts = documents.select(label.alias("label"), "text")
@@ -92,30 +110,23 @@ def word_blocks(documents: DataFrame, learn: Column) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(byte_lengths(batch[1]), BLOCK_BYTES):
-                labels, words = batch[0][part], split_words(batch[1][part])
-                # The end token is the empty word, which no text holds.
-                hashes = np.append(hash_strings(pa.array([""])), hash_strings(words.names))
-                codes = np.insert(words.codes + 1, offsets_of(words.lengths)[1:], 0)
-                learned = labels.field("learned").to_numpy(zero_copy_only=False)
-                counted = codes[np.repeat(learned, words.lengths + 1)]
-                lists = {
-                    "labels": labels,
-                    "lengths": words.lengths + 1,
-                    "words": hashes.view(np.int64),
-                    "counts": np.bincount(counted, minlength=len(hashes)),
-                }
-                columns = {name: as_cell(values).to_arrow() for name, values in lists.items()}
-                yield pa.record_batch(columns | {"codes": pack_numbers(as_cell(codes))})
-
-    numbers = "lengths array<long>, words array<long>, counts array<long>, codes binary"
+                yield _word_block(batch[0][part], batch[1][part])
+
+    numbers = "lengths array<long>, entries long, words binary, counts binary, codes binary"
     blocks = texts.mapInArrow(split, f"labels array<{dict(texts.dtypes)['label']}>, {numbers}")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def count_words(blocks: DataFrame) -> DataFrame:
-    """The ``count`` of every ``word`` in the documents to learn from."""
-    entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0")
-    return entries.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
+    """The ``count`` of every ``word`` in the documents to learn from, given stored blocks."""
+
+    def add_up(lists: pa.Table) -> pa.Table:
+        words, places = np.unique(_hashes(lists["words"].combine_chunks()), return_inverse=True)
+        counts = np.bincount(places, unpack_numbers(lists["counts"].combine_chunks()))
+        return pa.table({"word": words[counts > 0], "count": counts[counts > 0].astype(np.int64)})
+
+    lists = _word_lists(blocks, _range_shift(blocks))
+    return lists.groupBy("range").applyInArrow(add_up, "word long, count long")
 
 
 def number_words(counts: DataFrame) -> DataFrame:
@@ -129,27 +140,93 @@ def number_words(counts: DataFrame) -> DataFrame:
 
 
 def id_blocks(blocks: DataFrame, vocabulary: DataFrame, classes: CountClasses) -> DataFrame:
-    """Blocks with the id of every token, and per document ``n_known`` and ``base_score``."""
-    entries = blocks.select("block", F.posexplode("words").alias("code", "word"))
-    known = join_skewed(entries, vocabulary, "word")
-    lists = known.groupBy("block").agg(F.collect_list(F.struct("code", "id", "count")).alias("known"))
+    """Blocks for ``read_tokens``, which also have each document's ``n_known`` and ``base_score``."""
+
+    def look_up(lists: pa.Table, known: pa.Table) -> pa.Table:
+        asked = lists["words"].combine_chunks()
+        places, offsets = pc.index_in(_hashes(asked), known["word"]), raw_bytes(asked).offsets // 8
+        found = {
+            name: pack_numbers(Lists(known[name].take(places).fill_null(0).to_numpy(), offsets))
+            for name in ("id", "count")
+        }
+        return pa.table({"block": lists["block"], "range": lists["range"], **found})
 
     def renumber(block: pa.RecordBatch) -> dict:
-        codes, starts = unpack_numbers(block["codes"]), offsets_of(cell(block, "lengths"))[:-1]
-        ids, counts = np.zeros((2, codes.max() + 1), np.int64)
-        at, known_ids, known_counts = (part.to_numpy() for part in block["known"].flatten().flatten())
-        ids[at], counts[at] = known_ids, known_counts
+        codes = raw_bytes(block["codes"]).values.view(np.int32)
+        senders, *replies = block["known"].flatten().flatten()
+        ids, counts = (unpack_numbers(part.take(pc.sort_indices(senders))) for part in replies)
         per_word = {"n_known": np.sign(counts), "base_score": np.log10(classes.unigram(counts))}
-        sums = {name: np.add.reduceat(values[codes], starts) for name, values in per_word.items()}
+        starts = offsets_of(cell(block, "lengths"))[:-1]
+        sums = {name: np.add.reduceat(values.take(codes), starts) for name, values in per_word.items()}
+        ids, places = np.unique(ids, return_inverse=True)
         return {
             **{name: block[name] for name in ("block", "labels", "lengths")},
             **{name: as_cell(values).to_arrow() for name, values in sums.items()},
-            "tokens": pack_numbers(as_cell(ids[codes])),
+            "id_gaps": pack_numbers(as_cell(np.diff(ids, prepend=0))),
+            "codes": pack_numbers(as_cell(places.astype(np.int32).take(codes))),
         }
 
+    shift = _range_shift(blocks, classes.words)
+    lists = _word_lists(blocks, shift).drop("counts").groupBy("range")
+    known = vocabulary.withColumn("range", F.shiftright("word", shift)).groupBy("range")
+    found = lists.cogroup(known).applyInArrow(look_up, "block long, range long, id binary, count binary")
+    found = found.groupBy("block").agg(F.collect_list(F.struct("range", "id", "count")).alias("known"))
+
     kept = f"block long, labels {dict(blocks.dtypes)['labels']}, lengths array<long>"
-    schema = f"{kept}, n_known array<long>, base_score array<double>, tokens binary"
-    return map_blocks(blocks.drop("words", "counts").join(lists, "block", "left"), renumber, schema)
+    schema = f"{kept}, n_known array<long>, base_score array<double>, id_gaps binary, codes binary"
+    return map_blocks(blocks.drop("words", "counts").join(found, "block"), renumber, schema)
+
+
+def read_tokens(block: pa.RecordBatch) -> Tokens:
+    ids = np.cumsum(unpack_numbers(block["id_gaps"]))
+    return Tokens(unpack_numbers(block["codes"]).astype(np.int32), ids, cell(block, "lengths"))
+
+
+def _word_block(labels: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    words = split_words(texts)
+    # The end token is the empty word, which no text holds.
+    hashes = np.append(hash_strings(words.names), hash_strings(pa.array([""]))).view(np.int64)
+    hashes, places = np.unique(hashes, return_inverse=True)
+    codes = np.insert(places.astype(np.int32).take(words.codes), offsets_of(words.lengths)[1:], places[-1])
+    learned = np.repeat(labels.field("learned").to_numpy(zero_copy_only=False), words.lengths + 1)
+    return pa.record_batch(
+        {
+            "labels": as_cell(labels).to_arrow(),
+            "lengths": as_cell(words.lengths + 1).to_arrow(),
+            "entries": [len(hashes)],
+            "words": as_cell(hashes).to_binary(),
+            "counts": pack_numbers(as_cell(np.bincount(codes[learned], minlength=len(hashes)))),
+            "codes": as_cell(codes).to_binary(),
+        }
+    )
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    return raw_bytes(words).values.view(np.int64)
+
+
+def _range_shift(blocks: DataFrame, other_entries: int = 0) -> int:
+    """How many low bits of a hash to drop so that the rest names its range."""
+    entries = (blocks.agg(F.sum("entries")).first()[0] or 0) + other_entries
+    return 64 - max(entries // RANGE_ENTRIES, shuffle_partitions(blocks.sparkSession)).bit_length()
+
+
+def _word_lists(blocks: DataFrame, shift: int) -> DataFrame:
+    """The ``words`` and ``counts`` of each block, cut by ``range``."""
+
+    def cut(block: pa.RecordBatch) -> dict:
+        words = _hashes(block["words"])
+        starts = np.flatnonzero(starts_run(words >> shift))
+        offsets = np.append(starts, len(words))
+        return {
+            "block": np.full(len(starts), block["block"][0].as_py()),
+            "range": words[starts] >> shift,
+            "words": Lists(words, offsets).to_binary(),
+            "counts": pack_numbers(Lists(unpack_numbers(block["counts"]), offsets)),
+        }
+
+    listed = blocks.select("block", "words", "counts")
+    return map_blocks(listed, cut, "block long, range long, words binary, counts binary")
 
 
 def _count_class() -> Column:
