@@ -1,9 +1,8 @@
 """A trigram language model of a whole corpus, in a sharded Elias-Fano trie.
 
-No n-gram is pruned, and no machine holds the model or its vocabulary. A trigram belongs to the
-shard that its first two words hash to. Blocks of documents send their distinct trigrams to the
-shards, first to be counted and then to be looked up, as in Brants et al., "Large Language Models in
-Machine Translation" (2007).
+No n-gram is pruned, and no machine holds the model or its vocabulary. Blocks of documents send
+their distinct trigrams to the shards, first to be counted and then to be looked up, as in Brants
+et al., "Large Language Models in Machine Translation" (2007).
 
 Smoothing is interpolated Witten-Bell. A context seen n times with t distinct successors gives
 ``count / (n + DIVERSITY * t)`` to each of them, and the rest to the next shorter context. The
@@ -12,7 +11,6 @@ successors of a single word lie in many shards, so their t is estimated from n b
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,31 +19,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import (
-    GOLDEN,
     Lists,
     byte_lengths,
     distinct_rows,
-    mix,
     offsets_of,
-    pack_numbers,
     raw_bytes,
     slices,
-    starts_run,
     unpack_numbers,
 )
 from starsift.llm.ngram_trie import CERTAIN, IMPOSSIBLE, PROBABILITIES, Trie, level_starts, quantize
 from starsift.llm.rows import shuffle_partitions, stored
 from starsift.llm.token_blocks import (
     CountClasses,
-    Tokens,
     cell,
     count_words,
     id_blocks,
     map_blocks,
     number_words,
+    read_learned_tokens,
     read_tokens,
     word_blocks,
 )
+from starsift.llm.trigram_routing import WORDS, Routing, hot_pairs
 from starsift.workspace import brief_folder, scratch_folder
 
 DIVERSITY = 4
@@ -53,7 +48,6 @@ DIVERSITY = 4
 # There is a shard for at most this many training tokens, so that a task can build one in memory.
 SHARD_TOKENS = 600_000
 
-_WORDS = ("first", "second", "third")
 _TRIGRAMS = "shard long, first binary, second binary, third binary"
 
 
@@ -62,7 +56,8 @@ class LanguageModel:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._shards = spark.read.parquet(f"{folder}/shards").count()
+        shards = spark.read.parquet(f"{folder}/shards").count()
+        self._routing = Routing(shards, spark.read.parquet(f"{folder}/hot_pairs").toArrow())
         self._vocabulary = spark.read.parquet(f"{folder}/vocabulary")
         self._classes = CountClasses.of(self._vocabulary)
 
@@ -72,7 +67,7 @@ class LanguageModel:
         Tokens are the words, with A to Z in lower case, and an end token; a null or blank text is
         the end token alone. Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training),
         ``train_tokens``, ``base_score`` by word counts alone, ``score`` by the trigram model, and
-        its ``perplexity``.
+        its ``perplexity``. Null and repeated ids pass through, and no other column is read.
         """
         with brief_folder(documents.sparkSession) as brief:
             blocks = stored(word_blocks(documents, learn=F.lit(False)), f"{brief}/blocks")
@@ -81,13 +76,13 @@ class LanguageModel:
 
     def score_blocks(self, corpus: DataFrame) -> DataFrame:
         """``score`` for stored ``id_blocks``, with ``held_out`` for what was not learned from."""
-        shards, classes = self._shards, self._classes
+        routing, classes = self._routing, self._classes
         replies = F.collect_list(F.struct("shard", "codes")).alias("replies")
         answered = corpus.join(stored(self._look_up(corpus)).groupBy("block").agg(replies), "block")
         label = corpus.schema["labels"].dataType.elementType.simpleString()
         scores = map_blocks(
             answered,
-            lambda block: _score_block(block, shards, classes),
+            lambda block: _score_block(block, routing, classes),
             f"label {label}, n_tokens long, n_known long, base_score double, score double",
         )
         return scores.selectExpr(
@@ -102,11 +97,11 @@ class LanguageModel:
         )
 
     def _look_up(self, corpus: DataFrame) -> DataFrame:
-        """Every shard's reply to every block. A shard serves from more tasks as the corpus grows."""
-        folder, shards = self._folder, self._shards
+        """Every shard's reply to every block. For a larger corpus, more tasks serve a shard."""
+        folder, routing = self._folder, self._routing
 
         def ask(block: pa.RecordBatch) -> dict:
-            routed = _route(read_tokens(block), shards)
+            routed = routing.route(read_tokens(block))
             sender = np.full(len(routed.shards), block["block"][0].as_py())
             return routed.messages() | {"block": sender, "size": np.diff(routed.offsets)}
 
@@ -117,7 +112,7 @@ class LanguageModel:
                     yield _reply(trie, batch[part])
 
         tokens = corpus.selectExpr("sum(aggregate(lengths, 0L, (a, b) -> a + b))").first()[0] or 0
-        replicas = max(round(tokens / (shards * SHARD_TOKENS)), 1)
+        replicas = max(round(tokens / (routing.shards * SHARD_TOKENS)), 1)
         asking = corpus.select("block", "lengths", "id_gaps", "codes")
         requests = map_blocks(asking, ask, f"{_TRIGRAMS}, block long, size long")
         requests = requests.withColumn("replica", F.pmod(F.xxhash64("block"), F.lit(replicas)))
@@ -155,20 +150,22 @@ def _learn(documents: DataFrame, learn: Column, folder: str) -> DataFrame:
         classes = CountClasses.of(vocabulary)
         corpus = stored(id_blocks(blocks, vocabulary, classes))
     shards = max(math.ceil(classes.tokens / SHARD_TOKENS), shuffle_partitions(spark))
+    hot = stored(hot_pairs(corpus, classes, SHARD_TOKENS), f"{folder}/hot_pairs")
+    routing = Routing(shards, hot.toArrow())
 
     def count(block: pa.RecordBatch) -> dict:
-        learned = block["labels"].flatten().field("learned").to_numpy(zero_copy_only=False)
-        routed = _route(read_tokens(block).of_documents(learned), shards)
-        counts = pack_numbers(Lists(np.bincount(routed.places)[routed.order], routed.offsets))
-        return routed.messages() | {"counts": counts}
+        routed = routing.route(read_learned_tokens(block))
+        return routed.messages() | {"counts": routed.per_shard(np.bincount(routed.places))}
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, trigrams, counts = _add_up(batches)
-        _smoothed_trie(trigrams, counts, classes).save(_shard_file(folder, shard))
+        # Any shard may be asked for a hot pair, so each gets it with a successor that is no word.
+        pairs = [routing.hot[name].to_numpy() for name in WORDS[:2]]
+        unused = [np.full(len(routing.hot), value) for value in (classes.words + 1, 1)]
+        shard, trigrams, counts = _add_up(batches, [*pairs, *unused])
+        _smoothed_trie(trigrams, counts, classes, routing).save(_shard_file(folder, shard))
         yield pa.record_batch({"shard": [shard], "trigrams": [len(counts)]})
 
-    counting = corpus.select("labels", "lengths", "id_gaps", "codes")
-    counted = map_blocks(counting, count, f"{_TRIGRAMS}, counts binary")
+    counted = map_blocks(corpus, count, f"{_TRIGRAMS}, counts binary")
     # Even a shard without trigrams gets its file, so that a missing one is always an error.
     counted = counted.unionByName(spark.range(shards).toDF("shard"), allowMissingColumns=True)
     built = counted.groupBy("shard").applyInArrow(build, "shard long, trigrams long")
@@ -180,40 +177,9 @@ def _shard_file(folder: str, shard: int) -> str:
     return f"{folder}/trie/{shard // 1000}/{shard}.arrow"
 
 
-class _Routed(NamedTuple):
-    """A block's distinct trigrams, put in the ``order`` of their shards.
-
-    ``places`` tells where the trigram at each token stood before that.
-    """
-
-    trigrams: list[np.ndarray]
-    ids: np.ndarray
-    places: np.ndarray
-    order: np.ndarray
-    shards: np.ndarray
-    offsets: np.ndarray
-
-    def messages(self) -> dict:
-        ids = self.ids.astype(np.min_scalar_type(self.ids[-1]))
-        words = [Lists(ids.take(codes.take(self.order)), self.offsets) for codes in self.trigrams]
-        return {"shard": self.shards, **dict(zip(_WORDS, map(pack_numbers, words)))}
-
-
-def _route(tokens: Tokens, shards: int) -> _Routed:
-    """Each token is the middle of a trigram. The end token also stands before and after a text."""
-    codes, ids, lengths = tokens
-    following, ends = np.roll(codes, -1), np.cumsum(lengths) - 1
-    following[ends] = codes[ends]
-    trigrams, places = distinct_rows([np.roll(codes, 1), codes, following])
-    first, second = (ids.view(np.uint64).take(words) for words in trigrams[:2])
-    homes = (mix(first * GOLDEN + second) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    starts = np.flatnonzero(starts_run(homes[order]))
-    reached = homes[order[starts]].astype(np.int64)
-    return _Routed(trigrams, ids, places, order, reached, np.append(starts, len(order)))
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[int, list[np.ndarray], np.ndarray]:
+def _add_up(
+    batches: Iterator[pa.RecordBatch], given: list[np.ndarray]
+) -> tuple[int, list[np.ndarray], np.ndarray]:
     """A shard's number, sorted trigrams and counts. Memory follows the distinct trigrams."""
 
     def merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
@@ -221,11 +187,11 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[int, list[np.ndarray], n
         trigrams, places = distinct_rows(words)
         return [*trigrams, np.bincount(places, counts).astype(np.int64)]
 
-    parts = []
+    parts = [given]
     for batch in batches:
         shard = batch["shard"][0].as_py()
         for some in slices(byte_lengths(batch["counts"]), SHARD_TOKENS):
-            parts.append([unpack_numbers(batch[name][some]) for name in (*_WORDS, "counts")])
+            parts.append([unpack_numbers(batch[name][some]) for name in (*WORDS, "counts")])
             if sum(len(part[0]) for part in parts) > 2 * max(len(parts[0][0]), SHARD_TOKENS):
                 parts = [merged(parts)]
     *trigrams, counts = merged(parts)
@@ -238,22 +204,26 @@ def _word_reserve(counts: np.ndarray, classes: CountClasses) -> np.ndarray:
     return DIVERSITY * np.maximum(counts, 1) ** growth
 
 
-def _smoothed_trie(trigrams: list[np.ndarray], counts: np.ndarray, classes: CountClasses) -> Trie:
+def _smoothed_trie(
+    trigrams: list[np.ndarray], counts: np.ndarray, classes: CountClasses, routing: Routing
+) -> Trie:
     starts = np.append(np.flatnonzero(level_starts(trigrams)[1]), len(counts))
     pair_counts, successors = np.diff(offsets_of(counts)[starts]), np.diff(starts)
-    pair_totals = pair_counts + DIVERSITY * successors
-    word_counts = classes.count_of(trigrams[0][starts[:-1]])
+    first, second = (words[starts[:-1]] for words in trigrams[:2])
+    at, hot = routing.find_hot(first, second)
+    pair_counts[at], successors[at] = hot["count"].to_numpy(), hot["successors"].to_numpy()
+    pair_totals, word_counts = pair_counts + DIVERSITY * successors, classes.count_of(first)
     probabilities = {
         "bigram": pair_counts / (word_counts + _word_reserve(word_counts, classes)),
         "backoff": DIVERSITY * successors / pair_totals,
-        "trigram": counts / np.repeat(pair_totals, successors),
+        "trigram": counts / np.repeat(pair_totals, np.diff(starts)),
     }
     return Trie.build(trigrams, {name: quantize(value) for name, value in probabilities.items()})
 
 
 def _reply(trie: Trie, requests: pa.RecordBatch) -> pa.RecordBatch:
     """Three bytes per trigram: the probability and backoff of its first two words, and its own."""
-    trigrams, places = distinct_rows([unpack_numbers(requests[name]) for name in _WORDS])
+    trigrams, places = distinct_rows([unpack_numbers(requests[name]) for name in WORDS])
     _, pairs, triples = trie.walk(trigrams)
     found = [
         trie.read("bigram", pairs, absent=IMPOSSIBLE),
@@ -265,9 +235,9 @@ def _reply(trie: Trie, requests: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"block": requests["block"], "shard": requests["shard"], "codes": codes})
 
 
-def _score_block(block: pa.RecordBatch, shards: int, classes: CountClasses) -> dict:
+def _score_block(block: pa.RecordBatch, routing: Routing, classes: CountClasses) -> dict:
     tokens, (senders, replies) = read_tokens(block), block["replies"].flatten().flatten()
-    routed = _route(tokens, shards)
+    routed = routing.route(tokens)
     replied = np.empty_like(routed.order)
     replied[routed.order] = np.arange(len(replied))
     codes = raw_bytes(replies.take(pc.sort_indices(senders))).values.reshape(-1, 3)

@@ -26,8 +26,7 @@ from starsift.llm.arrays import (
     starts_run,
     unpack_numbers,
 )
-from starsift.llm.rows import named, number_within, shuffle_partitions
-from starsift.operators.joins import join_skewed
+from starsift.llm.rows import number_within, shuffle_partitions
 
 BLOCK_BYTES = 6 * 1024**2
 
@@ -52,8 +51,7 @@ class CountClasses(NamedTuple):
 
     @classmethod
     def of(cls, vocabulary: DataFrame) -> "CountClasses":
-        rows = _class_sizes(vocabulary)
-        words, tokens = (np.array([row[name] for row in rows], np.int64) for name in ("words", "tokens"))
+        _, words, tokens = _class_sizes(vocabulary)
         starts = np.append(0, offsets_of(words)[:-1] + 1)
         return cls(starts, np.append(0, tokens / words), int(tokens.sum()), int(words.sum()))
 
@@ -72,9 +70,6 @@ class Tokens(NamedTuple):
     ids: np.ndarray
     lengths: np.ndarray
 
-    def of_documents(self, chosen: np.ndarray) -> "Tokens":
-        return Tokens(self.codes[np.repeat(chosen, self.lengths)], self.ids, self.lengths[chosen])
-
 
 def map_blocks(
     blocks: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str
@@ -131,16 +126,15 @@ def count_words(blocks: DataFrame) -> DataFrame:
 
 def number_words(counts: DataFrame) -> DataFrame:
     """Add the ``id`` that ``CountClasses`` describes to stored word counts."""
-    sizes = _class_sizes(counts)
-    starts = offsets_of([row["words"] for row in sizes])[:-1] + 1
-    classes = pa.table({"class": pa.array([row["class"] for row in sizes], pa.int64()), "start": starts})
+    numbers, words, _ = _class_sizes(counts)
+    classes = pa.table({"class": numbers, "start": offsets_of(words)[:-1] + 1})
     ranked = number_within(counts.withColumn("class", _count_class()), "class", ["word"])
     numbered = ranked.join(F.broadcast(counts.sparkSession.createDataFrame(classes)), "class")
     return numbered.selectExpr("word", "count", "start + rank AS id")
 
 
 def id_blocks(blocks: DataFrame, vocabulary: DataFrame, classes: CountClasses) -> DataFrame:
-    """Blocks for ``read_tokens``, which also have each document's ``n_known`` and ``base_score``."""
+    """Blocks for ``read_tokens``, with each document's ``n_known`` and ``base_score``."""
 
     def look_up(lists: pa.Table, known: pa.Table) -> pa.Table:
         asked = lists["words"].combine_chunks()
@@ -157,7 +151,9 @@ def id_blocks(blocks: DataFrame, vocabulary: DataFrame, classes: CountClasses) -
         ids, counts = (unpack_numbers(part.take(pc.sort_indices(senders))) for part in replies)
         per_word = {"n_known": np.sign(counts), "base_score": np.log10(classes.unigram(counts))}
         starts = offsets_of(cell(block, "lengths"))[:-1]
-        sums = {name: np.add.reduceat(values.take(codes), starts) for name, values in per_word.items()}
+        sums = {
+            name: np.add.reduceat(values.take(codes), starts) for name, values in per_word.items()
+        }
         ids, places = np.unique(ids, return_inverse=True)
         return {
             **{name: block[name] for name in ("block", "labels", "lengths")},
@@ -169,8 +165,9 @@ def id_blocks(blocks: DataFrame, vocabulary: DataFrame, classes: CountClasses) -
     shift = _range_shift(blocks, classes.words)
     lists = _word_lists(blocks, shift).drop("counts").groupBy("range")
     known = vocabulary.withColumn("range", F.shiftright("word", shift)).groupBy("range")
-    found = lists.cogroup(known).applyInArrow(look_up, "block long, range long, id binary, count binary")
-    found = found.groupBy("block").agg(F.collect_list(F.struct("range", "id", "count")).alias("known"))
+    reply = "block long, range long, id binary, count binary"
+    replies = lists.cogroup(known).applyInArrow(look_up, reply).groupBy("block")
+    found = replies.agg(F.collect_list(F.struct("range", "id", "count")).alias("known"))
 
     kept = f"block long, labels {dict(blocks.dtypes)['labels']}, lengths array<long>"
     schema = f"{kept}, n_known array<long>, base_score array<double>, id_gaps binary, codes binary"
@@ -182,12 +179,19 @@ def read_tokens(block: pa.RecordBatch) -> Tokens:
     return Tokens(unpack_numbers(block["codes"]).astype(np.int32), ids, cell(block, "lengths"))
 
 
+def read_learned_tokens(block: pa.RecordBatch) -> Tokens:
+    codes, ids, lengths = read_tokens(block)
+    learned = block["labels"].flatten().field("learned").to_numpy(zero_copy_only=False)
+    return Tokens(codes[np.repeat(learned, lengths)], ids, lengths[learned])
+
+
 def _word_block(labels: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     words = split_words(texts)
     # The end token is the empty word, which no text holds.
     hashes = np.append(hash_strings(words.names), hash_strings(pa.array([""]))).view(np.int64)
     hashes, places = np.unique(hashes, return_inverse=True)
-    codes = np.insert(places.astype(np.int32).take(words.codes), offsets_of(words.lengths)[1:], places[-1])
+    codes = places.astype(np.int32).take(words.codes)
+    codes = np.insert(codes, offsets_of(words.lengths)[1:], places[-1])
     learned = np.repeat(labels.field("learned").to_numpy(zero_copy_only=False), words.lengths + 1)
     return pa.record_batch(
         {
@@ -233,6 +237,7 @@ def _count_class() -> Column:
     return F.floor(F.ln("count") * CLASS_STEPS)
 
 
-def _class_sizes(counts: DataFrame) -> list:
-    totals = named(words=F.count("*"), tokens=F.sum("count"))
-    return sorted(counts.groupBy(_count_class().alias("class")).agg(*totals).collect(), reverse=True)
+def _class_sizes(counts: DataFrame) -> np.ndarray:
+    """The number, words and tokens of the count classes, highest first."""
+    classes = counts.groupBy(_count_class()).agg(F.count("*"), F.sum("count"))
+    return np.array(sorted(classes.collect(), reverse=True), np.int64).reshape(-1, 3).T
