@@ -1,7 +1,7 @@
 """Cutting documents into pieces of token ids, with a file of the ``tokenizers`` library."""
 
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +30,10 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 256
 
+# Punctuation after a Latin letter, which stays a letter in every normal form and case.
+CLOSING_MARKS = r"([a-zß-öø-ÿ])([.,;:!?]+)$"
+PROBE = " The Quick,  brown\nfoxes' café... isn't 12.5 ÉTÉ?!"
+
 
 def cut_into_pieces(
     documents: DataFrame, tokenizer_path: str, end_id: int, max_length: int, by_word: bool = False
@@ -40,10 +44,14 @@ def cut_into_pieces(
     as bytes of ``ID_TYPE``. A null or empty text is the end id alone. Every row is cut by itself,
     so a repeated row gives its pieces again.
 
-    ``by_word`` encodes each distinct word only once per task, which is several times as fast. It is
-    right only for a tokenizer that splits at white space and drops it.
+    ``by_word`` encodes each distinct word only once per task, which is several times as fast. It
+    needs a tokenizer that ignores case, drops white space and cuts between letters and punctuation,
+    and refuses others.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
+    content = Path(tokenizer_path).read_bytes()
+    if by_word and not Encoder(content).works_by_word():
+        raise ValueError(f"{tokenizer_path} does not encode words independently of each other")
+    definition = documents.sparkSession.sparkContext.broadcast(content)
     schema = StructType().add("doc_id", documents.select("doc_id").schema[0].dataType)
     schema.add("start", "long").add("length", "long").add("doc_tokens", "long").add("ids", "binary")
     names = schema.names
@@ -64,7 +72,8 @@ def cut_into_pieces(
                 doc_ids = batch[0][part].take(rows)
                 yield pa.record_batch([doc_ids, starts, lengths, totals[rows], pieces], names)
 
-    return documents.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(cut, schema)
+    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(cut, schema)
 
 
 class Encoder:
@@ -84,28 +93,48 @@ class Encoder:
         return Lists(np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of([*map(len, ids)]))
 
     def encode_by_word(self, texts: pa.Array) -> Lists:
+        words = split_words(texts.cast(pa.string()))
+        parts = split_words(pc.replace_substring_regex(words.names, CLOSING_MARKS, r"\1 \2"))
+        places = self._remember(parts.names)
+        word_ids = gather(self._ids, places[parts.codes], offsets_of(parts.lengths)).to_arrow()
+        return gather(word_ids, words.codes, offsets_of(words.lengths))
+
+    def works_by_word(self) -> bool:
+        probe = pa.array([PROBE])
+        return np.array_equal(self.encode(probe).values, self.encode_by_word(probe).values)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the remembered ones, which the new ones then join."""
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
-        words = split_words(texts.cast(pa.string()), lower=False)
-        # The few words of these texts make the hash table, and the many remembered ones probe it.
-        hits = pc.index_in(self._words, words.names).fill_null(-1).to_numpy()
-        places = np.full(len(words.names), -1)
+        # The few given words make the hash table, and the many remembered ones probe it.
+        hits = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
         places[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.names.take(new))
-        return gather(self._ids, places[words.codes], offsets_of(words.lengths))
+        is_plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_words)):
+            new = np.flatnonzero(chosen & (places < 0))
+            places[new] = len(self._words) + np.arange(len(new))
+            ids = encode(words.take(new).to_numpy(zero_copy_only=False))
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, ids.to_arrow()])
+        return places
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
-    def _learn(self, words: pa.Array) -> None:
+    def _encode_plain(self, words: np.ndarray) -> Lists:
+        """Words of only a to z need no normalizing or splitting, and go straight to the model."""
+        ids, ends = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, words):
+            ids += [token.id for token in tokens]
+            ends.append(len(ids))
+        return Lists(np.array(ids, np.uint32), np.array(ends))
+
+    def _encode_words(self, words: np.ndarray) -> Lists:
         ids, counts = [], [np.empty(0, np.int64)]
-        for some in batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL):
+        for some in batched(words, WORDS_PER_CALL):
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoded.ids)
+            ids += encoded.ids
             counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        learned = Lists(flat, offsets_of(np.concatenate(counts))).to_arrow()
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids = pa.concat_arrays([self._ids, learned])
+        return Lists(np.array(ids, np.uint32), offsets_of(np.concatenate(counts)))
