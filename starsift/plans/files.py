@@ -153,4 +153,4 @@ def _delivery(
         return LandingFolder(spark, folder, dataset)
     if data_dir is None:
         raise ValueError("Give either the folder of the source tables or a folder of files")
-    return LandingTable(SourceTables(spark, data_dir).source_files, dataset)
+    return LandingTable(SourceTables(spark, data_dir).source_files, dataset, spread=True)

@@ -46,9 +46,20 @@ class Delivery(Protocol):
 
 
 class LandingTable:
-    """Files held as rows of ``file_name``, ``dataset`` and ``content``, parsed where they lie."""
+    """Files held as rows of ``file_name``, ``dataset`` and ``content``, parsed where they lie.
 
-    def __init__(self, files: DataFrame, dataset: str | None = None, any_name: bool = False):
+    File sizes are very uneven. A job that keeps all of a JSON line can have the lines ``spread``
+    over the cluster first, since it would shuffle no less afterwards.
+    """
+
+    def __init__(
+        self,
+        files: DataFrame,
+        dataset: str | None = None,
+        any_name: bool = False,
+        spread: bool = False,
+    ):
+        self._spread = spread
         chosen = files if dataset is None else files.where(F.col("dataset") == dataset)
         formats = F.lit(DATASET_FORMATS[dataset]) if any_name else file_format()
         self._files = chosen.withColumn("format", formats)
@@ -63,8 +74,9 @@ class LandingTable:
         return self._files.select("file_name", "dataset", "format", status.alias("status"))
 
     def json_lines(self) -> DataFrame:
-        lines = F.explode(F.split("content", "\n")).alias("line")
-        return self._readable("json").select("file_name", lines).where(has_content("line"))
+        numbered = F.posexplode(F.split("content", "\n")).alias("index", "line")
+        lines = self._readable("json").select("file_name", numbered).where(has_content("line"))
+        return (lines.repartition("file_name", "index") if self._spread else lines).drop("index")
 
     def csv_records(self) -> DataFrame:
         records = F.posexplode(csv_records("content")).alias("index", "record")
