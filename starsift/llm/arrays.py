@@ -12,6 +12,9 @@ import xxhash
 # Tasks work on about this much text at a time, which bounds their temporary arrays.
 SLICE_BYTES = 4 * 1024**2
 
+# Arrays of this many numbers stay in the processor's cache, where work on them is twice as fast.
+CHUNK = 2**15
+
 
 class Words(NamedTuple):
     """The words of many texts in one run: ``names[codes]``, of which a text has ``lengths[i]``."""
@@ -80,21 +83,39 @@ def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.n
         width = int(values.max(initial=0)) + 1
         if (int(key.max(initial=0)) + 1) * width >= 2**63:
             key = np.unique(key, return_inverse=True)[1]
-        key = key * width + values
+        key *= width
+        key += values
     order = np.argsort(key)
-    is_new = starts_run(key[order])
+    is_new = starts_run(key.take(order))
     places = np.empty_like(order)
-    places[order] = np.cumsum(is_new) - 1
+    places[order] = np.cumsum(is_new, dtype=np.min_scalar_type(len(key))) - 1
     firsts = order[is_new]
     return [values.take(firsts) for values in columns], places
 
 
+def count_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The ``distinct_rows`` and how often each occurs. Rows that fit one number sort as such."""
+    widths = [int(values.max(initial=0)).bit_length() for values in columns]
+    if sum(widths) > 63:
+        distinct, places = distinct_rows(columns)
+        return distinct, np.bincount(places)
+    shifts = [sum(widths[at + 1 :]) for at in range(len(widths))]
+    keys = sum(values.astype(np.int64) << shift for values, shift in zip(columns, shifts))
+    keys, counts = np.unique(keys, return_counts=True)
+    return [keys >> shift & (1 << width) - 1 for shift, width in zip(shifts, widths)], counts
+
+
 def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs whose ``sizes`` add up to about ``budget``, never inside a row."""
     starts = np.flatnonzero(starts_run(offsets_of(sizes)[:-1] // budget)).tolist()
     return (slice(*ends) for ends in pairwise([*(starts or [0]), len(sizes)]))
 
 
+def chunks(count: int) -> list[slice]:
+    """Cut positions into runs of ``CHUNK``; there is at least one."""
+    return [slice(start, start + CHUNK) for start in range(0, max(count, 1), CHUNK)]
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
@@ -157,7 +178,24 @@ def shingle_hashes(texts: pa.Array, width: int) -> Lists:
 
 def pack_numbers(numbers: Lists) -> pa.Array:
     """One binary value per list of natural numbers, in LEB128: small numbers take few bytes."""
-    values = numbers.values
+    parts = [_pack(numbers.values[part]) for part in chunks(len(numbers.values))]
+    packed, sizes = map(np.concatenate, zip(*parts))
+    filled = np.diff(numbers.offsets) > 0
+    per_list = np.zeros(len(filled), np.int64)
+    per_list[filled] = np.add.reduceat(sizes, numbers.offsets[:-1][filled], dtype=np.uint32)
+    return Lists(packed, offsets_of(per_list)).to_binary()
+
+
+def unpack_numbers(packed: pa.Array) -> np.ndarray:
+    """All numbers of the given ``pack_numbers`` values, in one array."""
+    data = raw_bytes(packed).values
+    numbers = np.flatnonzero(data < 128)
+    for part in chunks(len(numbers)):
+        numbers[part] = _unpack(data, numbers[part])
+    return numbers
+
+
+def _pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
         sizes += values >= 1 << bits
@@ -168,13 +206,10 @@ def pack_numbers(numbers: Lists) -> pa.Array:
         packed[at] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
         longer = np.flatnonzero(goes_on)
         values, at = values[longer] >> 7, at[longer] + 1
-    return Lists(packed, starts[numbers.offsets]).to_binary()
+    return packed, sizes
 
 
-def unpack_numbers(packed: pa.Array) -> np.ndarray:
-    """All numbers of the given ``pack_numbers`` values, in one array."""
-    data = raw_bytes(packed).values
-    at = np.flatnonzero(data < 128)
+def _unpack(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     values = data[at].astype(np.int64)
     # Read backwards from each last byte. Before the first number lies the end of the last one.
     longer = np.flatnonzero(data[at - 1] > 127)

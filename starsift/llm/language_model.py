@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from starsift.llm.arrays import (
     Lists,
     byte_lengths,
+    chunks,
+    count_rows,
     distinct_rows,
     offsets_of,
     raw_bytes,
@@ -40,7 +42,7 @@ from starsift.llm.token_blocks import (
     read_tokens,
     word_blocks,
 )
-from starsift.llm.trigram_routing import WORDS, Routing, hot_pairs
+from starsift.llm.trigram_routing import WORDS, Routing, hot_pairs, trigram_codes
 from starsift.workspace import brief_folder, scratch_folder
 
 DIVERSITY = 4
@@ -101,7 +103,8 @@ class LanguageModel:
         folder, routing = self._folder, self._routing
 
         def ask(block: pa.RecordBatch) -> dict:
-            routed = routing.route(read_tokens(block))
+            tokens = read_tokens(block)
+            routed = routing.route(tokens, count_rows(trigram_codes(tokens))[0])
             sender = np.full(len(routed.shards), block["block"][0].as_py())
             return routed.messages() | {"block": sender, "size": np.diff(routed.offsets)}
 
@@ -111,8 +114,8 @@ class LanguageModel:
                 for part in slices(batch["size"].to_numpy(), SHARD_TOKENS):
                     yield _reply(trie, batch[part])
 
-        tokens = corpus.selectExpr("sum(aggregate(lengths, 0L, (a, b) -> a + b))").first()[0] or 0
-        replicas = max(round(tokens / (routing.shards * SHARD_TOKENS)), 1)
+        total = corpus.selectExpr("sum(aggregate(lengths, 0L, (a, b) -> a + b))").first()[0] or 0
+        replicas = max(round(total / (routing.shards * SHARD_TOKENS)), 1)
         asking = corpus.select("block", "lengths", "id_gaps", "codes")
         requests = map_blocks(asking, ask, f"{_TRIGRAMS}, block long, size long")
         requests = requests.withColumn("replica", F.pmod(F.xxhash64("block"), F.lit(replicas)))
@@ -154,8 +157,10 @@ def _learn(documents: DataFrame, learn: Column, folder: str) -> DataFrame:
     routing = Routing(shards, hot.toArrow())
 
     def count(block: pa.RecordBatch) -> dict:
-        routed = routing.route(read_learned_tokens(block))
-        return routed.messages() | {"counts": routed.per_shard(np.bincount(routed.places))}
+        tokens = read_learned_tokens(block)
+        distinct, counts = count_rows(trigram_codes(tokens))
+        routed = routing.route(tokens, distinct)
+        return routed.messages() | {"counts": routed.per_shard(counts)}
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Any shard may be asked for a hot pair, so each gets it with a successor that is no word.
@@ -223,25 +228,26 @@ def _smoothed_trie(
 
 def _reply(trie: Trie, requests: pa.RecordBatch) -> pa.RecordBatch:
     """Three bytes per trigram: the probability and backoff of its first two words, and its own."""
-    trigrams, places = distinct_rows([unpack_numbers(requests[name]) for name in WORDS])
-    _, pairs, triples = trie.walk(trigrams)
-    found = [
-        trie.read("bigram", pairs, absent=IMPOSSIBLE),
-        trie.read("backoff", pairs, absent=CERTAIN),
-        trie.read("trigram", triples, absent=IMPOSSIBLE),
-    ]
-    codes = np.stack(found, axis=1).take(places, axis=0).ravel()
-    codes = Lists(codes, 3 * offsets_of(requests["size"].to_numpy())).to_binary()
+    trigrams = [unpack_numbers(requests[name]) for name in WORDS]
+    order = np.argsort(trigrams[0] << 32 | trigrams[1])
+    codes = np.empty((len(order), 3), np.uint8)
+    for part in chunks(len(order)):
+        _, pairs, triples = trie.walk([words.take(order[part]) for words in trigrams])
+        codes[order[part], 0] = trie.read("bigram", pairs, absent=IMPOSSIBLE)
+        codes[order[part], 1] = trie.read("backoff", pairs, absent=CERTAIN)
+        codes[order[part], 2] = trie.read("trigram", triples, absent=IMPOSSIBLE)
+    codes = Lists(codes.ravel(), 3 * offsets_of(requests["size"].to_numpy())).to_binary()
     return pa.record_batch({"block": requests["block"], "shard": requests["shard"], "codes": codes})
 
 
 def _score_block(block: pa.RecordBatch, routing: Routing, classes: CountClasses) -> dict:
     tokens, (senders, replies) = read_tokens(block), block["replies"].flatten().flatten()
-    routed = routing.route(tokens)
+    distinct, places = distinct_rows(trigram_codes(tokens))
+    routed = routing.route(tokens, distinct)
     replied = np.empty_like(routed.order)
     replied[routed.order] = np.arange(len(replied))
     codes = raw_bytes(replies.take(pc.sort_indices(senders))).values.reshape(-1, 3)
-    bigram, backoff, trigram = codes.take(replied[routed.places], axis=0).T
+    bigram, backoff, trigram = codes.take(replied.take(places), axis=0).T
 
     # The trigram that ends in a token has the token before as its middle; a first token has none.
     starts = offsets_of(tokens.lengths)[:-1]

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import GOLDEN, Lists, distinct_rows, mix, pack_numbers, starts_run
+from starsift.llm.arrays import GOLDEN, Lists, chunks, count_rows, mix, pack_numbers, starts_run
 from starsift.llm.token_blocks import CountClasses, Tokens, map_blocks, read_learned_tokens
 
 WORDS = ("first", "second", "third")
@@ -25,13 +25,9 @@ PROPOSED_SHARE = 1e-4
 
 
 class Routed(NamedTuple):
-    """A block's distinct trigrams, and the ``order`` that sorts them by shard.
-
-    ``places`` tells which of them each token is the middle of.
-    """
+    """A block's distinct trigrams, and the ``order`` that sorts them by shard."""
 
     trigrams: list[np.ndarray]
-    places: np.ndarray
     order: np.ndarray
     shards: np.ndarray
     offsets: np.ndarray
@@ -49,23 +45,28 @@ class Routing(NamedTuple):
     shards: int
     hot: pa.Table
 
-    def route(self, tokens: Tokens) -> Routed:
-        codes, places = distinct_rows(_trigram_codes(tokens))
+    def route(self, tokens: Tokens, codes: list[np.ndarray]) -> Routed:
+        """``codes`` are the sorted distinct rows of the tokens' ``trigram_codes``."""
         ids = tokens.ids.astype(np.min_scalar_type(tokens.ids[-1]))
-        first, second, third = trigrams = [ids.take(words) for words in codes]
-        homes = _pair_keys(first, second)
-        at, pairs = self.find_hot(first, second)
-        homes[at] += third[at] % pairs["parts"].to_numpy().astype(np.uint64)
-        homes = (mix(homes) % self.shards).astype(np.min_scalar_type(self.shards))
+        trigrams = [ids.take(words) for words in codes]
+        homes = np.empty(len(trigrams[0]), np.min_scalar_type(self.shards))
+        for part in chunks(len(homes)):
+            homes[part] = self._homes(*[words[part] for words in trigrams])
         order = np.argsort(homes, kind="stable")
         starts = np.flatnonzero(starts_run(homes[order]))
         reached = homes[order[starts]].astype(np.int64)
-        return Routed(trigrams, places, order, reached, np.append(starts, len(order)))
+        return Routed(trigrams, order, reached, np.append(starts, len(order)))
 
     def find_hot(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, pa.Table]:
         """Which of some pairs are hot, and their rows of ``hot``."""
         return _find(first, second, self.hot)
 
+    def _homes(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        keys = _pair_keys(first, second)
+        at, pairs = self.find_hot(first, second)
+        keys[at] += third[at] % pairs["parts"].to_numpy().astype(np.uint64)
+        return (mix(keys) >> 32) * self.shards >> 32
+
 
 def hot_pairs(corpus: DataFrame, classes: CountClasses, shard_tokens: int) -> DataFrame:
     """The ``hot`` table of a ``Routing`` for stored id blocks."""
@@ -85,7 +86,7 @@ def hot_pairs(corpus: DataFrame, classes: CountClasses, shard_tokens: int) -> Da
 
     def successors(block: pa.RecordBatch) -> dict:
         tokens = read_learned_tokens(block)
-        codes = _trigram_codes(tokens)
+        codes = trigram_codes(tokens)
         at, _ = _find(tokens.ids[codes[0]], tokens.ids[codes[1]], chosen)
         return _counted(tokens, [words[at] for words in codes])
 
@@ -98,7 +99,7 @@ def hot_pairs(corpus: DataFrame, classes: CountClasses, shard_tokens: int) -> Da
     )
 
 
-def _trigram_codes(tokens: Tokens) -> list[np.ndarray]:
+def trigram_codes(tokens: Tokens) -> list[np.ndarray]:
     """Each token is the middle of a trigram. The end token also stands before and after a text."""
     following, ends = np.roll(tokens.codes, -1), np.cumsum(tokens.lengths) - 1
     following[ends] = tokens.codes[ends]
@@ -106,9 +107,9 @@ def _trigram_codes(tokens: Tokens) -> list[np.ndarray]:
 
 
 def _counted(tokens: Tokens, codes: list[np.ndarray]) -> dict:
-    distinct, places = distinct_rows(codes)
+    distinct, counts = count_rows(codes)
     ids = {name: tokens.ids[words] for name, words in zip(WORDS, distinct)}
-    return ids | {"count": np.bincount(places)}
+    return ids | {"count": counts}
 
 
 def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:

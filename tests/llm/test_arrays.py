@@ -33,6 +33,8 @@ def test_distinct_rows_are_sorted_even_if_they_exceed_one_number(rows):
     columns, places = arrays.distinct_rows(list(np.array(rows).T))
     distinct = list(zip(*[column.tolist() for column in columns]))
     assert distinct == sorted(set(rows)) and [distinct[at] for at in places] == rows
+    counted, counts = arrays.count_rows(list(np.array(rows).T))
+    assert np.array_equal(counted, columns) and counts.tolist() == [*map(rows.count, distinct)]
 
 
 @untimed
