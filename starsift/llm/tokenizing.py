@@ -30,8 +30,9 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 256
 
-# Punctuation after a Latin letter, which stays a letter in every normal form and case.
-CLOSING_MARKS = r"([a-zß-öø-ÿ])([.,;:!?]+)$"
+# The lower-case letters of Latin-1, which a tokenizer treats alike whatever letters surround them.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+CLOSING_MARKS = f"([{LETTERS}])([.,;:!?]+)$"
 PROBE = " The Quick,  brown\nfoxes' café... isn't 12.5 ÉTÉ?!"
 
 
@@ -83,6 +84,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._spellings = str.maketrans({letter: self._spelling(letter) for letter in LETTERS})
         self._forget()
 
     def encode(self, texts: pa.Array) -> Lists:
@@ -111,7 +113,7 @@ class Encoder:
         hits = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
-        is_plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        is_plain = pc.equal(pc.utf8_ltrim(words, LETTERS), "").to_numpy(zero_copy_only=False)
         for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_words)):
             new = np.flatnonzero(chosen & (places < 0))
             places[new] = len(self._words) + np.arange(len(new))
@@ -123,10 +125,17 @@ class Encoder:
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
+    def _spelling(self, letter: str) -> str:
+        """What the tokenizer makes of a letter before its model sees it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return splitter.pre_tokenize_str(normal)[0][0] if splitter else normal
+
     def _encode_plain(self, words: np.ndarray) -> Lists:
-        """Words of only a to z need no normalizing or splitting, and go straight to the model."""
+        """Words of only ``LETTERS`` need no splitting, and go straight to the model."""
         ids, ends = [], [0]
-        for tokens in map(self._tokenizer.model.tokenize, words):
+        spelled = " ".join(words).translate(self._spellings).split()
+        for tokens in map(self._tokenizer.model.tokenize, spelled):
             ids += [token.id for token in tokens]
             ends.append(len(ids))
         return Lists(np.array(ids, np.uint32), np.array(ends))

@@ -2,8 +2,10 @@
 
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,7 @@ from tokenizers import Tokenizer
 
 from starsift.llm import jobs
 from starsift.llm.packing import assemble_sequences, pack_pieces, plan_patterns
-from starsift.llm.tokenizing import cut_into_pieces
+from starsift.llm.tokenizing import LETTERS, Encoder, cut_into_pieces
 from tests.llm.corpora import ODD_TEXTS, documents, prose, texts_in
 from tests.support import frame, tuples
 
@@ -98,3 +100,16 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 def test_a_tokenizer_that_keeps_spaces_cannot_work_by_word(spark):
     with pytest.raises(ValueError, match="does not encode words independently"):
         cut_into_pieces(documents(spark, []), jobs.tokenizer_file("byte_bpe_50k.json"), 1, 8, True)
+
+
+@pytest.fixture(scope="module")
+def encoder() -> Encoder:
+    return Encoder(Path(jobs.tokenizer_file(jobs.PACKING_TOKENIZER)).read_bytes())
+
+
+@settings(deadline=None)
+@given(st.lists(st.text(LETTERS[20:] + "st'AÉİΣ1\u0301\u00a0語.,!") | st.text("aé.,' \n")))
+def test_encoding_by_word_equals_encoding_whole_texts(encoder, texts):
+    column = pa.array([*texts, " ".join(texts)], pa.string())
+    by_word, whole = encoder.encode_by_word(column), encoder.encode(column)
+    assert by_word.to_arrow() == whole.to_arrow()
