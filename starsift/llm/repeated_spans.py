@@ -1,7 +1,8 @@
 """Substring deduplication by sliding spans of sentences.
 
 The rule of three sentences is that of Raffel et al., "Exploring the Limits of Transfer Learning
-with a Unified Text-to-Text Transformer" (2020).
+with a Unified Text-to-Text Transformer" (2020). Where full stops are too rare for it, spans are
+chosen as in Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
 """
 
 from collections.abc import Iterator
@@ -17,15 +18,18 @@ from starsift.llm.arrays import (
     GOLDEN,
     Lists,
     byte_lengths,
+    chunks,
     distinct_rows,
     mix,
     offsets_of,
+    raw_bytes,
     slices,
     split_words,
+    starts_run,
 )
-from starsift.llm.rows import document_key, unwrap, wrap
+from starsift.llm.rows import document_key, stored, unwrap, wrap
 from starsift.operators.joins import join_skewed
-from starsift.workspace import materialize_table
+from starsift.workspace import brief_folder
 
 # A sentence ends with its closing marks and the white space after them, or with its line.
 SENTENCE_END = r"""[.!?](?:["')\]]|”|’|»)*[\t-\r ]+|(?:\n|。|！|？)[\t-\r ]*"""
@@ -38,43 +42,42 @@ class SpanRule(NamedTuple):
     """A run of sentences is a span if it has ``sentences`` of them and at least ``min_words``.
 
     The minimum keeps short phrases that recur by chance. A run of ``long_words`` is a span however
-    few its sentences, so that a passage is not missed for lack of full stops.
+    few its sentences. Any ``passage_words`` words with no such span inside them get one of
+    ``long_words`` that ignores sentence ends. So a repeated passage of that length is always found,
+    wherever it starts and however few full stops it has.
     """
 
     sentences: int = 3
     min_words: int = 25
     long_words: int = 40
+    passage_words: int = 50
 
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Remove from ``text`` every sentence in a span that also stands earlier in the corpus.
+    """Remove from ``text`` every span that also stands earlier in the corpus.
 
-    Adds ``n_removed_sentences`` and ``n_removed_words``. Earlier means a lower ``doc_id``, nulls
-    first, or an earlier place in the same text; a hash orders texts that share an id. Spans are
-    compared by a 64-bit hash of their words, ignoring ASCII case and the kind of white space.
+    Adds ``n_removed_words``, and ``n_removed_sentences`` for those that went wholly or in part.
+    Earlier means a lower ``doc_id``, nulls first, or an earlier place in the same text; a hash
+    orders texts that share an id. Spans are compared by a 64-bit hash of their words, ignoring
+    ASCII case and the kind of white space.
 
     Every row returns. What is not removed keeps its bytes, a null text stays null, and a later copy
     of a whole text becomes empty. Rows that agree in id and text are one document, not copies.
     Columns named like the two counts are replaced, and all others stay.
     """
-    if min(rule) < 1:
-        raise ValueError("A span needs at least one sentence and one word")
+    if min(rule) < 1 or rule.passage_words < rule.long_words:
+        raise ValueError("A span needs a sentence and a word, and a long one must fit in a passage")
     wrapped = wrap(documents, document=document_key(), text=F.make_valid_utf8("text"))
-    spans = materialize_table(_hashed_spans(wrapped.select("document", "text"), rule))
-
-    # Map tasks reduce a span to one row each, and a much-copied span is split in the join back.
-    place = F.struct("document", "first")
-    counted = spans.groupBy("hash").agg(F.min(place).alias("earliest"), F.count("*").alias("times"))
-    repeats = join_skewed(spans, counted.where("times > 1"), "hash")
-    later = repeats.where(place != F.col("earliest"))
-    cuts = later.groupBy("document").agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
+    with brief_folder(documents.sparkSession) as brief:
+        spans = stored(_hashed_spans(wrapped.select("document", "text"), rule), f"{brief}/spans")
+        cuts = stored(_cuts(spans))
 
     @F.arrow_udf("text string, sentences long, words long")
     def cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         parts = slices(byte_lengths(texts))
         return pa.concat_arrays([_without(texts[part], cuts[part]) for part in parts])
 
-    joined = wrapped.join(materialize_table(cuts), "document", "left")
+    joined = wrapped.join(cuts, "document", "left")
     is_cut = F.col("cuts").isNotNull()
     cleaned = joined.withColumn("left", cut_out(F.when(is_cut, F.col("text")), "cuts"))
     return unwrap(
@@ -93,45 +96,94 @@ def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten().view(pa.string()), lists.offsets.to_numpy().astype(np.int64)
 
 
+def _cuts(spans: DataFrame) -> DataFrame:
+    """For each ``document`` that repeats something, the ranges of words to remove."""
+    hashed, known = spans.where("hash IS NOT NULL"), spans.where("hash IS NULL")
+    # Map tasks reduce a span to one row each, and a much-copied span is split in the join back.
+    place = F.struct("document", "first")
+    seen = hashed.groupBy("hash").agg(F.min(place).alias("earliest"), F.count("*").alias("times"))
+    repeats = join_skewed(hashed, seen.where("times > 1"), "hash")
+    later = repeats.where(place != F.col("earliest")).select(spans.columns).unionByName(known)
+    return later.groupBy("document").agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
+
+
 def _hashed_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
-    """One row per span: its ``document``, ``first`` sentence, ``end`` and ``hash``."""
+    """One row per span: its ``document``, ``first`` word, ``end`` and ``hash``.
+
+    What a text repeats of itself is settled at once, and comes as merged ranges without a hash.
+    """
     schema = texts.select("document").schema.add("first", "long").add("end", "long")
     names = schema.add("hash", "long").names
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(byte_lengths(batch["text"])):
-                rows, *columns = _spans(batch["text"][part], rule)
-                yield pa.record_batch([batch["document"][part].take(rows), *columns], names)
+                for rows, *columns in _spans(batch["text"][part], rule):
+                    yield pa.record_batch([batch["document"][part].take(rows), *columns], names)
 
     return texts.mapInArrow(hash_spans, schema)
 
 
-def _spans(texts: pa.Array, rule: SpanRule) -> tuple[np.ndarray, ...]:
-    """The shortest span from each sentence on, and the shortest up to it.
-
-    With both, the spans inside a repeated passage cover all of it.
-    """
+def _spans(texts: pa.Array, rule: SpanRule) -> Iterator[tuple]:
+    """The columns of the spans that are new in their text, and then those of its own repeats."""
     sentences, text_starts = split_sentences(texts)
     words = split_words(sentences)
-    worded = Lists(np.arange(len(sentences)), text_starts).where(words.lengths > 0)
-    rows = np.repeat(np.arange(len(texts)), np.diff(worded.offsets))
-    passed = offsets_of(words.lengths[worded.values])
-    own = np.arange(len(rows))
+    values, passed = words.hashes(), offsets_of(words.lengths)
+    origins = passed[text_starts]
+
+    def in_text(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        rows = np.searchsorted(origins, firsts, "right") - 1
+        return rows, firsts - origins[rows], ends - origins[rows]
+
+    whole = _sentence_spans(passed[starts_run(passed)], origins, rule)
+    both = np.hstack([whole, _winnowed_spans(values, whole, origins, rule)])
+    (firsts, ends), _ = distinct_rows(both)
+    hashes = _range_hashes(values, firsts, ends).view(np.int64)
+    is_new = np.zeros(len(hashes), bool)
+    is_new[np.unique(hashes ^ in_text(firsts, ends)[0], return_index=True)[1]] = True
+    yield *in_text(firsts[is_new], ends[is_new]), hashes[is_new]
+
+    # A text's first word is in no repeat of its own, so ranges do not merge across texts.
+    repeated = _covered(firsts[~is_new], ends[~is_new], len(values))
+    edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
+    yield *in_text(edges[::2], edges[1::2]), pa.nulls(len(edges) // 2, pa.int64())
+
 
+def _sentence_spans(bounds: np.ndarray, origins: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The first words and the ends of the shortest span from each sentence on, and up to it.
+
+    With both, the spans inside a repeated passage cover all its sentences. Sentences start at the
+    words ``bounds`` and texts at the words ``origins``; each list closes with the number of words.
+    """
+    text_starts, own = np.searchsorted(bounds, origins), np.arange(len(bounds) - 1)
+    rows = np.repeat(np.arange(len(origins) - 1), np.diff(text_starts))
     limits = (rule.min_words, rule.long_words)
-    enough, plenty = (np.searchsorted(passed, passed[:-1] + count) for count in limits)
+    enough, plenty = (np.searchsorted(bounds, bounds[:-1] + count) for count in limits)
     ends = np.minimum(np.maximum(own + rule.sentences, enough), plenty)
-    enough, plenty = (np.searchsorted(passed, passed[1:] - count, "right") - 1 for count in limits)
+    enough, plenty = (np.searchsorted(bounds, bounds[1:] - count, "right") - 1 for count in limits)
     firsts = np.maximum(np.minimum(own + 1 - rule.sentences, enough), plenty)
-    onward, back = ends <= worded.offsets[rows + 1], firsts >= worded.offsets[rows]
-    both = [np.append(own[onward], firsts[back]), np.append(ends[onward], own[back] + 1)]
-    (firsts, ends), _ = distinct_rows(both)
+    onward, back = ends <= text_starts[rows + 1], firsts >= text_starts[rows]
+    return bounds[np.hstack([[own[onward], ends[onward]], [firsts[back], own[back] + 1]])]
+
 
-    hashes = _range_hashes(words.hashes(), passed[firsts], passed[ends])
-    origins = text_starts[rows[firsts]]
-    in_text = worded.values[firsts] - origins, worded.values[ends - 1] + 1 - origins
-    return rows[firsts], *in_text, hashes.view(np.int64)
+def _winnowed_spans(
+    values: np.ndarray, whole: np.ndarray, origins: np.ndarray, rule: SpanRule
+) -> np.ndarray:
+    """A span for each passage that has none of ``whole`` inside, from its word of lowest hash.
+
+    A span that touches the passage's edge does not count, since a copy of the passage may start or
+    end in the middle of a sentence. So all copies make the same choice.
+    """
+    firsts, ends = whole
+    next_end = np.append(np.repeat(origins[1:], np.diff(origins)), len(values))
+    np.minimum.at(next_end, firsts[firsts > 0] - 1, ends[firsts > 0])
+    room = np.minimum.accumulate(next_end[::-1])[::-1] - np.arange(len(next_end))
+    bare = np.flatnonzero(room >= rule.passage_words)
+    steps = np.arange(rule.passage_words - rule.long_words + 1)
+    for part in chunks(len(bare)):
+        bare[part] += values[bare[part, None] + steps].argmin(axis=1)
+    chosen = bare[starts_run(bare)]
+    return np.stack([chosen, chosen + rule.long_words])
 
 
 def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -142,20 +194,41 @@ def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def _covered(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
+    """Whether each of ``count`` places lies in any of the ranges."""
+    opened, closed = (np.bincount(edges, minlength=count + 1) for edges in (starts, ends))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
+def _word_starts(sentences: Lists) -> np.ndarray:
+    """The bytes at which the words of ``split_words`` start."""
+    data = sentences.values
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    may_start = np.append(True, is_space)
+    may_start[sentences.offsets] = True
+    return np.flatnonzero(may_start[:-1] & ~is_space)
+
+
 def _without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-    """Each text without the sentences in its cuts, and how many sentences and words went."""
+    """Each text without the words in its cuts, and how many sentences and words were hit.
+
+    A text without cuts is given as null.
+    """
     sentences, text_starts = split_sentences(texts)
-    origins = np.repeat(text_starts[:-1], cuts.value_lengths().fill_null(0).to_numpy())
-    opened, closed = (
-        np.bincount(origins + edge.to_numpy(), minlength=len(sentences) + 1)
-        for edge in cuts.flatten().flatten()
-    )
-    removed = np.cumsum(opened - closed)[:-1] > 0
-    kept = Lists(np.arange(len(sentences)), text_starts).where(~removed).to_arrow()
-    remaining = pc.binary_join(
-        pa.ListArray.from_arrays(kept.offsets, sentences.take(kept.values)), ""
-    )
-    lost = np.zeros(len(sentences), np.int64)
-    lost[removed] = split_words(sentences.filter(removed), lower=False).lengths
+    data = raw_bytes(sentences)
+    starts = _word_starts(data)
+    passed, text_bytes = np.searchsorted(starts, data.offsets), data.offsets[text_starts]
+    origins = passed[text_starts]
+    shifts = np.repeat(origins[:-1], cuts.value_lengths().fill_null(0).to_numpy())
+    firsts, ends = (shifts + edges.to_numpy() for edges in cuts.flatten().flatten())
+    removed = _covered(firsts, ends, len(starts))
+    lost = np.diff(offsets_of(removed)[passed])
     counts = [np.diff(offsets_of(per_sentence)[text_starts]) for per_sentence in (lost > 0, lost)]
-    return pa.StructArray.from_arrays([remaining, *counts], ["text", "sentences", "words"])
+
+    # A word goes with the white space after it, and a text's first word with that before it, too.
+    worded = np.diff(origins) > 0
+    starts[origins[:-1][worded]] = text_bytes[:-1][worded]
+    sizes = np.diff(starts, append=len(data.values))
+    left = Lists(data.values[np.repeat(~removed, sizes)], offsets_of(sizes * ~removed)[origins])
+    columns = [left.to_binary().view(pa.string()), *counts]
+    return pa.StructArray.from_arrays(columns, ["text", "sentences", "words"])

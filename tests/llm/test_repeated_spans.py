@@ -2,39 +2,56 @@
 
 import random
 import re
+from itertools import accumulate
+
+import pytest
+from xxhash import xxh3_64_intdigest
 
 from starsift.llm import jobs
 from starsift.llm.repeated_spans import SENTENCE_END, SpanRule, remove_repeated_spans
-from tests.llm.corpora import documents, in_order, prose, texts_in, words_of
+from tests.llm.corpora import documents, in_order, prose, shingles_of, texts_in, words_of
 from tests.support import assert_same_rows
 
 
+def spans_by_hand(sentences: list[list[str]], rule: SpanRule) -> set[tuple[int, int]]:
+    words = [word for sentence in sentences for word in sentence]
+    bounds = [0, *accumulate(map(len, sentences))]
+    whole = set()
+    for at, bound in enumerate(bounds):
+        for others in (bounds[at + 1 :], bounds[:at][::-1]):
+            for count, other in enumerate(others, 1):
+                needed = rule.long_words if count < rule.sentences else rule.min_words
+                if abs(other - bound) >= needed:
+                    whole.add((min(bound, other), max(bound, other)))
+                    break
+
+    served = {at for first, end in whole for at in range(end - rule.passage_words + 1, first)}
+    chosen = set()
+    for start in set(range(len(words) - rule.passage_words + 1)) - served:
+        choices = range(start, start + rule.passage_words - rule.long_words + 1)
+        first = min(choices, key=lambda at: xxh3_64_intdigest(words[at].encode()))
+        chosen.add((first, first + rule.long_words))
+    return whole | chosen
+
+
 def cleaned_by_hand(texts: dict[int, str | None], rule: SpanRule) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in sorted(texts.items()):
-        sentences = re.findall(rf"(?s).*?(?:{SENTENCE_END})|.+", text or "")
-        worded = [(at, words) for at, part in enumerate(sentences) if (words := words_of(part))]
-
-        def shortest(run) -> tuple:
-            taken, size = [], 0
-            for at in run:
-                taken, size = [*taken, at], size + len(worded[at][1])
-                if size >= (rule.long_words if len(taken) < rule.sentences else rule.min_words):
-                    return tuple(sorted(taken))
-            return ()
-
-        runs = [
-            run for at in range(len(worded)) for run in (range(at, len(worded)), range(at, -1, -1))
+        sentences = [*filter(words_of, re.findall(rf"(?s).*?(?:{SENTENCE_END})|.+", text or ""))]
+        pieces = [
+            (number, piece)
+            for number, sentence in enumerate(sentences)
+            for piece in re.findall(r"(?a)\S+\s*", sentence)
         ]
-        removed = set()
-        for span in sorted({*map(shortest, runs)} - {()}):
-            words = tuple(word for at in span for word in worded[at][1])
-            if words in seen:
-                removed.update(range(worded[span[0]][0], worded[span[-1]][0] + 1))
-            seen.add(words)
-        kept = "".join(part for at, part in enumerate(sentences) if at not in removed)
-        lost = [len(words) for at, words in worded if at in removed]
-        results.append((doc_id, None if text is None else kept, len(lost), sum(lost)))
+        words, removed = [words_of(piece)[0] for _, piece in pieces], set()
+        for first, end in sorted(spans_by_hand([*map(words_of, sentences)], rule)):
+            if tuple(words[first:end]) in seen:
+                removed.update(range(first, end))
+            seen.add(tuple(words[first:end]))
+        margin = "" if 0 in removed else re.match(r"(?a)\s*", text or "")[0]
+        kept = margin + "".join(piece for at, (_, piece) in enumerate(pieces) if at not in removed)
+        hit = {pieces[at][0] for at in removed}
+        results.append((doc_id, None if text is None else kept, len(hit), len(removed)))
     return results
 
 
@@ -44,11 +61,12 @@ def test_the_job_matches_a_plain_walk(spark, corpus_dir):
     assert_same_rows(jobs.texts_without_repeats(spark, corpus_dir), expected)
 
 
-def test_dense_repeats_within_and_across_texts(spark):
+@pytest.mark.parametrize("passage_words", [9, 12, 50])
+def test_dense_repeats_within_and_across_texts(spark, passage_words):
     chance = random.Random(5)
     sentences = ["A b. ", "a  B.\n", "C! ", '"D e f?" ', "g h i j k l m. ", "\n \n", "文。", "n.o "]
     texts = ["".join(chance.choices(sentences, k=size % 25)) for size in range(120)]
-    rule = SpanRule(sentences=3, min_words=5, long_words=9)
+    rule = SpanRule(sentences=3, min_words=5, long_words=9, passage_words=passage_words)
     cleaned = remove_repeated_spans(documents(spark, texts).select("doc_id", "text"), rule)
     assert_same_rows(cleaned, cleaned_by_hand(dict(enumerate(texts)), rule))
 
@@ -60,3 +78,27 @@ def test_a_shared_passage_stays_only_where_it_stands_first(spark):
     short_phrases = [f"Yes. No. Thank you. {prose(100 + n)}" for n in range(3)]
     cleaned = in_order(remove_repeated_spans(documents(spark, texts + short_phrases)), "text")
     assert cleaned == [*texts[:2], *map(" ".join, own[2:]), *short_phrases]
+
+
+@pytest.mark.parametrize("full_stops", [0, 0.02, 0.1])
+def test_a_passage_is_found_wherever_it_starts_and_ends(spark, full_stops):
+    chance = random.Random(7)
+
+    def run(size: int) -> list[str]:
+        marks = chance.choices([".", ""], [full_stops, 1 - full_stops], k=size)
+        return [f"w{chance.randrange(10**12)}{mark}" for mark in marks]
+
+    passages = [run(chance.choice([50, 51, 60, 300])) for _ in range(100)]
+    parts = [(run(chance.randrange(90)), one, run(chance.randrange(90))) for one in passages * 3]
+    texts = [" ".join(head + passage + tail) for head, passage, tail in parts]
+    cleaned = in_order(remove_repeated_spans(documents(spark, texts)), "text")
+    assert cleaned[:100] == texts[:100]
+    for text, (head, passage, tail) in zip(cleaned[100:], parts[100:]):
+        assert not shingles_of(text, 50) & shingles_of(" ".join(passage), 50)
+        assert [word for word in text.split() if word not in passage] == head + tail
+
+
+def test_one_word_over_and_over_shrinks_to_a_few(spark):
+    texts = ["again " * 100_000, "other " * 49]
+    cleaned = in_order(remove_repeated_spans(documents(spark, texts)), "text")
+    assert cleaned == ["again " * 11, texts[1]]
