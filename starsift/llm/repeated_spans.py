@@ -70,7 +70,7 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     wrapped = wrap(documents, document=document_key(), text=F.make_valid_utf8("text"))
     with brief_folder(documents.sparkSession) as brief:
         spans = stored(_hashed_spans(wrapped.select("document", "text"), rule), f"{brief}/spans")
-        cuts = stored(_cuts(spans))
+        cuts = stored(_cuts(spans, brief))
 
     @F.arrow_udf("text string, sentences long, words long")
     def cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -96,15 +96,22 @@ def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten().view(pa.string()), lists.offsets.to_numpy().astype(np.int64)
 
 
-def _cuts(spans: DataFrame) -> DataFrame:
-    """For each ``document`` that repeats something, the ranges of words to remove."""
+def _cuts(spans: DataFrame, folder: str) -> DataFrame:
+    """For each ``document`` that repeats something, the ranges of words to remove.
+
+    Most spans are unique, so bare hashes are counted first, and only the rest are put in order. Map
+    tasks reduce a span to one row each, and a much-copied span is split in the joins back.
+    """
     hashed, known = spans.where("hash IS NOT NULL"), spans.where("hash IS NULL")
-    # Map tasks reduce a span to one row each, and a much-copied span is split in the join back.
+    recurring = hashed.groupBy("hash").count().where("count > 1").select("hash")
+    recurring = stored(recurring, f"{folder}/recurring")
+    repeats = stored(hashed.join(recurring, "hash", "left_semi"), f"{folder}/repeats")
+
     place = F.struct("document", "first")
-    seen = hashed.groupBy("hash").agg(F.min(place).alias("earliest"), F.count("*").alias("times"))
-    repeats = join_skewed(hashed, seen.where("times > 1"), "hash")
-    later = repeats.where(place != F.col("earliest")).select(spans.columns).unionByName(known)
-    return later.groupBy("document").agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
+    earliest = repeats.groupBy("hash").agg(F.min(place).alias("earliest"))
+    later = join_skewed(repeats, earliest, "hash").where(place != F.col("earliest"))
+    by_document = later.drop("earliest").unionByName(known).groupBy("document")
+    return by_document.agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
 
 
 def _hashed_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
