@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from starsift.operators.joins import join_skewed
 from starsift.workspace import materialize, materialize_table
 
-# A vertex with at most this many neighbours can be replaced by shortcuts between them.
+# A vertex with at most this many neighbours can be replaced by shortcuts between them. The limit
+# rises with the passes, so only a search that has far to go pays for more shortcuts.
 FEW_NEIGHBOURS = 4
 
 
@@ -37,13 +38,15 @@ def nearest_labels(members: DataFrame) -> DataFrame:
 
     Every pass offers each vertex's best label to its neighbours, and sets aside vertices with few
     neighbours, no two of them adjacent, bridging each by shortcuts. A chain or tree thus shrinks by
-    a fixed share per pass (Miller and Reif, "Parallel Tree Contraction", 1985). Once no offer is an
+    a fixed share per pass (Miller and Reif, "Parallel Tree Contraction", 1985), and so does a band
+    of overlapping groups once the limit on neighbours has reached its width. When no offer is an
     improvement, those set aside take their labels from their neighbours, last pass first.
     """
     edges, vertices = _unlabelled_graph(materialize_table(members))
     passes = []
     while True:
-        offered = materialize_table(_take_offers(edges, vertices))
+        few = max(FEW_NEIGHBOURS, len(passes))
+        offered = materialize_table(_take_offers(edges, vertices, few))
         if offered.where("improved").isEmpty():
             break
         leaving = offered.where("leaves").withColumnRenamed("vertex", "source")
@@ -107,17 +110,17 @@ def _offer() -> Column:
     return F.col("best").withField("distance", F.col("best.distance") + F.col("length"))
 
 
-def _take_offers(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+def _take_offers(edges: DataFrame, vertices: DataFrame, few: int) -> DataFrame:
     """Each vertex's new ``best``, whether that is ``improved``, and whether the vertex ``leaves``.
 
-    Among adjacent vertices with few neighbours, one leaves if it has the lowest draw of the pass.
+    Among adjacent vertices with ``few`` neighbours, one leaves if it has the pass's lowest draw.
     """
     degrees = edges.groupBy("source").agg(F.count("*"), F.sum("length"))
     degrees = degrees.toDF("source", "degree", "reach")
     senders = vertices.withColumnRenamed("vertex", "source").join(degrees, "source", "left")
     # The draw changes whenever the vertex's edges do, so no order can hold up a chain for long.
     turn = F.struct("degree", F.xxhash64("source", "reach").alias("draw"))
-    senders = senders.withColumn("turn", F.when(F.col("degree") <= FEW_NEIGHBOURS, turn))
+    senders = senders.withColumn("turn", F.when(F.col("degree") <= few, turn))
     received = join_skewed(edges, senders, "source").groupBy(F.col("target").alias("source"))
     received = received.agg(F.min(_offer()).alias("offer"), F.min("turn").alias("rival"))
     return senders.join(received, "source", "left").selectExpr(

@@ -50,6 +50,19 @@ def test_a_chain_of_over_100_000_rows_takes_logarithmically_many_passes(spark):
     assert_same_rows(found, [(node, "start", node) for node in range(1, links + 1)])
 
 
+def test_a_long_band_of_overlapping_groups_is_contracted_too(spark):
+    groups, reach = 1000, 4
+    nodes = f"explode(sequence(id, id + {reach})) AS node"
+    members = spark.range(groups).selectExpr("id AS group", nodes)
+    members = members.selectExpr("*", "IF(node = 0, 'start', NULL) AS label")
+    with patch.object(graphs, "_take_offers", wraps=graphs._take_offers) as passes:
+        found = graphs.nearest_labels(members)
+    # Edge by edge, the label would take 500 passes.
+    assert passes.call_count < 50
+    expected = [(node, "start", math.ceil(node / reach)) for node in range(1, groups + reach)]
+    assert_same_rows(found, expected)
+
+
 def test_labels_cross_a_mesh_too_dense_to_contract(spark):
     members = [
         (f"{layer}:{copy}", node, None if node else "start")
