@@ -14,6 +14,9 @@ from pyspark.sql.types import ArrayType, LongType
 
 from starsift.functions.columns import ColumnOrName, column
 from starsift.llm.arrays import Lists, in_slices, shingle_hashes
+from starsift.llm.rows import unwrap, wrap
+from starsift.operators.joins import join_skewed
+from starsift.operators.ordering import keep_first
 
 SCALE = 8
 SHINGLE_WORDS = 5
@@ -71,6 +74,24 @@ def merge_groups(rows: DataFrame, group: ColumnOrName, hashes: ColumnOrName) ->
     return rows.select(column(group).alias("group"), F.explode(hashes).alias("hash")).distinct()
 
 
+def containment_in(rows: DataFrame, hashes: ColumnOrName, merged: DataFrame) -> DataFrame:
+    """Add ``containment``: the estimated share of each text's shingles that a collection has.
+
+    ``merged`` is the collection's sketch at the same scale, as from ``merge_groups``; all its rows
+    count as one. It may be any size, since hashes are joined. Equal sketches are looked up once.
+
+    Every row returns, repeats included. The estimate is null for a null or empty sketch, and 0 in
+    an empty collection. A column named like it is replaced, and all others stay.
+    """
+    hashes = column(hashes)
+    wrapped = wrap(rows, hashes=hashes, key=F.struct(F.xxhash64(hashes), F.get(hashes, 0)))
+    distinct = keep_first(wrapped.drop("row"), ["key"], ["key"])
+    entries = distinct.select("key", F.explode("hashes").alias("hash"))
+    shared = join_skewed(entries, merged.select("hash").distinct(), "hash", "left_semi")
+    counted = join_skewed(wrapped, shared.groupBy("key").count(), "key", "left")
+    return unwrap(counted, containment=F.try_divide(F.zeroifnull("count"), F.array_size("hashes")))
+
+
 def _highest_hash(scale: int) -> int:
     if scale < 1:
         raise ValueError("The scale must be at least 1")

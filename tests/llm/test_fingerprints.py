@@ -5,7 +5,7 @@ import pytest
 from starsift.llm import fingerprints, jobs
 from starsift.llm.fingerprints import containment, resemblance, sketch
 from tests.llm.corpora import by_id, documents, in_order, prose, shingles_of, texts_in
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 
 
 def pairs(spark, rows: list[tuple], scale: int = fingerprints.SCALE):
@@ -49,3 +49,24 @@ def test_sketches_merge_and_rescale_without_the_texts(spark):
     sketched = documents(spark, texts).withColumn("sketch", sketch("text", 20))
     pooled = fingerprints.merge_groups(sketched, "source", "sketch")
     assert sorted(tuples(pooled)) == [("site", value) for value in expected]
+
+
+@pytest.mark.parametrize(("scale", "error"), [(1, 1e-12), (8, 0.12)])
+def test_containment_in_a_collection_matches_whole_sets(spark, scale, error):
+    collection = [prose(seed, 1500) for seed in range(20)] * 2
+    mixed = f"{prose(1, 300)} {prose(50, 400)} {prose(2, 300)}"
+    texts = [mixed, mixed, collection[3], prose(51, 1000), None, ""]
+    known = set().union(*[shingles_of(text, 5) for text in collection])
+    sets = [shingles_of(text, 5) for text in texts]
+    expected = [len(own & known) / len(own) if own else None for own in sets]
+
+    rows, pooled = (
+        documents(spark, some).withColumn("sketch", sketch("text", scale))
+        for some in (texts, collection)
+    )
+    merged = fingerprints.merge_groups(pooled, "doc_id", "sketch")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = in_order(fingerprints.containment_in(rows, "sketch", merged), "containment")
+    assert found == pytest.approx(expected, abs=error)
+    in_nothing = fingerprints.containment_in(rows, "sketch", merged.limit(0))
+    assert in_order(in_nothing, "containment") == [0, 0, 0, 0, None, None]
