@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.buffer.pageSize": "1m",
+        # Some tests lose shuffle files far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     # Started elsewhere, the Python workers cannot import this package, just as on a cluster.
     with chdir(tmp_path_factory.mktemp("spark")):
