@@ -126,7 +126,9 @@ def _locate_parts(documents: DataFrame) -> DataFrame:
     triggers = [part for part in PARTS if part.role == "secret" or part.strong_from]
     suspects = documents.where(reduce(or_, [text.rlike(part.pattern) for part in triggers]))
     matches = F.concat(*[_matches(text, number) for number in range(len(PARTS))])
-    found = suspects.select(document_key().alias("document"), F.inline(matches))
+    # Selected beside the generator, the key would copy and hash the whole text for every match.
+    keyed = suspects.select(document_key().alias("document"), text)
+    found = keyed.select("document", F.inline(matches))
     found = found.where("chars IS NOT NULL").distinct().repartition("document")
 
     def of_part(field: str) -> Column:

@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from starsift.llm import jobs
+from starsift.llm import credentials, jobs
 from starsift.llm.credentials import PARTS, find_secrets, redact_secrets
 from tests.llm.corpora import by_id, documents, in_order, rows_of, texts_in, write_documents
 
@@ -114,3 +114,9 @@ def test_weak_values_are_redacted_only_beside_a_complement(spark):
 def test_a_text_of_very_many_credentials(spark):
     redacted = redact_secrets(documents(spark, ["é user=ann pwd=hunter22 " * 20_000]), marker="#")
     assert in_order(redacted, "text") == ["é user=# pwd=# " * 20_000]
+
+
+def test_a_text_is_hashed_once_and_not_for_every_match(spark, sample_dir, capsys):
+    credentials._locate_parts(jobs.read_documents(spark, sample_dir)).explain()
+    per_match, _, per_text = capsys.readouterr().out.partition("Generate")
+    assert "text#" not in per_match and "xxhash64(text#" in per_text
