@@ -20,7 +20,7 @@ from starsift.llm import (
     tokenizing,
 )
 from starsift.llm.byte_pairs import BytePairCodec
-from starsift.llm.rows import named, text_or_empty
+from starsift.llm.rows import named, read_spread, text_or_empty
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -28,8 +28,8 @@ BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents as they are."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/documents.parquet")
+    """All documents, in enough parts to keep every core busy."""
+    return read_spread(spark, f"{str(data_dir).rstrip('/')}/documents.parquet")
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:

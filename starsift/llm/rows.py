@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import ColumnOrName
+from starsift.sources.location import Location
 from starsift.workspace import scratch_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The usual size of a Parquet row group, which is the least that one task reads.
+ROW_GROUP_BYTES = 128 * 1024**2
+
 
 def document_key() -> Column:
     """A join key for a document that is never null and tells apart texts that share an id."""
@@ -37,6 +41,17 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def read_spread(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table for work that is costly per row, so that all cores can share it.
+
+    A lone file that may be a single row group is dealt out once. Other tables are read in place.
+    """
+    rows, table = spark.read.parquet(path), Location(spark, path)
+    if not table.is_file() or table.size() > ROW_GROUP_BYTES:
+        return rows
+    return stored(rows.repartition(spark.sparkContext.defaultParallelism))
+
+
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """Fold the caller's columns into the struct ``row``, where they cannot clash with ours."""
     return rows.select(F.struct("*").alias("row"), *named(**working))
