@@ -8,8 +8,9 @@ sets. Pairs are never listed in a table. They are tested in two passes:
    copies, however large, with work in proportion to its size.
 2. Within each bucket, all pairs that the first pass left in different components.
 
-So every candidate pair is either tested or already connected. Both passes run in *tiles* of bounded
-size, which spreads a large bucket over many tasks.
+Both passes run in *tiles* of bounded size, which spreads a large bucket over many tasks. Before the
+second, a large bucket loses the nodes that provably have no further link in it, such as pages that
+share only a template. So every candidate pair is tested, already connected, or proven dissimilar.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import Lists, byte_lengths, offsets_of, ranges, slices
+from starsift.llm.arrays import (
+    Lists,
+    byte_lengths,
+    in_slices,
+    offsets_of,
+    ranges,
+    shingle_hashes,
+    slices,
+)
 from starsift.llm.minhash import MinHash, first_shared_band
 from starsift.llm.rows import document_key, named, stored, unwrap, wrap
 from starsift.operators.graphs import component_roots
@@ -129,7 +138,11 @@ def _linked_roots(contested: DataFrame, minhash: MinHash) -> DataFrame:
 
     links = _confirmed_links(_around_centres(others), contested, minhash, in_buckets=False)
     roots = component_roots(materialize(links))
-    links = _confirmed_links(_across_components(others, roots), contested, minhash, in_buckets=True)
+
+    rooted = others.join(roots, "node", "left")
+    rooted = rooted.selectExpr("bucket", "node", "weight", "nvl(parent, node) AS component")
+    sides = _across_components(_without_bystanders(rooted, contested, minhash))
+    links = _confirmed_links(sides, contested, minhash, in_buckets=True)
     return component_roots(materialize(roots.unionByName(links)))
 
 
@@ -140,10 +153,47 @@ def _around_centres(others: DataFrame) -> DataFrame:
     return rows.distinct().withColumn("component", F.col("node"))
 
 
-def _across_components(others: DataFrame, roots: DataFrame) -> DataFrame:
+def _without_bystanders(members: DataFrame, contested: DataFrame, minhash: MinHash) -> DataFrame:
+    """Thin out the *crowds*: buckets with more than a tile outside their heaviest component."""
+    weights = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    rests = weights.groupBy("bucket").agg((F.sum("weight") - F.max("weight")).alias("rest"))
+    crowds = stored(rests.where(F.col("rest") > TILE_BYTES).select("bucket"))
+    if crowds.isEmpty():
+        return members
+    crowded, calm = (join_skewed(members, crowds, "bucket", how) for how in ("semi", "anti"))
+    texts = crowded.select("node", "component").distinct().join(contested, "node")
+    return stored(calm.unionByName(crowded.join(_linkable(texts, minhash), "node", "semi")))
+
+
+def _linkable(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Every ``node`` that could be similar to one of another ``component``, in linear time.
+
+    Similar sets share at least the threshold's part of each. So at least that part of a node's
+    shingles must occur in other components.
+    """
+
+    def sets_of(texts: pa.Array) -> pa.Array:
+        sets = shingle_hashes(texts, minhash.shingle_words).as_sets()
+        return Lists(sets.values.view(np.int64), sets.offsets).to_arrow()
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return in_slices(texts, sets_of)
+
+    with brief_folder(texts.sparkSession) as brief:
+        sets = texts.select("node", "component", shingles("text").alias("set"))
+        sets = stored(sets, f"{brief}/sets").withColumn("size", F.size("set").cast("long"))
+        entries = sets.select("node", "component", "size", F.explode("set").alias("shingle"))
+        is_common = (F.min("component") != F.max("component")).alias("is_common")
+        common = entries.groupBy("shingle").agg(is_common).where("is_common").select("shingle")
+        shared = join_skewed(entries, stored(common, f"{brief}/common"), "shingle", "semi")
+        part, whole = minhash.threshold.as_integer_ratio()
+        enough = F.col("count") * whole >= F.col("size") * part
+        return stored(shared.groupBy("node", "size").count().where(enough).select("node"))
+
+
+def _across_components(members: DataFrame) -> DataFrame:
     """A group per bucket with several components. Its largest one stands on the right only."""
-    members = others.join(roots, "node", "left")
-    members = members.selectExpr("bucket", "node", "weight", "nvl(parent, node) AS component")
     sizes = members.groupBy("bucket", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("kinds")).where("kinds > 1")

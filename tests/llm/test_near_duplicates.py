@@ -1,6 +1,7 @@
 """Near-duplicate classes against the comparison of all pairs, and the Bayesian test by itself."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -33,6 +34,27 @@ def test_crowds_around_the_threshold_and_a_drifting_chain_in_small_tiles(
         assert_same_rows(classes, run_sql(data_dir, NEAR_DUPLICATE_CLASSES))
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, tmp_path, monkeypatch):
+    def page(number: int, own_words: int = 41) -> str:
+        own = [f"own{number}x{at}" for at in range(own_words)]
+        return " ".join([*[f"template{at}" for at in range(120)], *own])
+
+    # A page has 160 shingles. Cut to 128 it is just at the threshold, and to 127 just below.
+    texts = [*map(page, range(200)), *[page(number, 9 - number % 2) for number in range(10)]]
+    data_dir = write_documents(tmp_path, rows_of(texts))
+    monkeypatch.setattr(near_duplicates, "TILE_BYTES", 1)
+    with patch.object(near_duplicates, "_tiled", wraps=near_duplicates._tiled) as tiled:
+        classes = jobs.near_duplicate_classes(spark, data_dir)
+    assert_same_rows(classes, run_sql(data_dir, NEAR_DUPLICATE_CLASSES))
+    assert tiled.call_args.args[0].select("node").distinct().count() <= 15
+
+
+def test_a_node_is_linkable_from_the_threshold_on_and_not_through_its_own_component(spark):
+    rows = [(1, 1, "a b c d e"), (2, 2, "a b c d"), (3, 3, "a b c x y"), (4, 3, "a b c x y")]
+    texts = frame(spark, "node long, component long, text string", rows)
+    assert_same_rows(near_duplicates._linkable(texts, MinHash(1, 0.8, 1e-5)), [(1,), (2,)])
+
+
 def test_the_threshold_itself_links(spark):
     def run(prefix: str, shingles: int) -> str:
         return " ".join(f"{prefix}{at}" for at in range(shingles + 4))
