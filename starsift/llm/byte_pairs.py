@@ -169,14 +169,19 @@ class Vocabulary(NamedTuple):
             ranks[rows, at - 1] = self._pair_ranks(ids[rows, at - 1], merged)
         return finished
 
-    def _merge_long_row(self, row: np.ndarray) -> list[int]:
-        """The merges of ``_merge_matrix`` in the same order, over a linked list of the tokens."""
-        ids, ranks = row.tolist(), [*self._pair_ranks(row[:-1], row[1:]).tolist(), NONE]
-        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
-        waiting = sorted((rank, at) for at, rank in enumerate(ranks) if rank != NONE)
+    def _merge_long_row(self, row: np.ndarray) -> np.ndarray:
+        """The merges of ``_merge_matrix`` in the same order, over a linked list of the tokens.
+
+        The list lies in arrays and a heap entry is one number, as a row may have millions of bytes.
+        """
+        places = np.arange(len(row))
+        first_ranks = np.append(self._pair_ranks(row[:-1], row[1:]), np.int64(NONE))
+        waiting = np.sort((first_ranks * len(row) + places)[first_ranks != NONE]).tolist()
+        columns = (row, first_ranks, places - 1, places + 1)
+        ids, ranks, before, after = (memoryview(values.astype(np.int32)) for values in columns)
         seen = {}
         while waiting:
-            rank, at = heapq.heappop(waiting)
+            rank, at = divmod(heapq.heappop(waiting), len(ids))
             if ranks[at] != rank:
                 continue
             gone = after[at]
@@ -188,8 +193,8 @@ class Vocabulary(NamedTuple):
                     seen[pair] = self._pair_ranks(*np.array(pair)[:, None]).item()
                 ranks[left] = seen[pair]
                 if ranks[left] != NONE:
-                    heapq.heappush(waiting, (ranks[left], left))
-        return ids
+                    heapq.heappush(waiting, ranks[left] * len(ids) + left)
+        return np.asarray(ids)
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left.astype(np.int64) << 32 | right
