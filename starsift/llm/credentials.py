@@ -59,19 +59,25 @@ PARTS = (
 )
 
 
-def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(documents: DataFrame, reach: int = REACH, with_names: bool = False) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start``, ``end`` and ``linked`` of every reported value.
 
     Offsets count code points from 0, and ends are exclusive. Spans are ordered by start and then as
     in ``PARTS``, and those of different kinds may overlap. ``linked`` tells whether a complementary
     part is within ``reach``: an identifier or endpoint for a secret, and a secret for those two.
 
+    ``with_names`` makes an ``assign`` span cover the whole assignment, from its name to the end of
+    its value. Links are measured between values either way.
+
     Every row returns, repeats included, with all its other columns. A null, empty or clean text has
     no spans. Texts of any length take linear time, and only offsets are shuffled to link them.
     """
     span = F.struct("kind", "start", "end", "linked").alias("span")
     spans = F.sort_array(F.collect_list(F.struct("start", "part", span)))["span"]
-    found = _reported_parts(documents, reach).groupBy("document").agg(spans.alias("spans"))
+    parts = _reported_parts(documents, reach)
+    if with_names:
+        parts = parts.withColumn("start", F.expr("IF(strong, match_start, start)"))
+    found = parts.groupBy("document").agg(spans.alias("spans"))
     return unwrap(_attach(documents, found), spans=F.coalesce("spans", F.array()))
 
 
@@ -142,6 +148,7 @@ def _locate_parts(documents: DataFrame) -> DataFrame:
         *ends,
         *named(
             start=F.col("end") - F.col("chars"),
+            match_start=F.col("end") - F.col("match_chars"),
             byte_start=F.col("byte_end") - F.col("bytes"),
             kind=of_part("kind"),
             role=of_part("role"),
@@ -173,6 +180,7 @@ def _matches(text: Column, number: int) -> Column:
         sizes = named(
             step=F.length(match["gap"]) + F.length(match["whole"]),
             byte_step=F.octet_length(match["gap"]) + F.octet_length(match["whole"]),
+            match_chars=F.length(match["whole"]),
             chars=F.length(match["value"]),
             bytes=F.octet_length(match["value"]),
         )

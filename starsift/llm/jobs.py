@@ -84,7 +84,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
         return F.array_join(texts, ",")
 
-    return credentials.find_secrets(read_documents(spark, data_dir)).select(
+    return credentials.find_secrets(read_documents(spark, data_dir), with_names=True).select(
         "doc_id",
         *[F.size(among(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed(among(*kinds)), 256).alias("base_sha256"),

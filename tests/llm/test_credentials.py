@@ -51,7 +51,7 @@ def test_values_that_need_no_context(spark, request, corpus):
     assert set(rows) == set(texts)
     for doc_id, row in rows.items():
         found = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, shortest) in enumerate(ALWAYS)
             for match in re.finditer(pattern, texts[doc_id] or "")
             if len(match[1]) >= shortest
@@ -62,6 +62,13 @@ def test_values_that_need_no_context(spark, request, corpus):
         assert {span for *_, span in found} <= set(row["spans"].split(","))
 
 
+def test_an_assignment_is_reported_from_its_name(spark, tmp_path):
+    text = f'é😀 Token = "{HEX}" user=ann'
+    [row] = jobs.secret_findings(spark, write_documents(tmp_path, rows_of([text]))).collect()
+    assert row["spans"] == "assign:3:28,hex:12:28,account:35:38"
+    assert row["base_sha256"] == hashlib.sha256(b"assign:3:28,hex:12:28").hexdigest()
+
+
 def linked_by_hand(text: str, reach: int) -> list[tuple]:
     parts, taken = [], set()
     for order, part in enumerate(PARTS):
