@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from starsift.functions.columns import column
+from starsift.functions.columns import column, digest
+from starsift.operators.joins import possible_matches
+from starsift.workspace import materialize_table
 
 TOLERANCE = 1e-9
 
 
-def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+def row_changes(
+    old: DataFrame, new: DataFrame, key: Sequence[str], long_texts: Collection[str] = ()
+) -> DataFrame:
     """The rows that were added, removed or changed between two tables that are unique by ``key``.
 
     Gives the key, the ``change``, the ``changed_columns``, and the other columns as the structs
     ``old`` and ``new``. Null equals only null and NaN only NaN; doubles may be ``TOLERANCE`` apart.
+
+    The key columns in ``long_texts`` are matched by their digest, and read again for the rows that
+    differ. So the texts of the other rows need not be shuffled.
     """
     values = sorted(name for name in new.columns if name not in key)
+    parts = [(digest if name in long_texts else column)(name).alias(name) for name in key]
+    # Nulls inside a struct are equal, so rows with a null in their key are matched too.
+    short_key = F.struct(*parts).alias("key")
 
-    def side(table: DataFrame, name: str) -> DataFrame:
-        # Nulls inside a struct are equal, so rows with a null in their key are matched too.
-        return table.select(
-            F.struct(*map(column, key)).alias("key"), F.struct(*map(column, values)).alias(name)
-        )
+    def side(table: DataFrame, name: str, columns: Sequence[str] = values) -> DataFrame:
+        return table.select(short_key, F.struct(*map(column, columns)).alias(name))
 
     def differs(name: str) -> Column:
         before, after = F.col("old")[name], F.col("new")[name]
@@ -42,8 +49,13 @@ def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     )
     pairs = side(old, "old").join(side(new, "new"), "key", "full")
     pairs = pairs.withColumn("changed_columns", changed)
-    described = pairs.select("key.*", change.alias("change"), "changed_columns", "old", "new")
-    return described.where("change IS NOT NULL")
+    changes = pairs.withColumn("change", change).where("change IS NOT NULL")
+    if long_texts:
+        changes = materialize_table(changes)
+        in_full = side(old, "in_full", key).union(side(new, "in_full", key))
+        in_full = possible_matches(in_full, changes, "key").dropDuplicates(["key"])
+        changes = changes.join(in_full, "key").withColumn("key", F.col("in_full"))
+    return changes.select("key.*", "change", "changed_columns", "old", "new")
 
 
 def change_summary(changes: DataFrame, new_size: int) -> DataFrame:

@@ -12,6 +12,19 @@ from starsift.functions.columns import ColumnOrName
 # A popular key is cut into parts so small that this many fill an average shuffle partition.
 PARTS_PER_PARTITION = 4
 
+# A Bloom filter has one 64-bit word for this many keys, but no more words than fit a broadcast.
+KEYS_PER_WORD = 4
+MAX_FILTER_WORDS = 2**20
+
+
+def popular_values(source: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` with more than one part's share of the rows, and their ``_parts``."""
+    partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = source.where(F.col(key).isNotNull()).groupBy(key).count()
+    share = F.col("count") / counts.select(F.sum("count")).scalar()
+    parts = counts.select(key, F.ceil(share * partitions * PARTS_PER_PARTITION).alias("_parts"))
+    return parts.where("_parts > 1")
+
 
 class Salting:
     """Spreads the popular values of a join key over many tasks, with or without adaptive execution.
@@ -23,11 +36,7 @@ class Salting:
     """
 
     def __init__(self, source: DataFrame, key: str):
-        partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = source.where(F.col(key).isNotNull()).groupBy(key).count()
-        share = F.col("count") / counts.select(F.sum("count")).scalar()
-        parts = counts.select(key, F.ceil(share * partitions * PARTS_PER_PARTITION).alias("_parts"))
-        self._popular = F.broadcast(parts.where("_parts > 1"))
+        self._popular = F.broadcast(popular_values(source, key))
         self.keys = [key, "_salt"]
 
     def scatter(self, rows: DataFrame, *by: ColumnOrName) -> DataFrame:
@@ -63,6 +72,25 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return left.join(right, ["_key_hash", key], how).drop("_key_hash")
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``wanted``, and some others, found without shuffling them.
+
+    This thins out wide rows ahead of an exact join. The broadcast Bloom filter has a bounded size,
+    so from some ten million keys on it lets more of the others through. ``wanted`` is read twice.
+    """
+    words = min(wanted.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    shifts = range(40, 64, 6)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {by}) & 63))" for by in shifts)
+
+    def placed(side: DataFrame) -> DataFrame:
+        hashed = side.withColumn("_hash", F.xxhash64(key))
+        return hashed.withColumns({"_word": F.pmod("_hash", F.lit(words)), "_bits": F.expr(bits)})
+
+    seen = placed(wanted).groupBy("_word").agg(F.bit_or("_bits").alias("_seen"))
+    found = placed(rows).join(F.broadcast(seen), "_word").where("_bits & _seen = _bits")
+    return found.drop("_hash", "_word", "_bits", "_seen")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}

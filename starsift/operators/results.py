@@ -31,11 +31,15 @@ from starsift.workspace import materialize, materialize_table, run_together
 
 @dataclass(frozen=True)
 class ResultTable:
-    """A table's purpose, its row key, and the column whose sum serves to check it."""
+    """A table's purpose, its row key, and the column whose sum serves to check it.
+
+    ``long_texts`` are the key columns that are too wide to be shuffled without need.
+    """
 
     description: str
     key: tuple[str, ...]
     control_total: str
+    long_texts: tuple[str, ...] = ()
 
 
 RESULT_TABLES = {
@@ -43,6 +47,7 @@ RESULT_TABLES = {
         "Every clean review with its brand, text sentiment, votes, length and stars.",
         key=("asin", "brand", "review_text"),
         control_total="sentiment_index",
+        long_texts=("review_text",),
     ),
     "df_price_rating": ResultTable(
         "Mean stars per price tier, to show whether dearer products rate better.",
@@ -90,6 +95,8 @@ def publish_results(
     model: SentimentModel,
     prefer_review: Sequence[ColumnOrName] = FIRST_REVIEW,
     prefer_listing: Sequence[ColumnOrName] = FIRST_LISTING,
+    *,
+    compress_csv: bool = False,
 ) -> None:
     """Replace the eight result tables and the CSV copy of the scored reviews.
 
@@ -108,9 +115,10 @@ def publish_results(
             "review_length_summary": length_summary(length_totals(scored)),
             "df_recommend_sentiment": sentiment_by_answer(sentiments, answer_totals(answers)),
         }
+        folder = store.export_folder("review_sentiment")
         run_together(
             store.spark,
-            lambda: export_csv(scored, store.export_folder("review_sentiment")),
+            lambda: export_csv(scored, folder, compress=compress_csv),
             lambda: store.publish_all(reports),
         )
 
@@ -151,8 +159,8 @@ def compare_results(old: TableStore, new: TableStore, output: TableStore) -> Dat
     """Store the ``row_changes`` of every result table as ``<table>_changes``, and count them."""
 
     def compare(name: str) -> DataFrame:
-        after = new.read(name)
-        changes = row_changes(old.read(name), after, RESULT_TABLES[name].key)
+        after, table = new.read(name), RESULT_TABLES[name]
+        changes = row_changes(old.read(name), after, table.key, table.long_texts)
         summary = change_summary(output.publish(f"{name}_changes", changes), after.count())
         return summary.select(F.lit(name).alias("table_name"), "*")
 

@@ -12,8 +12,9 @@ from pyspark.sql.types import DoubleType, IntegralType, LongType
 from starsift.functions.columns import ColumnOrName, column, digest
 from starsift.functions.reviews import sentiment_index, text_label
 from starsift.functions.text import feature_scorer, features
-from starsift.operators.cleaning import FIRST_REVIEW, clean_reviews, with_measures
-from starsift.operators.joins import join_salted, join_skewed
+from starsift.operators.cleaning import FIRST_REVIEW, clean_reviews, is_complete, with_measures
+from starsift.operators.joins import Salting, join_salted, join_skewed, popular_values
+from starsift.operators.ordering import keep_first
 from starsift.workspace import materialize_table
 
 # A model within both limits is broadcast. It takes at most about 70 MB, and typically a tenth.
@@ -119,15 +120,15 @@ def branded_texts(
 ) -> DataFrame:
     """The clean reviews with their text, votes and length, once per brand.
 
-    Copies are dropped and brands attached on narrow rows. The text is then joined back by the
-    evenly spread ``review_id``, so it is shuffled at most once.
+    One shuffle, by product, serves both to drop copies and to attach brands. A popular product is
+    split by the hash of the text, which keeps copies together.
     """
-    narrow = with_brands(
-        measured_reviews(reviews, prefer=prefer).drop("review_text"), products, reviews
-    )
-    # Once stored, their size is known, and few enough of them spare the texts even that shuffle.
-    narrow = materialize_table(narrow.select("review_id", "asin", "brand", *MEASURES))
-    return narrow.join(reviews.select("review_id", "review_text"), "review_id")
+    salting = Salting(reviews, "asin")
+    complete = _without_mass_copies(with_measures(reviews.where(is_complete())), prefer)
+    by_product = salting.scatter(complete, "review_text").repartition(*salting.keys)
+    clean = keep_first(by_product, [*salting.keys, "review_text"], prefer)
+    branded = clean.join(salting.replicate(product_brands(products)), salting.keys)
+    return branded.select("review_id", "asin", "brand", *MEASURES, "review_text")
 
 
 def scored_reviews(
@@ -142,3 +143,20 @@ def scored_reviews(
 
 def product_brands(products: DataFrame) -> DataFrame:
     return products.select("asin", "brand").where("brand IS NOT NULL").distinct()
+
+
+def _without_mass_copies(reviews: DataFrame, prefer: Sequence[ColumnOrName]) -> DataFrame:
+    """Keep only the first copy of a review that has so many that they would swamp one task.
+
+    There are only a few such reviews per shuffle partition, so they can be broadcast.
+    """
+    hashed = reviews.withColumn("_copy", F.xxhash64("asin", "review_text"))
+    crowds = materialize_table(popular_values(hashed, "_copy"))
+    if crowds.isEmpty():
+        return reviews
+    own = F.struct("review_id")
+    firsts = clean_reviews(hashed.join(F.broadcast(crowds), "_copy", "left_semi"), prefer)
+    kept = firsts.groupBy("_copy").agg(F.collect_list(own).alias("_kept"))
+    marked = hashed.join(F.broadcast(kept), "_copy", "left")
+    stays = F.col("_kept").isNull() | F.array_contains("_kept", own)
+    return marked.where(stays).drop("_copy", "_kept")

@@ -104,13 +104,15 @@ def compare_result_runs(
     """What the rows loaded since ``cutoff`` change in each of the eight result tables.
 
     The output folder gets both runs and their differences, as ``old``, ``new`` and ``changes``.
+    The CSV copy of each run is gzipped.
     """
     tables, root = SourceTables(spark, data_dir), TableStore(spark, output_dir).root
     old, new, changes = ((root / name).path for name in ("old", "new", "changes"))
     model = SentimentModel(tables.lexicon)
 
     def publish(folder: str, reviews: DataFrame, products: DataFrame, feed: DataFrame) -> None:
-        publish_results(TableStore(spark, folder), reviews, products, product_answers(feed), model)
+        store, answers = TableStore(spark, folder), product_answers(feed)
+        publish_results(store, reviews, products, answers, model, compress_csv=True)
 
     everything = [tables.reviews, tables.products, tables.recommendations]
     earlier = [split_by_arrival(rows, cutoff)[0] for rows in everything]

@@ -1,6 +1,7 @@
 """CSV copies of tables that any reader can open, and that read back without loss."""
 
 import csv
+import gzip
 import io
 import json
 import re
@@ -31,24 +32,28 @@ RECORDS_PER_FILE = 250_000
 
 # Holds the column types once an export is complete, and nothing while one is being written.
 SCHEMA_FILE = "_schema.json"
-PART_FILE = re.compile(r"export-\d+\.csv")
+PART_FILE = re.compile(r"export-\d+\.csv(\.gz)?")
 
 
-def export_csv(rows: DataFrame, folder: str) -> None:
+def export_csv(rows: DataFrame, folder: str, *, compress: bool = False) -> None:
     """Make ``folder`` hold just these rows, in CSV files with a header directly inside it.
 
     The export is first written aside, so a failing query leaves the last one as it was. Tasks then
     copy it over the numbered files of that one. No file is ever removed: parts that are no longer
     needed keep only the header, and files of other names are not touched.
+
+    With ``compress`` the files are gzipped, and end in ``.csv.gz``.
     """
     spark = rows.sparkSession
     if len(rows.columns) == 1 and not rows.where(rows[0].isNull()).isEmpty():
         raise ValueError("A lone null would be an empty line, which readers skip; add a column")
+    codec, suffix = ("gzip", ".csv.gz") if compress else ("none", ".csv")
     with brief_folder(spark) as brief:
         staged, target = Location(spark, brief) / "csv", Location(spark, folder)
-        rows.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).csv(staged.path)
+        writer = rows.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
+        writer.csv(staged.path, compression=codec)
         (target / SCHEMA_FILE).write_text("")
-        _copy_parts(staged, target, rows.columns)
+        _copy_parts(staged, target, rows.columns, suffix)
         (target / SCHEMA_FILE).write_text(rows.schema.json())
 
 
@@ -61,14 +66,14 @@ def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     texts = StructType([StructField(name, StringType()) for name in schema.names])
     # The reader turns both empty fields and its null marker into null, so no text may equal it.
     reader = spark.read.schema(texts).options(**DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    rows = reader.csv(folder, pathGlobFilter="export-*.csv")
+    rows = reader.csv(folder, pathGlobFilter="export-*.{csv,csv.gz}")
     return cast_columns(rows, {field.name: field.dataType for field in schema})
 
 
-def _copy_parts(staged: Location, target: Location, columns: list[str]) -> None:
-    parts = [name for name in staged.children() if name.endswith(".csv")]
-    names = {f"export-{number:06d}.csv" for number in range(len(parts))}
-    names = sorted(names.union(filter(PART_FILE.fullmatch, target.children())))
+def _copy_parts(staged: Location, target: Location, columns: list[str], suffix: str) -> None:
+    parts = [name for name in staged.children() if name.endswith(suffix)]
+    names = [f"export-{number:06d}{suffix}" for number in range(len(parts))]
+    names += sorted(set(filter(PART_FILE.fullmatch, target.children())).difference(names))
 
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(columns)
@@ -78,9 +83,11 @@ def _copy_parts(staged: Location, target: Location, columns: list[str]) -> None:
         (sources, source_path), (targets, target_path) = locate(source_uri), locate(target_uri)
         for batch in batches:
             for name, part in zip(*batch.to_pydict().values()):
-                opened = part and sources.open_input_stream(f"{source_path}/{part}")
-                with opened or io.BytesIO(only_header) as source:
-                    with targets.open_output_stream(f"{target_path}/{name}") as sink:
+                origin, copy = f"{source_path}/{part}", f"{target_path}/{name}"
+                blank = gzip.compress(only_header) if name.endswith(".gz") else only_header
+                opened = part and sources.open_input_stream(origin, compression=None)
+                with opened or io.BytesIO(blank) as source:
+                    with targets.open_output_stream(copy, compression=None) as sink:
                         shutil.copyfileobj(source, sink)
             yield batch
 

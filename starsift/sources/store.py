@@ -217,7 +217,7 @@ class TableStore:
 def _write(folder: VersionedFolder, rows: DataFrame, partition: str | None = None) -> str:
     """Write a new version, which does not count yet."""
     version = folder.next_version()
-    rows.write.parquet(folder.path(version), partitionBy=partition)
+    rows.write.parquet(folder.path(version), partitionBy=partition, compression="zstd")
     return version
 
 

@@ -235,6 +235,16 @@ def test_any_reader_finds_just_the_latest_export(spark, tmp_path):
     assert (tmp_path / "_notes.txt").read_text() == "mine"
 
 
+def test_plain_and_gzipped_exports_replace_each_other(spark, tmp_path):
+    for compress, size, parts in [(False, 9, 3), (True, 7, 2), (True, 2, 1), (False, 4, 2)]:
+        rows = spark.range(size, numPartitions=parts)
+        export_csv(rows, str(tmp_path), compress=compress)
+        files = f"{tmp_path}/*.csv.gz" if compress else f"{tmp_path}/*.csv"
+        assert_same_rows(read_csv_export(spark, str(tmp_path)), rows)
+        assert_same_rows(spark.read.csv(str(tmp_path), "id long", header=True), rows)
+        assert_same_rows(duckdb.sql(f"SELECT id::BIGINT FROM '{files}'").fetchall(), rows)
+
+
 def test_an_export_that_would_lose_rows_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="empty line"):
         export_csv(frame(spark, "votes int", [(1,), (None,)]), str(tmp_path))

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.brands import brand_stats
-from starsift.operators.joins import join_skewed
-from starsift.operators.scoring import with_brands
+from starsift.operators.comparison import row_changes
+from starsift.operators.joins import join_skewed, possible_matches
+from starsift.operators.scoring import branded_texts, with_brands
 from starsift.operators.totals import rating_totals
 from starsift.plans import browsing, categories, preparation, products, sentiment, votes
 from starsift.sources.deliveries import LandingTable
 from starsift.sources.loaders import load_products, load_reviews
 from starsift.sources.tables import SourceTables
-from tests.support import settings
+from tests.support import assert_same_rows, frame, settings
 
 # Thresholds at which a few megabytes behave like terabytes: nothing fits a broadcast or one task.
 AS_IF_LARGE = {
@@ -102,6 +103,51 @@ def test_only_clean_reviews_are_scored_and_their_text_is_shuffled_once(
     assert text.index("ArrowEvalPython") < text.index("Join") < text.index("WindowGroupLimit")
 
 
+def test_one_shuffle_drops_copies_and_attaches_brands(spark, plan, skewed_reviews):
+    reviews = skewed_reviews.selectExpr("*", "5D AS overall", "array(1L, 2L) AS helpful")
+    listings = spark.range(5000).selectExpr("string(id) AS asin", "string(id % 7) AS brand")
+    with settings(spark, AS_IF_LARGE):
+        text = plan(branded_texts(reviews, listings))
+    assert sum("review_id" in columns for columns in shuffled_columns(text)) == 1
+
+
+def test_of_a_much_copied_review_only_the_preferred_one_is_shuffled(
+    spark, skewed_reviews, monkeypatch
+):
+    # Without the step that follows the shuffle, the result shows what went into it.
+    monkeypatch.setattr("starsift.operators.scoring.keep_first", lambda rows, *_: rows)
+    reviews = skewed_reviews.selectExpr("*", "5D AS overall", "array(1L, 2L) AS helpful")
+    reviews = reviews.withColumn("review_text", F.expr("IF(asin = '0', 'Great', review_text)"))
+    listings = frame(spark, "asin string, brand string", [("0", "Acme")])
+    branded = branded_texts(reviews, listings, [F.desc("review_id")])
+    assert_same_rows(branded.select("review_id"), [(59_997,)])
+
+
+def test_long_keys_are_compared_by_digest_and_stored_in_full(spark, plan, monkeypatch):
+    schema, key = "asin string, review_text string, stars int", ["asin", "review_text"]
+    keys = [(asin, text) for asin in (None, "A", "B") for text in (None, "", "é" * 999, "a", "a ")]
+    old = frame(spark, schema, [(*row, 0) for row in keys[:11]])
+    new = frame(spark, schema, [(*row, at % 2) for at, row in enumerate(keys[4:])])
+    compared = []
+    monkeypatch.setattr(
+        "starsift.operators.comparison.materialize_table",
+        lambda rows: compared.extend(shuffled_columns(plan(rows))) or rows,
+    )
+    changes = row_changes(old, new, key, long_texts=["review_text"])
+    assert changes.count() == 11 and changes.dtypes == row_changes(old, new, key).dtypes
+    assert_same_rows(changes, row_changes(old, new, key))
+    assert len(compared) == 2 and "in_full" not in "".join(compared)
+
+
+@pytest.mark.parametrize(("words", "most"), [(2**20, 2_000), (4, 60_000)])
+def test_the_filter_ahead_of_a_join_loses_no_match(skewed_reviews, monkeypatch, words, most):
+    monkeypatch.setattr("starsift.operators.joins.MAX_FILTER_WORDS", words)
+    wanted = skewed_reviews.where("review_id % 60 = 0")
+    found = possible_matches(skewed_reviews, wanted, "review_text")
+    assert_same_rows(found.where("review_id % 60 = 0"), wanted)
+    assert found.count() <= most
+
+
 def test_raw_files_are_parsed_without_a_shuffle(spark, sample_dir, plan):
     delivery = LandingTable(SourceTables(spark, sample_dir).source_files)
     assert "Exchange" not in plan(load_reviews(delivery)) + plan(load_products(delivery))
