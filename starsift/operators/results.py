@@ -26,7 +26,7 @@ from starsift.operators.trends import month_totals, months_to_years, period_repo
 from starsift.operators.votes import length_summary, length_totals
 from starsift.sources.csv_export import export_csv
 from starsift.sources.store import TableStore
-from starsift.workspace import materialize, materialize_table, run_together
+from starsift.workspace import materialize, run_together
 
 
 @dataclass(frozen=True)
@@ -136,19 +136,22 @@ def publish_results(
     run_together(store.spark, from_clean_sources, from_raw_sources)
 
 
-def relabel_results(store: TableStore, answers: DataFrame, model: SentimentModel) -> DataFrame:
+def relabel_results(
+    store: TableStore, answers: DataFrame, model: SentimentModel, *, compress_csv: bool = False
+) -> DataFrame:
     """Label the stored scored reviews anew, and replace the two tables that depend on labels.
 
-    Returns their number and mean stars per brand, old and new label. The scored table is replaced
-    last, so a rerun after a stop still finds the old labels and reports the same.
+    Returns their number and mean stars per brand, old and new label. The new scored table is
+    written once, and all else follows from its files. It takes effect last, so a rerun after a stop
+    still finds the old labels and reports the same.
     """
     stored = store.read("review_sentiment").withColumnRenamed("predicted_sentiment", "old_label")
-    relabelled = materialize_table(model.label(stored))
-    scored = relabelled.select(*SCORED_COLUMNS)
-    by_answer = sentiment_by_answer(sentiment_totals(scored), answer_totals(answers))
-    store.publish("df_recommend_sentiment", by_answer)
-    export_csv(scored, store.export_folder("review_sentiment"))
-    store.publish("review_sentiment", scored)
+    labelled = model.label(stored).select(*SCORED_COLUMNS, "old_label")
+    with store.publishing("review_sentiment", labelled, "old_label") as relabelled:
+        scored = relabelled.select(*SCORED_COLUMNS)
+        by_answer = sentiment_by_answer(sentiment_totals(scored), answer_totals(answers))
+        store.publish("df_recommend_sentiment", by_answer)
+        export_csv(scored, store.export_folder("review_sentiment"), compress=compress_csv)
     shifts = relabelled.groupBy(
         "brand", "old_label", F.col("predicted_sentiment").alias("new_label")
     )

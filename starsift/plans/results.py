@@ -84,18 +84,27 @@ def results_from_folders(
 def swap_sentiment_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the results, move them to a model learned from stars, and show how labels shift."""
-    tables, store = SourceTables(spark, data_dir), _publish_from_tables(spark, data_dir, output_dir)
+    """Publish the results, move them to a model learned from stars, and show how labels shift.
+
+    The CSV copy of the scored reviews is written under each model, and is therefore gzipped.
+    """
+    tables = SourceTables(spark, data_dir)
+    folder = _publish_from_tables(spark, data_dir, output_dir, compress_csv=True).root.path
     weights = fit_weights(tables.reviews, FEATURE_LIMIT)
-    return relabel_stored_results(spark, store.root.path, tables.recommendations, weights)
+    return relabel_stored_results(spark, folder, tables.recommendations, weights, compress_csv=True)
 
 
 def relabel_stored_results(
-    spark: SparkSession, output_dir: str, recommendations: DataFrame, weights: DataFrame
+    spark: SparkSession,
+    output_dir: str,
+    recommendations: DataFrame,
+    weights: DataFrame,
+    *,
+    compress_csv: bool = False,
 ) -> DataFrame:
     """Move stored results to any model, and count each brand's reviews by old and new label."""
     store, answers = TableStore(spark, output_dir), product_answers(recommendations)
-    return relabel_results(store, answers, SentimentModel(weights))
+    return relabel_results(store, answers, SentimentModel(weights), compress_csv=compress_csv)
 
 
 def compare_result_runs(
@@ -152,10 +161,13 @@ def query_results(
     return store.sql(query)
 
 
-def _publish_from_tables(spark: SparkSession, data_dir: str, output_dir: str | None) -> TableStore:
+def _publish_from_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None, *, compress_csv: bool = False
+) -> TableStore:
     tables, store = SourceTables(spark, data_dir), TableStore(spark, output_dir)
-    answers = product_answers(tables.recommendations)
-    publish_results(store, tables.reviews, tables.products, answers, SentimentModel(tables.lexicon))
+    answers, model = product_answers(tables.recommendations), SentimentModel(tables.lexicon)
+    sources = tables.reviews, tables.products, answers
+    publish_results(store, *sources, model, compress_csv=compress_csv)
     return store
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -83,6 +84,17 @@ class TableStore:
             folder.commit(commit.rows[0], commit)
         return written
 
+    @contextmanager
+    def publishing(self, name: str, rows: DataFrame, *working: str) -> Iterator[DataFrame]:
+        """Give a block ``rows`` as written, and replace the table by them if it ends well.
+
+        The ``working`` columns are in the files for the block to read, but not in the table.
+        """
+        folder = self._folder(name)
+        version = _write(folder, rows)
+        yield self._open(folder, Commit(rows.schema.jsonValue(), [version]))
+        folder.commit(version, Commit(rows.drop(*working).schema.jsonValue(), [version]))
+
     def replace_partitions(
         self, name: str, rows: DataFrame, partition: Column, *, load: str | None = None
     ) -> None:

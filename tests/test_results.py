@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from starsift.cli import build_parser, main
 from starsift.jobs import all_jobs
@@ -158,6 +159,23 @@ def test_a_stopped_swap_is_completed_and_equals_a_run_with_the_new_model(
     assert replaced == {"review_sentiment", "df_recommend_sentiment"}
 
 
+def test_a_swap_stores_the_texts_once_per_model(spark, awkward_dir, tmp_path, monkeypatch):
+    write, with_texts = DataFrameWriter.parquet, []
+
+    def recorded(writer: DataFrameWriter, path: str, **options) -> None:
+        write(writer, path, **options)
+        with_texts.append("review_text" in spark.read.parquet(path).columns)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    results.swap_sentiment_model(spark, awkward_dir, str(tmp_path))
+    assert sum(with_texts) == 2
+
+    store = TableStore(spark, str(tmp_path))
+    exported = read_csv_export(spark, store.export_folder("review_sentiment"))
+    assert_same_rows(exported, store.read("review_sentiment"))
+    assert {file.suffix for file in tmp_path.rglob("export-*")} == {".gz"}
+
+
 def test_two_runs_are_compared_row_by_row(spark, awkward_dir, tmp_path):
     def earlier(name: str) -> list[dict]:
         return [
