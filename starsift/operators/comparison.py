@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,8 @@ def row_changes(
     ``old`` and ``new``. Null equals only null and NaN only NaN; doubles may be ``TOLERANCE`` apart.
 
     The key columns in ``long_texts`` are matched by their digest, and read again for the rows that
-    differ. So the texts of the other rows need not be shuffled.
+    differ: from ``old`` for the removed ones, if any, and from ``new`` for the rest. So the texts
+    of the other rows need not be shuffled.
     """
     values = sorted(name for name in new.columns if name not in key)
     parts = [(digest if name in long_texts else column)(name).alias(name) for name in key]
@@ -45,15 +48,17 @@ def row_changes(
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
-        .when(F.size("changed_columns") > 0, "changed")
+        .when(reduce(or_, map(differs, values), F.lit(False)), "changed")
     )
     pairs = side(old, "old").join(side(new, "new"), "key", "full")
     pairs = pairs.withColumn("changed_columns", changed)
     changes = pairs.withColumn("change", change).where("change IS NOT NULL")
     if long_texts:
         changes = materialize_table(changes)
-        in_full = side(old, "in_full", key).union(side(new, "in_full", key))
-        in_full = possible_matches(in_full, changes, "key").dropDuplicates(["key"])
+        removed = F.col("change") == "removed"
+        from_old = possible_matches(side(old, "in_full", key), changes.where(removed), "key")
+        from_new = possible_matches(side(new, "in_full", key), changes.where(~removed), "key")
+        in_full = from_old.union(from_new).dropDuplicates(["key"])
         changes = changes.join(in_full, "key").withColumn("key", F.col("in_full"))
     return changes.select("key.*", "change", "changed_columns", "old", "new")
 

@@ -17,11 +17,15 @@ KEYS_PER_WORD = 4
 MAX_FILTER_WORDS = 2**20
 
 
-def popular_values(source: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` with more than one part's share of the rows, and their ``_parts``."""
-    partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = source.where(F.col(key).isNotNull()).groupBy(key).count()
-    share = F.col("count") / counts.select(F.sum("count")).scalar()
+def key_counts(source: DataFrame, key: str) -> DataFrame:
+    """The ``count`` of rows for each value of ``key`` other than null."""
+    return source.where(F.col(key).isNotNull()).groupBy(key).count()
+
+
+def popular_values(counts: DataFrame, key: str, total: Column) -> DataFrame:
+    """The values in ``key_counts`` above one part's share of ``total``, and their ``_parts``."""
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.col("count") / total
     parts = counts.select(key, F.ceil(share * partitions * PARTS_PER_PARTITION).alias("_parts"))
     return parts.where("_parts > 1")
 
@@ -33,12 +37,29 @@ class Salting:
     ``source``, which the rows were derived from, where it costs the scan of one column. Only a
     value with more than one part's share is salted, and fewer values than there are parts can have
     that. So the broadcast list is bounded.
+
+    Given its materialized ``key_counts`` as ``counts``, ``source`` is not scanned.
     """
 
-    def __init__(self, source: DataFrame, key: str):
-        self._popular = F.broadcast(popular_values(source, key))
+    def __init__(self, source: DataFrame, key: str, counts: DataFrame | None = None):
+        if counts is None:
+            counts = key_counts(source, key)
+            self._total = counts.select(F.sum("count")).scalar()
+        else:
+            # A subquery would add the counts up again in every plan that uses them.
+            self._total = F.lit(counts.select(F.sum("count")).first()[0])
+        self._popular = F.broadcast(popular_values(counts, key, self._total))
         self.keys = [key, "_salt"]
 
+    def crowds(self, rows: DataFrame, finer_key: str) -> DataFrame:
+        """The ``popular_values`` of a key that divides the rows of each join key further.
+
+        Only a popular join key can hold one, so no other rows are counted. If there is none,
+        adaptive execution does not read ``rows`` at all.
+        """
+        candidates = rows.join(self._popular, self.keys[0], "left_semi")
+        return popular_values(key_counts(candidates, finer_key), finer_key, self._total)
+
     def scatter(self, rows: DataFrame, *by: ColumnOrName) -> DataFrame:
         """Send each row to one part of its key, chosen by the columns ``by``."""
         return self._salted(rows, F.pmod(F.xxhash64(*by), F.coalesce("_parts", F.lit(1))))
@@ -76,15 +97,21 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All ``rows`` whose ``key`` is in ``wanted``, and some others, found without shuffling them.
 
     This thins out wide rows ahead of an exact join. The broadcast Bloom filter has a bounded size,
-    so from some ten million keys on it lets more of the others through. ``wanted`` is read twice.
+    so from some ten million keys on it lets more of the others through. ``wanted`` is read twice,
+    and if it is empty, ``rows`` are not read.
     """
-    words = min(wanted.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    size = wanted.count()
+    if size == 0:
+        return rows.limit(0)
+    words = min(size // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
     shifts = range(40, 64, 6)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {by}) & 63))" for by in shifts)
 
     def placed(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_hash", F.xxhash64(key))
-        return hashed.withColumns({"_word": F.pmod("_hash", F.lit(words)), "_bits": F.expr(bits)})
+        # If the join key could be null, Spark would compute ``key`` a second time to test it.
+        word = F.zeroifnull(F.pmod("_hash", F.lit(words)))
+        return hashed.withColumns({"_word": word, "_bits": F.expr(bits)})
 
     seen = placed(wanted).groupBy("_word").agg(F.bit_or("_bits").alias("_seen"))
     found = placed(rows).join(F.broadcast(seen), "_word").where("_bits & _seen = _bits")

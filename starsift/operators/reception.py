@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import ColumnOrName
+from starsift.functions.means import Mean
 from starsift.functions.reviews import star_class
 from starsift.operators.cleaning import product_answers
+from starsift.operators.totals import rating_totals
 
 
 def price_tier_ratings(totals: DataFrame, cleaned_products: DataFrame) -> DataFrame:
@@ -27,18 +30,22 @@ def price_tier_ratings(totals: DataFrame, cleaned_products: DataFrame) -> DataFr
     return totals.join(tiers, "asin").groupBy("price_tier").agg(mean)
 
 
-def sentiment_totals(labelled: DataFrame) -> DataFrame:
-    """Per product, the additive figures of its labelled reviews."""
-    return (
-        labelled.where("asin IS NOT NULL")
-        .groupBy("asin")
-        .agg(
-            F.count("*").alias("reviews"),
-            F.sum("sentiment_index").alias("sentiment"),
-            F.sum("vote_count").cast("double").alias("votes"),
-            F.count("vote_count").alias("with_votes"),
-        )
-    )
+def sentiment_totals(
+    labelled: DataFrame, *by: ColumnOrName, stars: Mean | None = None
+) -> DataFrame:
+    """Per product and ``by``, the additive figures of its labelled reviews.
+
+    With ``stars``, the same pass gives their ``rating_totals`` too.
+    """
+    figures = [
+        F.sum("sentiment_index").alias("sentiment"),
+        F.sum("vote_count").cast("double").alias("votes"),
+        F.count("vote_count").alias("with_votes"),
+    ]
+    if stars is not None:
+        return rating_totals(labelled, *by, stars=stars, also=figures)
+    groups = labelled.where("asin IS NOT NULL").groupBy("asin", *by)
+    return groups.agg(F.count("*").alias("reviews"), *figures)
 
 
 def answer_totals(answers: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from starsift.operators.reception import (
     sentiment_totals,
 )
 from starsift.operators.scoring import SCORED_COLUMNS, SentimentModel, scored_reviews
-from starsift.operators.totals import PLAIN_STARS, rating_totals, roll_up
+from starsift.operators.totals import PLAIN_STARS, roll_up
 from starsift.operators.trends import month_totals, months_to_years, period_report
 from starsift.operators.votes import length_summary, length_totals
 from starsift.sources.csv_export import export_csv
@@ -100,31 +100,38 @@ def publish_results(
 ) -> None:
     """Replace the eight result tables and the CSV copy of the scored reviews.
 
-    Reviews are read twice: with their text for the scored table, from whose stored form three
-    reports follow, and without it for the monthly totals, from which the other four follow. Each
-    table is replaced atomically, so after a stop it is enough to run this again.
+    Reviews are read without their text for the monthly totals, which give four tables and tell the
+    popular products. They are read with it for the scored table, and one pass over its stored form
+    gives the other three. Each table is replaced atomically, so after a stop it is enough to run
+    this again.
     """
+    months = materialize(month_totals(reviews))
+    totals = materialize(roll_up(months))
 
     def from_clean_sources() -> None:
-        scored = scored_reviews(reviews, products, model, prefer_review)
+        counts = totals.select("asin", F.col("reviews").alias("count"))
+        scored = scored_reviews(reviews, products, model, prefer_review, counts)
         scored = store.publish("review_sentiment", scored)
-        listings = clean_products(products, prefer_listing)
-        stars, sentiments = rating_totals(scored, stars=PLAIN_STARS), sentiment_totals(scored)
-        reports = {
-            "df_price_rating": price_tier_ratings(stars, listings),
-            "review_length_summary": length_summary(length_totals(scored)),
-            "df_recommend_sentiment": sentiment_by_answer(sentiments, answer_totals(answers)),
-        }
         folder = store.export_folder("review_sentiment")
         run_together(
             store.spark,
             lambda: export_csv(scored, folder, compress=compress_csv),
-            lambda: store.publish_all(reports),
+            lambda: from_scored_table(scored),
+        )
+
+    def from_scored_table(scored: DataFrame) -> None:
+        with_stars = partial(sentiment_totals, stars=PLAIN_STARS)
+        figures = materialize(length_totals(scored, totals=with_stars))
+        listings = clean_products(products, prefer_listing)
+        store.publish_all(
+            {
+                "df_price_rating": price_tier_ratings(figures, listings),
+                "review_length_summary": length_summary(figures),
+                "df_recommend_sentiment": sentiment_by_answer(figures, answer_totals(answers)),
+            }
         )
 
     def from_raw_sources() -> None:
-        months = materialize(month_totals(reviews))
-        totals = roll_up(months)
         store.publish_all(
             {
                 "brand_stats": brand_stats(totals, products),

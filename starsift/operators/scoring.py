@@ -13,9 +13,9 @@ from starsift.functions.columns import ColumnOrName, column, digest
 from starsift.functions.reviews import sentiment_index, text_label
 from starsift.functions.text import feature_scorer, features
 from starsift.operators.cleaning import FIRST_REVIEW, clean_reviews, is_complete, with_measures
-from starsift.operators.joins import Salting, join_salted, join_skewed, popular_values
+from starsift.operators.joins import Salting, join_salted, join_skewed, key_counts
 from starsift.operators.ordering import keep_first
-from starsift.workspace import materialize_table
+from starsift.workspace import materialize, materialize_table
 
 # A model within both limits is broadcast. It takes at most about 70 MB, and typically a tenth.
 BROADCAST_FEATURES = 500_000
@@ -116,15 +116,20 @@ def measured_reviews(
 
 
 def branded_texts(
-    reviews: DataFrame, products: DataFrame, prefer: Sequence[ColumnOrName] = FIRST_REVIEW
+    reviews: DataFrame,
+    products: DataFrame,
+    prefer: Sequence[ColumnOrName] = FIRST_REVIEW,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The clean reviews with their text, votes and length, once per brand.
 
     One shuffle, by product, serves both to drop copies and to attach brands. A popular product is
-    split by the hash of the text, which keeps copies together.
+    split by the hash of the text, which keeps copies together. If the ``count`` of reviews per
+    ``asin`` is materialized already, pass it as ``counts`` to save a scan.
     """
-    salting = Salting(reviews, "asin")
-    complete = _without_mass_copies(with_measures(reviews.where(is_complete())), prefer)
+    counts = materialize(key_counts(reviews, "asin")) if counts is None else counts
+    salting = Salting(reviews, "asin", counts)
+    complete = _without_mass_copies(with_measures(reviews.where(is_complete())), salting, prefer)
     by_product = salting.scatter(complete, "review_text").repartition(*salting.keys)
     clean = keep_first(by_product, [*salting.keys, "review_text"], prefer)
     branded = clean.join(salting.replicate(product_brands(products)), salting.keys)
@@ -136,22 +141,25 @@ def scored_reviews(
     products: DataFrame,
     model: SentimentModel,
     prefer: Sequence[ColumnOrName] = FIRST_REVIEW,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The scored review table: one row per clean review and brand. No dropped row is scored."""
-    return model.label(branded_texts(reviews, products, prefer)).select(*SCORED_COLUMNS)
+    return model.label(branded_texts(reviews, products, prefer, counts)).select(*SCORED_COLUMNS)
 
 
 def product_brands(products: DataFrame) -> DataFrame:
     return products.select("asin", "brand").where("brand IS NOT NULL").distinct()
 
 
-def _without_mass_copies(reviews: DataFrame, prefer: Sequence[ColumnOrName]) -> DataFrame:
+def _without_mass_copies(
+    reviews: DataFrame, salting: Salting, prefer: Sequence[ColumnOrName]
+) -> DataFrame:
     """Keep only the first copy of a review that has so many that they would swamp one task.
 
     There are only a few such reviews per shuffle partition, so they can be broadcast.
     """
     hashed = reviews.withColumn("_copy", F.xxhash64("asin", "review_text"))
-    crowds = materialize_table(popular_values(hashed, "_copy"))
+    crowds = materialize_table(salting.crowds(hashed, "_copy"))
     if crowds.isEmpty():
         return reviews
     own = F.struct("review_id")

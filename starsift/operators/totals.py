@@ -20,10 +20,15 @@ STARS = ExactMean("stars")
 PLAIN_STARS = Mean("stars")
 
 
-def rating_totals(reviews: DataFrame, *by: ColumnOrName, stars: Mean = STARS) -> DataFrame:
-    """The number of ``reviews`` and the totals of their stars, per product and ``by``."""
+def rating_totals(
+    reviews: DataFrame, *by: ColumnOrName, stars: Mean = STARS, also: Iterable[Column] = ()
+) -> DataFrame:
+    """The number of ``reviews`` and the totals of their stars, per product and ``by``.
+
+    ``also`` are further aggregates to take in the same pass.
+    """
     groups = reviews.where("asin IS NOT NULL").groupBy("asin", *by)
-    return groups.agg(F.count("*").alias("reviews"), *stars.totals("overall"))
+    return groups.agg(F.count("*").alias("reviews"), *stars.totals("overall"), *also)
 
 
 def roll_up(totals: DataFrame, *by: ColumnOrName) -> DataFrame:

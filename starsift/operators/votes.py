@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import ColumnOrName
 from starsift.functions.reviews import (
     SHORT_REVIEW_LENGTH,
     STAR_CLASSES,
@@ -49,18 +50,29 @@ def text_label_report(scored: DataFrame, *, skip_missing: bool = False) -> DataF
     return _vote_report(scored, "predicted_sentiment", TEXT_LABELS, skip_missing)
 
 
-def length_totals(
-    reviews: DataFrame, *by: str, short_up_to: int = SHORT_REVIEW_LENGTH
-) -> DataFrame:
-    """The additive figures of the long and of the short reviews, per ``by``."""
-    category = length_category(short_up_to=short_up_to).alias("length_category")
-    return reviews.groupBy(*by, category).agg(
+def vote_totals(reviews: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """The number of ``reviews`` and the totals of their votes, per ``by``."""
+    return reviews.groupBy(*by).agg(
         F.count("*").alias("reviews"),
         F.sum("vote_count").cast("double").alias("votes"),
         F.count("vote_count").alias("with_votes"),
     )
 
 
+def length_totals(
+    reviews: DataFrame,
+    *by: str,
+    short_up_to: int = SHORT_REVIEW_LENGTH,
+    totals: Callable[..., DataFrame] = vote_totals,
+) -> DataFrame:
+    """The additive figures of the long and of the short reviews, per ``by``.
+
+    For more figures from the same pass, give ``totals`` that include the ``vote_totals``.
+    """
+    category = length_category(short_up_to=short_up_to).alias("length_category")
+    return totals(reviews, *by, category)
+
+
 def length_summary(totals: DataFrame) -> DataFrame:
     """Mean votes and number of the long and of the short reviews, from ``length_totals``."""
     return totals.groupBy("length_category").agg(

@@ -11,6 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -93,6 +94,17 @@ def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, query: str)
     assert_same_rows(actual, expected)
 
 
+def counted(rows: DataFrame, read: Accumulator) -> DataFrame:
+    """The same rows, whose number is added to ``read`` every time that they are read."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
