@@ -97,6 +97,37 @@ def test_reports_from_one_pass_leave_out_copies_and_incomplete_rows(
     assert_same_rows(store.read("df_recommend_sentiment"), [("TRUE", 4 / 3, 3.0, 3)])
 
 
+def test_a_swap_reads_the_scored_table_of_each_model_three_times(
+    spark, tmp_path, stored_texts_read
+):
+    """Both are read for reports and export, the old one to relabel and the new one for shifts."""
+    shifts = results.swap_sentiment_model(spark, write_shop(tmp_path, distinct_reviews(100)))
+    assert_same_rows(shifts, [("Acme", "negative", "negative", REVIEWS, 1.0)])
+    assert stored_texts_read.value == 6 * REVIEWS
+
+
+@pytest.mark.parametrize(
+    ("reviews", "expected", "by_answer"),
+    [
+        (
+            odd_reviews(),
+            [("Acme", "negative", "positive", 1, 1.0), ("Acme", "Unknown", "Unknown", 2, 4.0)],
+            [("TRUE", 2.0, 3.0, 3)],
+        ),
+        ([], [], []),
+    ],
+)
+def test_a_swap_counts_each_clean_review_of_odd_or_empty_sources_once(
+    spark, store, tmp_path, reviews, expected, by_answer
+):
+    data_dir, folder = write_shop(tmp_path / "input", reviews), store.root.path
+    results.publish_all_results(spark, data_dir, folder)
+    feed = SourceTables(spark, data_dir).recommendations
+    weights = frame(spark, "feature string, weight bigint", [("bad", 1)])
+    assert_same_rows(results.relabel_stored_results(spark, folder, feed, weights), expected)
+    assert_same_rows(store.read("df_recommend_sentiment"), by_answer)
+
+
 def test_the_old_table_is_read_once_if_no_row_was_removed(spark, read):
     old = frame(spark, TEXTS, [("A", "same", 1), ("A", "changed", 1)])
     new = frame(spark, TEXTS, [("A", "same", 1), ("A", "changed", 2), ("A", "added", 3)])
