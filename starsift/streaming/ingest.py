Write the first batch of stream_clean_reviews in one pass

Symptom: stream_clean_reviews cached the backlog that a new table starts with, texts included, and read it three times: to count it, to look up its keys and to write it.
Evidence: On 600,000 reviews it ran 7 stages and shuffled 180 MB, of which 25 MB were keys for a lookup in a table that was still empty.
Fix: While the table is empty the plan says so, and Spark drops the lookup. The batch is then read only once, so it is not cached, and adaptive execution merges its small partitions. Later batches and all results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 320 -> 279 s, shuffle 1.80 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 9.58 -> 1.30 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 1156 -> 900 s, shuffle 10.81 -> 9.32 GB, spill 0.00 -> 0.00 GB, read 46.70 -> 7.84 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 339 -> 253 s, shuffle 1.80 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 9.58 -> 1.30 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -73,14 +73,19 @@ def clean_arriving_reviews(
     """Append the first complete copy of each product's text to ``clean_reviews``.
 
     The table is its own memory: a batch is checked against the digests stored beside the texts.
+    The backlog that a new table starts with has nothing to be checked against, and takes one pass.
     """
     columns = ["asin", "review_text", "review_id", "overall"]
     keys = ["text_key", "asin"]
     keyed = reviews.where(is_complete()).select(*columns, digest("review_text").alias("text_key"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with compacted(keep_first(batch, keys, ["review_id"])) as first:
-            seen = rows_with_keys(store.read(CLEAN_REVIEWS).select(*keys), first, keys)
+        stored, is_new = store.read(CLEAN_REVIEWS), not store.state(CLEAN_REVIEWS).rows
+        if is_new:
+            # Unless the plan says that the table is empty, Spark shuffles the batch's keys for it.
+            stored = stored.limit(0)
+        with compacted(keep_first(batch, keys, ["review_id"]), read_once=is_new) as first:
+            seen = rows_with_keys(stored.select(*keys), first, keys)
             store.append(CLEAN_REVIEWS, first.join(seen, keys, "left_anti"), batch_id=batch_id)
 
     store.create(CLEAN_REVIEWS, keyed.schema)

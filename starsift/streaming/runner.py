@@ -23,6 +23,9 @@ STATE_SETTINGS = {
 
 ROWS_PER_FILE = 250_000
 
+# With both of these on, Spark itself merges the small partitions of a shuffle.
+MERGE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
 _starting = Lock()
 
 
@@ -46,12 +49,19 @@ def start_stream(
 
 
 @contextmanager
-def compacted(batch: DataFrame) -> Iterator[DataFrame]:
+def compacted(batch: DataFrame, *, read_once: bool = False) -> Iterator[DataFrame]:
     """Run a batch once and in full, and hand it on in as few partitions as its rows need.
 
     A stream's state is then updated even if the rows turn out to be stored already. And as stateful
     streams run without adaptive execution, each partition would otherwise write a file per batch.
+
+    ``read_once`` is for the shuffled batch of a stateless stream that only one write reads. It is
+    neither cached nor counted if adaptive execution can merge its partitions on the way.
     """
+    conf = batch.sparkSession.conf
+    if read_once and all(conf.get(key) == "true" for key in MERGE_SETTINGS):
+        yield batch
+        return
     batch.persist()
     try:
         yield batch.coalesce(batch.count() // ROWS_PER_FILE + 1)

@@ -1,15 +1,17 @@
 """How often jobs read their rows, and that shared passes keep odd rows. All reviews are made up."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from starsift.operators.cleaning import product_answers
 from starsift.operators.comparison import row_changes
 from starsift.operators.results import publish_results
 from starsift.operators.scoring import SentimentModel
-from starsift.plans import results
+from starsift.plans import results, streams
 from starsift.sources.store import TableStore
 from starsift.sources.tables import SourceTables
-from tests.support import assert_same_rows, counted, frame, settings, write_tables
+from starsift.streaming.ingest import CLEAN_REVIEWS
+from tests.support import assert_same_rows, counted, failing_writes, frame, settings, write_tables
 
 REVIEWS = 200
 TEXTS, TEXT_KEY = "asin string, review_text string, stars int", ["asin", "review_text"]
@@ -145,3 +147,38 @@ def test_texts_are_fetched_for_null_and_repeated_keys_and_beside_empty_tables(
     new = frame(spark, TEXTS, [(*key, None) for key in keys[::-1][:new_rows] * 2])
     changes = row_changes(old, new, TEXT_KEY, long_texts=["review_text"])
     assert_same_rows(changes, row_changes(old, new, TEXT_KEY))
+
+
+def test_the_first_clean_reviews_are_written_without_a_cache_or_a_lookup(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(TableStore, "append", lambda store, name, rows, batch_id: rows.explain())
+    streams.stream_clean_reviews(spark, write_shop(tmp_path, distinct_reviews(100)))
+    plan = capsys.readouterr().out
+    assert "InMemory" not in plan and "Join" not in plan
+    assert plan.count("Scan ") == plan.count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("starts_empty", [False, True])
+def test_odd_reviews_are_passed_on_once_whichever_batch_brings_them(
+    spark, store, tmp_path, adaptive, starts_empty
+):
+    def clean_after(reviews: list[dict]):
+        data_dir = write_tables(tmp_path / "input", reviews=reviews)
+        with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+            return streams.stream_clean_reviews(spark, data_dir, store.root.path)
+
+    expected = [("A", "bad", 1, 1.0), ("A", "long " * 200, 1, 3.0), ("", "", 3, 5.0)]
+    first = clean_after([] if starts_empty else odd_reviews())
+    assert_same_rows(first, [] if starts_empty else expected)
+    assert len(first.inputFiles()) == 1
+    assert_same_rows(clean_after(odd_reviews()), expected)
+
+
+def test_a_stop_in_the_first_batch_neither_loses_nor_repeats_rows(spark, store, tmp_path):
+    data_dir = write_shop(tmp_path / "input", distinct_reviews(100))
+    for after_commit in (False, True):
+        with failing_writes(CLEAN_REVIEWS, after_commit), pytest.raises(StreamingQueryException):
+            streams.stream_clean_reviews(spark, data_dir, store.root.path)
+    assert streams.stream_clean_reviews(spark, data_dir, store.root.path).count() == REVIEWS
